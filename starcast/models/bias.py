@@ -104,6 +104,7 @@ class Residuals:
     cells: DataFrame
     lams: tuple[float, ...]
     hot_keys: HotKeys
+    grain: tuple[str, ...] = ()
 
     @classmethod
     def of(cls, ratings: DataFrame, mu: float | None, lams: Sequence[float]) -> "Residuals":
@@ -116,12 +117,12 @@ class Residuals:
     def pool(self, *keys: str) -> "Residuals":
         """Merge the cells that agree in ``keys``, dropping all other columns."""
         sums = [F.sum(name).alias(name) for name in ("n", *self._columns("residual"))]
-        return self.transform(lambda cells: cells.groupBy(*keys).agg(*sums))
+        return replace(self, grain=keys).transform(lambda cells: cells.groupBy(*keys).agg(*sums))
 
     def transform(self, change: Callable[[DataFrame], DataFrame]) -> "Residuals":
         """Apply a function to the table of cells, to add key columns or to store it."""
         cells = change(self.cells)
-        return Residuals(cells, self.lams, HotKeys(cells))
+        return replace(self, cells=cells, hot_keys=HotKeys(cells, unique=self.grain))
 
     def fit(self, key: str) -> DataFrame:
         """The stored effect table of ``key``, with one value column per ``lam``."""

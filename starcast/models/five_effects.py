@@ -41,7 +41,6 @@ def _fit(
         residuals.minus(days.combine(day_effects, USER_DAY), USER_DAY, sized_like=days.cells)
         .pool("movie_id")
         .transform(lambda cells: join_on(cells, movies.select("movie_id", "genres"), ["movie_id"]))
-        .transform(materialize)
         .minus(movie, "movie_id")
         .fit("genres")
     )

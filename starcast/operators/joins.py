@@ -7,8 +7,9 @@ are spread over all partitions.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from starcast.functions.columns import row_hash
 from starcast.sources.scratch import materialize
@@ -16,6 +17,7 @@ from starcast.sources.scratch import materialize
 # Keys that are never null can use plain equality, which keeps Spark's fast path for integer keys.
 _NEVER_NULL = frozenset({"user_id", "movie_id", "_salt"})
 _SAMPLE_FRACTION = 0.01
+_MIN_SALTS = 64
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -39,11 +41,14 @@ def measured(table: DataFrame) -> DataFrame:
 
 
 class HotKeys:
-    """Finds the keys that hold too many of a table's rows for one task, once per key and only when asked."""
+    """Finds the keys that hold too many of a table's rows for one task, once per key and only when asked.
 
-    def __init__(self, rows: DataFrame):
+    ``unique`` names a key that is known to have one row per value, and so needs no look.
+    """
+
+    def __init__(self, rows: DataFrame, unique: Sequence[str] = ()):
         self._rows = rows
-        self._found: dict[tuple[str, ...], list[int]] = {}
+        self._found: dict[tuple[str, ...], list[int]] = {tuple(unique): []}
 
     def hashes(self, keys: Sequence[str]) -> list[int]:
         """The ``row_hash`` of each key value that alone would fill half of an average shuffle partition.
@@ -62,6 +67,16 @@ class HotKeys:
         return self._found[keys]
 
 
+def _repeatable_noise(rows: DataFrame) -> Column:
+    """A number that differs from row to row, and that a retried task computes again for the same row.
+
+    That rules out random numbers, row positions and doubles, which may be sums. The input partition is mixed in to
+    tell exact copies apart.
+    """
+    exact = [field.name for field in rows.schema if isinstance(field.dataType, IntegralType)]
+    return F.xxhash64(F.spark_partition_id(), *exact)
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -92,9 +107,8 @@ def lookup(
         return join_on(rows, table, keys, how, null_safe)
 
     key_hash = row_hash(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-    salts = F.when(key_hash.isin(hot), shuffle_partitions(rows.sparkSession)).otherwise(1)
-    # The salt is the row's input partition: it separates even exact copies, and a retried task repeats it.
-    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    salts = F.when(key_hash.isin(hot), max(shuffle_partitions(rows.sparkSession), _MIN_SALTS)).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(_repeatable_noise(rows), salts).cast("int"))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return join_on(salted, repeated, [*keys, "_salt"], how, null_safe).drop("_salt")
 

@@ -35,8 +35,9 @@ def tag_audience(ratings: DataFrame, movies: DataFrame, precision: int = PRECISI
     """
     return (
         with_genres(ratings, movies)
-        .groupBy("genres", calendar_field("year"))
-        .agg(F.count("*").alias("n"), F.hll_sketch_agg("user_id", precision).alias("users"))
+        .withColumn("year", calendar_field("year"))
+        .groupBy(row_hash("genres", "year"))
+        .agg(F.first("genres").alias("genres"), F.first("year").alias("year"), F.count("*").alias("n"), F.hll_sketch_agg("user_id", precision).alias("users"))
         .withColumn("tag", F.explode(distinct_tags()))
         .withColumn("year", F.explode(F.array("year", F.lit(None))))
         .groupBy("tag", "year")

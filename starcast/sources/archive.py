@@ -17,8 +17,14 @@ SEPARATOR = "::"
 TEXT_SCHEMA = "line string"
 
 # Numbers may be padded with spaces. Eighteen digits always fit a bigint; signs and exponents are not allowed.
-_WHOLE_NUMBER = r"\A *[0-9]{1,18} *\z"
-_DECIMAL_NUMBER = r"\A *[0-9]+(\.[0-9]+)? *\z"
+_WHOLE_NUMBER = " *[0-9]{1,18} *"
+_DECIMAL_NUMBER = r" *[0-9]+(\.[0-9]+)? *"
+_RATING_FIELDS = {
+    "user_id": (_WHOLE_NUMBER, "bigint"),
+    "movie_id": (_WHOLE_NUMBER, "bigint"),
+    "rating": (_DECIMAL_NUMBER, "double"),
+    "ts": (_WHOLE_NUMBER, "bigint"),
+}
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -31,12 +37,12 @@ def with_source_file(lines: DataFrame) -> DataFrame:
     return lines.select("line", F.col("_metadata.file_path").alias("file"))
 
 
-def _split(separator: str, limit: int = -1) -> Column:
-    return F.split("line", rf"\Q{separator}\E", limit)
+def _literal_pattern(text: str) -> str:
+    return rf"\Q{text}\E"
 
 
-def _number(text: Column, pattern: str, data_type: str) -> Column:
-    return F.when(text.rlike(pattern), text.try_cast(data_type))
+def _matches(text: Column, pattern: str) -> Column:
+    return text.rlike(rf"\A{pattern}\z")
 
 
 def parse_ratings(lines: DataFrame, separator: str = SEPARATOR) -> DataFrame:
@@ -45,25 +51,20 @@ def parse_ratings(lines: DataFrame, separator: str = SEPARATOR) -> DataFrame:
     The problem is ``'fields'`` without exactly four fields, ``'number'`` if one of them is not a plain number, and
     ``'range'`` for a rating off the scale. A line with a problem has no values at all.
     """
-    fields = F.col("_fields")
+    line, boundary = F.col("line"), _literal_pattern(separator)
+    # Spark compiles the pattern of a split anew for every row, so only the rare malformed line is split.
+    well_formed = _matches(line, boundary.join(pattern for pattern, _ in _RATING_FIELDS.values()))
     values = {
-        "user_id": _number(F.get(fields, 0), _WHOLE_NUMBER, "bigint"),
-        "movie_id": _number(F.get(fields, 1), _WHOLE_NUMBER, "bigint"),
-        "rating": _number(F.get(fields, 2), _DECIMAL_NUMBER, "double"),
-        "ts": _number(F.get(fields, 3), _WHOLE_NUMBER, "bigint"),
+        name: F.substring_index(F.substring_index(line, separator, place), separator, -1).try_cast(data_type)
+        for place, (name, (_, data_type)) in enumerate(_RATING_FIELDS.items(), start=1)
     }
     problem = (
-        F.when(F.size(fields) != len(values), "fields")
-        .when(F.isnull("user_id") | F.isnull("movie_id") | F.isnull("rating") | F.isnull("ts"), "number")
-        .when(~F.col("rating").between(MIN_RATING, MAX_RATING), "range")
-    )
-    return (
-        lines.withColumn("_fields", _split(separator))
-        .withColumns(values)
-        .withColumn("problem", problem)
-        .withColumns({name: F.when(F.isnull("problem"), F.col(name)) for name in values})
-        .drop("_fields")
+        F.when(well_formed, F.when(~values["rating"].between(MIN_RATING, MAX_RATING), "range"))
+        .when(F.size(F.split(line, boundary)) == len(values), "number")
+        .otherwise("fields")
     )
+    good_values = (F.when(F.isnull("problem"), value).alias(name) for name, value in values.items())
+    return lines.withColumn("problem", problem).select(*lines.columns, *good_values, "problem")
 
 
 def parse_movies(lines: DataFrame, separator: str = SEPARATOR) -> DataFrame:
@@ -72,17 +73,16 @@ def parse_movies(lines: DataFrame, separator: str = SEPARATOR) -> DataFrame:
     Further separators stay in the genres, and a missing title or genres is empty. The only problem a line can have
     is ``'number'``, an id that is not a whole number.
     """
-    fields = F.col("_fields")
-    values = {
-        "movie_id": _number(F.get(fields, 0), _WHOLE_NUMBER, "bigint"),
-        "title": F.coalesce(F.get(fields, 1), F.lit("")),
-        "genres": F.coalesce(F.get(fields, 2), F.lit("")),
-    }
-    return (
-        lines.withColumn("_fields", _split(separator, len(values)))
-        .withColumns(values)
-        .withColumn("problem", F.when(F.isnull("movie_id"), "number"))
-        .drop("_fields")
+    fields = F.split("line", _literal_pattern(separator), 3)
+    number = F.substring_index("line", separator, 1)
+    numbered = _matches(number, _WHOLE_NUMBER)
+    return lines.withColumns(
+        {
+            "movie_id": F.when(numbered, number.try_cast("bigint")),
+            "title": F.coalesce(F.get(fields, 1), F.lit("")),
+            "genres": F.coalesce(F.get(fields, 2), F.lit("")),
+            "problem": F.when(~numbered, "number"),
+        }
     )
 
 

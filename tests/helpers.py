@@ -2,14 +2,15 @@
 
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 _RATING_FIELDS = [("user_id", pa.int64()), ("movie_id", pa.int64()), ("rating", pa.float64()), ("ts", pa.int64())]
 _LINE_FIELDS = [("line_no", pa.int64()), ("line", pa.string())]
@@ -35,6 +36,13 @@ def write_rows(path: Path, table: str, rows: Iterable[Sequence]) -> None:
     pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema), path)
 
 
+def write_lines(path: Path, lines: Iterable[str]) -> str:
+    """Write a text file and return its path."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+    return str(path)
+
+
 def write_data(folder: Path, **rows: Iterable[Sequence]) -> str:
     """Make a data folder; the tables that are not given are empty."""
     for table in TABLES:
@@ -90,19 +98,13 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     assert_same_rows(result, expected)
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
-    """Change session settings for a block."""
-    before = {key: spark.conf.get(key) for key in values}
-    try:
-        for key, value in values.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
+def records(table: DataFrame | pa.Table) -> list[dict]:
+    """The rows of a table as dictionaries."""
+    return (table.toArrow() if isinstance(table, DataFrame) else table).to_pylist()
 
 
-def without_broadcasts(spark: SparkSession):
-    """Make every table count as too large to broadcast, as the tables of a very large site are."""
-    return settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1})
+def plan_of(table: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(StringIO()) as text:
+        table.explain("formatted")
+    return text.getvalue()
