@@ -1,57 +1,58 @@
 """Run any job from the command line: ``python -m starcast <job> <input paths> [--output folder]``."""
 
 import argparse
+import importlib
 import inspect
 from collections.abc import Callable, Sequence
 from typing import get_args
 
 from pyspark.sql import DataFrame
 
-from starcast.plans import (
-    genres,
-    ingest,
-    modelling,
-    preparation,
-    recommendations,
-    refinements,
-    review,
-    study,
-    timeline,
-    trends,
-    tuning,
-)
 from starcast.session import build_session
 from starcast.sources.results import FORMATS, write_results
-from starcast.streaming import feed
-from starcast.streaming.ingest import stream_load_ratings
 
 Job = Callable[..., DataFrame]
 
-_MODULES = (ingest, review, genres, timeline, trends, preparation, modelling, tuning, refinements, recommendations, study, feed)
+_JOB_MODULES = (
+    "plans.ingest",
+    "plans.review",
+    "plans.genres",
+    "plans.timeline",
+    "plans.trends",
+    "plans.preparation",
+    "plans.modelling",
+    "plans.tuning",
+    "plans.refinements",
+    "plans.recommendations",
+    "plans.study",
+    "streaming.ingest",
+    "streaming.feed",
+)
 
 
-def _is_job(name: str, function: Job) -> bool:
+def _is_job(function: Job) -> bool:
     signature = inspect.signature(function)
-    return not name.startswith("_") and "spark" in signature.parameters and signature.return_annotation is DataFrame
+    return "spark" in signature.parameters and signature.return_annotation is DataFrame
 
 
 def jobs() -> dict[str, Job]:
     """Every job by name: the public functions of the job modules that take a session and return a table."""
-    found = {
+    return {
         name: function
-        for module in _MODULES
+        for module in (importlib.import_module(f"starcast.{name}") for name in _JOB_MODULES)
         for name, function in vars(module).items()
-        if inspect.isfunction(function) and function.__module__ == module.__name__ and _is_job(name, function)
+        if inspect.isfunction(function) and function.__module__ == module.__name__
+        if not name.startswith("_") and _is_job(function)
     }
-    return {**found, stream_load_ratings.__name__: stream_load_ratings}
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starcast", description="Rating analytics and recommenders on PySpark.")
     commands = parser.add_subparsers(required=True, metavar="job")
     for name, job in jobs().items():
-        description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        description = inspect.getdoc(job).replace("``", "")
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             if parameter.default is parameter.empty:

@@ -53,3 +53,8 @@ def root_mean_square(error: Column) -> Column:
 def varies(column: ColumnOrName) -> Column:
     """Aggregate: whether the values differ. Unlike a test of the variance, this is free of floating-point noise."""
     return F.min(column) < F.max(column)
+
+
+def sample_deviation(column: ColumnOrName) -> Column:
+    """Aggregate: the sample standard deviation, exactly zero for equal values and null for fewer than two."""
+    return F.when(varies(column), F.stddev_samp(column)).when(F.count(column) > 1, 0.0)

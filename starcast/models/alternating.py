@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starcast.functions.columns import double
 from starcast.models.bias import DEFAULT_LAMBDA, BiasModel, count_and_mean
 from starcast.operators.joins import HotKeys, lookup
-from starcast.operators.rows import stack
+from starcast.operators.rows import stack, with_blank_rows
 from starcast.sources.scratch import materialize
 
 _SETS = ("train", "test")
@@ -18,7 +18,8 @@ _SETS = ("train", "test")
 
 def _pair_sums(train: DataFrame, test: DataFrame, mu: float | None) -> DataFrame:
     """Per user and movie, for each set: the count, sum and sum of squares of the deviations from ``mu``."""
-    rows = stack("set", {name: ratings.select("user_id", "movie_id", "rating") for name, ratings in zip(_SETS, (train, test))})
+    columns = ["user_id", "movie_id", "rating"]
+    rows = stack("set", {"train": train.select(columns), "test": test.select(columns)})
     sums = []
     for name in _SETS:
         deviation = F.when(F.col("set") == name, F.col("rating") - double(mu))
@@ -78,10 +79,10 @@ def alternate(
     course = {}
     for iteration in range(1, iterations + 1):
         with_movies = lookup(pairs, movies, "movie_id", "inner", sized_like=first_movies, hot_keys=hot_keys)
-        users = materialize(_fit_users(with_movies, lam))
-        course[iteration] = users.agg(*_fit_figures(lam))
+        users = course[iteration] = materialize(_fit_users(with_movies, lam))
         if iteration < iterations:
             with_users = lookup(pairs, users.select("user_id", "user_effect"), "user_id", hot_keys=hot_keys)
             movies = _fit_movies(with_users, lam)
     effects = {"movie_id": movies, "user_id": users.selectExpr("user_id", "train_n AS n", "user_effect AS value")}
-    return BiasModel(n, mu, lam, effects), stack("iteration", course)
+    all_users = with_blank_rows(stack("iteration", course), "iteration", list(course))
+    return BiasModel(n, mu, lam, effects), all_users.groupBy("iteration").agg(*_fit_figures(lam))

@@ -95,28 +95,29 @@ class BiasModel:
 
 @dataclass(frozen=True)
 class Residuals:
-    """Cells of ``n`` ratings each, with the sum that is still unexplained under each of several ``lams``.
+    """Cells of ``n`` ratings each, with the sum of those ratings less the effects fitted so far.
 
-    Fitting needs only these sums, so cells can be pooled to the coarsest grain that the next effects allow. Keeping
-    one residual column per ``lam`` fits several models in the same passes over the data.
+    Fitting needs only these sums, so cells can be pooled to the coarsest ``grain`` that the next effects allow.
+    There is one sum for each of ``lams``, which fits several models in the same passes over the data.
     """
 
     cells: DataFrame
+    mu: float | None
     lams: tuple[float, ...]
     hot_keys: HotKeys
     grain: tuple[str, ...] = ()
 
     @classmethod
     def of(cls, ratings: DataFrame, mu: float | None, lams: Sequence[float]) -> "Residuals":
-        """One cell per rating, holding its distance from ``mu``."""
+        """One cell per rating, for ratings whose mean is ``mu``."""
         if min(lams) < 0:
             raise ValueError("lam cannot be negative")
-        residuals = {f"residual_{i}": F.col("rating") - double(mu) for i in range(len(lams))}
-        return cls(ratings.withColumns({"n": F.lit(1), **residuals}), tuple(lams), HotKeys(ratings))
+        sums = {f"sum_{i}": F.col("rating") for i in range(len(lams))}
+        return cls(ratings.withColumns({"n": F.lit(1), **sums}), mu, tuple(lams), HotKeys(ratings))
 
     def pool(self, *keys: str) -> "Residuals":
         """Merge the cells that agree in ``keys``, dropping all other columns."""
-        sums = [F.sum(name).alias(name) for name in ("n", *self._columns("residual"))]
+        sums = [F.sum(name).alias(name) for name in ("n", *self._columns("sum"))]
         return replace(self, grain=keys).transform(lambda cells: cells.groupBy(*keys).agg(*sums))
 
     def transform(self, change: Callable[[DataFrame], DataFrame]) -> "Residuals":
@@ -125,15 +126,23 @@ class Residuals:
         return replace(self, cells=cells, hot_keys=HotKeys(cells, unique=self.grain))
 
     def fit(self, key: str) -> DataFrame:
-        """The stored effect table of ``key``, with one value column per ``lam``."""
-        values = [(F.sum(f"residual_{i}") / (F.sum("n") + lam)).alias(f"value_{i}") for i, lam in enumerate(self.lams)]
-        return materialize(self.cells.groupBy(key).agg(F.sum("n").alias("n"), *values))
+        """The stored effect table of ``key``, with one value column per ``lam``.
+
+        ``mu`` is taken off after summing. Sums of stars are exact, so movies with the same count and total get
+        exactly the same effect, in whatever order their rows arrive.
+        """
+        n = F.sum("n")
+        values = [
+            ((F.sum(total) - n * double(self.mu)) / (n + lam)).alias(value)
+            for total, value, lam in zip(self._columns("sum"), self._columns("value"), self.lams)
+        ]
+        return materialize(self.cells.groupBy(key).agg(n.alias("n"), *values))
 
     def minus(self, effect: DataFrame, on: str | Sequence[str], sized_like: DataFrame | None = None) -> "Residuals":
         """What is left after taking a fitted effect off every rating."""
         values = self._columns("value")
         joined = lookup(self.cells, effect.drop("n"), on, sized_like=sized_like, hot_keys=self.hot_keys)
-        left = {name: F.expr(f"{name} - n * {value}") for name, value in zip(self._columns("residual"), values)}
+        left = {total: F.expr(f"{total} - n * {value}") for total, value in zip(self._columns("sum"), values)}
         return replace(self, cells=joined.withColumns(left).drop(*values))
 
     def fit_in_order(self, keys: Sequence[str]) -> dict[str, DataFrame]:
@@ -145,20 +154,22 @@ class Residuals:
                 left = left.minus(effects[key], key)
         return effects
 
-    def combine(self, effects: dict[str, DataFrame], keys: Sequence[str]) -> DataFrame:
-        """Several effects added up to one effect table with a row per cell, which ``keys`` identify."""
-        blank = {"n": F.lit(1), **{name: F.lit(0.0) for name in self._columns("residual")}}
+    def combine(self, effects: dict[str, DataFrame]) -> DataFrame:
+        """Several effects added up to a single effect table that is keyed on the ``grain``."""
+        blank = {"n": F.lit(1), **{total: F.lit(0.0) for total in self._columns("sum")}}
         taken = replace(self, cells=self.cells.withColumns(blank))
         for key, effect in effects.items():
             taken = taken.minus(effect, key)
-        return taken.cells.selectExpr(*keys, *(f"-residual_{i} AS value_{i}" for i in range(len(self.lams))))
+        values = [f"-{total} AS {value}" for total, value in zip(self._columns("sum"), self._columns("value"))]
+        return taken.cells.selectExpr(*self.grain, *values)
 
-    def models(self, effects: dict[str, DataFrame], n: int, mu: float | None) -> list[BiasModel]:
-        """Split jointly fitted effect tables into one model per ``lam``."""
-        return [
-            BiasModel(n, mu, lam, {key: table.selectExpr(key, "n", f"{value} AS value") for key, table in effects.items()})
-            for lam, value in zip(self.lams, self._columns("value"))
-        ]
+    def models(self, effects: dict[str, DataFrame], n: int) -> list[BiasModel]:
+        """Split the effect tables of a fit to ``n`` ratings into one model per ``lam``."""
+
+        def tables_of(value: str) -> dict[str, DataFrame]:
+            return {key: table.select(key, "n", F.col(value).alias("value")) for key, table in effects.items()}
+
+        return [BiasModel(n, self.mu, lam, tables_of(value)) for lam, value in zip(self.lams, self._columns("value"))]
 
     def _columns(self, prefix: str) -> list[str]:
         return [f"{prefix}_{i}" for i in range(len(self.lams))]
@@ -168,7 +179,7 @@ def fit_effects(ratings: DataFrame, keys: Sequence[str] = MOVIE_AND_USER, lam: f
     """Fit an effect for each of any key columns, in order, on rows that have a rating."""
     n, mu = count_and_mean(ratings)
     residuals = Residuals.of(ratings, mu, [lam])
-    return residuals.models(residuals.fit_in_order(keys), n, mu)[0]
+    return residuals.models(residuals.fit_in_order(keys), n)[0]
 
 
 def shrinkage_comparison(plain: BiasModel, regularized: BiasModel, keys: Sequence[str]) -> DataFrame:

@@ -23,7 +23,6 @@ from starcast.operators.features import (
     with_rating_day,
     with_time_bin,
 )
-from starcast.operators.joins import join_on
 from starcast.sources.editions import Edition
 from starcast.sources.scratch import materialize
 
@@ -32,28 +31,30 @@ _USER_DAY_KEYS = ("bin", "user_id", "day_count")
 
 def _fit(
     residuals: Residuals, movies: DataFrame, describe_days: Callable[[DataFrame], DataFrame]
-) -> dict[str, DataFrame]:
-    """The five effect tables. ``describe_days`` adds ``bin`` and ``day_count`` to user-days."""
+) -> tuple[dict[str, DataFrame], DataFrame]:
+    """The five effect tables and the stored user-days, to which ``describe_days`` adds ``bin`` and ``day_count``."""
     movie = residuals.fit("movie_id")
     days = residuals.minus(movie, "movie_id").pool(*USER_DAY).transform(describe_days).transform(materialize)
     day_effects = days.fit_in_order(_USER_DAY_KEYS)
     genres = (
-        residuals.minus(days.combine(day_effects, USER_DAY), USER_DAY, sized_like=days.cells)
+        residuals.minus(days.combine(day_effects), USER_DAY, sized_like=days.cells)
         .pool("movie_id")
-        .transform(lambda cells: join_on(cells, movies.select("movie_id", "genres"), ["movie_id"]))
+        .transform(lambda cells: cells.join(movies.select("movie_id", "genres"), "movie_id", "left"))
         .minus(movie, "movie_id")
         .fit("genres")
     )
-    return {"movie_id": movie, **day_effects, "genres": genres}
+    return {"movie_id": movie, **day_effects, "genres": genres}, days.cells
 
 
-def fit_five_effects(train: DataFrame, movies: DataFrame, space: FeatureSpace, lams: Sequence[float]) -> list[BiasModel]:
+def fit_five_effects(
+    train: DataFrame, movies: DataFrame, space: FeatureSpace, lams: Sequence[float]
+) -> list[BiasModel]:
     """One model per ``lam`` for a part of the development set that ``space`` was fitted on."""
     n, mu = count_and_mean(train)
     residuals = Residuals.of(with_rating_day(train), mu, lams)
     days = with_time_bin(space.days, space.bins)
-    effects = _fit(residuals, movies, lambda cells: cells.join(days, list(USER_DAY)))
-    return residuals.models(effects, n, mu)
+    effects, _ = _fit(residuals, movies, lambda cells: cells.join(days, list(USER_DAY)))
+    return residuals.models(effects, n)
 
 
 @dataclass(frozen=True)
@@ -73,12 +74,11 @@ class Recommender:
     def fit_several(cls, ratings: DataFrame, movies: DataFrame, lams: Sequence[float]) -> list["Recommender"]:
         """Fit one recommender per ``lam``, for the cost of one."""
         scaler, first_day = scaler_and_first_day(ratings)
-        dated = with_rating_day(ratings)
-        residuals = Residuals.of(dated, scaler.mean, lams)
+        residuals = Residuals.of(with_rating_day(ratings), scaler.mean, lams)
         day_keys = {"bin": time_bin("epoch_day", first_day), "day_count": F.col("n")}
-        effects = _fit(residuals, movies, lambda cells: cells.withColumns(day_keys))
-        bins = time_bins(dated, first_day=first_day)
-        return [cls(model, scaler, bins) for model in residuals.models(effects, scaler.n, scaler.mean)]
+        effects, days = _fit(residuals, movies, lambda cells: cells.withColumns(day_keys))
+        bins = time_bins(days, first_day=first_day)
+        return [cls(model, scaler, bins) for model in residuals.models(effects, scaler.n)]
 
     def z_levels(self) -> DataFrame:
         """The effects in z units: ``effect, level, n, value``."""

@@ -47,7 +47,8 @@ def tag_weights(ratings: DataFrame, movies: DataFrame, lam: float = DEFAULT_LAMB
         return small_table(spark, [], schema)
     label = F.col("avg_rating") - pooled_averages(totals).select("avg_rating").scalar()
     examples = pooled_averages(totals, "genres").select(distinct_tags().alias("tags"), "n", label.alias("label"))
-    penalty = small_table(spark, [([tag], lam, 0.0) for tag in vocabulary], "tags array<string>, n double, label double")
+    lone_tags = [([tag], lam, 0.0) for tag in vocabulary]
+    penalty = small_table(spark, lone_tags, "tags array<string>, n double, label double")
     indicators = CountVectorizerModel.from_vocabulary(list(vocabulary), "tags", "features")
     regression = LinearRegression(weightCol="n", fitIntercept=False, solver="normal", tol=1e-12)
     model = regression.fit(indicators.transform(examples.unionByName(penalty)))
@@ -58,8 +59,7 @@ def _taste_vectors(ratings: DataFrame, movie_totals: DataFrame, tags: list[str])
     """Per user, how far each tag's mean rating lies from the user's overall mean; 0 for a tag never rated."""
     slots = F.transform(distinct_tags(), lambda tag: F.array_position(F.lit(tags), tag).cast("int"))
     tagged = lookup(ratings, movie_totals.select("movie_id", slots.alias("slots")), "movie_id")
-    means = F.col("means")
-    tastes = F.transform(F.sequence(F.lit(1), F.lit(len(tags))), lambda slot: F.zeroifnull(means[slot] - means[_OVERALL]))
+    tastes = F.expr(f"transform(sequence(1, {len(tags)}), slot -> coalesce(means[slot] - means[{_OVERALL}], 0))")
     return (
         tagged.withColumn("slot", F.explode(F.array_append(F.coalesce("slots", F.array()), _OVERALL)))
         .groupBy("user_id", "slot")

@@ -51,4 +51,4 @@ def fit_era_effects(ratings: DataFrame, lam: float = DEFAULT_LAMBDA) -> BiasMode
     movie = residuals.fit("movie_id")
     periods = residuals.minus(movie, "movie_id").pool("era", "bin").transform(materialize)
     effects = {"movie_id": movie, **periods.fit_in_order(["era", "bin"])}
-    return residuals.models(effects, scaler.n, scaler.mean)[0]
+    return residuals.models(effects, scaler.n)[0]

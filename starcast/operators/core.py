@@ -5,17 +5,20 @@ from pyspark.sql import functions as F
 
 from starcast.operators.joins import HotKeys, lookup, measured
 from starcast.operators.rows import stack
-from starcast.sources.scratch import materialize
+from starcast.sources.scratch import IterationState, materialize
 
 _KEYS = {"user": "user_id", "movie": "movie_id"}
 
 
-def _count_partners(pairs: dict[str, DataFrame]) -> DataFrame:
-    """For each kind, how many of its pairs each id has: ``kind, id, n``."""
-    counts = {
-        kind: table.groupBy(F.col(_KEYS[kind]).alias("id")).agg(F.count("*").alias("n")) for kind, table in pairs.items()
-    }
-    return stack("kind", counts)
+def _ends(pairs: dict[str, DataFrame], n: int) -> DataFrame:
+    """One row ``kind, id, n`` for each of a kind's pairs."""
+    ends = {kind: table.selectExpr(f"{_KEYS[kind]} AS id", f"{n}L AS n") for kind, table in pairs.items()}
+    return stack("kind", ends)
+
+
+def _add_up(counts: DataFrame) -> DataFrame:
+    """The members with partners. Whoever has left has only losses, ends below zero and stays out."""
+    return counts.groupBy("kind", "id").agg(F.sum("n").alias("n")).where("n > 0")
 
 
 def supported_core(ratings: DataFrame, min_movies: int = 10, min_users: int = 10) -> DataFrame:
@@ -33,15 +36,9 @@ def supported_core(ratings: DataFrame, min_movies: int = 10, min_users: int = 10
         ids = leavers.where(F.col("kind") == kind).select(F.col("id").alias(_KEYS[kind]))
         return lookup(pairs, measured(ids), _KEYS[kind], "left_semi", hot_keys=hot_keys)
 
-    members = materialize(_count_partners({"user": pairs, "movie": pairs}))
+    state = IterationState()
+    members = state.advance(_add_up(_ends({"user": pairs, "movie": pairs}, 1)))
     while not (leavers := members.where(short)).isEmpty():
-        losses = _count_partners({"user": pairs_of(leavers, "movie"), "movie": pairs_of(leavers, "user")})
-        # Those who left earlier have only losses, so they end below zero and stay out.
-        members = materialize(
-            members.where(~short)
-            .unionByName(losses.withColumn("n", -F.col("n")))
-            .groupBy("kind", "id")
-            .agg(F.sum("n").alias("n"))
-            .where("n > 0")
-        )
+        losses = _ends({"user": pairs_of(leavers, "movie"), "movie": pairs_of(leavers, "user")}, -1)
+        members = state.advance(_add_up(members.where(~short).union(losses)))
     return members

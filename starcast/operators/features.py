@@ -10,7 +10,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starcast.functions.columns import ColumnOrName, as_column, double, varies
+from starcast.functions.columns import ColumnOrName, as_column, double, sample_deviation
 from starcast.functions.time import BIN_DAYS, MAX_BINS, day_to_date, nearest_day, time_bin, time_deviation
 from starcast.operators.joins import HotKeys, lookup, measured
 from starcast.sources.scratch import materialize, side_by_side
@@ -36,8 +36,7 @@ class Scaler:
     @staticmethod
     def aggregate(column: ColumnOrName) -> Column:
         """The three figures as one struct, for fitting a scaler along with other aggregates."""
-        sd = F.when(varies(column), F.stddev_samp(column)).when(F.count(column) > 1, 0.0)
-        return F.struct(F.count(column), F.avg(column), sd)
+        return F.struct(F.count(column), F.avg(column), sample_deviation(column))
 
     @classmethod
     def fit(cls, rows: DataFrame, column: ColumnOrName = "rating") -> "Scaler":
@@ -97,7 +96,7 @@ def daily_activity_summary(ratings: DataFrame) -> DataFrame:
         F.count("*").alias("n_user_days"),
         F.avg("day_count").alias("mean_count"),
         F.avg(log_count).alias("mean_log"),
-        F.stddev_samp(log_count).alias("sd_log"),
+        sample_deviation(log_count).alias("sd_log"),
         F.min(log_count).alias("min_log"),
     )
 

@@ -28,6 +28,12 @@ def stack(label: str, tables: Mapping[object, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, (table.select(F.lit(key).alias(label), "*") for key, table in tables.items()))
 
 
+def with_blank_rows(rows: DataFrame, label: str, segments: Sequence) -> DataFrame:
+    """Add a row of nulls to each segment, so that grouping by ``label`` also reports those without data."""
+    blanks = rows.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(segments))).alias(label))
+    return rows.unionByName(blanks, allowMissingColumns=True)
+
+
 def top_k(rows: DataFrame, k: int, by: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """The first ``k`` rows of each group, with their ``rank``.
 

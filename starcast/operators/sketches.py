@@ -20,11 +20,12 @@ def estimate_distinct(items: Mapping[str, DataFrame], precision: int = PRECISION
 
     Rows are hashed first, because a sketch would skip null and the empty string.
     """
-    estimates = {
-        item: values.agg(F.hll_sketch_estimate(F.hll_sketch_agg(row_hash(*values.columns), precision)).alias("estimate"))
-        for item, values in items.items()
-    }
-    return stack("item", estimates)
+
+    def estimate(values: DataFrame) -> DataFrame:
+        sketch = F.hll_sketch_agg(row_hash(*values.columns), precision)
+        return values.agg(F.hll_sketch_estimate(sketch).alias("estimate"))
+
+    return stack("item", {item: estimate(values) for item, values in items.items()})
 
 
 def tag_audience(ratings: DataFrame, movies: DataFrame, precision: int = PRECISION) -> DataFrame:
@@ -36,8 +37,14 @@ def tag_audience(ratings: DataFrame, movies: DataFrame, precision: int = PRECISI
     return (
         with_genres(ratings, movies)
         .withColumn("year", calendar_field("year"))
+        # Spark sorts the rows when it holds many sketches, and a single numeric key sorts several times faster.
         .groupBy(row_hash("genres", "year"))
-        .agg(F.first("genres").alias("genres"), F.first("year").alias("year"), F.count("*").alias("n"), F.hll_sketch_agg("user_id", precision).alias("users"))
+        .agg(
+            F.first("genres").alias("genres"),
+            F.first("year").alias("year"),
+            F.count("*").alias("n"),
+            F.hll_sketch_agg("user_id", precision).alias("users"),
+        )
         .withColumn("tag", F.explode(distinct_tags()))
         .withColumn("year", F.explode(F.array("year", F.lit(None))))
         .groupBy("tag", "year")

@@ -23,9 +23,10 @@ def _rated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return rated_movies(tables.ratings(spark, data_dir), tables.movies(spark, data_dir))
 
 
-def top_genres(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the five genre combinations with the most ratings."""
-    return genres.top_genres(rated_movies(starred(tables.ratings(spark, data_dir)), tables.movies(spark, data_dir)))
+def top_genres(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """List the ``k`` genre combinations with the most ratings."""
+    ratings = starred(tables.ratings(spark, data_dir))
+    return genres.top_genres(rated_movies(ratings, tables.movies(spark, data_dir)), k)
 
 
 def genre_index(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -84,4 +85,5 @@ def genres_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def genre_month_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map the rows of ``genres_by_month``, to show whether well-rated genres have seasons."""
-    return histogram_2d(materialize(genres_by_month(spark, data_dir)), "month", "genre_index").drop("x_lower", "y_lower")
+    points = materialize(genres_by_month(spark, data_dir))
+    return histogram_2d(points, "month", "genre_index").drop("x_lower", "y_lower")

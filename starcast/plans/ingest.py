@@ -24,16 +24,16 @@ def parse_movie_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed.drop("line", "problem").withColumn("release_year", release_year())
 
 
-def load_rating_archive(spark: SparkSession, ratings_path: str, movies_path: str, output: str | None = None) -> DataFrame:
+def load_rating_archive(
+    spark: SparkSession, ratings_path: str, movies_path: str, output: str | None = None
+) -> DataFrame:
     """Store an archive's two text files as one table, ``ratings``, and their bad lines as ``quarantine``.
 
     The load is faithful to the files: a rating whose movie is on several lines appears once for each of them.
     """
-    ratings, bad_ratings = archive.read_ratings(spark, ratings_path)
-    movies, bad_movies = archive.read_movies(spark, movies_path)
+    ratings, movies, quarantine = archive.read_archive(spark, ratings_path, movies_path)
     with publish(spark, output_folder(spark, output, "archive")) as edition:
-        loaded = with_movie_details(ratings, materialize(movies))
-        edition.write_all({"ratings": loaded, "quarantine": stack("source", {"ratings": bad_ratings, "movies": bad_movies})})
+        edition.write_all({"ratings": with_movie_details(ratings, materialize(movies)), "quarantine": quarantine})
     return edition.read("ratings")
 
 

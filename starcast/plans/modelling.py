@@ -17,7 +17,6 @@ from starcast.sources.editions import current_edition, is_published, publish
 from starcast.sources.scratch import output_folder
 
 PLAIN_AND_REGULARIZED = (0.0, DEFAULT_LAMBDA)
-EFFECT_BINS = 35
 
 # Effects that differ by less than this differ only by floating-point error.
 _EFFECT_RESOLUTION = 1e-12
@@ -27,10 +26,10 @@ def _fit(spark: SparkSession, data_dir: str, lam: float = DEFAULT_LAMBDA) -> Rec
     return Recommender.fit(complete(tables.ratings(spark, data_dir)), tables.movies(spark, data_dir), lam)
 
 
-def _train_and_load(spark: SparkSession, data_dir: str, folder: str) -> Recommender:
-    with publish(spark, folder) as edition:
-        _fit(spark, data_dir).save(edition)
-    return Recommender.load(current_edition(spark, folder))
+def _train_and_load(spark: SparkSession, data_dir: str, output: str | None, lam: float) -> Recommender:
+    with publish(spark, output_folder(spark, output, "bias-model")) as edition:
+        _fit(spark, data_dir, lam).save(edition)
+    return Recommender.load(edition)
 
 
 def mean_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,10 +43,10 @@ def fit_plain_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     return _fit(spark, data_dir, lam=0.0).z_levels()
 
 
-def effect_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how each of ``fit_plain_effects`` is distributed over its levels."""
-    levels = fit_plain_effects(spark, data_dir)
-    return histogram(levels, "value", EFFECT_BINS, ["effect"], _EFFECT_RESOLUTION).withColumnRenamed("bin", "slot")
+def effect_histograms(spark: SparkSession, data_dir: str, bins: int = 35, lam: float = 0.0) -> DataFrame:
+    """Show how each of the five effects, by default unregularised, is distributed over its levels in z units."""
+    levels = _fit(spark, data_dir, lam).z_levels()
+    return histogram(levels, "value", bins, ["effect"], _EFFECT_RESOLUTION).withColumnRenamed("bin", "slot")
 
 
 def shrinkage_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,12 +57,14 @@ def shrinkage_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return compared.withColumns({name: plain.scaler.scale(name) for name in ("original", "regularized")})
 
 
-def train_bias_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def train_bias_model(
+    spark: SparkSession, data_dir: str, output: str | None = None, lam: float = DEFAULT_LAMBDA
+) -> DataFrame:
     """Fit and publish the regularised five-effect model; return its effects in z units and its scaler, as loaded."""
-    saved = _train_and_load(spark, data_dir, output_folder(spark, output, "bias-model"))
-    scaler = saved.scaler
+    saved = _train_and_load(spark, data_dir, output, lam)
+    levels, scaler = saved.z_levels(), saved.scaler
     rows = [("scaler", "mean", scaler.n, scaler.mean), ("scaler", "sd", scaler.n, scaler.sd)]
-    return saved.z_levels().union(tables.small_table(spark, rows, "effect string, level string, n bigint, value double"))
+    return levels.union(tables.small_table(spark, rows, "effect string, level string, n bigint, value double"))
 
 
 def validate_bias_model(
@@ -76,14 +77,16 @@ def validate_bias_model(
     if model:
         saved = Recommender.load(current_edition(spark, model))
     else:
-        saved = _train_and_load(spark, data_dir, output_folder(spark, None, "bias-model"))
+        saved = _train_and_load(spark, data_dir, None, DEFAULT_LAMBDA)
     probe = complete(tables.probe_ratings(spark, data_dir))
     scored = saved.score(probe, tables.movies(spark, data_dir))
     with publish(spark, output_folder(spark, output, "validation")) as edition:
         return edition.write("validation_error", evaluation.validation_error(scored, saved.scaler, Scaler.fit(probe)))
 
 
-def predict_ratings(spark: SparkSession, data_dir: str, output: str | None = None, model: str | None = None) -> DataFrame:
+def predict_ratings(
+    spark: SparkSession, data_dir: str, output: str | None = None, model: str | None = None
+) -> DataFrame:
     """Publish the probe's strict and filled-in ``predictions``, by the saved ``model`` or else by a fresh fit."""
     recommender = Recommender.load(current_edition(spark, model)) if model else _fit(spark, data_dir)
     scored = recommender.score(complete(tables.probe_ratings(spark, data_dir)), tables.movies(spark, data_dir))

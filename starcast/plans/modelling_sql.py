@@ -81,7 +81,8 @@ WITH pooled AS {keyed(complete(_BOTH_TABLES))},
 test AS (SELECT *, (SELECT avg(rating) FROM fit_0) AS mu
          FROM {with_effects("(SELECT * FROM pooled WHERE NOT is_train)", FIVE_EFFECTS)}
          WHERE movie_effect IS NOT NULL AND user_effect IS NOT NULL)
-SELECT {lam}::DOUBLE AS lam, *, rmse_stars / (SELECT nullif(stddev_samp(rating), 0) FROM pooled) AS rmse_z FROM ({rungs})
+SELECT {lam}::DOUBLE AS lam, *, rmse_stars / (SELECT nullif(stddev_samp(rating), 0) FROM pooled) AS rmse_z
+FROM ({rungs})
 )"""
 
 

@@ -13,7 +13,7 @@ from starcast.operators.profile import with_movie_details
 from starcast.operators.rows import complete, stack, starred
 from starcast.sources import tables
 from starcast.sources.editions import Edition, publish
-from starcast.sources.scratch import materialize, output_folder, side_by_side
+from starcast.sources.scratch import output_folder, side_by_side
 
 VALIDATION_FRACTION, VALIDATION_SEED = 0.1, 1
 TEST_FRACTION, TEST_SEED = 0.2, 755
@@ -32,22 +32,24 @@ def write_dev_and_validation(edition: Edition, ratings: DataFrame, movies: DataF
     A drawn row whose user or movie would be missing from development goes back there, still marked ``drawn``.
     """
     kept, held = splits.stratified_split(ratings, VALIDATION_FRACTION, VALIDATION_SEED)
-    held = materialize(splits.flag_known(held, kept))
+    held = splits.flag_known(held, kept)
     sets = {"dev": kept.unionByName(held.where("NOT known").drop("known")), "validation": held.where("known")}
     columns = [*tables.RATING_COLUMNS, "title", "genres", "drawn"]
     stored = edition.write_all({role: with_movie_details(rows, movies).select(columns) for role, rows in sets.items()})
 
-    strangers = splits.flag_known(stored["validation"], stored["dev"]).where("NOT known")
+    strangers = splits.strangers(stored["validation"], stored["dev"])
     counts = side_by_side(edition.spark, [table.count for table in (ratings, *stored.values(), strangers)])
     n_input, n_dev, n_validation, n_strangers = counts
     if n_dev + n_validation != n_input:
         raise CheckFailed(f"{n_dev} development and {n_validation} validation rows do not add up to {n_input}")
     if n_strangers:
-        raise CheckFailed(f"{n_strangers} validation rows have a user or movie that development lacks")
+        raise CheckFailed(f"validation has {n_strangers} users and movies that development lacks")
     return stored
 
 
-def write_train_and_test(edition: Edition, dev: DataFrame, movies: DataFrame) -> tuple[FeatureSpace, dict[str, DataFrame]]:
+def write_train_and_test(
+    edition: Edition, dev: DataFrame, movies: DataFrame
+) -> tuple[FeatureSpace, dict[str, DataFrame]]:
     """Draw the test set and write the feature tables ``train``, ``test`` and ``dropped``, with what scoring needs.
 
     Features are learned from all of ``dev``. ``dropped`` holds the drawn rows whose user or movie is not in train.
@@ -55,7 +57,7 @@ def write_train_and_test(edition: Edition, dev: DataFrame, movies: DataFrame) ->
     space, (kept, held) = side_by_side(
         edition.spark, [lambda: FeatureSpace.fit(dev), lambda: splits.stratified_split(dev, TEST_FRACTION, TEST_SEED)]
     )
-    held = materialize(splits.flag_known(held, kept))
+    held = splits.flag_known(held, kept)
     sets = {"train": kept, "test": held.where("known"), "dropped": held.where("NOT known")}
     described = {role: space.development_features(rows, movies).select(*_MODEL_COLUMNS) for role, rows in sets.items()}
     edition.write_all({**described, **space.tables()})
@@ -110,8 +112,8 @@ def standardize_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the feature table of the whole log, without splitting or storing it."""
-    ratings = complete(tables.ratings(spark, data_dir))
-    return FeatureSpace.fit(ratings).development_features(ratings, tables.movies(spark, data_dir)).select(*_MODEL_COLUMNS)
+    ratings, movies = complete(tables.ratings(spark, data_dir)), tables.movies(spark, data_dir)
+    return FeatureSpace.fit(ratings).development_features(ratings, movies).select(*_MODEL_COLUMNS)
 
 
 def validation_features(spark: SparkSession, data_dir: str) -> DataFrame:

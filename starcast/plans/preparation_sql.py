@@ -22,7 +22,8 @@ FROM (SELECT DISTINCT epoch_day, min(epoch_day) OVER () AS first_day, {time_bin(
 """
 
 STANDARDIZE_RATINGS = """
-SELECT *, (rating - (SELECT avg(rating) FROM ratings)) / (SELECT nullif(stddev_samp(rating), 0) FROM ratings) AS rating_z
+SELECT *,
+       (rating - (SELECT avg(rating) FROM ratings)) / (SELECT nullif(stddev_samp(rating), 0) FROM ratings) AS rating_z
 FROM (SELECT 'ratings' AS source, * FROM ratings UNION ALL SELECT 'probe_ratings', * FROM probe_ratings)
 """
 

@@ -16,7 +16,6 @@ from starcast.sources import tables
 from starcast.sources.editions import publish
 from starcast.sources.scratch import materialize, materialize_all, output_folder
 
-AVERAGE_BINS = 50
 PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 
 # How many ratings a level of each factor needs before its mean is trusted.
@@ -45,7 +44,8 @@ def dataset_review_report(spark: SparkSession, data_dir: str, output: str | None
     }
     with publish(spark, output_folder(spark, output, "review")) as edition:
         stored = edition.write_all({name: table for name, (table, _, _) in sections.items()})
-    return stack("section", {name: _report_rows(stored[name], item, value) for name, (_, item, value) in sections.items()})
+    report = {name: _report_rows(stored[name], item, value) for name, (_, item, value) in sections.items()}
+    return stack("section", report)
 
 
 def _countable_items(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -73,19 +73,20 @@ def movie_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.rating_averages(starred(tables.ratings(spark, data_dir)), "movie_id")
 
 
-def active_user_averages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the number and mean of the ratings of every user who has at least 100."""
-    ratings = starred(tables.ratings(spark, data_dir))
-    return profile.rating_averages(ratings, "user_id", min_ratings=profile.ACTIVE_USER_RATINGS)
+def active_user_averages(
+    spark: SparkSession, data_dir: str, min_ratings: int = profile.ACTIVE_USER_RATINGS
+) -> DataFrame:
+    """Give the number and mean of the ratings of every user who has at least ``min_ratings``."""
+    return profile.rating_averages(starred(tables.ratings(spark, data_dir)), "user_id", min_ratings=min_ratings)
 
 
 def _subject_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.subject_averages(starred(tables.ratings(spark, data_dir)))
 
 
-def average_rating_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+def average_rating_histograms(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
     """Show how the means of movies, and those of active users, are distributed."""
-    return histogram(materialize(_subject_averages(spark, data_dir)), "avg_rating", AVERAGE_BINS, ["subject"])
+    return histogram(materialize(_subject_averages(spark, data_dir)), "avg_rating", bins, ["subject"])
 
 
 def average_rating_markers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,6 +118,11 @@ def supported_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack("factor", averages)
 
 
-def supported_core(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the users and movies of the largest part of the log in which each has ten different partners."""
-    return core.supported_core(starred(tables.ratings(spark, data_dir)))
+def supported_average_histograms(spark: SparkSession, data_dir: str, bins: int = 30) -> DataFrame:
+    """Show how each factor's ``supported_averages`` are distributed."""
+    return histogram(materialize(supported_averages(spark, data_dir)), "avg_rating", bins, ["factor"])
+
+
+def supported_core(spark: SparkSession, data_dir: str, min_movies: int = 10, min_users: int = 10) -> DataFrame:
+    """List the users and movies of the largest part of the log in which each has enough different partners."""
+    return core.supported_core(starred(tables.ratings(spark, data_dir)), min_movies, min_users)

@@ -14,7 +14,8 @@ def _distinct_counts(rows: str) -> str:
 def _measures(rows: str) -> str:
     return f"""
 SELECT unnest(['mean', 'median', 'skewness']) AS measure, count(*) AS n,
-       unnest([avg(rating), median(rating), avg(pow(rating - mean, 3)) / nullif(pow(stddev_samp(rating), 3), 0)]) AS value
+       unnest([avg(rating), median(rating),
+               avg(pow(rating - mean, 3)) / nullif(pow(stddev_samp(rating), 3), 0)]) AS value
 FROM (SELECT rating, avg(rating) OVER () AS mean FROM {rows})
 """
 
@@ -57,3 +58,5 @@ UNION ALL SELECT 'user', user_id::VARCHAR, count(*), avg(rating) FROM r GROUP BY
 UNION ALL SELECT 'frequency', day_count::VARCHAR, count(*), avg(rating) FROM r GROUP BY 2 HAVING count(*) >= 5
 UNION ALL SELECT 'genres', genres, count(*), avg(rating) FROM r GROUP BY 2 HAVING count(*) >= 1000
 """
+
+SUPPORTED_AVERAGE_HISTOGRAMS = histogram(f"SELECT factor, avg_rating AS x FROM ({SUPPORTED_AVERAGES})", "factor", 30)

@@ -80,7 +80,8 @@ def with_effects(rows: str, effects: dict[str, str], model: str = "fit") -> str:
     """Rows with a column ``<effect>_effect`` for each of the ``fitted`` effects."""
     values = ", ".join(f"{model}_{name}.value AS {name}_effect" for name in effects)
     joins = "\n".join(
-        f"LEFT JOIN {model}_{name} ON r.{key} IS NOT DISTINCT FROM {model}_{name}.level" for name, key in effects.items()
+        f"LEFT JOIN {model}_{name} ON r.{key} IS NOT DISTINCT FROM {model}_{name}.level"
+        for name, key in effects.items()
     )
     return f"(SELECT r.*, {values} FROM {rows} r {joins})"
 

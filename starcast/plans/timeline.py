@@ -77,9 +77,10 @@ def titles_by_release_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.titles_per_release_year(rated)
 
 
-def user_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each user's ratings per day, with the standardised log frequency that models use."""
-    return features.daily_activity(complete(tables.ratings(spark, data_dir)))
+def user_daily_activity(spark: SparkSession, data_dir: str, user_id: int | None = None) -> DataFrame:
+    """Count every user's, or one user's, ratings per day, with the standardised log frequency that models use."""
+    activity = features.daily_activity(complete(tables.ratings(spark, data_dir)))
+    return activity if user_id is None else activity.where(activity.user_id == user_id)
 
 
 def daily_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starcast.functions.time import calendar_field
 from starcast.operators import statistics
 from starcast.operators.profile import calendar_averages, pooled_averages, rated_movies, rating_averages, with_genres
-from starcast.operators.rows import complete, stack
+from starcast.operators.rows import complete, stack, with_blank_rows
 from starcast.sources import tables
 from starcast.sources.scratch import materialize
 
@@ -22,12 +22,6 @@ def _ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return complete(tables.ratings(spark, data_dir))
 
 
-def _with_blank_rows(rows: DataFrame, label: str, segments: list[str]) -> DataFrame:
-    """Add a row of nulls to each segment, so that one without data is still reported."""
-    blanks = tables.small_table(rows.sparkSession, [[segment] for segment in segments], f"{label} string")
-    return rows.unionByName(blanks, allowMissingColumns=True)
-
-
 def _week_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hour of the week twice: with its weekday as ``x``, and with its hour."""
     cells = calendar_averages(_ratings(spark, data_dir), *_WEEK_FIELDS)
@@ -40,6 +34,20 @@ def year_rating_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.pearson(years, "year", "avg_rating").withColumnRenamed("n", "n_years")
 
 
+def year_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlate year, mean rating and number of ratings with each other."""
+    years = calendar_averages(_ratings(spark, data_dir), "year")
+    return statistics.correlation_matrix(years, ["year", "avg_rating", "n"])
+
+
+def rating_volume_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit and test the growth of ratings per year, over all years and without the partial first and last."""
+    years = materialize(calendar_averages(_ratings(spark, data_dir), "year"))
+    first, last = (years.agg(end("year")).scalar() for end in (F.min, F.max))
+    spans = {"all_years": years, "inner_years": years.where((F.col("year") > first) & (F.col("year") < last))}
+    return statistics.linear_trend(with_blank_rows(stack("span", spans), "span", list(spans)), "year", "n", ["span"])
+
+
 def popularity_rating_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate the number of ratings with their mean, over movies, over combinations and over months."""
     ratings = _ratings(spark, data_dir)
@@ -61,7 +69,7 @@ def weekday_hour_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekday_hour_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and test straight lines of the mean rating on the weekday and on the hour."""
-    points = _with_blank_rows(_week_points(spark, data_dir), "predictor", list(_WEEK_FIELDS))
+    points = with_blank_rows(_week_points(spark, data_dir), "predictor", _WEEK_FIELDS)
     return statistics.linear_trend(points, "x", "avg_rating", ["predictor"])
 
 
@@ -82,7 +90,7 @@ def normality_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     ratings = _ratings(spark, data_dir)
     grains = {"year": calendar_averages(ratings, "year"), "weekday_hour": calendar_averages(ratings, *_WEEK_FIELDS)}
     groups = stack("grain", {grain: table.selectExpr("n AS count", "avg_rating") for grain, table in grains.items()})
-    samples = materialize(_with_blank_rows(groups, "grain", list(grains)))
+    samples = materialize(with_blank_rows(groups, "grain", list(grains)))
     return statistics.normality_test(samples, ["count", "avg_rating"], ["grain"]).withColumnRenamed("column", "measure")
 
 

@@ -10,6 +10,11 @@ def _correlation(x: str, y: str) -> str:
     return f"CASE WHEN min({x}) < max({x}) AND min({y}) < max({y}) THEN corr({x}, {y}) END"
 
 
+def _correlation_matrix(cells: str, columns: list[str]) -> str:
+    entries = (f"SELECT '{x}' AS x, '{y}' AS y, {_correlation(x, y)} AS r FROM c" for x, y in product(columns, columns))
+    return f"WITH c AS ({cells}) {' UNION ALL '.join(entries)}"
+
+
 YEAR_RATING_CORRELATION = f"""
 SELECT count(*) AS n_years, {_correlation("year", "avg_rating")} AS r FROM ({RATINGS_BY_YEAR})
 """
@@ -22,7 +27,6 @@ FROM (SELECT count(*) AS n, avg(rating) AS mean FROM {COMPLETE} GROUP BY {key})
     for grain, key in {"movie": "movie_id", "genres": "genres", "month": "month"}.items()
 )
 
-WEEKDAY_HOUR_CORRELATIONS = f"WITH cells AS ({RATINGS_BY_WEEKDAY_HOUR})\n" + "\nUNION ALL ".join(
-    f"SELECT '{x}' AS x, '{y}' AS y, {_correlation(x, y)} AS r FROM cells"
-    for x, y in product(["wday", "hour", "avg_rating", "n"], repeat=2)
-)
+YEAR_CORRELATIONS = _correlation_matrix(RATINGS_BY_YEAR, ["year", "avg_rating", "n"])
+
+WEEKDAY_HOUR_CORRELATIONS = _correlation_matrix(RATINGS_BY_WEEKDAY_HOUR, ["wday", "hour", "avg_rating", "n"])

@@ -34,7 +34,7 @@ FROM settings LEFT JOIN scored USING (lam_movie, lam_user) GROUP BY ALL
 
 
 def _probe_errors(settings: str) -> str:
-    return _pooled_errors(settings, f"SELECT *, 0 AS trial FROM {STARRED}", f"SELECT *, 0 AS trial FROM {STARRED_PROBE}")
+    return _pooled_errors(settings, *(f"SELECT *, 0 AS trial FROM {rows}" for rows in (STARRED, STARRED_PROBE)))
 
 
 LAMBDA_SWEEP = f"""

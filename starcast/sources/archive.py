@@ -99,3 +99,11 @@ def read_ratings(spark: SparkSession, path: str, separator: str = SEPARATOR) ->
 def read_movies(spark: SparkSession, path: str, separator: str = SEPARATOR) -> tuple[DataFrame, DataFrame]:
     """The typed movies of a text file, in which an id can repeat, and its bad lines as ``file, line, problem``."""
     return _sort_out(parse_movies(read_lines(spark, path), separator), "movie_id", "title", "genres")
+
+
+def read_archive(spark: SparkSession, ratings_path: str, movies_path: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The ratings, the movies, and the bad lines of both files as ``source, file, line, problem``."""
+    ratings, bad_ratings = read_ratings(spark, ratings_path)
+    movies, bad_movies = read_movies(spark, movies_path)
+    quarantine = bad_ratings.selectExpr("'ratings' AS source", "*").union(bad_movies.selectExpr("'movies'", "*"))
+    return ratings, movies, quarantine

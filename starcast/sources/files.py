@@ -38,10 +38,15 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"could not create {path}")
 
 
-def create_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Make a new, uniquely named folder in ``parent`` that is removed when the application ends."""
-    path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
-    filesystem, location = _resolve(spark, path)
-    filesystem.mkdirs(location)
-    filesystem.deleteOnExit(location)
-    return path
+class TemporaryFolder:
+    """A new, uniquely named folder that goes away when the application ends. Nothing else is ever removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+        self._filesystem, self._location = _resolve(spark, self.path)
+        self._filesystem.mkdirs(self._location)
+        self._filesystem.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._filesystem.delete(self._location, True)

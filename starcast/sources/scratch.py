@@ -14,11 +14,11 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from starcast.sources.files import create_temporary_folder
+from starcast.sources.files import TemporaryFolder
 
 Result = TypeVar("Result")
 
-_application_folders: dict[str, str] = {}
+_application_folders: dict[str, TemporaryFolder] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,12 +33,16 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_path(spark: SparkSession) -> str:
-    """An unused path in this application's own scratch folder, which is removed when the application ends."""
+def _application_folder(spark: SparkSession) -> str:
     application = spark.sparkContext.applicationId
     if application not in _application_folders:
-        _application_folders[application] = create_temporary_folder(spark, shared_folder(spark), "starcast-scratch")
-    return f"{_application_folders[application]}/{uuid.uuid4().hex}"
+        _application_folders[application] = TemporaryFolder(spark, shared_folder(spark), "starcast-scratch")
+    return _application_folders[application].path
+
+
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path in this application's own scratch folder, which is removed when the application ends."""
+    return f"{_application_folder(spark)}/{uuid.uuid4().hex}"
 
 
 def output_folder(spark: SparkSession, output: str | None, job: str) -> str:
@@ -46,18 +50,37 @@ def output_folder(spark: SparkSession, output: str | None, job: str) -> str:
     return output or f"{shared_folder(spark)}/starcast-output/{job}-{uuid.uuid4().hex}"
 
 
-def materialize(table: DataFrame) -> DataFrame:
-    """Compute a table once, into scratch, and return it as read from there."""
-    path = scratch_path(table.sparkSession)
+def _write_and_read(table: DataFrame, path: str) -> DataFrame:
     table.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
+def materialize(table: DataFrame) -> DataFrame:
+    """Compute a table once, into scratch, and return it as read from there."""
+    return _write_and_read(table, scratch_path(table.sparkSession))
+
+
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:
     """``materialize`` for independent tables, computed side by side."""
     return side_by_side(tables[0].sparkSession, [partial(materialize, table) for table in tables])
 
 
+class IterationState:
+    """A scratch table that an iterative job replaces again and again, keeping only the newest version."""
+
+    def __init__(self):
+        self._folder: TemporaryFolder | None = None
+
+    def advance(self, table: DataFrame) -> DataFrame:
+        """``materialize`` the next version. The one before, from which it may be computed, is then removed."""
+        spark, previous = table.sparkSession, self._folder
+        self._folder = TemporaryFolder(spark, _application_folder(spark), "state")
+        stored = _write_and_read(table, f"{self._folder.path}/rows")
+        if previous:
+            previous.remove()
+        return stored
+
+
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions at the same time, so that small ones do not leave the cluster idle."""
     with ThreadPoolExecutor() as pool:

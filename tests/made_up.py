@@ -55,7 +55,7 @@ RATING_LINES = [
 ]
 
 # The values of the first five lines above; all later lines are bad.
-GOOD_RATINGS = [(1, 2, 3.5, 10**9), (1, 2, 3.5, 10**9), (7, 3, 5.0, 12), (10**18 - 1, 77, 0.5, 10**18 - 1), (4, 1, 2.25, 0)]
+GOOD_RATINGS = [*[(1, 2, 3.5, 10**9)] * 2, (7, 3, 5.0, 12), (10**18 - 1, 77, 0.5, 10**18 - 1), (4, 1, 2.25, 0)]
 
 MOVIE_LINES = [
     "1::Alpha Road (1995)::Caper|Farce",

@@ -21,7 +21,9 @@ def peel(pairs, least):
         pairs = kept
 
 
-@pytest.mark.parametrize(("session", "data"), [("spark", "small_data"), ("shuffling_spark", "odd_data"), ("spark", "flat_data")])
+@pytest.mark.parametrize(
+    ("session", "data"), [("spark", "small_data"), ("shuffling_spark", "odd_data"), ("spark", "flat_data")]
+)
 def test_core_of_a_log(request, session, data):
     data_dir = request.getfixturevalue(data)
     pairs = tuples(run_sql(data_dir, "SELECT user_id, movie_id FROM ratings WHERE rating IS NOT NULL"))

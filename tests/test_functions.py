@@ -41,7 +41,8 @@ def test_half_stars_start_with_2003(spark):
 
 
 def test_release_year(spark):
-    years = {"A (1995)": 1995, "🎞0042🎞": 42, "A (1995) ": None, "1995": None, "(１９９５)": None, "(-995)": None, None: None}
+    years = {"A (1995)": 1995, "🎞0042🎞": 42}
+    years |= dict.fromkeys(["A (1995) ", "1995", "(１９９５)", "(-995)", None])
     assert evaluate(spark, text.release_year("x"), years, "string") == list(years.values())
 
 

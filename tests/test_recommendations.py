@@ -24,7 +24,7 @@ def exhaustive_lists(users, movies, rated, score, k):
 
 
 def exhaustive_personal_lists(model, ratings, movies, k):
-    people, films = ({key: (effect, factors) for key, effect, factors in tuples(table)} for table in (model.users, model.movies))
+    people, films = ({row[0]: row[1:] for row in tuples(table)} for table in (model.users, model.movies))
     unfitted = (0.0, [0.0] * model.rank)
 
     def score(user, movie):
@@ -41,7 +41,7 @@ def test_chart_lists_do_not_depend_on_the_size_of_the_head(spark, small_data, he
     model = fit_effects(ratings)
     movies, users = ({key: value for key, _, value in tuples(table)} for table in model.effects.values())
     rated = set(tuples(ratings.select("user_id", "movie_id")))
-    expected = exhaustive_lists(users, movies, rated, lambda user, movie: round(model.mu + movies[movie], 12) + users[user], 10)
+    expected = exhaustive_lists(users, movies, rated, lambda user, movie: model.mu + movies[movie] + users[user], 10)
     assert_same_rows(best_unrated(model, ratings, head=head), expected)
 
 

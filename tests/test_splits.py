@@ -101,7 +101,8 @@ def test_strangers_go_back_to_development_or_are_dropped(spark, tmp_path):
     data_dir = write_data(tmp_path, ratings=[(number, number, 3.0, number) for number in range(20)])
     roles = preparation.split_dev_validation(spark, data_dir).select("drawn", "role")
     assert Counter(tuples(roles)) == {(False, "dev"): 18, (True, "dev"): 2}
-    assert Counter(tuples(preparation.prepare_train_test(spark, data_dir).select("role"))) == {("train",): 16, ("dropped",): 4}
+    rows = records(preparation.prepare_train_test(spark, data_dir))
+    assert Counter(row["role"] for row in rows) == {"train": 16, "dropped": 4}
 
 
 def test_sets_that_do_not_add_up_are_not_published(spark, tmp_path):

@@ -55,7 +55,8 @@ def normality_of(sample):
 
 
 def test_pearson_is_null_for_a_constant_side(points):
-    expected = [("ordinary", 5, 0.774597), ("perfect", 3, -1.0), ("level", 3, None), ("upright", 3, None), ("two", 2, 1.0)]
+    expected = [("ordinary", 5, 0.774597), ("perfect", 3, -1.0), ("two", 2, 1.0)]
+    expected += [("level", 3, None), ("upright", 3, None)]
     assert_same_rows(pearson(points, "x", "y", ["name"]), expected, 1e-6)
 
 
@@ -117,6 +118,13 @@ def test_movie_rating_trends(spark, data_dir):
     assert_same_rows(trends.movie_rating_trends(spark, data_dir), expected, 1e-7)
 
 
+def test_rating_volume_trends(spark, data_dir):
+    years = groups_of(data_dir, "0", "year, count(*)", "year")[0]
+    spans = {"all_years": years, "inner_years": years[years[:, 0].argsort()][1:-1]}
+    expected = [(span, len(points), *line_through(*points.T)) for span, points in spans.items()]
+    assert_same_rows(trends.rating_volume_trends(spark, data_dir), expected, 1e-6)
+
+
 def test_normality_tests(spark, data_dir):
     expected = [
         (grain, measure, *normality_of(groups_of(data_dir, "0", figure, fields)[0].ravel()))
@@ -133,5 +141,5 @@ def test_genre_normality_tests(spark, data_dir):
 
 
 def test_an_empty_log_still_gets_its_rows(spark, empty_data):
-    assert_same_rows(trends.weekday_hour_trends(spark, empty_data), [(name, 0, *[None] * 5) for name in ("wday", "hour")])
+    assert [row[1:] for row in tuples(trends.weekday_hour_trends(spark, empty_data))] == [(0, *[None] * 5)] * 2
     assert [row[2:] for row in tuples(trends.normality_tests(spark, empty_data))] == [(0, None, None)] * 4

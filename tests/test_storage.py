@@ -14,7 +14,7 @@ from starcast.sources.keyed_table import KeyedTable
 from starcast.sources.results import write_results
 from starcast.sources.scratch import materialize, shared_folder
 from starcast.sources.tables import small_table
-from tests.helpers import assert_same_rows, tuples
+from tests.helpers import assert_same_rows, records, tuples
 
 PRICES = "item string, price int, as_of int"
 
@@ -93,7 +93,7 @@ def test_the_review_is_stored_section_by_section(spark, tmp_path, flat_data):
     review.dataset_review_report(spark, flat_data, str(tmp_path))
     edition = current_edition(spark, str(tmp_path))
     assert set(edition.schemas) == {"distinct", "measure", "top_genres", "year", "month", "release_year"}
-    assert edition.read("top_genres").first().asDict() == {"genres": "Caper|Farce", "n": 3, "avg_rating": 3.5, "n_tags": 2}
+    assert records(edition.read("top_genres")) == [{"genres": "Caper|Farce", "n": 3, "avg_rating": 3.5, "n_tags": 2}]
 
 
 def test_merging_a_feed_again_changes_no_rating(spark, tmp_path, odd_data):
