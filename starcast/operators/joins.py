@@ -6,7 +6,9 @@ are spread over all partitions.
 """
 
 from collections.abc import Sequence
+from contextlib import suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
@@ -70,10 +72,14 @@ class HotKeys:
 def _repeatable_noise(rows: DataFrame) -> Column:
     """A number that differs from row to row, and that a retried task computes again for the same row.
 
-    That rules out random numbers, row positions and doubles, which may be sums. The input partition is mixed in to
-    tell exact copies apart.
+    That rules out random numbers, positions after a shuffle, and doubles, which may be sums. Exact copies are told
+    apart by their partition and, if they come straight from a Parquet file, by their place in it.
     """
     exact = [field.name for field in rows.schema if isinstance(field.dataType, IntegralType)]
+    with suppress(AnalysisException):
+        source = rows.metadataColumn("_metadata")
+        if "row_index" in rows.select(source).schema[0].dataType.names:
+            exact.append(source["row_index"])
     return F.xxhash64(F.spark_partition_id(), *exact)
 
 

@@ -10,7 +10,7 @@ from starcast.functions.columns import ColumnOrName
 from starcast.operators.joins import shuffle_partitions
 from starcast.sources.scratch import materialize
 
-REPEATS_PER_TASK = 500_000
+REPEATS_PER_TASK = 10_000
 
 
 def starred(ratings: DataFrame) -> DataFrame:
@@ -61,14 +61,16 @@ def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> Da
 def repeat_rows(rows: DataFrame, times: str, name: str, per_task: int = REPEATS_PER_TASK) -> DataFrame:
     """Repeat each row as often as its column ``times`` says, numbering the repeats from 1 in a new column.
 
-    A row with very many repeats is first cut into stretches, which are shuffled to different tasks.
+    A row with more than ``per_task`` repeats is first cut into stretches, which are shuffled to different tasks.
+    Stretches grow with the square root of the count, so that neither they nor their list can get too long.
     """
     count, one = F.col(times), F.lit(1).cast("bigint")
-    few = rows.where(count.between(1, per_task)).withColumn("_from", one)
+    length = F.greatest(one * per_task, F.ceil(F.sqrt(count)))
+    few = rows.where(count.between(1, per_task)).withColumns({"_from": one, "_to": count})
     many = (
         rows.where(count > per_task)
-        .withColumn("_from", F.explode(F.sequence(one, count, one * per_task)))
+        .withColumn("_from", F.explode(F.sequence(one, count, length)))
+        .withColumn("_to", F.least(count, F.col("_from") + length - 1))
         .repartition(shuffle_partitions(rows.sparkSession), *rows.columns, "_from")
     )
-    stretch = F.sequence("_from", F.least(count, F.col("_from") + (per_task - 1)))
-    return few.unionByName(many).withColumn(name, F.explode(stretch)).drop("_from")
+    return few.unionByName(many).withColumn(name, F.explode(F.sequence("_from", "_to"))).drop("_from", "_to")

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starcast.operators.joins import HotKeys, fits_broadcast, lookup, measured
+from starcast.sources.scratch import materialize
 from starcast.sources.tables import small_table
 from tests.helpers import assert_same_rows, plan_of, tuples
 
@@ -37,12 +38,20 @@ def test_lookup_matches_a_dictionary(request, session, how):
     assert ("BroadcastHashJoin" in plan_of(joined)) == (session == "spark")
 
 
-@pytest.mark.parametrize("columns", [["id", "0 AS key"], ["0 AS key"]], ids=["different rows", "exact copies"])
-def test_a_hot_key_is_spread_over_the_partitions(spark, columns):
+@pytest.mark.parametrize(
+    "make_rows",
+    [
+        lambda spark: spark.range(N_ROWS, numPartitions=1).selectExpr("id", "0 AS key").checkpoint(),
+        lambda spark: spark.range(N_ROWS, numPartitions=40).selectExpr("0 AS key").checkpoint(),
+        lambda spark: materialize(spark.range(N_ROWS, numPartitions=1).selectExpr("0 AS key")).where("key >= 0"),
+    ],
+    ids=["different rows in one partition", "copies in many partitions", "copies in one file"],
+)
+def test_a_hot_key_is_spread_over_the_partitions(spark, make_rows):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set("spark.sql.adaptive.enabled", False)
-    rows = session.range(N_ROWS, numPartitions=40).selectExpr(*columns).checkpoint()
+    rows = make_rows(session)
     joined = lookup(rows, small_table(session, LABELS.items(), "key int, label string"), "key")
     sizes = [n for _, n in tuples(joined.groupBy(F.spark_partition_id()).agg(F.count("label")))]
     assert sum(sizes) == N_ROWS
