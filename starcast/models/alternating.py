@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starcast.functions.columns import double
 from starcast.models.bias import DEFAULT_LAMBDA, BiasModel, count_and_mean
-from starcast.operators.joins import HotKeys, lookup
+from starcast.operators.joins import RepeatedLookups
 from starcast.operators.rows import stack, with_blank_rows
 from starcast.sources.scratch import materialize
 
@@ -74,15 +74,17 @@ def alternate(
         raise ValueError("there must be at least one iteration")
     n, mu = count_and_mean(train)
     pairs = materialize(_pair_sums(train, test, mu))
-    hot_keys = HotKeys(pairs)
     movies = first_movies = materialize(_fit_movies(pairs.withColumn("user_effect", F.lit(0.0)), lam))
     course = {}
-    for iteration in range(1, iterations + 1):
-        with_movies = lookup(pairs, movies, "movie_id", "inner", sized_like=first_movies, hot_keys=hot_keys)
-        users = course[iteration] = materialize(_fit_users(with_movies, lam))
-        if iteration < iterations:
-            with_users = lookup(pairs, users.select("user_id", "user_effect"), "user_id", hot_keys=hot_keys)
-            movies = _fit_movies(with_users, lam)
+    with RepeatedLookups(pairs) as joins:
+        for iteration in range(1, iterations + 1):
+            if iteration > 1:
+                user_effects = course[iteration - 1].select("user_id", "user_effect")
+                movies = _fit_movies(joins.lookup(user_effects, "user_id"), lam)
+            if iteration == iterations:
+                movies = materialize(movies)
+            with_movies = joins.lookup(movies, "movie_id", "inner", sized_like=first_movies)
+            users = course[iteration] = materialize(_fit_users(with_movies, lam))
     effects = {"movie_id": movies, "user_id": users.selectExpr("user_id", "train_n AS n", "user_effect AS value")}
     all_users = with_blank_rows(stack("iteration", course), "iteration", list(course))
     return BiasModel(n, mu, lam, effects), all_users.groupBy("iteration").agg(*_fit_figures(lam))

@@ -35,12 +35,13 @@ def merge_feed(table: KeyedTable, feed: DataFrame) -> DataFrame:
     """Upsert the feed's newest events into the table, and return its new content with each pair's ``action``.
 
     A new pair is ``'inserted'``, a pair with an event at least as new as its stored rating is ``'updated'``, and
-    any other is ``'kept'``. Only the changed pairs are written, in one all-or-nothing step.
+    any other is ``'kept'``. Only the changed pairs are written, in one all-or-nothing step, and while the feed is
+    small the stored table is not shuffled either.
     """
-    stored = table.read()
+    stored, incoming = table.read(), materialize(latest_events(feed))
+    affected = stored.join(incoming, list(PAIR), "left_semi").select(*PAIR, F.col("ts").alias("stored_ts"))
     changes = materialize(
-        latest_events(feed)
-        .join(stored.select(*PAIR, F.col("ts").alias("stored_ts")), list(PAIR), "left")
+        incoming.join(affected, list(PAIR), "left")
         .where("stored_ts IS NULL OR ts >= stored_ts")
         .select(*RATING_COLUMNS, F.when(F.isnull("stored_ts"), "inserted").otherwise("updated").alias("action"))
     )

@@ -5,8 +5,8 @@ that is too large is joined by shuffle, and the rows of a hot key, such as a sha
 are spread over all partitions.
 """
 
-from collections.abc import Sequence
-from contextlib import suppress
+from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager, suppress
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,10 +16,12 @@ from pyspark.sql.types import IntegralType
 from starcast.functions.columns import row_hash
 from starcast.sources.scratch import materialize
 
-# Keys that are never null can use plain equality, which keeps Spark's fast path for integer keys.
-_NEVER_NULL = frozenset({"user_id", "movie_id", "_salt"})
-_SAMPLE_FRACTION = 0.01
+_SALT = "_salt"
 _MIN_SALTS = 64
+_SAMPLE_FRACTION = 0.01
+
+# Keys that are never null can use plain equality, which keeps Spark's fast path for integer keys.
+_NEVER_NULL = frozenset({"user_id", "movie_id", _SALT})
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -83,6 +85,33 @@ def _repeatable_noise(rows: DataFrame) -> Column:
     return F.xxhash64(F.spark_partition_id(), *exact)
 
 
+def _salted(
+    rows: DataFrame, keys: list[str], hot: list[int]
+) -> tuple[DataFrame, Callable[[DataFrame], DataFrame], list[str]]:
+    """The rows with the ``hot`` ones salted, a function that repeats a table's rows to match, and the join keys."""
+    if not hot:
+        return rows, lambda table: table, keys
+    key_hash = row_hash(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    salts = F.when(key_hash.isin(hot), max(shuffle_partitions(rows.sparkSession), _MIN_SALTS)).otherwise(1)
+    one_salt, every_salt = F.pmod(_repeatable_noise(rows), salts), F.explode(F.sequence(F.lit(0), salts - 1))
+    return (
+        rows.withColumn(_SALT, one_salt.cast("int")),
+        lambda table: table.withColumn(_SALT, every_salt),
+        [*keys, _SALT],
+    )
+
+
+def join_on(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", null_safe: bool = True
+) -> DataFrame:
+    """A plain join in which null keys match, for tables in which no key has many rows."""
+    renamed = {key: f"_table_{key}" for key in keys}
+    condition = " AND ".join(
+        f"`{key}` {'<=>' if null_safe and key not in _NEVER_NULL else '='} `{other}`" for key, other in renamed.items()
+    )
+    return rows.join(table.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -109,22 +138,35 @@ def lookup(
         return join_on(rows, F.broadcast(table), keys, how, null_safe)
     # A stream cannot be sampled ahead, and its micro-batches are bounded anyway.
     hot = [] if rows.isStreaming else (hot_keys or HotKeys(rows)).hashes(keys)
-    if not hot:
-        return join_on(rows, table, keys, how, null_safe)
+    rows, repeat, keys = _salted(rows, keys, hot)
+    return join_on(rows, repeat(table), keys, how, null_safe).drop(_SALT)
 
-    key_hash = row_hash(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-    salts = F.when(key_hash.isin(hot), max(shuffle_partitions(rows.sparkSession), _MIN_SALTS)).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(_repeatable_noise(rows), salts).cast("int"))
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return join_on(salted, repeated, [*keys, "_salt"], how, null_safe).drop("_salt")
 
+class RepeatedLookups(AbstractContextManager):
+    """``lookup`` for an iterative job, which joins the same stored rows to ever new tables on keys without nulls.
 
-def join_on(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", null_safe: bool = True
-) -> DataFrame:
-    """A plain join in which null keys match, for tables in which no key has many rows."""
-    renamed = {key: f"_table_{key}" for key in keys}
-    condition = " AND ".join(
-        f"`{key}` {'<=>' if null_safe and key not in _NEVER_NULL else '='} `{other}`" for key, other in renamed.items()
-    )
-    return rows.join(table.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
+    When a key's tables are too large to broadcast, the rows are salted, partitioned and sorted by that key once,
+    and cached until the block ends. From then on only the tables are shuffled. A lost executor's share of the cache
+    is rebuilt from the stored rows.
+    """
+
+    def __init__(self, rows: DataFrame):
+        self.rows, self.hot_keys = rows, HotKeys(rows)
+        self._arranged: dict[str, tuple] = {}
+
+    def lookup(self, table: DataFrame, key: str, how: str = "left", sized_like: DataFrame | None = None) -> DataFrame:
+        """Join the rows to ``table``."""
+        if fits_broadcast(table if sized_like is None else sized_like):
+            return join_on(self.rows, F.broadcast(table), [key], how, null_safe=False)
+        if key not in self._arranged:
+            rows, repeat, keys = _salted(self.rows, [key], self.hot_keys.hashes([key]))
+            arranged = rows.repartition(shuffle_partitions(rows.sparkSession), *keys).sortWithinPartitions(*keys)
+            # Spark relies on the partitioning of a cache only once the cache is filled.
+            arranged.persist().count()
+            self._arranged[key] = arranged, repeat, keys
+        arranged, repeat, keys = self._arranged[key]
+        return join_on(arranged, repeat(table), keys, how, null_safe=False).drop(_SALT)
+
+    def __exit__(self, *error) -> None:
+        for arranged, _, _ in self._arranged.values():
+            arranged.unpersist()

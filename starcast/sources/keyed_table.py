@@ -40,15 +40,21 @@ class KeyedTable:
         parts = self._parts()
         if not parts:
             raise FileNotFoundError(f"nothing has been written to {self.folder}")
-        newest = parts[0].read("rows")
-        if len(parts) == 1:
-            return newest
-        versions = reduce(
-            DataFrame.unionByName, (part.read("rows").withColumn("_edition", F.lit(part.number)) for part in parts)
-        )
-        others = [name for name in newest.columns if name not in (*self.keys, *self.newest_by)]
-        winner = F.max(F.struct(*self.newest_by, "_edition", *others)).alias("_winner")
-        return versions.groupBy(*self.keys).agg(winner).select(*self.keys, "_winner.*").select(*newest.columns)
+        *later, base = (part.read("rows").withColumn("_edition", F.lit(part.number)) for part in parts)
+        if not later:
+            return base.drop("_edition")
+        # Only the keys that were upserted are resolved, so while they are few the bulk of the table is not shuffled.
+        upserts = reduce(DataFrame.unionByName, later)
+        upserted = upserts.select(F.struct(*self.keys).alias("_key"))
+        same_key = F.struct(*self.keys) == F.col("_key")
+        contested = base.join(upserted, same_key, "left_semi").unionByName(upserts)
+        return base.join(upserted, same_key, "left_anti").unionByName(self._winners(contested)).drop("_edition")
+
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        precedence = [*self.newest_by, "_edition"]
+        others = [name for name in rows.columns if name not in (*self.keys, *precedence)]
+        winner = F.max(F.struct(*precedence, *others)).alias("_winner")
+        return rows.groupBy(*self.keys).agg(winner).select(*self.keys, "_winner.*")
 
     def _publish(self, rows: DataFrame, snapshot: bool) -> None:
         with publish(self.spark, self.folder) as edition:

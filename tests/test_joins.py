@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from starcast.operators.joins import HotKeys, fits_broadcast, lookup, measured
+from starcast.operators.joins import HotKeys, RepeatedLookups, fits_broadcast, lookup, measured
 from starcast.sources.scratch import materialize
 from starcast.sources.tables import small_table
 from tests.helpers import assert_same_rows, plan_of, tuples
@@ -58,6 +58,17 @@ def test_a_hot_key_is_spread_over_the_partitions(spark, make_rows):
     assert max(sizes) < N_ROWS / 2
 
 
+@pytest.mark.parametrize("key", ["key", "id"], ids=["hot keys", "no hot keys"])
+def test_repeated_lookups_shuffle_only_the_table(shuffling_spark, key):
+    rows = materialize(skewed_rows(shuffling_spark).where("key IS NOT NULL"))
+    with RepeatedLookups(rows) as joins:
+        for factor in (2, 3):
+            table = materialize(shuffling_spark.range(700).selectExpr(f"id AS {key}", f"id * {factor} AS value"))
+            joined = joins.lookup(table, key)
+            assert plan_of(joined).count("ENSURE_REQUIREMENTS") == 1
+            assert_same_rows(joined, lookup(rows, table, key))
+
+
 def test_only_frequent_keys_are_hot(spark):
     assert len(HotKeys(skewed_rows(spark)).hashes(["key"])) == 2
     assert HotKeys(skewed_rows(spark)).hashes(["id"]) == []
