@@ -10,7 +10,7 @@ from starcast.operators.rows import stack, starred
 from starcast.sources import archive, tables
 from starcast.sources.csv import read_csv, write_csv
 from starcast.sources.editions import is_published, publish
-from starcast.sources.scratch import materialize, output_folder
+from starcast.sources.scratch import output_folder
 
 
 def parse_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +33,7 @@ def load_rating_archive(
     """
     ratings, movies, quarantine = archive.read_archive(spark, ratings_path, movies_path)
     with publish(spark, output_folder(spark, output, "archive")) as edition:
-        edition.write_all({"ratings": with_movie_details(ratings, materialize(movies)), "quarantine": quarantine})
+        edition.write_all({"ratings": with_movie_details(ratings, movies), "quarantine": quarantine})
     return edition.read("ratings")
 
 

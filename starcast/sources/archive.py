@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.functions.columns import MAX_RATING, MIN_RATING
+from starcast.sources.scratch import materialize, side_by_side
 from starcast.sources.tables import RATING_COLUMNS
 
 SEPARATOR = "::"
@@ -86,9 +87,15 @@ def parse_movies(lines: DataFrame, separator: str = SEPARATOR) -> DataFrame:
     )
 
 
+def keep_bad_lines_only(parsed: DataFrame) -> DataFrame:
+    """Blank the ``line`` wherever its values say it all."""
+    return parsed.withColumn("line", F.when(F.isnotnull("problem"), F.col("line")))
+
+
 def _sort_out(parsed: DataFrame, *columns: str) -> tuple[DataFrame, DataFrame]:
-    good = F.isnull("problem")
-    return parsed.where(good).select(*columns), parsed.where(~good).select("file", "line", "problem")
+    """Text is many times larger and slower than its values, so it is parsed once, into scratch."""
+    stored, good = materialize(keep_bad_lines_only(parsed)), F.isnull("problem")
+    return stored.where(good).select(*columns), stored.where(~good).select("file", "line", "problem")
 
 
 def read_ratings(spark: SparkSession, path: str, separator: str = SEPARATOR) -> tuple[DataFrame, DataFrame]:
@@ -103,7 +110,7 @@ def read_movies(spark: SparkSession, path: str, separator: str = SEPARATOR) -> t
 
 def read_archive(spark: SparkSession, ratings_path: str, movies_path: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The ratings, the movies, and the bad lines of both files as ``source, file, line, problem``."""
-    ratings, bad_ratings = read_ratings(spark, ratings_path)
-    movies, bad_movies = read_movies(spark, movies_path)
+    reads = [lambda: read_ratings(spark, ratings_path), lambda: read_movies(spark, movies_path)]
+    (ratings, bad_ratings), (movies, bad_movies) = side_by_side(spark, reads)
     quarantine = bad_ratings.selectExpr("'ratings' AS source", "*").union(bad_movies.selectExpr("'movies'", "*"))
     return ratings, movies, quarantine

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.sources.archive import parse_ratings
+from starcast.sources.archive import keep_bad_lines_only, parse_ratings
 from starcast.sources.scratch import output_folder
 from starcast.sources.tables import RATING_COLUMNS, RATING_SCHEMA
 from starcast.streaming.readers import read_text_files
@@ -35,9 +35,7 @@ def stream_load_ratings(
     together, so at every moment they add up to the files taken in.
     """
     folder = output_folder(spark, output, "rating-files")
-    bad = F.isnotnull("problem")
-    lines = parse_ratings(read_text_files(spark, inbox, files_per_batch)).withColumns(
-        {"line": F.when(bad, F.col("line")), "status": F.when(bad, "quarantined").otherwise("loaded")}
-    )
+    parsed = keep_bad_lines_only(parse_ratings(read_text_files(spark, inbox, files_per_batch)))
+    lines = parsed.withColumn("status", F.when(F.isnull("problem"), "loaded").otherwise("quarantined"))
     start_appending(lines, f"{folder}/lines", f"{folder}/checkpoint", partition_by=["status"]).awaitTermination()
     return loaded_ratings(spark, folder)
