@@ -9,6 +9,7 @@ from typing import get_args
 from pyspark.sql import DataFrame
 
 from starcast.session import build_session
+from starcast.sources.editions import current_edition, is_published
 from starcast.sources.results import FORMATS, write_results
 
 Job = Callable[..., DataFrame]
@@ -66,10 +67,16 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name, and show or save what it returns."""
+    """Run the job that the arguments name, and show or save what it returns.
+
+    A data folder that holds editions stands for its current one.
+    """
     options = vars(_parser().parse_args(arguments))
     job, folder, file_format = options.pop("job"), options.pop("save"), options.pop("format")
-    result = job(build_session(), **options)
+    spark = build_session()
+    if "data_dir" in options and is_published(spark, options["data_dir"]):
+        options["data_dir"] = current_edition(spark, options["data_dir"]).path
+    result = job(spark, **options)
     if folder:
         print(write_results({job.__name__: result}, folder, file_format).location(job.__name__))
     else:

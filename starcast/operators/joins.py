@@ -63,11 +63,10 @@ class HotKeys:
         keys = tuple(keys)
         if keys not in self._found:
             most = 2 * shuffle_partitions(self._rows.sparkSession)
-            sample = self._rows.select(*keys).sample(_SAMPLE_FRACTION, seed=0).select(row_hash(*keys).alias("key"))
-            largest = sample.rollup("key").count().orderBy(F.desc("count")).limit(most + 1).collect()
-            counts = {row["key"]: row["count"] for row in largest}
-            total = counts.pop(None, 0)
-            self._found[keys] = [key for key, count in counts.items() if count * most > total]
+            sample = self._rows.select(*keys).sample(_SAMPLE_FRACTION, seed=0)
+            counts = sample.groupBy(row_hash(*keys).alias("key")).count()
+            hot = counts.where(F.col("count") * most > counts.agg(F.sum("count")).scalar())
+            self._found[keys] = [row["key"] for row in hot.collect()]
         return self._found[keys]
 
 

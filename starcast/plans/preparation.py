@@ -11,7 +11,7 @@ from starcast.operators import features, splits
 from starcast.operators.features import FeatureSpace, Scaler
 from starcast.operators.profile import with_movie_details
 from starcast.operators.rows import complete, stack, starred
-from starcast.sources import tables
+from starcast.sources import archive, tables
 from starcast.sources.editions import Edition, publish
 from starcast.sources.scratch import output_folder, side_by_side
 
@@ -26,15 +26,22 @@ class CheckFailed(RuntimeError):
     """A job's check of its own output failed, so that output was not published."""
 
 
-def write_dev_and_validation(edition: Edition, ratings: DataFrame, movies: DataFrame) -> dict[str, DataFrame]:
-    """Draw the validation set, write ``dev`` and ``validation``, and check them as read back.
-
-    A drawn row whose user or movie would be missing from development goes back there, still marked ``drawn``.
-    """
+def _dev_and_validation(ratings: DataFrame) -> dict[str, DataFrame]:
+    """A drawn row whose user or movie would be missing from development goes back there, still marked ``drawn``."""
     kept, held = splits.stratified_split(ratings, VALIDATION_FRACTION, VALIDATION_SEED)
     held = splits.flag_known(held, kept)
-    sets = {"dev": kept.unionByName(held.where("NOT known").drop("known")), "validation": held.where("known")}
-    columns = [*tables.RATING_COLUMNS, "title", "genres", "drawn"]
+    returned, validation = (held.where(condition).drop("known") for condition in ("NOT known", "known"))
+    return {"dev": kept.unionByName(returned), "validation": validation}
+
+
+def _with_roles(sets: dict[str, DataFrame]) -> DataFrame:
+    rows = stack("role", sets)
+    return rows.select(*rows.columns[1:], "role")
+
+
+def write_dev_and_validation(edition: Edition, ratings: DataFrame, movies: DataFrame) -> dict[str, DataFrame]:
+    """Draw the validation set, write ``dev`` and ``validation``, and check them as read back."""
+    sets, columns = _dev_and_validation(ratings), [*tables.RATING_COLUMNS, "title", "genres", "drawn"]
     stored = edition.write_all({role: with_movie_details(rows, movies).select(columns) for role, rows in sets.items()})
 
     strangers = splits.strangers(stored["validation"], stored["dev"])
@@ -83,9 +90,22 @@ def prepare_train_test(spark: SparkSession, data_dir: str, output: str | None =
         return _with_roles(write_train_and_test(edition, ratings, tables.movies(spark, data_dir))[1])
 
 
-def _with_roles(sets: dict[str, DataFrame]) -> DataFrame:
-    rows = stack("role", sets)
-    return rows.select(*rows.columns[1:], "role")
+def archive_to_data_folder(
+    spark: SparkSession, ratings_path: str, movies_path: str, output: str | None = None
+) -> DataFrame:
+    """Turn an archive's two text files into an edition that serves every other job as its data folder.
+
+    The development set becomes ``ratings`` and the validation set ``probe_ratings``, so no profile or fit ever sees
+    the held-out rows. The result is the number of rows in each table.
+    """
+    ratings, movie_lines, quarantine = archive.read_archive(spark, ratings_path, movies_path)
+    dev, validation = (rows.drop("drawn") for rows in _dev_and_validation(ratings).values())
+    movies = archive.one_line_per_movie(movie_lines)
+    contents = {"ratings": dev, "probe_ratings": validation, "movies": movies, "quarantine": quarantine}
+    with publish(spark, output_folder(spark, output, "data")) as edition:
+        stored = edition.write_all({f"{name}.parquet": table for name, table in contents.items()})
+    sizes = {name: table.agg(F.count("*").alias("n")) for name, table in zip(contents, stored.values())}
+    return stack("table_name", sizes)
 
 
 def repair_holdout(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -114,3 +114,9 @@ def read_archive(spark: SparkSession, ratings_path: str, movies_path: str) -> tu
     (ratings, bad_ratings), (movies, bad_movies) = side_by_side(spark, reads)
     quarantine = bad_ratings.selectExpr("'ratings' AS source", "*").union(bad_movies.selectExpr("'movies'", "*"))
     return ratings, movies, quarantine
+
+
+def one_line_per_movie(movies: DataFrame) -> DataFrame:
+    """A catalogue in which each id keeps the first of its lines in text order, so that a join repeats no rating."""
+    first_line = F.min(F.struct("title", "genres")).alias("first")
+    return movies.groupBy("movie_id").agg(first_line).select("movie_id", "first.*")

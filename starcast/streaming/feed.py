@@ -87,15 +87,17 @@ def stream_latest_ratings(
 def stream_prediction_error(
     spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Append each event to ``predictions`` with what the saved model expected, and give the error per day received.
+    """Append each event to ``predictions`` with what the saved model expected, and keep the error per day received.
 
     The movie and user model lies in the folder's ``model``. The first run fits it on the log; later runs keep it.
+    The daily errors come from a second stream that follows the predictions, so old ones are never read again.
     """
     folder = output_folder(spark, output, "prediction-error")
     model = saved_movie_and_user_model(spark, data_dir, f"{folder}/model")
     scored = model.predict(_once(starred(read_feed(spark, data_dir, files_per_batch))))
     start_appending(scored, f"{folder}/predictions", f"{folder}/checkpoint").awaitTermination()
 
-    stored = spark.read.schema(scored.schema).parquet(f"{folder}/predictions")
+    stored = spark.readStream.schema(scored.schema).parquet(f"{folder}/predictions")
     daily = error_summary(stored, [utc_date(F.unix_seconds("received_at")).alias("day")])
-    return daily.selectExpr("day", "n_total", "n_scored", "rmse_scored AS rmse_stars")
+    errors = daily.selectExpr("day", "n_total", "n_scored", "rmse_scored AS rmse_stars")
+    return _catch_up(errors, f"{folder}/daily_error", ["day"])

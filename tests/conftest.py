@@ -1,10 +1,13 @@
-"""The shared session and data folders."""
+"""The shared sessions, data folders and job runs."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from starcast.session import build_session
 from tests import made_up
 from tests.helpers import sample_data, write_data
+from tests.runs import SITES, Run
 
 
 @pytest.fixture(scope="session")
@@ -42,6 +45,11 @@ def small_data():
     return sample_data("sf0.001")
 
 
+@pytest.fixture(scope="session")
+def medium_data():
+    return sample_data("sf0.01")
+
+
 @pytest.fixture(scope="session")
 def odd_data(tmp_path_factory):
     return write_data(tmp_path_factory.mktemp("odd"), **made_up.odd_site())
@@ -55,3 +63,19 @@ def flat_data(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_data(tmp_path_factory):
     return write_data(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def finished_runs(request, tmp_path_factory):
+    wanted = dict.fromkeys(item.callspec.params["run"] for item in request.session.items if "run" in item.fixturenames)
+    with ThreadPoolExecutor(6) as pool:
+        for job, site in wanted:
+            session, data_dir = map(request.getfixturevalue, SITES[site])
+            wanted[job, site] = pool.submit(Run.of, job, session, data_dir, str(tmp_path_factory.mktemp("run")))
+    return wanted
+
+
+@pytest.fixture
+def run(request, finished_runs):
+    """The job run that ``runs_of`` names."""
+    return finished_runs[request.param].result()

@@ -91,10 +91,10 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
             assert close or a == b, f"{got} instead of {wanted}"
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, data_dir: str, sql: str) -> None:
     """Assert that a job's result has the columns and rows that DuckDB finds."""
     expected = run_sql(data_dir, sql)
-    assert result.columns == expected.column_names
+    assert result.schema.names == expected.column_names
     assert_same_rows(result, expected)
 
 

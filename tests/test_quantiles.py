@@ -10,7 +10,8 @@ from starcast.operators.quantiles import distribution_markers, exact_quantiles
 from starcast.plans.review import approx_average_quantiles
 from starcast.plans.review_sql import SUBJECT_AVERAGES
 from starcast.sources.tables import small_table
-from tests.helpers import assert_same_rows, records, run_sql, sample_data, tuples
+from tests.helpers import assert_same_rows, records, run_sql, tuples
+from tests.runs import runs_of
 
 PROBABILITIES = [0.0, 0.01, 0.25, 0.5, 0.9, 1.0]
 
@@ -40,11 +41,9 @@ def test_markers_of_a_whole_table(spark):
     assert_same_rows(distribution_markers(rows, "x"), [(4, 4.0, 3.0)])
 
 
-@pytest.mark.parametrize("data", ["sf0.01", "odd"])
-def test_approximate_percentiles_are_within_half_a_percent_of_rank(spark, odd_data, data):
-    data_dir = odd_data if data == "odd" else sample_data(data)
-    averages = tuples(run_sql(data_dir, SUBJECT_AVERAGES))
-    estimates = tuples(approx_average_quantiles(spark, data_dir))
+@runs_of(approx_average_quantiles, on=["medium", "odd"])
+def test_approximate_percentiles_are_within_half_a_percent_of_rank(run):
+    averages, estimates = tuples(run_sql(run.data_dir, SUBJECT_AVERAGES)), tuples(run.rows)
     assert len(estimates) == 14
     for subject, percent, n, estimate in estimates:
         values = sorted(value for name, value in averages if name == subject)

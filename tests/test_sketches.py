@@ -1,27 +1,22 @@
 """Estimated distinct counts against exact ones."""
 
-import pytest
 from pytest import approx
 
 from starcast.plans.genres import approx_tag_audience
 from starcast.plans.genres_sql import EXACT_TAG_AUDIENCE
 from starcast.plans.review import approx_distinct_counts
 from starcast.plans.review_sql import DISTINCT_COUNTS
-from tests.helpers import run_sql, sample_data, tuples
+from tests.helpers import run_sql, tuples
+from tests.runs import runs_of
 
 
-@pytest.fixture(params=["sf0.01", "odd"])
-def data_dir(request, odd_data):
-    return odd_data if request.param == "odd" else sample_data(request.param)
+@runs_of(approx_distinct_counts, on=["medium", "odd", "empty"])
+def test_distinct_counts(run):
+    assert dict(tuples(run.rows)) == approx(dict(tuples(run_sql(run.data_dir, DISTINCT_COUNTS))), rel=0.03)
 
 
-def test_distinct_counts(spark, data_dir):
-    exact = dict(tuples(run_sql(data_dir, DISTINCT_COUNTS)))
-    assert dict(tuples(approx_distinct_counts(spark, data_dir))) == approx(exact, rel=0.03)
-
-
-def test_tag_audiences(spark, data_dir):
-    exact = {row[:3]: row[3] for row in tuples(run_sql(data_dir, EXACT_TAG_AUDIENCE))}
-    estimated = tuples(approx_tag_audience(spark, data_dir))
-    assert len(estimated) == len(exact)
-    assert {row[:3]: row[3] for row in estimated} == approx(exact, rel=0.03)
+@runs_of(approx_tag_audience, on=["medium", "odd"])
+def test_tag_audiences(run):
+    exact = {row[:3]: row[3] for row in tuples(run_sql(run.data_dir, EXACT_TAG_AUDIENCE))}
+    assert len(run.rows) == len(exact)
+    assert {row[:3]: row[3] for row in tuples(run.rows)} == approx(exact, rel=0.03)

@@ -12,6 +12,7 @@ from starcast.plans import trends
 from starcast.plans.shared_sql import COMPLETE
 from starcast.sources.tables import small_table
 from tests.helpers import assert_same_rows, run_sql, tuples
+from tests.runs import runs_of
 
 SEGMENTS = {
     "ordinary": [(1, 2.0), (2, 4.0), (3, 5.0), (4, 4.0), (5, 5.0), (9, None), (None, 9.0)],
@@ -28,11 +29,6 @@ def points(spark):
     return small_table(spark, rows, "name string, x int, y double")
 
 
-@pytest.fixture(params=["small_data", "odd_data"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
-
-
 def groups_of(data_dir, segment, values, grain):
     """For each segment, an array with one row of ``values`` per group of complete ratings."""
     groups = defaultdict(list)
@@ -50,6 +46,12 @@ def line_through(x, y):
     return *np.polyfit(x, y, 1), r, t, t_tail(np.array([t]), np.array([len(x) - 2.0]))[0]
 
 
+def hours_of_the_week(data_dir):
+    """Each predictor's value in every hour of the week, and those hours' mean ratings."""
+    wday, hour, means = groups_of(data_dir, "0", "wday, hour, avg(rating)", "wday, hour")[0].T
+    return {"wday": wday, "hour": hour}, means
+
+
 def normality_of(sample):
     return len(sample), *(None if math.isnan(figure) else figure for figure in shapiro_wilk(sample))
 
@@ -94,52 +96,64 @@ def test_an_oversized_sample_is_counted_but_not_tested(spark):
     assert_same_rows(normality_test(rows, rows.columns), expected, 1e-6)
 
 
-def test_weekday_hour_trends_and_bands(spark, data_dir):
-    wday, hour, means = groups_of(data_dir, "0", "wday, hour, avg(rating)", "wday, hour")[0].T
-    n, lines, bands = len(means), [], []
-    for predictor, x in {"wday": wday, "hour": hour}.items():
-        slope, intercept, *significance = line_through(x, means)
-        lines.append((predictor, n, slope, intercept, *significance))
+@runs_of(trends.weekday_hour_trends)
+def test_weekday_hour_trends(run):
+    predictors, means = hours_of_the_week(run.data_dir)
+    assert_same_rows(run.rows, [(name, len(x), *line_through(x, means)) for name, x in predictors.items()])
+
+
+@runs_of(trends.weekday_hour_trend_bands)
+def test_weekday_hour_trend_bands(run):
+    predictors, means = hours_of_the_week(run.data_dir)
+    n, bands = len(means), []
+    for name, x in predictors.items():
+        slope, intercept = np.polyfit(x, means, 1)
         scatter = math.sqrt(np.sum((means - intercept - slope * x) ** 2) / (n - 2))
         margin = t_critical(np.array([0.95]), np.array([n - 2.0]))[0] * scatter
         for value in np.unique(x):
             fit, reach = intercept + slope * value, margin * math.sqrt(1 / n + (value - x.mean()) ** 2 / (n * x.var()))
-            bands.append((predictor, int(value), fit, fit - reach, fit + reach))
-    assert_same_rows(trends.weekday_hour_trends(spark, data_dir), lines)
-    assert_same_rows(trends.weekday_hour_trend_bands(spark, data_dir), bands)
+            bands.append((name, int(value), fit, fit - reach, fit + reach))
+    assert_same_rows(run.rows, bands)
 
 
-def test_movie_rating_trends(spark, data_dir):
+@runs_of(trends.movie_rating_trends)
+def test_movie_rating_trends(run):
     expected = []
-    for movie, years in groups_of(data_dir, "movie_id", "year, avg(rating)", "year").items():
+    for movie, years in groups_of(run.data_dir, "movie_id", "year, avg(rating)", "year").items():
         if len(years) >= 3:
             slope, _, r, _, p_value = line_through(*years.T)
             expected.append((movie, len(years), slope, r, p_value))
-    assert_same_rows(trends.movie_rating_trends(spark, data_dir), expected, 1e-7)
+    assert_same_rows(run.rows, expected, 1e-7)
 
 
-def test_rating_volume_trends(spark, data_dir):
-    years = groups_of(data_dir, "0", "year, count(*)", "year")[0]
+@runs_of(trends.rating_volume_trends)
+def test_rating_volume_trends(run):
+    years = groups_of(run.data_dir, "0", "year, count(*)", "year")[0]
     spans = {"all_years": years, "inner_years": years[years[:, 0].argsort()][1:-1]}
-    expected = [(span, len(points), *line_through(*points.T)) for span, points in spans.items()]
-    assert_same_rows(trends.rating_volume_trends(spark, data_dir), expected, 1e-6)
+    assert_same_rows(run.rows, [(span, len(points), *line_through(*points.T)) for span, points in spans.items()], 1e-6)
 
 
-def test_normality_tests(spark, data_dir):
+@runs_of(trends.normality_tests)
+def test_normality_tests(run):
     expected = [
-        (grain, measure, *normality_of(groups_of(data_dir, "0", figure, fields)[0].ravel()))
+        (grain, measure, *normality_of(groups_of(run.data_dir, "0", figure, fields)[0].ravel()))
         for grain, fields in {"year": "year", "weekday_hour": "wday, hour"}.items()
         for measure, figure in {"count": "count(*)", "avg_rating": "avg(rating)"}.items()
     ]
-    assert_same_rows(trends.normality_tests(spark, data_dir), expected)
+    assert_same_rows(run.rows, expected)
+
+
+@runs_of(trends.genre_normality_tests)
+def test_genre_normality_tests(run):
+    samples = groups_of(run.data_dir, "genres", "avg(rating)", "year, month")
+    assert_same_rows(run.rows, [(genres, *normality_of(sample.ravel())) for genres, sample in samples.items()], 1e-7)
 
 
-def test_genre_normality_tests(spark, data_dir):
-    samples = groups_of(data_dir, "genres", "avg(rating)", "year, month")
-    expected = [(genres, *normality_of(sample.ravel())) for genres, sample in samples.items()]
-    assert_same_rows(trends.genre_normality_tests(spark, data_dir), expected, 1e-7)
+@runs_of(trends.weekday_hour_trends, on=["empty"])
+def test_an_empty_log_still_gets_both_trends(run):
+    assert [row[1:] for row in tuples(run.rows)] == [(0, *[None] * 5)] * 2
 
 
-def test_an_empty_log_still_gets_its_rows(spark, empty_data):
-    assert [row[1:] for row in tuples(trends.weekday_hour_trends(spark, empty_data))] == [(0, *[None] * 5)] * 2
-    assert [row[2:] for row in tuples(trends.normality_tests(spark, empty_data))] == [(0, None, None)] * 4
+@runs_of(trends.normality_tests, on=["empty"])
+def test_an_empty_log_still_gets_all_four_tests(run):
+    assert [row[2:] for row in tuples(run.rows)] == [(0, None, None)] * 4

@@ -15,6 +15,7 @@ from starcast.sources.results import write_results
 from starcast.sources.scratch import materialize, shared_folder
 from starcast.sources.tables import small_table
 from tests.helpers import assert_same_rows, records, tuples
+from tests.runs import runs_of
 
 PRICES = "item string, price int, as_of int"
 
@@ -89,9 +90,9 @@ def test_a_rerun_replaces_what_was_published(spark, tmp_path, odd_data, flat_dat
         assert_same_rows(twice.read(name), once.read(name))
 
 
-def test_the_review_is_stored_section_by_section(spark, tmp_path, flat_data):
-    review.dataset_review_report(spark, flat_data, str(tmp_path))
-    edition = current_edition(spark, str(tmp_path))
+@runs_of(review.dataset_review_report, on=["flat"])
+def test_the_review_is_stored_section_by_section(run):
+    edition = run.edition
     assert set(edition.schemas) == {"distinct", "measure", "top_genres", "year", "month", "release_year"}
     assert records(edition.read("top_genres")) == [{"genres": "Caper|Farce", "n": 3, "avg_rating": 3.5, "n_tags": 2}]
 
