@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from starcast.functions.columns import ColumnOrName, as_column, double, sample_deviation
 from starcast.functions.time import BIN_DAYS, MAX_BINS, day_to_date, nearest_day, time_bin, time_deviation
 from starcast.operators.joins import HotKeys, lookup, measured
+from starcast.sources.editions import Edition
 from starcast.sources.scratch import materialize, side_by_side
 from starcast.sources.tables import small_table
 
@@ -168,9 +169,12 @@ def with_model_keys(
 
 @dataclass(frozen=True)
 class FeatureSpace:
-    """What the features learn from a development set: its user-days, its day-to-bin table and two scalers."""
+    """What the features learn from a development set: its user-days, its day-to-bin table and two scalers.
 
-    days: DataFrame
+    The user-days matter only for that set itself, so a saved space does not keep them.
+    """
+
+    days: DataFrame | None
     bins: DataFrame
     rating: Scaler
     frequency: Scaler
@@ -203,13 +207,19 @@ class FeatureSpace:
 
     def tables(self) -> dict[str, DataFrame]:
         """What later scoring needs, by table name."""
-        spark = self.days.sparkSession
+        spark = self.bins.sparkSession
         return {
             "time_bins": self.bins,
             "rating_scaler": self.rating.to_table(spark),
             "frequency_scaler": self.frequency.to_table(spark),
         }
 
+    @classmethod
+    def load(cls, edition: Edition) -> "FeatureSpace":
+        """The space whose ``tables`` were written into an edition."""
+        scalers = (Scaler.from_table(edition.read(name)) for name in ("rating_scaler", "frequency_scaler"))
+        return cls(None, edition.read("time_bins"), *scalers)
+
     def _with_z_scores(self, rows: DataFrame, rating: Scaler) -> DataFrame:
         return rows.withColumns(
             {"rating_z": rating.z_score("rating"), "log_freq_z": self.frequency.z_score(F.ln("day_count"))}

@@ -74,11 +74,12 @@ def genre_index(rows: DataFrame) -> DataFrame:
     )
 
 
-def movie_genre_indexes(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """The ``genre_index`` of every rated movie, stored, so that ratings can carry a number instead of the text."""
+def with_genre_index(rows: DataFrame, ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Add to some ``rows`` of ``ratings`` the ``genre_index`` that their movie has among all rated movies."""
     rated = materialize(rated_movies(ratings, movies).select("movie_id", "genres"))
     index = genre_index(rated).select("genres", "genre_index")
-    return materialize(lookup(rated, index, "genres", sized_like=rated).drop("genres"))
+    numbered = lookup(rated, index, "genres", sized_like=rated).drop("genres")
+    return lookup(rows, numbered, "movie_id", sized_like=rated, hot_keys=HotKeys(ratings))
 
 
 def active_user_genres(
@@ -89,10 +90,8 @@ def active_user_genres(
     ``n`` counts all of a user's rows for a combination and ``n_top`` those with ``top_rating``.
     """
     active = measured(ratings.groupBy("user_id").count().where(F.col("count") > more_than).select("user_id"))
-    hot_keys = HotKeys(ratings)
-    theirs = lookup(ratings, active, "user_id", "left_semi", hot_keys=hot_keys)
     return (
-        lookup(theirs, movie_genre_indexes(ratings, movies), "movie_id", hot_keys=hot_keys)
+        with_genre_index(lookup(ratings, active, "user_id", "left_semi"), ratings, movies)
         .groupBy("user_id", "genre_index")
         .agg(F.count("*").alias("n"), F.count_if(F.col("rating") == top_rating).alias("n_top"))
     )
@@ -104,5 +103,5 @@ def well_rated_genres_by_month(ratings: DataFrame, movies: DataFrame, min_averag
     The index covers all rated movies, also those whose only rows are incomplete, so that it agrees with
     ``genre_index``. Columns are ``month, genre_index, n, avg_rating``.
     """
-    indexed = lookup(complete(ratings), movie_genre_indexes(ratings, movies), "movie_id")
+    indexed = with_genre_index(complete(ratings), ratings, movies)
     return rating_averages(indexed, calendar_field("month"), "genre_index").where(F.col("avg_rating") >= min_average)

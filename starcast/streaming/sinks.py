@@ -3,6 +3,7 @@
 Without an ``interval`` a stream ends once it has caught up; with one, such as ``"1 minute"``, it keeps running.
 """
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -19,24 +20,43 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
+_changing_settings = threading.Lock()
+
+
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    """The state settings that the session leaves open, and on a single machine no more partitions than cores.
+
+    Spark never merges small state partitions, and each is a store of its own that every batch has to commit.
+    """
+    settings = {key: value for key, value in _STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
+    if spark.sparkContext.master.startswith("local"):
+        settings[_PARTITIONS] = str(min(int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism))
+    return settings
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session leaves open, for as long as it takes a stream to copy them."""
-    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
-    try:
-        for key in unset:
-            spark.conf.set(key, _STATE_SETTINGS[key])
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+def _starting_stream(spark: SparkSession) -> Iterator[None]:
+    """Apply ``_stream_settings`` only for as long as it takes a stream to copy them."""
+    with _changing_settings:
+        settings = _stream_settings(spark)
+        before = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            for key, value in settings.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
 
 
 def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with _state_on_disk(spark):
+    with _starting_stream(spark):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 

@@ -9,10 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
-from starcast.operators.features import Scaler
+from starcast.operators.features import FEATURE_COLUMNS, FeatureSpace
+from starcast.operators.rows import complete
 from starcast.operators.splits import stratified_draw
 from starcast.plans import preparation
-from starcast.plans.preparation_sql import MODEL_FEATURES, TIME_BINS
+from starcast.plans.preparation_sql import MODEL_FEATURES, TIME_BINS, VALIDATION_FEATURES
 from starcast.sources import tables
 from starcast.sources.editions import is_published
 from tests.helpers import assert_matches_sql, assert_same_rows, records, tuples, write_data
@@ -92,8 +93,13 @@ def test_prepare_train_test(run):
     known = known_to([row for row in rows if row["role"] == "train"])
     assert all(known(row) == (row["role"] != "dropped") for row in rows)
     assert_matches_sql(edition.read("time_bins").drop("epoch_day"), run.data_dir, TIME_BINS)
-    assert Scaler.from_table(edition.read("rating_scaler")).mean == approx(np.mean([row["rating"] for row in rows]))
-    assert Scaler.from_table(edition.read("frequency_scaler")).n == approx(sum(1 / row["day_count"] for row in rows))
+
+
+@runs_of(preparation.prepare_train_test, on=["odd"])
+def test_the_stored_bins_and_scalers_describe_later_ratings(run):
+    probe, movies = complete(tables.probe_ratings(run.spark, run.data_dir)), tables.movies(run.spark, run.data_dir)
+    features = FeatureSpace.load(run.edition).validation_features(probe, movies)
+    assert_matches_sql(features.select(*probe.columns, *FEATURE_COLUMNS), run.data_dir, VALIDATION_FEATURES)
 
 
 def test_strangers_go_back_to_development_or_are_dropped(spark, tmp_path):

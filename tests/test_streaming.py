@@ -77,7 +77,15 @@ def test_a_stream_can_keep_running(spark, tmp_path, site):
             assert tuples(table.read()) == [("events", 10 * delivery)]
     finally:
         stream.stop()
-    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_local_state_has_one_store_per_core_and_the_session_is_left_as_it_was(spark, tmp_path, flat_data):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 5_000)
+    before = session.conf.getAll
+    feed.stream_movie_averages(session, flat_data, str(tmp_path))
+    assert len(list((tmp_path / "checkpoint" / "state" / "0").glob("[0-9]*"))) == spark.sparkContext.defaultParallelism
+    assert session.conf.getAll == before
 
 
 def test_rating_files_are_loaded_exactly_once(spark, tmp_path):
