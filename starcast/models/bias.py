@@ -52,24 +52,24 @@ class BiasModel:
     lam: float
     effects: dict[str, DataFrame]
 
-    def with_effects(self, rows: DataFrame) -> DataFrame:
+    def with_effects(self, rows: DataFrame, hot_keys: HotKeys | None = None) -> DataFrame:
         """Add each row's effects, each null if its key value was not fitted."""
-        hot_keys = HotKeys(rows)
+        hot_keys = hot_keys or HotKeys(rows)
         for key, table in self.effects.items():
             rows = lookup(rows, table.select(key, F.col("value").alias(effect_column(key))), key, hot_keys=hot_keys)
         return rows
 
-    def prediction(self, n_effects: int | None = None, fill_missing: bool = False) -> Column:
-        """``mu`` plus the first ``n_effects`` columns of ``with_effects``, unclipped.
+    def prediction(self, fill_missing: bool = False) -> Column:
+        """``mu`` plus the columns of ``with_effects``, unclipped.
 
         A missing effect makes it null, or counts as zero with ``fill_missing``.
         """
-        effects = [F.col(effect_column(key)) for key in self.effects][:n_effects]
+        effects = [F.col(effect_column(key)) for key in self.effects]
         return add_up([double(self.mu), *(map(F.zeroifnull, effects) if fill_missing else effects)])
 
-    def predict(self, rows: DataFrame, fill_missing: bool = False) -> DataFrame:
+    def predict(self, rows: DataFrame, fill_missing: bool = False, hot_keys: HotKeys | None = None) -> DataFrame:
         """Add ``pred`` to a table or stream that has the model's key columns."""
-        return self.with_effects(rows).select(*rows.columns, self.prediction(fill_missing=fill_missing).alias("pred"))
+        return self.with_effects(rows, hot_keys).select(*rows.columns, self.prediction(fill_missing).alias("pred"))
 
     def levels(self, keys: Sequence[str] | None = None) -> DataFrame:
         """The effects, or those of some keys, as one table with key values as text: ``effect, level, n, value``."""

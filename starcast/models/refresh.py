@@ -1,5 +1,8 @@
 """Bringing a saved movie and user model up to date with new rating events."""
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,8 +17,8 @@ _COLUMNS = ("user_id", "movie_id", "rating")
 _ABSORBED = "absorbed_events"
 
 
-def extend_model(model: BiasModel, fitted: DataFrame, new: DataFrame) -> BiasModel:
-    """The movie and user model of ``fitted`` and ``new`` together, given the ``model`` of ``fitted``.
+def extend_model(model: BiasModel, fitted: Sequence[DataFrame], new: DataFrame) -> BiasModel:
+    """The movie and user model of all the ratings, given the ``model`` of the ``fitted`` tables.
 
     A movie's rating total can be read back from its effect, so the mean and the movie effects need only the new
     rows. Every user effect moves with the movie effects, which takes the one pass over the old rows.
@@ -34,7 +37,8 @@ def extend_model(model: BiasModel, fitted: DataFrame, new: DataFrame) -> BiasMod
         .groupBy("movie_id")
         .agg(F.sum("n").alias("n"), movie_value.alias("value"))
     )
-    left = BiasModel(n, mu, lam, {"movie_id": movies}).predict(fitted.select(*_COLUMNS).union(new.select(*_COLUMNS)))
+    movies_only = BiasModel(n, mu, lam, {"movie_id": movies})
+    left = reduce(DataFrame.union, (movies_only.predict(rows.select(*_COLUMNS)) for rows in (*fitted, new)))
     user_value = F.expr("sum(rating - pred)") / (F.count("*") + lam)
     users = left.groupBy("user_id").agg(F.count("*").alias("n"), user_value.alias("value"))
     return BiasModel(n, mu, lam, {"movie_id": movies, "user_id": users})
@@ -51,7 +55,7 @@ def refresh_saved_model(folder: str, history: DataFrame, feed: DataFrame) -> Bia
     events = starred(feed).select("event_id", *_COLUMNS).distinct()
     absorbed = current.read(_ABSORBED) if _ABSORBED in current.schemas else events.where(F.lit(False))
     new = materialize(events.join(absorbed, "event_id", "left_anti"))
-    extended = extend_model(model, history.select(*_COLUMNS).union(absorbed.select(*_COLUMNS)), new)
+    extended = extend_model(model, [history, absorbed], new)
     if extended is model:
         return model
     with publish(feed.sparkSession, folder) as edition:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from starcast.functions.columns import ColumnOrName, as_column, double, sample_deviation
 from starcast.functions.time import BIN_DAYS, MAX_BINS, day_to_date, nearest_day, time_bin, time_deviation
 from starcast.operators.joins import HotKeys, lookup, measured
+from starcast.operators.profile import with_genres
 from starcast.sources.editions import Edition
 from starcast.sources.scratch import materialize, side_by_side
 from starcast.sources.tables import small_table
@@ -162,7 +163,7 @@ def with_model_keys(
     days = measured(user_days(ratings)) if days is None else days
     dated = with_rating_day(ratings)
     hot_keys = HotKeys(dated)
-    described = lookup(dated, movies.select("movie_id", "genres"), "movie_id", hot_keys=hot_keys)
+    described = with_genres(dated, movies, hot_keys)
     binned_days = with_time_bin(days, bins, unseen)
     return lookup(described, binned_days, USER_DAY, sized_like=days, hot_keys=hot_keys).drop("epoch_day")
 

@@ -47,7 +47,8 @@ def measured(table: DataFrame) -> DataFrame:
 class HotKeys:
     """Finds the keys that hold too many of a table's rows for one task, once per key and only when asked.
 
-    ``unique`` names a key that is known to have one row per value, and so needs no look.
+    ``unique`` names a key that is known to have one row per value, and so needs no look. A stream cannot be looked at
+    ahead, so none of its keys is found hot; let the rows that have arrived so far stand in for it.
     """
 
     def __init__(self, rows: DataFrame, unique: Sequence[str] = ()):
@@ -60,6 +61,8 @@ class HotKeys:
         There can be at most two such values per partition. They are found in a sample, which only steers where
         rows go and has no bearing on any result.
         """
+        if self._rows.isStreaming:
+            return []
         keys = tuple(keys)
         if keys not in self._found:
             most = 2 * shuffle_partitions(self._rows.sparkSession)
@@ -135,9 +138,7 @@ def lookup(
         return rows.withColumn("_only", table.select(F.struct("*")).scalar()).select(*rows.columns, "_only.*")
     if fits_broadcast(table if sized_like is None else sized_like):
         return join_on(rows, F.broadcast(table), keys, how, null_safe)
-    # A stream cannot be sampled ahead, and its micro-batches are bounded anyway.
-    hot = [] if rows.isStreaming else (hot_keys or HotKeys(rows)).hashes(keys)
-    rows, repeat, keys = _salted(rows, keys, hot)
+    rows, repeat, keys = _salted(rows, keys, (hot_keys or HotKeys(rows)).hashes(keys))
     return join_on(rows, repeat(table), keys, how, null_safe).drop(_SALT)
 
 

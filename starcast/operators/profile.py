@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starcast.functions.columns import ColumnOrName, varies
 from starcast.functions.text import release_year
 from starcast.functions.time import CALENDAR_FIELDS, calendar_field
-from starcast.operators.joins import lookup
+from starcast.operators.joins import HotKeys, lookup
 from starcast.operators.rows import stack
 
 # A user with this many ratings counts as active.
@@ -24,9 +24,9 @@ def with_movie_details(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     return lookup(ratings, movies, "movie_id")
 
 
-def with_genres(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+def with_genres(ratings: DataFrame, movies: DataFrame, hot_keys: HotKeys | None = None) -> DataFrame:
     """Add only the genre combination to every rating."""
-    return with_movie_details(ratings, movies.select("movie_id", "genres"))
+    return lookup(ratings, movies.select("movie_id", "genres"), "movie_id", hot_keys=hot_keys)
 
 
 def with_calendar(ratings: DataFrame) -> DataFrame:

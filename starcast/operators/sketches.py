@@ -37,7 +37,7 @@ def tag_audience(ratings: DataFrame, movies: DataFrame, precision: int = PRECISI
     return (
         with_genres(ratings, movies)
         .withColumn("year", calendar_field("year"))
-        # Spark sorts the rows when it holds many sketches, and a single numeric key sorts several times faster.
+        # Spark sorts the rows when it holds many sketches, and a single numeric key halves the time for that.
         .groupBy(row_hash("genres", "year"))
         .agg(
             F.first("genres").alias("genres"),

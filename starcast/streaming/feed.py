@@ -13,6 +13,7 @@ from starcast.functions.time import calendar_field, day_to_date, utc_date
 from starcast.models.evaluation import error_summary
 from starcast.operators.current import PAIR, latest_events
 from starcast.operators.features import user_days
+from starcast.operators.joins import HotKeys
 from starcast.operators.profile import rating_averages, with_genres
 from starcast.operators.rows import complete, starred
 from starcast.plans.modelling import saved_movie_and_user_model
@@ -67,8 +68,9 @@ def stream_genre_months(
     spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep the number and mean of events per month and genre combination up to date."""
-    events = with_genres(_once(complete(read_feed(spark, data_dir, files_per_batch))), tables.movies(spark, data_dir))
-    months = rating_averages(events, calendar_field("year"), calendar_field("month"), "genres")
+    events = _once(complete(read_feed(spark, data_dir, files_per_batch)))
+    described = with_genres(events, tables.movies(spark, data_dir), HotKeys(tables.rating_feed(spark, data_dir)))
+    months = rating_averages(described, calendar_field("year"), calendar_field("month"), "genres")
     return _catch_up(months, output_folder(spark, output, "genre-months"), ["year", "month", "genres"])
 
 
@@ -94,7 +96,8 @@ def stream_prediction_error(
     """
     folder = output_folder(spark, output, "prediction-error")
     model = saved_movie_and_user_model(spark, data_dir, f"{folder}/model")
-    scored = model.predict(_once(starred(read_feed(spark, data_dir, files_per_batch))))
+    events = _once(starred(read_feed(spark, data_dir, files_per_batch)))
+    scored = model.predict(events, hot_keys=HotKeys(tables.rating_feed(spark, data_dir)))
     start_appending(scored, f"{folder}/predictions", f"{folder}/checkpoint").awaitTermination()
 
     stored = spark.readStream.schema(scored.schema).parquet(f"{folder}/predictions")

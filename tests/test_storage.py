@@ -4,6 +4,7 @@ import csv
 from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
@@ -12,7 +13,7 @@ from starcast.sources.csv import read_csv, write_csv
 from starcast.sources.editions import current_edition, editions, publish
 from starcast.sources.keyed_table import KeyedTable
 from starcast.sources.results import write_results
-from starcast.sources.scratch import materialize, shared_folder
+from starcast.sources.scratch import IterationState, materialize, shared_folder
 from starcast.sources.tables import small_table
 from tests.helpers import assert_same_rows, records, tuples
 from tests.runs import runs_of
@@ -24,6 +25,15 @@ def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     assert all(shared_folder(spark) in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_iteration_state_keeps_only_its_newest_version(spark):
+    state = IterationState()
+    first = state.advance(spark.range(3))
+    first_files = [Path(urlparse(path).path) for path in first.inputFiles()]
+    assert all(path.exists() for path in first_files)
+    assert_same_rows(state.advance(first.selectExpr("id * 2 AS id")), [(0,), (2,), (4,)])
+    assert not any(path.exists() for path in first_files)
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -43,7 +53,9 @@ def test_readers_see_the_last_finished_edition(spark, tmp_path):
     assert [edition.read("numbers").count() for edition in editions(spark, folder)] == [3, 1]
 
 
-def test_upserts_keep_the_newest_row_through_compaction(spark, tmp_path):
+@pytest.mark.parametrize("session", ["spark", "shuffling_spark"])
+def test_upserts_keep_the_newest_row_through_compaction(request, tmp_path, session):
+    spark = request.getfixturevalue(session)
     table = KeyedTable(spark, str(tmp_path), ["item"], newest_by=["as_of"], max_parts=2)
     table.replace(small_table(spark, [("a", 1, 5), ("b", 1, 5), (None, 1, 5)], PRICES))
     before = table.read()

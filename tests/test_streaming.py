@@ -14,12 +14,15 @@ from starcast.streaming.sinks import start_upserting
 from tests.helpers import assert_matches_sql, assert_same_rows, tuples, write_lines, write_rows
 from tests.made_up import GOOD_RATINGS, RATING_LINES, odd_site
 
+# The two jobs that join the feed to a table do so once by broadcast and once by salted shuffle.
 FEED_JOBS = [
-    feed.stream_movie_averages,
-    feed.stream_user_day_counts,
-    feed.stream_genre_months,
-    feed.stream_latest_ratings,
-    feed.stream_prediction_error,
+    (feed.stream_movie_averages, "spark"),
+    (feed.stream_user_day_counts, "spark"),
+    (feed.stream_latest_ratings, "spark"),
+    (feed.stream_genre_months, "spark"),
+    (feed.stream_genre_months, "shuffling_spark"),
+    (feed.stream_prediction_error, "spark"),
+    (feed.stream_prediction_error, "shuffling_spark"),
 ]
 
 
@@ -43,9 +46,9 @@ def site(tmp_path):
     return tmp_path / "data"
 
 
-@pytest.mark.parametrize("job", FEED_JOBS)
-def test_feed_job_survives_shuffled_batches_and_a_crash(spark, tmp_path, site, job):
-    events, output = odd_site()["rating_feed"], tmp_path / "output"
+@pytest.mark.parametrize(("job", "session"), FEED_JOBS)
+def test_feed_job_survives_shuffled_batches_and_a_crash(request, tmp_path, site, job, session):
+    spark, events, output = request.getfixturevalue(session), odd_site()["rating_feed"], tmp_path / "output"
     random.Random(job.__name__).shuffle(events)
     sql = getattr(feed_sql, job.__name__.upper())
 
@@ -72,6 +75,7 @@ def test_a_stream_can_keep_running(spark, tmp_path, site):
         for delivery in (1, 2):
             write_rows(tmp_path / f"{delivery}.parquet", "rating_feed", odd_site()["rating_feed"][:10])
             os.link(tmp_path / f"{delivery}.parquet", site / "rating_feed.parquet" / f"{delivery}.parquet")
+            # The first wait can end on a listing that was taken just before the file appeared.
             stream.processAllAvailable()
             stream.processAllAvailable()
             assert tuples(table.read()) == [("events", 10 * delivery)]
