@@ -32,7 +32,9 @@ def field(number, value):
 
     if isinstance(value, bytes):
         return varint(number * 8 + 2) + varint(len(value)) + value
-    return varint(number * 8 + 5) + struct.pack("<f", value) if isinstance(value, float) else varint(number * 8) + varint(value)
+    if isinstance(value, float):
+        return varint(number * 8 + 5) + struct.pack("<f", value)
+    return varint(number * 8) + varint(value)
 
 
 def made_up_model(path, algorithm, byte_fallback, rules):
@@ -43,11 +45,12 @@ def made_up_model(path, algorithm, byte_fallback, rules):
     pieces = [("<unk>", 0.0, Kind.UNKNOWN), ("<s>", 0.0, Kind.CONTROL), ("<u>", 0.0, Kind.USER_DEFINED)]
     pieces += [(f"<0x{byte:02X}>", 0.0, Kind.BYTE) for byte in range(256 * byte_fallback)]
     pieces += [(text, -chance.randint(8, 60) / 8, Kind.NORMAL) for text in texts]
-    model = b"".join(field(1, field(1, text.encode()) + field(2, score) + field(3, kind)) for text, score, kind in pieces)
+    entries = [field(1, field(1, text.encode()) + field(2, score) + field(3, kind)) for text, score, kind in pieces]
+    settings = field(2, field(3, algorithm) + field(35, byte_fallback))
     normalizer = sentencepiece.SentencePieceNormalizer(
         rule_name=rules, add_dummy_prefix=True, escape_whitespaces=True, remove_extra_whitespaces=rules != "identity"
     )
-    path.write_bytes(model + field(2, field(3, algorithm) + field(35, byte_fallback)) + normalizer.serialized_model_proto())
+    path.write_bytes(b"".join(entries) + settings + normalizer.serialized_model_proto())
     return str(path)
 
 

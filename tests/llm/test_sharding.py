@@ -70,7 +70,8 @@ def test_versions_are_stored_and_copies_spread(spark, tmp_path):
 def test_odd_and_empty_tables(odd_docs, no_docs, tmp_path):
     placed = with_positions(assign_shards(odd_docs, 3, f"{tmp_path}/odd"), ["doc_id"], "slot")
     assert placed.columns == odd_docs.columns
-    assert_same_rows(placed.select("doc_id", "size"), [(row[0], len((row[1] or "").encode()) + 1) for row in odd_rows()])
+    sizes = [(doc_id, len((text or "").encode()) + 1) for doc_id, text, *_ in odd_rows()]
+    assert_same_rows(placed.select("doc_id", "size"), sizes)
     assert_gapless(tuples(placed.select("shard", "slot")))
     assert with_positions(assign_shards(no_docs, 8, f"{tmp_path}/none"), ["doc_id"]).isEmpty()
     assert set(Counter(SlotMap.load(no_docs.sparkSession, f"{tmp_path}/none").shard_of).values()) == {N_SLOTS // 8}

@@ -61,7 +61,7 @@ def test_every_link_is_found_exactly_once(shuffling_spark, max_distance, parity_
     for _ in range(600):
         flips = sum(1 << bit for bit in chance.sample(range(64), chance.randint(1, 4)))
         points.add(chance.choice(sorted(points)) ^ flips)
-    close = [sorted(map(signed, pair)) for pair in combinations(points, 2) if (pair[0] ^ pair[1]).bit_count() <= max_distance]
+    close = [sorted([signed(a), signed(b)]) for a, b in combinations(points, 2) if (a ^ b).bit_count() <= max_distance]
     table = small_table(shuffling_spark, [(signed(point),) for point in points], "fingerprint bigint")
     assert_same_rows(fingerprint_links(table, max_distance, CoveringCode(parity_bits)), close)
 
