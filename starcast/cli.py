@@ -61,7 +61,7 @@ def _parser() -> argparse.ArgumentParser:
             else:
                 kind = (get_args(parameter.annotation) or [parameter.annotation])[0]
                 command.add_argument(f"--{parameter.name.replace('_', '-')}", type=kind, default=parameter.default)
-        command.add_argument("--save", metavar="FOLDER", help="publish the returned table here instead of showing it")
+        command.add_argument("--save", metavar="FOLDER", help="export the returned table here instead of showing it")
         command.add_argument("--format", choices=FORMATS, default="parquet", help="the file format for --save")
     return parser
 
@@ -78,6 +78,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         options["data_dir"] = current_edition(spark, options["data_dir"]).path
     result = job(spark, **options)
     if folder:
-        print(write_results({job.__name__: result}, folder, file_format).location(job.__name__))
+        write_results({job.__name__: result}, folder, file_format)
+        print(f"{folder}/{job.__name__}")
     else:
         result.show(truncate=80)

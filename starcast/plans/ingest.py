@@ -9,7 +9,8 @@ from starcast.operators.profile import rating_averages, with_movie_details
 from starcast.operators.rows import stack, starred
 from starcast.sources import archive, tables
 from starcast.sources.csv import read_csv, write_csv
-from starcast.sources.editions import is_published, publish
+from starcast.sources.editions import is_published
+from starcast.sources.results import export, write_results
 from starcast.sources.scratch import output_folder
 
 
@@ -27,14 +28,13 @@ def parse_movie_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_rating_archive(
     spark: SparkSession, ratings_path: str, movies_path: str, output: str | None = None
 ) -> DataFrame:
-    """Store an archive's two text files as one table, ``ratings``, and their bad lines as ``quarantine``.
+    """Export an archive's two text files as one table, ``ratings``, and their bad lines as ``quarantine``.
 
     The load is faithful to the files: a rating whose movie is on several lines appears once for each of them.
     """
     ratings, movies, quarantine = archive.read_archive(spark, ratings_path, movies_path)
-    with publish(spark, output_folder(spark, output, "archive")) as edition:
-        edition.write_all({"ratings": with_movie_details(ratings, movies), "quarantine": quarantine})
-    return edition.read("ratings")
+    contents = {"ratings": with_movie_details(ratings, movies.drop("file", "line")), "quarantine": quarantine}
+    return write_results(contents, output_folder(spark, output, "archive"))["ratings"]
 
 
 def enrich_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,10 +56,12 @@ def merge_rating_feed(spark: SparkSession, data_dir: str, output: str | None = N
 
 
 def publish_movie_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish every catalogue movie's count and mean as ``parquet`` and as ``csv``, and return both as read back."""
+    """Export every catalogue movie's count and mean as ``parquet`` and as ``csv``, and return both as read back."""
     averages = rating_averages(starred(tables.ratings(spark, data_dir)), "movie_id")
     summary = tables.movies(spark, data_dir).join(averages, "movie_id", "left").fillna({"n": 0})
-    with publish(spark, output_folder(spark, output, "movie-summary")) as edition:
-        stored = edition.write("parquet", summary)
-        write_csv(stored, edition.location("csv"))
-    return stack("format", {"parquet": stored, "csv": read_csv(spark, edition.location("csv"), stored.schema)})
+    folder, reader = output_folder(spark, output, "movie-summary"), spark.read.schema(summary.schema)
+    with export(spark, folder) as draft:
+        summary.write.parquet(f"{draft}/parquet")
+        write_csv(reader.parquet(f"{draft}/parquet"), f"{draft}/csv")
+    copies = {"parquet": reader.parquet(f"{folder}/parquet"), "csv": read_csv(spark, f"{folder}/csv", summary.schema)}
+    return stack("format", copies)

@@ -13,7 +13,7 @@ from starcast.operators.quantiles import approximate_percentiles, distribution_m
 from starcast.operators.rows import complete, stack, starred
 from starcast.operators.sketches import estimate_distinct
 from starcast.sources import tables
-from starcast.sources.editions import publish
+from starcast.sources.results import write_results
 from starcast.sources.scratch import materialize, materialize_all, output_folder
 
 PERCENTS = (1, 5, 25, 50, 75, 95, 99)
@@ -27,7 +27,7 @@ def _report_rows(table: DataFrame, item: str, value: Column) -> DataFrame:
 
 
 def dataset_review_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish the review of the complete ratings, one table per section, and return all sections stacked."""
+    """Export the review of the complete ratings, one table per section, and return all sections stacked."""
     ratings = complete(tables.ratings(spark, data_dir))
     by_movie, by_month = materialize_all(
         profile.rated_movies(ratings, tables.movies(spark, data_dir)),
@@ -42,8 +42,8 @@ def dataset_review_report(spark: SparkSession, data_dir: str, output: str | None
         "month": (profile.pooled_averages(by_month, "month"), "month", mean),
         "release_year": (profile.release_year_averages(by_movie), "release_year", mean),
     }
-    with publish(spark, output_folder(spark, output, "review")) as edition:
-        stored = edition.write_all({name: table for name, (table, _, _) in sections.items()})
+    contents = {name: table for name, (table, _, _) in sections.items()}
+    stored = write_results(contents, output_folder(spark, output, "review"))
     report = {name: _report_rows(stored[name], item, value) for name, (_, item, value) in sections.items()}
     return stack("section", report)
 

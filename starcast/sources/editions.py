@@ -2,7 +2,7 @@
 
 Each run of a job writes a new *edition* into the job's output folder, and a manifest last of all::
 
-    output/edition-000002-5f1c09ab/{dev/, validation/, _manifest.json}
+    output/edition-000002-5f1c09ab.../{model/, results/, _manifest.json}
 
 Readers take the newest edition that has a manifest. A rerun thus replaces all tables in one step, a stopped run is
 never seen, and nothing is deleted under a reader's feet. How long old editions stay is left to the storage's
@@ -11,8 +11,7 @@ retention rules.
 
 import json
 import re
-import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import partial
@@ -37,10 +36,12 @@ class Edition:
     number: int
     schemas: dict[str, dict] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
+    subfolders: dict[str, str] = field(default_factory=dict)
+    made_here: files.NewFolder | None = None
 
     def location(self, name: str) -> str:
         """The folder of one table."""
-        return f"{self.path}/{name}"
+        return f"{self.path}/{self.subfolders.get(name, name)}"
 
     def read(self, name: str) -> DataFrame:
         """One table, with the schema it was written with."""
@@ -57,6 +58,19 @@ class Edition:
         written = side_by_side(self.spark, [partial(self.write, name, table) for name, table in tables.items()])
         return dict(zip(tables, written, strict=True))
 
+    def write_parts(self, table: DataFrame, by: str, names: Sequence[str]) -> dict[str, DataFrame]:
+        """Write, in one pass, a table for each of the ``names`` that the column ``by`` holds, and read them back."""
+        parent = "_".join(names)
+        table.write.partitionBy(by).parquet(self.location(parent))
+        for name in names:
+            self.subfolders[name], self.schemas[name] = f"{parent}/{by}={name}", table.drop(by).schema.jsonValue()
+            files.make_folder(self.spark, self.location(name))
+        return {name: self.read(name) for name in names}
+
+    def retract(self) -> None:
+        """Remove an edition that ``publish`` made in this run."""
+        self.made_here.remove()
+
 
 def _started(spark: SparkSession, folder: str) -> list[tuple[int, str]]:
     """Number and path of every edition, finished or not, newest first."""
@@ -68,16 +82,17 @@ def _started(spark: SparkSession, folder: str) -> list[tuple[int, str]]:
 def publish(spark: SparkSession, folder: str) -> Iterator[Edition]:
     """Start a new edition, which becomes the current one if the block ends without an error."""
     number = 1 + max((number for number, _ in _started(spark, folder)), default=0)
-    edition = Edition(spark, f"{folder}/edition-{number:06d}-{uuid.uuid4().hex[:8]}", number)
+    made = files.NewFolder(spark, folder, f"edition-{number:06d}")
+    edition = Edition(spark, made.path, number, made_here=made)
     yield edition
-    manifest = {"schemas": edition.schemas, "notes": edition.notes}
+    manifest = {"schemas": edition.schemas, "notes": edition.notes, "subfolders": edition.subfolders}
     files.create_text(spark, edition.location(_MANIFEST), json.dumps(manifest, indent=1))
 
 
-def editions(spark: SparkSession, folder: str) -> Iterator[Edition]:
-    """The finished editions of a folder, newest first."""
+def editions(spark: SparkSession, folder: str, wanted: Callable[[int], bool] = lambda _: True) -> Iterator[Edition]:
+    """The finished editions of a folder, newest first. Those whose number is not ``wanted`` are not opened."""
     for number, path in _started(spark, folder):
-        manifest = files.read_text(spark, f"{path}/{_MANIFEST}")
+        manifest = files.read_text(spark, f"{path}/{_MANIFEST}") if wanted(number) else None
         if manifest is not None:
             yield Edition(spark, path, number, **json.loads(manifest))
 

@@ -38,15 +38,42 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"could not create {path}")
 
 
-class TemporaryFolder:
-    """A new, uniquely named folder that goes away when the application ends. Nothing else is ever removed."""
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files under a path."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.getContentSummary(location).getLength()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder unless it exists."""
+    filesystem, location = _resolve(spark, path)
+    filesystem.mkdirs(location)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path that is not in use."""
+    (filesystem, old), (_, new) = _resolve(spark, source), _resolve(spark, target)
+    filesystem.mkdirs(new.getParent())
+    if filesystem.exists(new) or not filesystem.rename(old, new):
+        raise OSError(f"could not move {source} to {target}")
+
+
+class NewFolder:
+    """A folder that this run makes, under a name of its own. Nothing else is ever removed."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
         self.path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
         self._filesystem, self._location = _resolve(spark, self.path)
         self._filesystem.mkdirs(self._location)
-        self._filesystem.deleteOnExit(self._location)
 
     def remove(self) -> None:
         """Remove the folder now."""
         self._filesystem.delete(self._location, True)
+
+
+class TemporaryFolder(NewFolder):
+    """A ``NewFolder`` that goes away when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, parent, prefix)
+        self._filesystem.deleteOnExit(self._location)

@@ -1,45 +1,70 @@
 """A stored table with one row per key that can be updated without rewriting it."""
 
+from collections import deque
 from collections.abc import Sequence
-from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starcast.sources import files
 from starcast.sources.editions import Edition, editions, publish
 
+# A part is folded into the newer ones when they have reached this share of its bytes.
+_FOLD_AT = 0.5
+
 
-@dataclass(frozen=True)
 class KeyedTable:
-    """A snapshot and the upserts since, each published as an edition of ``folder``.
+    """A stack of parts, each an edition of ``folder`` that names those below it.
+
+    An upsert writes only its own rows, and is visible whole or not at all. Of the rows that share a key, readers get
+    the greatest in the ``newest_by`` columns, and among equals the one written last, so repeating an upsert changes
+    nothing. A table has one writer at a time.
 
-    An upsert writes only its own rows, and is visible whole or not at all. Of the rows that share a key, readers
-    get the greatest in the ``newest_by`` columns, and among equals the one written last, so repeating an upsert
-    changes nothing. Every ``max_parts`` editions are folded into a new snapshot. A table has one writer at a time.
+    Beyond ``max_parts`` the newest parts are merged, down to the first that is much larger than they are together.
+    The bulk of the table is so rewritten only when the changes have grown to half its size. The writer removes parts
+    that it wrote itself and has merged away, once ``grace`` later ones have followed them and unless its own ``read``
+    handed them out. It leaves those of earlier runs alone.
     """
 
-    spark: SparkSession
-    folder: str
-    keys: Sequence[str]
-    newest_by: Sequence[str] = ()
-    max_parts: int = 20
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        keys: Sequence[str],
+        newest_by: Sequence[str] = (),
+        max_parts: int = 20,
+        grace: int = 40,
+    ):
+        self.spark, self.folder, self.keys, self.newest_by = spark, folder, keys, newest_by
+        self.max_parts, self.grace = max_parts, grace
+        self._removable: dict[int, Edition] = {}
+        self._superseded: deque[Edition] = deque()
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, one per key, the whole content."""
-        self._publish(rows, snapshot=True)
+        self._publish(rows, below=[], instead_of=self._parts())
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or update ``rows``, one per key."""
-        self._publish(rows, snapshot=False)
-        if len(self._parts()) > self.max_parts:
-            self.replace(self.read())
+        below = self._parts()
+        parts = [self._publish(rows, below), *below]
+        if len(parts) > self.max_parts:
+            sizes, depth = [files.size(self.spark, part.location("rows")) for part in parts], 2
+            while depth < len(parts) and sum(sizes[:depth]) >= _FOLD_AT * sizes[depth]:
+                depth += 1
+            self._publish(self._content(parts[:depth]), parts[depth:], instead_of=parts[:depth])
 
     def read(self) -> DataFrame:
         """The content as it is now; later writes do not change the returned table."""
         parts = self._parts()
         if not parts:
             raise FileNotFoundError(f"nothing has been written to {self.folder}")
+        for part in parts:
+            self._removable.pop(part.number, None)
+        return self._content(parts)
+
+    def _content(self, parts: Sequence[Edition]) -> DataFrame:
         *later, base = (part.read("rows").withColumn("_edition", F.lit(part.number)) for part in parts)
         if not later:
             return base.drop("_edition")
@@ -56,16 +81,17 @@ class KeyedTable:
         winner = F.max(F.struct(*precedence, *others)).alias("_winner")
         return rows.groupBy(*self.keys).agg(winner).select(*self.keys, "_winner.*")
 
-    def _publish(self, rows: DataFrame, snapshot: bool) -> None:
+    def _publish(self, rows: DataFrame, below: Sequence[Edition], instead_of: Sequence[Edition] = ()) -> Edition:
         with publish(self.spark, self.folder) as edition:
             edition.write("rows", rows)
-            edition.notes["snapshot"] = snapshot
+            edition.notes["below"] = [part.number for part in below]
+        self._removable[edition.number] = edition
+        self._superseded.extend(filter(None, (self._removable.pop(part.number, None) for part in instead_of)))
+        while len(self._superseded) > self.grace:
+            self._superseded.popleft().retract()
+        return edition
 
     def _parts(self) -> list[Edition]:
-        """The editions that make up the table, from the newest back to the last snapshot."""
-        parts = []
-        for edition in editions(self.spark, self.folder):
-            parts.append(edition)
-            if edition.notes["snapshot"]:
-                break
-        return parts
+        """The editions that make up the table, newest first."""
+        top = next(editions(self.spark, self.folder), None)
+        return [top, *editions(self.spark, self.folder, lambda number: number in top.notes["below"])] if top else []

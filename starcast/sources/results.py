@@ -1,23 +1,47 @@
-"""Publishing result tables for other tools to read."""
+"""Exporting result tables to fixed paths, for other tools to read."""
 
-from collections.abc import Mapping
+import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from starcast.sources.csv import write_csv
-from starcast.sources.editions import Edition, publish
+from starcast.sources import files
+from starcast.sources.csv import read_csv, write_csv
+from starcast.sources.scratch import side_by_side
 
 FORMATS = ("parquet", "csv")
+SUPERSEDED = "_superseded"
 
 
-def write_results(tables: Mapping[str, DataFrame], folder: str, file_format: str = "parquet") -> Edition:
-    """Publish the tables together as the folder's current edition, each in a subfolder of its name."""
+@contextmanager
+def export(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Give a draft folder whose subfolders, if the block ends without an error, replace their namesakes in ``folder``.
+
+    Each is swapped in by renaming, so a reader never finds a mix of two runs in it. What they replace is kept under
+    ``_superseded``, which Spark and Hadoop readers skip.
+    """
+    draft = files.NewFolder(spark, folder, "_draft")
+    try:
+        yield draft.path
+        present, shelf = files.list_names(spark, folder), f"{folder}/{SUPERSEDED}/{uuid.uuid4().hex}"
+        for name in files.list_names(spark, draft.path):
+            if name in present:
+                files.move(spark, f"{folder}/{name}", f"{shelf}/{name}")
+            files.move(spark, f"{draft.path}/{name}", f"{folder}/{name}")
+    finally:
+        draft.remove()
+
+
+def write_results(tables: Mapping[str, DataFrame], folder: str, file_format: str = "parquet") -> dict[str, DataFrame]:
+    """``export`` each table to the subfolder of its name, and return them as read back."""
     if file_format not in FORMATS:
         raise ValueError(f"the format must be one of {FORMATS}")
-    with publish(next(iter(tables.values())).sparkSession, folder) as edition:
-        if file_format == "parquet":
-            edition.write_all(tables)
-        else:
-            for name, table in tables.items():
-                write_csv(table, edition.location(name))
-    return edition
+    spark = next(iter(tables.values())).sparkSession
+    write = write_csv if file_format == "csv" else lambda table, path: table.write.parquet(path)
+    with export(spark, folder) as draft:
+        side_by_side(spark, [partial(write, table, f"{draft}/{name}") for name, table in tables.items()])
+    if file_format == "csv":
+        return {name: read_csv(spark, f"{folder}/{name}", table.schema, True) for name, table in tables.items()}
+    return {name: spark.read.schema(table.schema).parquet(f"{folder}/{name}") for name, table in tables.items()}

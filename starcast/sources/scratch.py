@@ -6,7 +6,7 @@ Spark's guess of its size with the size of its files, on which the choice of a j
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from typing import TypeVar
@@ -50,8 +50,9 @@ def output_folder(spark: SparkSession, output: str | None, job: str) -> str:
     return output or f"{shared_folder(spark)}/starcast-output/{job}-{uuid.uuid4().hex}"
 
 
-def _write_and_read(table: DataFrame, path: str) -> DataFrame:
-    table.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
+def _write_and_read(table: DataFrame, path: str, options: Mapping[str, str] | None = None) -> DataFrame:
+    writer = table.write.options(**(options or {}))
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
@@ -71,11 +72,11 @@ class IterationState:
     def __init__(self):
         self._folder: TemporaryFolder | None = None
 
-    def advance(self, table: DataFrame) -> DataFrame:
+    def advance(self, table: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
         """``materialize`` the next version. The one before, from which it may be computed, is then removed."""
         spark, previous = table.sparkSession, self._folder
         self._folder = TemporaryFolder(spark, _application_folder(spark), "state")
-        stored = _write_and_read(table, f"{self._folder.path}/rows")
+        stored = _write_and_read(table, f"{self._folder.path}/rows", options)
         if previous:
             previous.remove()
         return stored

@@ -44,12 +44,14 @@ def test_readers_see_the_last_finished_edition(spark, tmp_path):
     folder = str(tmp_path)
     with pytest.raises(FileNotFoundError):
         current_edition(spark, folder)
-    write_results({"numbers": spark.range(1)}, folder)
+    with publish(spark, folder) as edition:
+        edition.write("numbers", spark.range(1))
     with pytest.raises(InterruptedError), publish(spark, folder) as edition:
         edition.write("numbers", spark.range(2))
         raise InterruptedError
     assert current_edition(spark, folder).read("numbers").count() == 1
-    write_results({"numbers": spark.range(3)}, folder)
+    with publish(spark, folder) as edition:
+        edition.write("numbers", spark.range(3))
     assert [edition.read("numbers").count() for edition in editions(spark, folder)] == [3, 1]
 
 
@@ -66,6 +68,25 @@ def test_upserts_keep_the_newest_row_through_compaction(request, tmp_path, sessi
     assert {price for _, price, _ in tuples(before)} == {1}
 
 
+def test_small_upserts_leave_few_parts_and_never_rewrite_the_bulk(spark, tmp_path):
+    KeyedTable(spark, str(tmp_path), ["id"]).replace(spark.range(50_000).selectExpr("id", "xxhash64(id) AS value"))
+    bulk = current_edition(spark, str(tmp_path)).read("rows").inputFiles()
+    table = KeyedTable(spark, str(tmp_path), ["id"], max_parts=8, grace=3)
+    for number in range(100):
+        table.upsert(small_table(spark, [(number * 7, 0)], "id bigint, value bigint"))
+        assert len(list(tmp_path.iterdir())) <= 8 + 3
+    assert set(bulk) <= set(table.read().inputFiles())
+    assert tuples(table.read().selectExpr("count(*)", "count_if(value = 0)")) == [(50_000, 100)]
+
+
+def test_a_writer_removes_no_part_of_an_earlier_run(spark, tmp_path):
+    KeyedTable(spark, str(tmp_path), ["id"]).replace(spark.range(1))
+    later = KeyedTable(spark, str(tmp_path), ["id"], grace=0)
+    later.replace(spark.range(2))
+    later.replace(spark.range(3))
+    assert [edition.read("rows").count() for edition in editions(spark, str(tmp_path))] == [3, 1]
+
+
 def test_a_failed_upsert_leaves_the_old_table(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["id"])
     table.replace(spark.range(4).selectExpr("id", "0L AS value"))
@@ -86,27 +107,44 @@ def test_csv_survives_every_short_mix_of_awkward_characters(spark, tmp_path, lin
 
 def test_other_tools_can_read_the_csv(spark, tmp_path):
     table = small_table(spark, [(1, ' "Tale", \\ II ')], "id int, title string").coalesce(1)
-    edition = write_results({"titles": table}, str(tmp_path), "csv")
-    (path,) = Path(edition.location("titles")).glob("*.csv")
+    assert_same_rows(write_results({"titles": table}, str(tmp_path), "csv")["titles"], table)
+    (path,) = tmp_path.glob("titles/*.csv")
     assert list(csv.reader(path.read_text().splitlines())) == [["id", "title"], ["1", ' "Tale", \\ II ']]
 
 
-@pytest.mark.parametrize("job", [review.dataset_review_report, ingest.publish_movie_summary, genres.genre_index])
-def test_a_rerun_replaces_what_was_published(spark, tmp_path, odd_data, flat_data, job):
-    job(spark, odd_data, str(tmp_path / "twice"))
-    job(spark, flat_data, str(tmp_path / "twice"))
-    job(spark, flat_data, str(tmp_path / "once"))
-    twice, once = (current_edition(spark, str(tmp_path / name)) for name in ("twice", "once"))
-    assert twice.schemas == once.schemas
-    for name in once.schemas:
-        assert_same_rows(twice.read(name), once.read(name))
+@pytest.mark.parametrize("job", [review.dataset_review_report, ingest.publish_movie_summary])
+def test_a_rerun_replaces_what_lies_at_the_fixed_paths(spark, tmp_path, odd_data, flat_data, job):
+    job(spark, odd_data, f"{tmp_path}/twice")
+    job(spark, flat_data, f"{tmp_path}/twice")
+    job(spark, flat_data, f"{tmp_path}/once")
+    names = {path.name for path in tmp_path.glob("once/*")}
+    assert {path.name for path in tmp_path.glob("twice/*")} == names | {"_superseded"}
+    for name in names:
+        reader = spark.read.format("csv" if name == "csv" else "parquet").option("header", True)
+        assert_same_rows(reader.load(f"{tmp_path}/twice/{name}"), reader.load(f"{tmp_path}/once/{name}"))
+
+
+def test_a_rerun_replaces_a_published_dictionary(spark, tmp_path, odd_data, flat_data):
+    genres.genre_index(spark, odd_data, str(tmp_path))
+    second = genres.genre_index(spark, flat_data, str(tmp_path))
+    assert_same_rows(current_edition(spark, str(tmp_path)).read("genre_index"), second)
+
+
+def test_a_failed_export_leaves_the_earlier_one(spark, tmp_path):
+    write_results({"numbers": spark.range(2)}, str(tmp_path))
+    with pytest.raises(Exception, match="stopped"):
+        broken = spark.range(1).selectExpr("if(id = 0, raise_error('stopped'), id) AS id")
+        write_results({"numbers": spark.range(5), "broken": broken}, str(tmp_path))
+    assert [path.name for path in tmp_path.iterdir()] == ["numbers"]
+    assert spark.read.parquet(f"{tmp_path}/numbers").count() == 2
 
 
 @runs_of(review.dataset_review_report, on=["flat"])
 def test_the_review_is_stored_section_by_section(run):
-    edition = run.edition
-    assert set(edition.schemas) == {"distinct", "measure", "top_genres", "year", "month", "release_year"}
-    assert records(edition.read("top_genres")) == [{"genres": "Caper|Farce", "n": 3, "avg_rating": 3.5, "n_tags": 2}]
+    sections = {path.name for path in Path(run.output).iterdir()}
+    assert sections == {"distinct", "measure", "top_genres", "year", "month", "release_year"}
+    top_genres = records(run.spark.read.parquet(f"{run.output}/top_genres"))
+    assert top_genres == [{"genres": "Caper|Farce", "n": 3, "avg_rating": 3.5, "n_tags": 2}]
 
 
 def test_merging_a_feed_again_changes_no_rating(spark, tmp_path, odd_data):
