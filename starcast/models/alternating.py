@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from starcast.functions.columns import double
 from starcast.models.bias import DEFAULT_LAMBDA, BiasModel, count_and_mean
 from starcast.operators.joins import RepeatedLookups
-from starcast.operators.rows import stack, with_blank_rows
-from starcast.sources.scratch import materialize
+from starcast.operators.rows import stack
+from starcast.sources.scratch import IterationState, materialize
+from starcast.sources.tables import small_table
 
 _SETS = ("train", "test")
 
@@ -75,16 +76,16 @@ def alternate(
     n, mu = count_and_mean(train)
     pairs = materialize(_pair_sums(train, test, mu))
     movies = first_movies = materialize(_fit_movies(pairs.withColumn("user_effect", F.lit(0.0)), lam))
-    course = {}
-    with RepeatedLookups(pairs) as joins:
+    course, versions, users = [], IterationState(), None
+    with RepeatedLookups(pairs, "user_id", "movie_id") as joins:
         for iteration in range(1, iterations + 1):
             if iteration > 1:
-                user_effects = course[iteration - 1].select("user_id", "user_effect")
-                movies = _fit_movies(joins.lookup(user_effects, "user_id"), lam)
+                movies = _fit_movies(joins.lookup(users.select("user_id", "user_effect"), "user_id"), lam)
             if iteration == iterations:
                 movies = materialize(movies)
             with_movies = joins.lookup(movies, "movie_id", "inner", sized_like=first_movies)
-            users = course[iteration] = materialize(_fit_users(with_movies, lam))
+            users = versions.advance(_fit_users(with_movies, lam))
+            course.append((iteration, *users.agg(*_fit_figures(lam)).first()))
     effects = {"movie_id": movies, "user_id": users.selectExpr("user_id", "train_n AS n", "user_effect AS value")}
-    all_users = with_blank_rows(stack("iteration", course), "iteration", list(course))
-    return BiasModel(n, mu, lam, effects), all_users.groupBy("iteration").agg(*_fit_figures(lam))
+    schema = "iteration int, objective double, train_rmse double, test_rmse double"
+    return BiasModel(n, mu, lam, effects), small_table(train.sparkSession, course, schema)

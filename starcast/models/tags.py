@@ -1,96 +1,67 @@
 """Models over single genre tags.
 
-Their dimension is the tag vocabulary, which is collected like any fitted parameter; ratings, movies and users
-stay distributed.
+Dirty text makes the vocabulary grow with the data, so tags are rows like everything else: they are never collected,
+and no matrix of tags by tags is formed.
 """
 
-import numpy as np
-from pyspark.ml.feature import PCA, CountVectorizerModel
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starcast.functions.columns import double
 from starcast.functions.text import distinct_tags
 from starcast.models.bias import DEFAULT_LAMBDA
-from starcast.operators.genres import tag_profile
-from starcast.operators.joins import lookup
-from starcast.operators.profile import pooled_averages, rated_movies
-from starcast.sources.scratch import materialize
-from starcast.sources.tables import small_table
+from starcast.models.principal_components import principal_components
+from starcast.models.ridge import solve_ridge
+from starcast.operators.joins import RepeatedLookups, lookup
+from starcast.operators.profile import pooled_averages, rated_movies, rating_averages, with_genres
+from starcast.sources.scratch import materialize, materialize_all
 
-# The most features for which MLlib solves normal equations directly; their matrix then takes 128 MB.
-MAX_TAGS = 4_096
 
-_OVERALL = -1
-
-
-def _ratings_per_tag(movie_totals: DataFrame) -> dict[str, int]:
-    """The vocabulary in text order, with each tag's number of ratings."""
-    counts = tag_profile(movie_totals).select("tag", "n").take(MAX_TAGS + 1)
-    if len(counts) > MAX_TAGS:
-        raise ValueError(f"the genres hold more than {MAX_TAGS} different tags, too many for a dense model")
-    return dict(sorted(counts))
-
-
-def tag_weights(ratings: DataFrame, movies: DataFrame, lam: float = DEFAULT_LAMBDA) -> DataFrame:
+def tag_weights(
+    ratings: DataFrame,
+    movies: DataFrame,
+    lam: float = DEFAULT_LAMBDA,
+    tolerance: float = 1e-10,
+    max_iterations: int = 500,
+) -> DataFrame:
     """What each tag adds to the mean rating, by ridge regression: ``tag, n, weight``.
 
-    Ratings of one combination share their features, so each combination is a single weighted example. The penalty
-    is one more example per tag, of weight ``lam``, that rates the tag alone as average; unlike ``regParam``, that
-    does not depend on how the solver scales its input.
+    Ratings of one combination share their tags, so the solver's passes read one row per combination and tag.
     """
-    spark, schema = ratings.sparkSession, "tag string, n bigint, weight double"
-    totals = materialize(rated_movies(ratings, movies.select("movie_id", "genres")))
-    vocabulary = _ratings_per_tag(totals)
-    if not vocabulary:
-        return small_table(spark, [], schema)
-    label = F.col("avg_rating") - pooled_averages(totals).select("avg_rating").scalar()
-    examples = pooled_averages(totals, "genres").select(distinct_tags().alias("tags"), "n", label.alias("label"))
-    lone_tags = [([tag], lam, 0.0) for tag in vocabulary]
-    penalty = small_table(spark, lone_tags, "tags array<string>, n double, label double")
-    indicators = CountVectorizerModel.from_vocabulary(list(vocabulary), "tags", "features")
-    regression = LinearRegression(weightCol="n", fitIntercept=False, solver="normal", tol=1e-12)
-    model = regression.fit(indicators.transform(examples.unionByName(penalty)))
-    return small_table(spark, zip(vocabulary, vocabulary.values(), model.coefficients.toArray()), schema)
+    combinations = materialize(pooled_averages(rated_movies(ratings, movies.select("movie_id", "genres")), "genres"))
+    (mu,) = combinations.selectExpr("sum(n * avg_rating) / sum(n)").first()
+    target = F.col("n") * (F.col("avg_rating") - double(mu))
+    numbered = combinations.withColumns({"combination": F.monotonically_increasing_id(), "target": target})
+    cells = materialize(numbered.select("combination", "n", "target", F.explode(distinct_tags()).alias("slot")))
+    tags = materialize(cells.groupBy("slot").agg(F.sum("n").alias("n"), F.sum("target").alias("target")))
 
+    with RepeatedLookups(cells) as joins:
 
-def _taste_vectors(ratings: DataFrame, movie_totals: DataFrame, tags: list[str]) -> DataFrame:
-    """Per user, how far each tag's mean rating lies from the user's overall mean; 0 for a tag never rated."""
-    slots = F.transform(distinct_tags(), lambda tag: F.array_position(F.lit(tags), tag).cast("int"))
-    tagged = lookup(ratings, movie_totals.select("movie_id", slots.alias("slots")), "movie_id")
-    tastes = F.expr(f"transform(sequence(1, {len(tags)}), slot -> coalesce(means[slot] - means[{_OVERALL}], 0))")
-    return (
-        tagged.withColumn("slot", F.explode(F.array_append(F.coalesce("slots", F.array()), _OVERALL)))
-        .groupBy("user_id", "slot")
-        .agg(F.avg("rating").alias("mean"))
-        .groupBy("user_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("slot", "mean"))).alias("means"))
-        .select(tastes.alias("tastes"))
-    )
+        def multiply(gaps: DataFrame) -> DataFrame:
+            term = F.col("n") * F.sum("gap").over(Window.partitionBy("combination"))
+            return joins.lookup(gaps, "slot").withColumn("term", term).groupBy("slot").agg(F.sum("term").alias("term"))
+
+        return solve_ridge(tags, multiply, lam, tolerance, max_iterations).toDF("tag", "n", "weight")
 
 
 def taste_factors(ratings: DataFrame, movies: DataFrame, n_factors: int = 3) -> DataFrame:
     """The principal components of users' tastes for tags: ``factor, tag, loading, variance_share``.
 
-    Each factor is signed so that its largest loading is positive. If tastes do not vary at all, any directions
-    will do and the shares are null.
+    A taste is how far a user's mean for a tag lies from their overall mean, and 0 for a tag never rated. Each factor
+    is signed so that its largest loading is positive. If tastes do not vary at all, any directions will do and the
+    shares are null.
     """
-    spark, schema = ratings.sparkSession, "factor int, tag string, loading double, variance_share double"
-    totals = materialize(rated_movies(ratings, movies.select("movie_id", "genres")))
-    tags = list(_ratings_per_tag(totals))
-    if not tags:
-        return small_table(spark, [], schema)
-    k = min(n_factors, len(tags))
-    tastes = materialize(_taste_vectors(ratings, totals, tags))
-    if len(tastes.take(2)) < 2:
-        directions, shares = np.eye(len(tags), k), np.full(k, np.nan)
-    else:
-        model = PCA(k=k, inputCol="tastes").fit(tastes.withColumn("tastes", array_to_vector("tastes")))
-        directions, shares = model.pc.toArray(), model.explainedVariance.toArray()
-    rows = [
-        (factor, tag, loading, None if np.isnan(share) else share)
-        for factor, (direction, share) in enumerate(zip(directions.T, shares), start=1)
-        for tag, loading in zip(tags, direction * np.sign(direction[np.abs(direction).argmax()]))
-    ]
-    return small_table(spark, rows, schema)
+    tagged = with_genres(ratings, movies).withColumn("tag", F.explode(distinct_tags()))
+    by_tag, users = materialize_all(rating_averages(tagged, "user_id", "tag"), rating_averages(ratings, "user_id"))
+    compared = lookup(by_tag, users.selectExpr("user_id", "avg_rating AS overall"), "user_id")
+    tastes = materialize(compared.selectExpr("user_id", "tag", "avg_rating - overall").toDF("row", "column", "value"))
+    components, shares = principal_components(tastes, users.count(), n_factors)
+
+    loadings = components.select(F.col("column").alias("tag"), F.posexplode("loadings").alias("place", "loading"))
+    signs = loadings.groupBy("place").agg(F.signum(F.max_by("loading", F.abs("loading"))).alias("sign"))
+    return loadings.join(F.broadcast(signs), "place").select(
+        (F.col("place") + 1).alias("factor"),
+        "tag",
+        (F.col("loading") * F.col("sign")).alias("loading"),
+        F.array(*map(double, shares)).cast("array<double>")[F.col("place")].alias("variance_share"),
+    )

@@ -5,7 +5,7 @@ that is too large is joined by shuffle, and the rows of a hot key, such as a sha
 are spread over all partitions.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import AbstractContextManager, suppress
 
 from pyspark.errors import AnalysisException
@@ -16,6 +16,9 @@ from pyspark.sql.types import IntegralType
 from starcast.functions.columns import row_hash
 from starcast.sources.scratch import materialize
 
+# A join key: one column or several.
+Key = str | Sequence[str]
+
 _SALT = "_salt"
 _MIN_SALTS = 64
 _SAMPLE_FRACTION = 0.01
@@ -44,33 +47,65 @@ def measured(table: DataFrame) -> DataFrame:
     return table if fits_broadcast(table) else materialize(table)
 
 
-class HotKeys:
-    """Finds the keys that hold too many of a table's rows for one task, once per key and only when asked.
+def _columns(key: Key) -> tuple[str, ...]:
+    return (key,) if isinstance(key, str) else tuple(key)
+
+
+def is_hot(n: Column, total: Column | int, spark: SparkSession) -> Column:
+    """Whether ``n`` of ``total`` rows would alone fill half of an average shuffle partition.
 
-    ``unique`` names a key that is known to have one row per value, and so needs no look. A stream cannot be looked at
-    ahead, so none of its keys is found hot; let the rows that have arrived so far stand in for it.
+    At most two values of a key per partition can.
     """
+    return n * 2 * shuffle_partitions(spark) > total
 
-    def __init__(self, rows: DataFrame, unique: Sequence[str] = ()):
-        self._rows = rows
-        self._found: dict[tuple[str, ...], list[int]] = {tuple(unique): []}
 
-    def hashes(self, keys: Sequence[str]) -> list[int]:
-        """The ``row_hash`` of each key value that alone would fill half of an average shuffle partition.
+class HotKeys:
+    """Finds the key values that hold too many of a table's rows for one task, and only when asked.
+
+    The first question is answered together with those about all ``expected`` keys, from one sample, which only steers
+    where rows go and has no bearing on any result. If each row stands for several, ``weight`` names their number and
+    all rows are counted. ``unique`` is a key with one row per value, which needs no look.
+
+    A stream cannot be looked at ahead, so none of its keys is found hot; let the rows that have arrived so far stand
+    in for it.
+    """
 
-        There can be at most two such values per partition. They are found in a sample, which only steers where
-        rows go and has no bearing on any result.
-        """
-        if self._rows.isStreaming:
-            return []
-        keys = tuple(keys)
-        if keys not in self._found:
-            most = 2 * shuffle_partitions(self._rows.sparkSession)
-            sample = self._rows.select(*keys).sample(_SAMPLE_FRACTION, seed=0)
-            counts = sample.groupBy(row_hash(*keys).alias("key")).count()
-            hot = counts.where(F.col("count") * most > counts.agg(F.sum("count")).scalar())
-            self._found[keys] = [row["key"] for row in hot.collect()]
-        return self._found[keys]
+    def __init__(self, rows: DataFrame, *expected: Key, unique: Key = (), weight: str | None = None):
+        self._rows, self._expected, self._weight = rows, list(map(_columns, expected)), weight
+        self._found: dict[tuple[str, ...], list[int]] = {_columns(unique): []}
+        self._deputies: dict[tuple[str, ...], HotKeys] = {}
+
+    def knowing(self, hashes: Mapping[Key, list[int]]) -> "HotKeys":
+        """Take over the answers that another pass has found."""
+        self._found.update({_columns(key): found for key, found in hashes.items()})
+        return self
+
+    def asking(self, deputy: "HotKeys", *keys: Key) -> "HotKeys":
+        """Leave some keys to the finder of a table that has the same skew and is smaller or already looked at."""
+        self._deputies.update(dict.fromkeys(map(_columns, keys), deputy))
+        return self
+
+    def hashes(self, key: Key) -> list[int]:
+        """The ``row_hash`` of each value of the key that ``is_hot``."""
+        key = _columns(key)
+        if key in self._deputies:
+            return self._deputies[key].hashes(key)
+        if key not in self._found and not self._rows.isStreaming:
+            self._search(sorted({key, *self._expected} - self._found.keys() - self._deputies.keys()))
+        return self._found.get(key, [])
+
+    def _search(self, keys: Sequence[tuple[str, ...]]) -> None:
+        hashes = F.array(*(row_hash(*key) for key in keys)).alias("hashes")
+        if self._weight:
+            rows = self._rows.select(hashes, F.col(self._weight).alias("n"))
+        else:
+            sample = self._rows.select(*sorted(set().union(*keys))).sample(_SAMPLE_FRACTION, seed=0)
+            rows = sample.select(hashes, F.lit(1).alias("n"))
+        values = rows.select(F.posexplode("hashes").alias("place", "hash"), "n")
+        counts = values.groupBy("place", "hash").agg(F.sum("n").alias("n"))
+        total = counts.agg(F.sum("n") / len(keys)).scalar()
+        hot = counts.where(is_hot(F.col("n"), total, rows.sparkSession)).collect()
+        self._found.update({key: [row.hash for row in hot if row.place == place] for place, key in enumerate(keys)})
 
 
 def _repeatable_noise(rows: DataFrame) -> Column:
@@ -117,7 +152,7 @@ def join_on(
 def lookup(
     rows: DataFrame,
     table: DataFrame,
-    on: str | Sequence[str],
+    on: Key,
     how: str = "left",
     *,
     sized_like: DataFrame | None = None,
@@ -133,7 +168,7 @@ def lookup(
     Spark cannot size the result of a join. ``hot_keys`` lets repeated or chained lookups share one look at the
     rows they started from.
     """
-    keys = [on] if isinstance(on, str) else list(on)
+    keys = list(_columns(on))
     if not keys:
         return rows.withColumn("_only", table.select(F.struct("*")).scalar()).select(*rows.columns, "_only.*")
     if fits_broadcast(table if sized_like is None else sized_like):
@@ -150,8 +185,8 @@ class RepeatedLookups(AbstractContextManager):
     is rebuilt from the stored rows.
     """
 
-    def __init__(self, rows: DataFrame):
-        self.rows, self.hot_keys = rows, HotKeys(rows)
+    def __init__(self, rows: DataFrame, *expected: str):
+        self.rows, self.hot_keys = rows, HotKeys(rows, *expected)
         self._arranged: dict[str, tuple] = {}
 
     def lookup(self, table: DataFrame, key: str, how: str = "left", sized_like: DataFrame | None = None) -> DataFrame:
