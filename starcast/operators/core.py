@@ -1,44 +1,78 @@
 """The well-supported core of the graph of users and movies."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcast.operators.joins import HotKeys, lookup, measured
-from starcast.operators.rows import stack
-from starcast.sources.scratch import IterationState, materialize
+from starcast.operators.joins import HotKeys, lookup
+from starcast.sources.scratch import IterationState
 
-_KEYS = {"user": "user_id", "movie": "movie_id"}
+_MEMBER = ("kind", "id")
+_BUCKETS = 4_096
+# Parquet can skip single pages, and small ones keep what is read for one bucket small.
+_SMALL_PAGES = {"parquet.page.row.count.limit": "1000"}
 
 
-def _ends(pairs: dict[str, DataFrame], n: int) -> DataFrame:
-    """One row ``kind, id, n`` for each of a kind's pairs."""
-    ends = {kind: table.selectExpr(f"{_KEYS[kind]} AS id", f"{n}L AS n") for kind, table in pairs.items()}
-    return stack("kind", ends)
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64(*_MEMBER), _BUCKETS).cast("int").alias("bucket")
 
 
-def _add_up(counts: DataFrame) -> DataFrame:
-    """The members with partners. Whoever has left has only losses, ends below zero and stays out."""
-    return counts.groupBy("kind", "id").agg(F.sum("n").alias("n")).where("n > 0")
+def _from_both_ends(pairs: DataFrame) -> DataFrame:
+    ends = "array(('user', user_id, 'movie', movie_id), ('movie', movie_id AS user_id, 'user', user_id AS movie_id))"
+    return pairs.selectExpr(f"inline({ends}) AS (kind, id, partner_kind, partner_id)")
+
+
+class _Peeling:
+    """Removes members that are short of partners, at the cost of only their own links.
+
+    The links are stored sorted by a hash bucket of their member, each with its partner's count. A round reads the
+    buckets of the members that leave, and notes the losses in a table of just the members touched so far. Once
+    rewriting that table has cost as much as storing the links did, it is cheaper to start afresh from what is left.
+    """
+
+    def __init__(self, min_movies: int, min_users: int):
+        self._needed = F.when(F.col("kind") == "user", min_movies).otherwise(min_users)
+        self._members, self._links, self._touched = IterationState(), IterationState(), IterationState()
+
+    def run(self, links: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """The members that are left with their counts, and the links among them unless those members are the core."""
+        members = self._members.advance(links.groupBy(*_MEMBER).agg(F.count("*").alias("n")))
+        partners = members.toDF("partner_kind", "partner_id", "partner_n")
+        described = lookup(links, partners, ["partner_kind", "partner_id"], null_safe=False).select("*", _bucket())
+        links = self._links.advance(described.repartition("bucket").sortWithinPartitions("bucket"), _SMALL_PAGES)
+        short = ~F.col("gone") & (F.col("n") - F.col("lost") < self._needed)
+        touched, allowance = members.withColumns({"lost": F.lit(0), "gone": F.lit(False)}).where(short), links.count()
+        while True:
+            n_touched, buckets = touched.agg(F.count("*"), F.collect_set(F.when(short, _bucket()))).first()
+            if not buckets or allowance < 0:
+                break
+            allowance -= n_touched
+            nearby = links.where(f"bucket IN ({', '.join(map(str, buckets))})")
+            cut = nearby.join(touched.where(short), list(_MEMBER), "left_semi")
+            losses = cut.selectExpr("partner_kind", "partner_id", "partner_n", "1", "false")
+            tally = touched.withColumn("gone", F.col("gone") | short).union(losses).groupBy(*_MEMBER, "n")
+            touched = self._touched.advance(tally.agg(F.sum("lost").alias("lost"), F.bool_or("gone").alias("gone")))
+
+        left = members.join(touched.drop("n"), list(_MEMBER), "left").where("gone IS NOT TRUE")
+        left = left.select(*_MEMBER, (F.col("n") - F.zeroifnull("lost")).alias("n"))
+        return left, self._without(links, touched.where("gone").select(*_MEMBER)) if buckets else None
+
+    @staticmethod
+    def _without(links: DataFrame, gone: DataFrame) -> DataFrame:
+        ends = _MEMBER, ("partner_kind", "partner_id")
+        hot_keys = HotKeys(links, *ends)
+        for end in ends:
+            links = lookup(links, gone.toDF(*end), end, "left_anti", hot_keys=hot_keys, null_safe=False)
+        return links.drop("partner_n", "bucket")
 
 
 def supported_core(ratings: DataFrame, min_movies: int = 10, min_users: int = 10) -> DataFrame:
     """The users and movies that remain when every user needs ``min_movies`` movies and every movie ``min_users``.
 
     The result is ``kind, id, n``, with ``n`` the number of partners inside the core. Removing a member can leave
-    others short, so members are peeled off until none is. The pairs are written once and never rewritten: each
-    step only subtracts the pairs of the members that it removes from their partners' counts.
+    others short, so members are peeled off until none is, however many rounds that takes.
     """
-    pairs = materialize(ratings.select("user_id", "movie_id").distinct())
-    hot_keys = HotKeys(pairs)
-    short = F.col("n") < F.when(F.col("kind") == "user", min_movies).otherwise(min_users)
-
-    def pairs_of(leavers: DataFrame, kind: str) -> DataFrame:
-        ids = leavers.where(F.col("kind") == kind).select(F.col("id").alias(_KEYS[kind]))
-        return lookup(pairs, measured(ids), _KEYS[kind], "left_semi", hot_keys=hot_keys)
-
-    state = IterationState()
-    members = state.advance(_add_up(_ends({"user": pairs, "movie": pairs}, 1)))
-    while not (leavers := members.where(short)).isEmpty():
-        losses = _ends({"user": pairs_of(leavers, "movie"), "movie": pairs_of(leavers, "user")}, -1)
-        members = state.advance(_add_up(members.where(~short).union(losses)))
+    peeling, live = _Peeling(min_movies, min_users), IterationState()
+    links = _from_both_ends(ratings.select("user_id", "movie_id").distinct())
+    while links is not None:
+        members, links = peeling.run(live.advance(links))
     return members

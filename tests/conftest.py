@@ -21,6 +21,9 @@ def spark():
             "spark.sql.crossJoin.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
+            # The tests that count passes look up every stage of a job.
+            "spark.ui.retainedJobs": "100000",
+            "spark.ui.retainedStages": "100000",
             # The tables are tiny, so these settings only cut the fixed cost of a query.
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g -XX:ReservedCodeCacheSize=512m",
             "spark.buffer.pageSize": "2m",

@@ -2,7 +2,8 @@
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Sequence
 from contextlib import redirect_stdout
 from io import StringIO
 from pathlib import Path
@@ -10,7 +11,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 _RATING_FIELDS = [("user_id", pa.int64()), ("movie_id", pa.int64()), ("rating", pa.float64()), ("ts", pa.int64())]
 _LINE_FIELDS = [("line_no", pa.int64()), ("line", pa.string())]
@@ -108,3 +109,18 @@ def plan_of(table: DataFrame) -> str:
     with redirect_stdout(StringIO()) as text:
         table.explain("formatted")
     return text.getvalue()
+
+
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The rows that all Spark jobs of an action read from files."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    scheduler = context._jsc.sc()
+    scheduler.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, scheduler.statusTracker().getJobIdsForTag(tag))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(scheduler.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)

@@ -6,7 +6,7 @@ from itertools import product
 from starcast.operators.core import supported_core
 from starcast.plans import review
 from starcast.sources.tables import small_table
-from tests.helpers import assert_same_rows, run_sql, tuples
+from tests.helpers import assert_same_rows, rows_read, run_sql, tuples
 from tests.runs import runs_of
 
 
@@ -33,3 +33,15 @@ def test_a_chain_unravels_link_by_link(spark):
     expected = [(kind, member, 2) for kind in ("user", "movie") for member in (0, 1)]
     assert_same_rows(peel(block + chain, 2), expected)
     assert_same_rows(supported_core(pairs, 2, 2), expected)
+
+
+def test_a_longer_chain_does_not_read_the_core_again(spark):
+    core = [(user, (user + step) % 10_000) for user in range(10_000) for step in range(10)]
+
+    def rows_read_with(n_links):
+        chain = [(-link - step, -link - 1) for link in range(n_links) for step in (0, 1)]
+        pairs = small_table(spark, core + chain, "user_id bigint, movie_id bigint")
+        return rows_read(spark, lambda: assert_same_rows(supported_core(pairs, 2, 2), peel(core + chain, 2)))
+
+    # Each link takes two rounds.
+    assert rows_read_with(9) - rows_read_with(1) < len(core) / 2
