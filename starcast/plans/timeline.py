@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starcast.functions.time import calendar_field
 from starcast.operators import features, profile
 from starcast.operators.histograms import histogram_2d
-from starcast.operators.rows import complete, stack
+from starcast.operators.rows import complete, stack, starred
 from starcast.sources import tables
 from starcast.sources.scratch import materialize
 
@@ -66,8 +66,8 @@ def day_of_month_average_heatmap(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def ratings_by_release_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the number and mean of ratings per release year of the movie."""
-    ratings = complete(tables.ratings(spark, data_dir))
+    """Give the number and mean of ratings per release year of the movie, whether or not they have a time."""
+    ratings = starred(tables.ratings(spark, data_dir))
     return profile.release_year_averages(profile.rated_movies(ratings, tables.movies(spark, data_dir)))
 
 

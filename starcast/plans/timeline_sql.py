@@ -1,10 +1,10 @@
 """The results of the ``timeline`` jobs in DuckDB SQL."""
 
-from starcast.plans.shared_sql import COMPLETE, RELEASE_YEAR, as_date, complete, heatmap
+from starcast.plans.shared_sql import COMPLETE, RELEASE_YEAR, STARRED, as_date, complete, heatmap
 
 
-def _averages(keys: str) -> str:
-    return f"SELECT {keys}, count(*) AS n, avg(rating) AS avg_rating FROM {COMPLETE} GROUP BY ALL"
+def _averages(keys: str, rows: str = COMPLETE) -> str:
+    return f"SELECT {keys}, count(*) AS n, avg(rating) AS avg_rating FROM {rows} GROUP BY ALL"
 
 
 def _single_heatmap(x: str, y: str, rows: str, discrete_x: bool) -> str:
@@ -30,7 +30,7 @@ RATINGS_BY_YEAR = _averages("year")
 RATINGS_BY_MONTH = _averages("month")
 RATINGS_BY_DAY_OF_MONTH = _averages("mday")
 RATINGS_BY_WEEKDAY_HOUR = _averages("wday, hour")
-RATINGS_BY_RELEASE_YEAR = _averages(f"{RELEASE_YEAR} AS release_year")
+RATINGS_BY_RELEASE_YEAR = _averages(f"{RELEASE_YEAR} AS release_year", f"{STARRED} LEFT JOIN movies USING (movie_id)")
 RATINGS_BY_HOUR = f"SELECT hour, count(*) AS n FROM {COMPLETE} GROUP BY ALL"
 RATING_MIX_BY_YEAR = f"SELECT year, rating, count(*) AS n FROM {COMPLETE} GROUP BY ALL"
 
