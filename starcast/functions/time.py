@@ -19,6 +19,9 @@ MAX_BINS = 74
 # 2003-01-01 00:00 UTC, from when on users could give half stars.
 HALF_STARS_SINCE = 1_041_379_200
 
+# 10000-01-01 00:00 UTC. Raw text can hold later times, which are in no calendar.
+END_OF_CALENDAR = 253_402_300_800
+
 # The exponent of the time deviation in Koren, "Collaborative Filtering with Temporal Dynamics" (KDD 2009).
 DRIFT_EXPONENT = 0.4
 

@@ -8,7 +8,7 @@ Effects are fitted once each, in order, on what the earlier ones left unexplaine
 The fit is linear in the ratings, so dividing an effect or an error by their deviation gives it in z units.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -43,6 +43,11 @@ def count_and_mean(ratings: DataFrame) -> tuple[int, float | None]:
     return tuple(ratings.agg(F.count("rating"), F.avg("rating")).first())
 
 
+def as_totals(ratings: DataFrame) -> DataFrame:
+    """Each rating as a total of one."""
+    return ratings.withColumns({"n": F.lit(1), "total": F.col("rating")})
+
+
 @dataclass(frozen=True)
 class BiasModel:
     """A fit to ``n`` ratings with mean ``mu``. ``effects`` maps each key column to a table ``key, n, value``."""
@@ -54,7 +59,7 @@ class BiasModel:
 
     def with_effects(self, rows: DataFrame, hot_keys: HotKeys | None = None) -> DataFrame:
         """Add each row's effects, each null if its key value was not fitted."""
-        hot_keys = hot_keys or HotKeys(rows)
+        hot_keys = hot_keys or HotKeys(rows, *self.effects)
         for key, table in self.effects.items():
             rows = lookup(rows, table.select(key, F.col("value").alias(effect_column(key))), key, hot_keys=hot_keys)
         return rows
@@ -93,6 +98,31 @@ class BiasModel:
         return cls(notes["n"], notes["mu"], notes["lam"], effects)
 
 
+@dataclass(frozen=True)
+class BiasModels:
+    """One ``BiasModel`` per ``lam``, sharing effect tables that have a column ``value_<i>`` for each."""
+
+    n: int
+    mu: float | None
+    lams: tuple[float, ...]
+    effects: dict[str, DataFrame]
+
+    def _with_value(self, value: Column, lam: float) -> BiasModel:
+        effects = {key: table.select(key, "n", value.alias("value")) for key, table in self.effects.items()}
+        return BiasModel(self.n, self.mu, lam, effects)
+
+    def __getitem__(self, place: int) -> BiasModel:
+        return list(self)[place]
+
+    def __iter__(self) -> Iterator[BiasModel]:
+        return (self._with_value(F.col(f"value_{place}"), lam) for place, lam in enumerate(self.lams))
+
+    def with_effects(self, rows: DataFrame) -> DataFrame:
+        """Like ``BiasModel.with_effects``, but each effect is an array with one value per model."""
+        values = F.array(*(f"value_{place}" for place in range(len(self.lams))))
+        return self._with_value(values, self.lams[0]).with_effects(rows)
+
+
 @dataclass(frozen=True)
 class Residuals:
     """Cells of ``n`` ratings each, with the sum of those ratings less the effects fitted so far.
@@ -110,20 +140,25 @@ class Residuals:
     @classmethod
     def of(cls, ratings: DataFrame, mu: float | None, lams: Sequence[float]) -> "Residuals":
         """One cell per rating, for ratings whose mean is ``mu``."""
+        return cls.of_totals(as_totals(ratings), mu, lams)
+
+    @classmethod
+    def of_totals(cls, totals: DataFrame, mu: float | None, lams: Sequence[float]) -> "Residuals":
+        """One cell per row of a table with ``n`` and ``total``."""
         if min(lams) < 0:
             raise ValueError("lam cannot be negative")
-        sums = {f"sum_{i}": F.col("rating") for i in range(len(lams))}
-        return cls(ratings.withColumns({"n": F.lit(1), **sums}), mu, tuple(lams), HotKeys(ratings))
+        sums = {f"sum_{i}": F.col("total") for i in range(len(lams))}
+        return cls(totals.withColumns(sums).drop("total"), mu, tuple(lams), HotKeys(totals))
 
     def pool(self, *keys: str) -> "Residuals":
         """Merge the cells that agree in ``keys``, dropping all other columns."""
         sums = [F.sum(name).alias(name) for name in ("n", *self._columns("sum"))]
         return replace(self, grain=keys).transform(lambda cells: cells.groupBy(*keys).agg(*sums))
 
-    def transform(self, change: Callable[[DataFrame], DataFrame]) -> "Residuals":
-        """Apply a function to the table of cells, to add key columns or to store it."""
+    def transform(self, change: Callable[[DataFrame], DataFrame], *next_keys: str) -> "Residuals":
+        """Apply a function to the table of cells, to add key columns or to store it for fitting ``next_keys``."""
         cells = change(self.cells)
-        return replace(self, cells=cells, hot_keys=HotKeys(cells, unique=self.grain))
+        return replace(self, cells=cells, hot_keys=HotKeys(cells, *next_keys, unique=self.grain))
 
     def fit(self, key: str) -> DataFrame:
         """The stored effect table of ``key``, with one value column per ``lam``.
@@ -131,12 +166,16 @@ class Residuals:
         ``mu`` is taken off after summing. Sums of stars are exact, so movies with the same count and total get
         exactly the same effect, in whatever order their rows arrive.
         """
-        n = F.sum("n")
+        return materialize(self.pool(key).effect(key))
+
+    def effect(self, key: str) -> DataFrame:
+        """Like ``fit``, for cells that are one per value of ``key`` already."""
+        n = F.col("n")
         values = [
-            ((F.sum(total) - n * double(self.mu)) / (n + lam)).alias(value)
+            ((F.col(total) - n * double(self.mu)) / (n + lam)).alias(value)
             for total, value, lam in zip(self._columns("sum"), self._columns("value"), self.lams)
         ]
-        return materialize(self.cells.groupBy(key).agg(n.alias("n"), *values))
+        return self.cells.select(key, "n", *values)
 
     def minus(self, effect: DataFrame, on: str | Sequence[str], sized_like: DataFrame | None = None) -> "Residuals":
         """What is left after taking a fitted effect off every rating."""
@@ -163,23 +202,36 @@ class Residuals:
         values = [f"-{total} AS {value}" for total, value in zip(self._columns("sum"), self._columns("value"))]
         return taken.cells.selectExpr(*self.grain, *values)
 
-    def models(self, effects: dict[str, DataFrame], n: int) -> list[BiasModel]:
-        """Split the effect tables of a fit to ``n`` ratings into one model per ``lam``."""
-
-        def tables_of(value: str) -> dict[str, DataFrame]:
-            return {key: table.select(key, "n", F.col(value).alias("value")) for key, table in effects.items()}
-
-        return [BiasModel(n, self.mu, lam, tables_of(value)) for lam, value in zip(self.lams, self._columns("value"))]
+    def models(self, effects: dict[str, DataFrame], n: int) -> BiasModels:
+        """The models that have these effect tables and were fitted to ``n`` ratings."""
+        return BiasModels(n, self.mu, self.lams, effects)
 
     def _columns(self, prefix: str) -> list[str]:
         return [f"{prefix}_{i}" for i in range(len(self.lams))]
 
 
+def first_effect(totals: DataFrame, key: str, lams: Sequence[float]) -> tuple[int, Residuals, DataFrame]:
+    """The number of ratings behind some totals, their cells, and the effect table of the first key.
+
+    One pass gives that effect, the mean, and the key's hot values.
+    """
+    levels = materialize(totals.groupBy(key).agg(F.sum("n").alias("n"), F.sum("total").alias("total")))
+    n, mu = levels.selectExpr("coalesce(sum(n), 0)", "sum(total) / sum(n)").first()
+    residuals = Residuals.of_totals(totals, mu, lams)
+    residuals.hot_keys.asking(HotKeys(levels, weight="n"), key)
+    return n, residuals, Residuals.of_totals(levels, mu, lams).effect(key)
+
+
+def fit_totals(totals: DataFrame, keys: Sequence[str] = MOVIE_AND_USER, lam: float = DEFAULT_LAMBDA) -> BiasModel:
+    """``fit_effects`` for rows that each stand for ``n`` ratings with the sum ``total``."""
+    n, residuals, first = first_effect(totals, keys[0], [lam])
+    later = residuals.minus(first, keys[0]).fit_in_order(keys[1:]) if keys[1:] else {}
+    return residuals.models({keys[0]: first, **later}, n)[0]
+
+
 def fit_effects(ratings: DataFrame, keys: Sequence[str] = MOVIE_AND_USER, lam: float = DEFAULT_LAMBDA) -> BiasModel:
     """Fit an effect for each of any key columns, in order, on rows that have a rating."""
-    n, mu = count_and_mean(ratings)
-    residuals = Residuals.of(ratings, mu, [lam])
-    return residuals.models(residuals.fit_in_order(keys), n)[0]
+    return fit_totals(as_totals(ratings), keys, lam)
 
 
 def shrinkage_comparison(plain: BiasModel, regularized: BiasModel, keys: Sequence[str]) -> DataFrame:

@@ -25,31 +25,38 @@ def top_movies_by_tag(ratings: DataFrame, movies: DataFrame, k: int = 10, lam: f
     return best.select("tag", "rank", "movie_id", "title", "n", "score")
 
 
-def best_unrated(model: BiasModel, ratings: DataFrame, k: int = 10, head: int = CHART_HEAD) -> DataFrame:
-    """Each user's ``k`` best movies among those they have not rated: ``user_id, rank, movie_id, score``.
+def first_unrated(
+    movies: DataFrame, users: DataFrame, ratings: DataFrame, k: int = 10, head: int = CHART_HEAD
+) -> DataFrame:
+    """``user_id, rank, movie_id, value``: each user's ``k`` unrated ``movies`` with the highest ``value``.
+
+    ``users`` has each one's number ``n`` of ``ratings``; its other columns are carried along.
 
-    ``model`` is the movie and user model of ``ratings``. There is one chart of movies, ties going to the lower id,
-    and a user's list is its first ``k`` places that the user has not rated. Those lie no deeper than ``k`` plus the
-    number of rated places, so users are never paired with the whole chart. For nearly everybody the first ``head``
-    places settle that depth; the others are followed as far down as all their ratings could reach.
+    There is one chart of movies, ties going to the lower id, and a user's list is its first ``k`` places that the
+    user has not rated. Those lie no deeper than ``k`` plus the number of rated places, so users are never paired with
+    the whole chart. For nearly everybody the first ``head`` places settle that depth; the others are followed as far
+    down as all their ratings could reach.
     """
-    chart = materialize(number_rows(model.effects["movie_id"], [F.desc("value"), "movie_id"], "place"))
+    chart = materialize(number_rows(movies.select("movie_id", "value"), [F.desc("value"), "movie_id"], "place"))
     places = chart.select("movie_id", "place")
     rated_in_head = ratings.join(F.broadcast(places.where(F.col("place") <= head)), "movie_id")
     rated_in_head = materialize(rated_in_head.select("user_id", "place").distinct())
 
     within_head = F.zeroifnull("count") + k
     depth = F.when(within_head <= head, within_head).otherwise(F.col("n") + k)
-    users = materialize(
-        model.effects["user_id"]
-        .join(rated_in_head.groupBy("user_id").count(), "user_id", "left")
-        .select("user_id", F.col("value").alias("user_effect"), F.least(depth, F.lit(chart.count())).alias("depth"))
-    )
+    counted = users.join(rated_in_head.groupBy("user_id").count(), "user_id", "left")
+    users = materialize(counted.withColumn("depth", F.least(depth, F.lit(chart.count()))).drop("n", "count"))
     deep_users = measured(users.where(F.col("depth") > head).select("user_id"))
     rated_deep = lookup(lookup(ratings, deep_users, "user_id", "left_semi"), places, "movie_id")
     rated = rated_in_head.unionByName(rated_deep.select("user_id", "place").distinct())
 
     free = repeat_rows(users, "depth", "place").join(rated, ["user_id", "place"], "left_anti")
-    lists = lookup(top_k(free, k, ["user_id"], ["place"]), chart, "place", null_safe=False)
+    return lookup(top_k(free, k, ["user_id"], ["place"]), chart, "place", null_safe=False).drop("depth", "place")
+
+
+def best_unrated(model: BiasModel, ratings: DataFrame, k: int = 10, head: int = CHART_HEAD) -> DataFrame:
+    """``user_id, rank, movie_id, score``: ``first_unrated`` under the movie and user model of ``ratings``."""
+    users = model.effects["user_id"].withColumnRenamed("value", "user_effect")
+    lists = first_unrated(model.effects["movie_id"], users, ratings, k, head)
     score = double(model.mu) + F.col("value") + F.col("user_effect")
     return lists.select("user_id", "rank", "movie_id", score.alias("score"))

@@ -12,17 +12,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.time import time_bin
-from starcast.models.bias import DEFAULT_LAMBDA, BiasModel, Residuals, count_and_mean
+from starcast.models.bias import DEFAULT_LAMBDA, BiasModel, BiasModels, as_totals, first_effect
 from starcast.operators.features import (
     USER_DAY,
     FeatureSpace,
     Scaler,
+    UnseenDays,
     scaler_and_first_day,
     time_bins,
     with_model_keys,
     with_rating_day,
     with_time_bin,
 )
+from starcast.operators.joins import HotKeys
 from starcast.sources.editions import Edition
 from starcast.sources.scratch import materialize
 
@@ -30,12 +32,14 @@ _USER_DAY_KEYS = ("bin", "user_id", "day_count")
 
 
 def _fit(
-    residuals: Residuals, movies: DataFrame, describe_days: Callable[[DataFrame], DataFrame]
-) -> tuple[dict[str, DataFrame], DataFrame]:
-    """The five effect tables and the stored user-days, to which ``describe_days`` adds ``bin`` and ``day_count``."""
-    movie = residuals.fit("movie_id")
-    days = residuals.minus(movie, "movie_id").pool(*USER_DAY).transform(describe_days).transform(materialize)
+    ratings: DataFrame, movies: DataFrame, lams: Sequence[float], describe_days: Callable[[DataFrame], DataFrame]
+) -> tuple[BiasModels, DataFrame]:
+    """The models and the stored user-days, to which ``describe_days`` adds ``bin`` and ``day_count``."""
+    n, residuals, movie = first_effect(as_totals(with_rating_day(ratings)), "movie_id", lams)
+    days = residuals.minus(movie, "movie_id").pool(*USER_DAY).transform(describe_days)
+    days = days.transform(materialize, *_USER_DAY_KEYS)
     day_effects = days.fit_in_order(_USER_DAY_KEYS)
+    residuals.hot_keys.asking(HotKeys(days.cells, weight="n"), USER_DAY)
     genres = (
         residuals.minus(days.combine(day_effects), USER_DAY, sized_like=days.cells)
         .pool("movie_id")
@@ -43,18 +47,13 @@ def _fit(
         .minus(movie, "movie_id")
         .fit("genres")
     )
-    return {"movie_id": movie, **day_effects, "genres": genres}, days.cells
+    return residuals.models({"movie_id": movie, **day_effects, "genres": genres}, n), days.cells
 
 
-def fit_five_effects(
-    train: DataFrame, movies: DataFrame, space: FeatureSpace, lams: Sequence[float]
-) -> list[BiasModel]:
+def fit_five_effects(train: DataFrame, movies: DataFrame, space: FeatureSpace, lams: Sequence[float]) -> BiasModels:
     """One model per ``lam`` for a part of the development set that ``space`` was fitted on."""
-    n, mu = count_and_mean(train)
-    residuals = Residuals.of(with_rating_day(train), mu, lams)
     days = with_time_bin(space.days, space.bins)
-    effects, _ = _fit(residuals, movies, lambda cells: cells.join(days, list(USER_DAY)))
-    return residuals.models(effects, n)
+    return _fit(train, movies, lams, lambda cells: cells.join(days, list(USER_DAY)))[0]
 
 
 @dataclass(frozen=True)
@@ -74,22 +73,21 @@ class Recommender:
     def fit_several(cls, ratings: DataFrame, movies: DataFrame, lams: Sequence[float]) -> list["Recommender"]:
         """Fit one recommender per ``lam``, for the cost of one."""
         scaler, first_day = scaler_and_first_day(ratings)
-        residuals = Residuals.of(with_rating_day(ratings), scaler.mean, lams)
         day_keys = {"bin": time_bin("epoch_day", first_day), "day_count": F.col("n")}
-        effects, days = _fit(residuals, movies, lambda cells: cells.withColumns(day_keys))
-        bins = time_bins(days, first_day=first_day)
-        return [cls(model, scaler, bins) for model in residuals.models(effects, scaler.n)]
+        models, days = _fit(ratings, movies, lams, lambda cells: cells.withColumns(day_keys))
+        return [cls(model, scaler, time_bins(days, first_day=first_day)) for model in models]
 
     def z_levels(self) -> DataFrame:
         """The effects in z units: ``effect, level, n, value``."""
         return self.model.levels().withColumn("value", self.scaler.scale("value"))
 
-    def score(self, ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    def score(self, ratings: DataFrame, movies: DataFrame, unseen: UnseenDays = "flag") -> DataFrame:
         """Add ``pred``, null if any effect is unknown, and ``pred_filled``, in which unknown effects are zero.
 
-        Daily frequencies are counted within ``ratings``. A day on which the model saw no rating has no bin effect.
+        Daily frequencies are counted within ``ratings``. A day on which the model saw no rating has no bin effect,
+        or with ``unseen="compute"`` that of the bin it falls in.
         """
-        keyed = with_model_keys(ratings, movies, self.bins, unseen="flag")
+        keyed = with_model_keys(ratings, movies, self.bins, unseen=unseen)
         return self.model.with_effects(keyed).select(
             *ratings.columns,
             self.model.prediction().alias("pred"),

@@ -1,65 +1,56 @@
-"""Bringing a saved movie and user model up to date with new rating events."""
+"""Bringing a saved movie and user model up to date with new rating events.
 
-from collections.abc import Sequence
-from functools import reduce
+A folder holds *base* editions, each with the model of one state of the log and that log's totals per user and movie,
+and *refreshed* editions, each with all events absorbed so far and the model of those and of one base. A refresh
+works from the stored totals, so it cannot mix a model with a log that has changed since.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.functions.columns import double
-from starcast.models.bias import MOVIE_AND_USER, BiasModel, count_and_mean, effect_name
+from starcast.functions.columns import row_hash
+from starcast.models.bias import MOVIE_AND_USER, BiasModel, effect_name, fit_totals
 from starcast.operators.profile import rating_totals
 from starcast.operators.rows import stack, starred
-from starcast.sources.editions import current_edition, publish
+from starcast.sources.editions import Edition, editions, publish
 from starcast.sources.scratch import materialize
 
 _COLUMNS = ("user_id", "movie_id", "rating")
-_ABSORBED = "absorbed_events"
+_TOTALS, _ABSORBED = "pair_totals", "absorbed_events"
 
 
-def extend_model(model: BiasModel, fitted: Sequence[DataFrame], new: DataFrame) -> BiasModel:
-    """The movie and user model of all the ratings, given the ``model`` of the ``fitted`` tables.
+def _newest_with(table: str, rows: DataFrame, folder: str) -> Edition | None:
+    return next((edition for edition in editions(rows.sparkSession, folder) if table in edition.schemas), None)
 
-    A movie's rating total can be read back from its effect, so the mean and the movie effects need only the new
-    rows. Every user effect moves with the movie effects, which takes the one pass over the old rows.
-    """
-    n_new, mean_new = count_and_mean(new)
-    if n_new == 0:
-        return model
-    n, lam = model.n + n_new, model.lam
-    mu = (model.n * (model.mu or 0.0) + n_new * mean_new) / n
 
-    old_total = F.col("value") * (F.col("n") + lam) + F.col("n") * double(model.mu)
-    totals = model.effects["movie_id"].select("movie_id", "n", old_total.alias("total"))
-    movie_value = (F.sum("total") - F.sum("n") * mu) / (F.sum("n") + lam)
-    movies = materialize(
-        totals.unionByName(rating_totals(new, "movie_id"))
-        .groupBy("movie_id")
-        .agg(F.sum("n").alias("n"), movie_value.alias("value"))
-    )
-    movies_only = BiasModel(n, mu, lam, {"movie_id": movies})
-    left = reduce(DataFrame.union, (movies_only.predict(rows.select(*_COLUMNS)) for rows in (*fitted, new)))
-    user_value = F.expr("sum(rating - pred)") / (F.count("*") + lam)
-    users = left.groupBy("user_id").agg(F.count("*").alias("n"), user_value.alias("value"))
-    return BiasModel(n, mu, lam, {"movie_id": movies, "user_id": users})
+def base_edition(folder: str, ratings: DataFrame) -> Edition:
+    """The folder's newest base, or a new one if that was not fitted on exactly these ratings."""
+    checksum = F.sum(row_hash(*_COLUMNS).cast("decimal(28, 0)")).cast("string")
+    digest = list(ratings.agg(F.count("*"), checksum).first())
+    base = _newest_with(_TOTALS, ratings, folder)
+    if base is None or base.notes["log_digest"] != digest:
+        with publish(ratings.sparkSession, folder) as base:
+            fit_totals(base.write(_TOTALS, rating_totals(ratings, *MOVIE_AND_USER))).save(base)
+            base.notes["log_digest"] = digest
+    return base
 
 
-def refresh_saved_model(folder: str, history: DataFrame, feed: DataFrame) -> BiasModel:
-    """Publish, in ``folder``, the model that also covers the feed's events, and return it.
+def refresh_saved_model(folder: str, base: Edition, feed: DataFrame) -> BiasModel:
+    """Publish, in ``folder``, the model of a base and of all events that this or an earlier feed has delivered.
 
-    ``history`` holds the rows that the folder's first model was fitted on. Each refreshed edition keeps the events
-    absorbed since, so an event counts once however often it is delivered or applied.
+    An event counts once however often it is delivered or applied, and nothing is published if nothing has changed.
     """
-    current = current_edition(feed.sparkSession, folder)
-    model = BiasModel.load(current)
     events = starred(feed).select("event_id", *_COLUMNS).distinct()
-    absorbed = current.read(_ABSORBED) if _ABSORBED in current.schemas else events.where(F.lit(False))
-    new = materialize(events.join(absorbed, "event_id", "left_anti"))
-    extended = extend_model(model, [history, absorbed], new)
-    if extended is model:
-        return model
+    last = _newest_with(_ABSORBED, feed, folder)
+    if last:
+        new = materialize(events.join(last.read(_ABSORBED), "event_id", "left_anti"))
+        if last.notes.get("base") == base.number and new.isEmpty():
+            return BiasModel.load(last)
+        events = last.read(_ABSORBED).unionByName(new)
     with publish(feed.sparkSession, folder) as edition:
-        extended.save(edition, **{_ABSORBED: absorbed.unionByName(new)})
+        added = rating_totals(edition.write(_ABSORBED, events), *MOVIE_AND_USER)
+        fit_totals(base.read(_TOTALS).unionByName(added)).save(edition)
+        edition.notes["base"] = base.number
     return BiasModel.load(edition)
 
 

@@ -5,6 +5,7 @@ per user-day, and only then joined to the ratings. The functions expect rows wit
 """
 
 from dataclasses import astuple, dataclass
+from functools import cached_property
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -15,7 +16,7 @@ from starcast.functions.time import BIN_DAYS, MAX_BINS, day_to_date, nearest_day
 from starcast.operators.joins import HotKeys, lookup, measured
 from starcast.operators.profile import with_genres
 from starcast.sources.editions import Edition
-from starcast.sources.scratch import materialize, side_by_side
+from starcast.sources.scratch import materialize
 from starcast.sources.tables import small_table
 
 USER_DAY = ("user_id", "epoch_day")
@@ -140,12 +141,13 @@ def with_time_bin(days: DataFrame, bins: DataFrame, unseen: UnseenDays = "null")
     """Add the ``bin`` that a ``time_bins`` table gives each ``epoch_day``.
 
     A day that the table lacks gets null, or ``UNSEEN_BIN`` with ``unseen="flag"``, or with ``unseen="compute"`` the
-    standard ten-week bin that it falls in.
+    standard ten-week bin that it falls in, which for a day before the first is bin 1.
     """
+    first_day = bins.agg(F.min("epoch_day")).scalar()
     fallbacks = {
         "null": F.lit(None),
         "flag": F.lit(UNSEEN_BIN),
-        "compute": time_bin("epoch_day", bins.agg(F.min("epoch_day")).scalar()),
+        "compute": time_bin(F.greatest("epoch_day", first_day), first_day),
     }
     if unseen not in fallbacks:
         raise ValueError(f"unseen must be one of {sorted(fallbacks)}")
@@ -154,7 +156,12 @@ def with_time_bin(days: DataFrame, bins: DataFrame, unseen: UnseenDays = "null")
 
 
 def with_model_keys(
-    ratings: DataFrame, movies: DataFrame, bins: DataFrame, days: DataFrame | None = None, unseen: UnseenDays = "null"
+    ratings: DataFrame,
+    movies: DataFrame,
+    bins: DataFrame,
+    days: DataFrame | None = None,
+    unseen: UnseenDays = "null",
+    hot_keys: HotKeys | None = None,
 ) -> DataFrame:
     """Add ``genres``, ``bin`` and ``day_count``, on which the effects of a model are keyed.
 
@@ -162,7 +169,7 @@ def with_model_keys(
     """
     days = measured(user_days(ratings)) if days is None else days
     dated = with_rating_day(ratings)
-    hot_keys = HotKeys(dated)
+    hot_keys = hot_keys or HotKeys(dated, "movie_id", USER_DAY)
     described = with_genres(dated, movies, hot_keys)
     binned_days = with_time_bin(days, bins, unseen)
     return lookup(described, binned_days, USER_DAY, sized_like=days, hot_keys=hot_keys).drop("epoch_day")
@@ -182,18 +189,28 @@ class FeatureSpace:
 
     @classmethod
     def fit(cls, ratings: DataFrame) -> "FeatureSpace":
-        """Learn from ``ratings``. The frequency scaler counts each user-day once, however many ratings it holds."""
-        days = materialize(user_days(ratings))
-        fits = [
-            lambda: materialize(time_bins(days)),
-            lambda: Scaler.fit(ratings),
-            lambda: Scaler.fit(days, F.ln("day_count")),
-        ]
-        return cls(days, *side_by_side(ratings.sparkSession, fits))
-
-    def development_features(self, ratings: DataFrame, movies: DataFrame) -> DataFrame:
+        """Learn from one pass over ``ratings``. The frequency scaler counts each user-day once, whatever its size."""
+        rating, n = F.col("rating"), F.sum("day_count")
+        figures = {"total": F.sum(rating), "squares": F.sum(rating**2), "low": F.min(rating), "high": F.max(rating)}
+        per_day = [F.count("*").alias("day_count"), *(figure.alias(name) for name, figure in figures.items())]
+        days = materialize(with_rating_day(ratings).groupBy(*USER_DAY).agg(*per_day))
+        variance = F.try_divide(F.sum("squares") - F.sum("total") ** 2 / n, n - 1)
+        deviation = F.when(F.min("low") < F.max("high"), F.sqrt(F.abs(variance))).when(n > 1, 0.0)
+        scalers = F.struct(F.zeroifnull(n), F.sum("total") / n, deviation), Scaler.aggregate(F.ln("day_count"))
+        of_ratings, of_counts, first_day = days.agg(*scalers, F.min("epoch_day")).first()
+        bins = materialize(time_bins(days, first_day=first_day))
+        return cls(days.drop(*figures), bins, Scaler(*of_ratings), Scaler(*of_counts))
+
+    @cached_property
+    def hot_days(self) -> HotKeys:
+        """The hot user-days of the ratings that the space was fitted on, found without reading those again."""
+        return HotKeys(self.days, weight="day_count")
+
+    def development_features(self, ratings: DataFrame, movies: DataFrame, hot_keys: HotKeys | None = None) -> DataFrame:
         """Add ``FEATURE_COLUMNS`` to the ratings that the space was fitted on, or to any part of them."""
-        return self._with_z_scores(with_model_keys(ratings, movies, self.bins, self.days), self.rating)
+        hot_keys = hot_keys and hot_keys.asking(self.hot_days, USER_DAY)
+        keyed = with_model_keys(ratings, movies, self.bins, self.days, hot_keys=hot_keys)
+        return self._with_z_scores(keyed, self.rating)
 
     def validation_features(
         self, ratings: DataFrame, movies: DataFrame, scaler: Scaler | None = None, unseen: UnseenDays = "null"

@@ -10,11 +10,15 @@ from pyspark.sql import functions as F
 from starcast.functions.columns import MAX_RATING
 from starcast.functions.text import distinct_tags, first_tag, tag_count
 from starcast.functions.time import calendar_field
+from starcast.operators.histograms import histogram_2d
 from starcast.operators.joins import HotKeys, lookup, measured
 from starcast.operators.profile import ACTIVE_USER_RATINGS, pooled_averages, rated_movies, rating_averages
-from starcast.operators.rows import complete
+from starcast.operators.rows import complete, stack
 from starcast.sources.scratch import materialize
 
+USER_HEATMAP_BINS = 120
+WELL_RATED = 3.0
+
 
 def top_genres(movie_totals: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` most rated combinations, ties in text order: ``genres, n, avg_rating, n_tags``."""
@@ -97,7 +101,14 @@ def active_user_genres(
     )
 
 
-def well_rated_genres_by_month(ratings: DataFrame, movies: DataFrame, min_average: float = 3.0) -> DataFrame:
+def user_heatmap(user_genres: DataFrame) -> DataFrame:
+    """Two panels over the rows of ``active_user_genres``: all of them, and those with a top rating."""
+    pairs = materialize(user_genres.select("user_id", "genre_index", "n_top"))
+    points = stack("panel", {"all": pairs, "five_star": pairs.where("n_top > 0")})
+    return histogram_2d(points, "genre_index", "user_id", USER_HEATMAP_BINS, ["panel"])
+
+
+def well_rated_genres_by_month(ratings: DataFrame, movies: DataFrame, min_average: float = WELL_RATED) -> DataFrame:
     """The combinations that average at least ``min_average`` in a calendar month, years pooled.
 
     The index covers all rated movies, also those whose only rows are incomplete, so that it agrees with

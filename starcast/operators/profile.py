@@ -19,9 +19,9 @@ from starcast.operators.rows import stack
 ACTIVE_USER_RATINGS = 100
 
 
-def with_movie_details(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+def with_movie_details(ratings: DataFrame, movies: DataFrame, hot_keys: HotKeys | None = None) -> DataFrame:
     """Add the catalogue's columns to every rating; they are null for a movie that it does not list."""
-    return lookup(ratings, movies, "movie_id")
+    return lookup(ratings, movies, "movie_id", hot_keys=hot_keys)
 
 
 def with_genres(ratings: DataFrame, movies: DataFrame, hot_keys: HotKeys | None = None) -> DataFrame:

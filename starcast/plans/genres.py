@@ -10,14 +10,12 @@ from starcast.functions.columns import MAX_RATING
 from starcast.operators import genres
 from starcast.operators.histograms import histogram_2d
 from starcast.operators.profile import rated_movies
-from starcast.operators.rows import complete, stack, starred
+from starcast.operators.rows import complete, starred
 from starcast.operators.sketches import tag_audience
 from starcast.sources import tables
 from starcast.sources.editions import publish
 from starcast.sources.scratch import materialize, output_folder
 
-USER_HEATMAP_BINS = 120
-
 
 def _rated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return rated_movies(tables.ratings(spark, data_dir), tables.movies(spark, data_dir))
@@ -73,9 +71,7 @@ def user_genre_top_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_genre_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map which very active users rated which combinations at all, and which with five stars."""
-    pairs = materialize(_active_user_genres(spark, data_dir).drop("n"))
-    points = stack("panel", {"all": pairs, "five_star": pairs.where("n_top > 0")})
-    return histogram_2d(points, "genre_index", "user_id", USER_HEATMAP_BINS, ["panel"]).drop("x_lower", "y_lower")
+    return genres.user_heatmap(_active_user_genres(spark, data_dir)).drop("x_lower", "y_lower")
 
 
 def genres_by_month(spark: SparkSession, data_dir: str) -> DataFrame:

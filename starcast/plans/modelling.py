@@ -1,12 +1,14 @@
 """Fitting, inspecting and scoring the bias models. The log is the training set and the probe is held out."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.models import bias, evaluation
 from starcast.models.bias import DEFAULT_LAMBDA, BiasModel, fit_effects
 from starcast.models.five_effects import Recommender, fit_five_effects
-from starcast.models.refresh import effect_changes, refresh_saved_model
+from starcast.models.refresh import base_edition, effect_changes, refresh_saved_model
 from starcast.operators.features import FeatureSpace, Scaler
 from starcast.operators.histograms import histogram
 from starcast.operators.profile import with_genres
@@ -14,7 +16,7 @@ from starcast.operators.rows import complete, starred
 from starcast.operators.splits import drop_cold_start
 from starcast.sources import tables
 from starcast.sources.editions import current_edition, is_published, publish
-from starcast.sources.scratch import output_folder
+from starcast.sources.scratch import materialize, output_folder, side_by_side
 
 PLAIN_AND_REGULARIZED = (0.0, DEFAULT_LAMBDA)
 
@@ -102,8 +104,9 @@ def effect_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
     train, probe = complete(tables.ratings(spark, data_dir)), complete(tables.probe_ratings(spark, data_dir))
     movies = tables.movies(spark, data_dir)
     space = FeatureSpace.fit(train.union(probe))
-    models = fit_five_effects(train, movies, space, PLAIN_AND_REGULARIZED)
-    ladder = evaluation.effect_ladder(models, space.development_features(probe, movies), known=bias.MOVIE_AND_USER)
+    fit = partial(fit_five_effects, train, movies, space, PLAIN_AND_REGULARIZED)
+    models, test = side_by_side(spark, [fit, lambda: materialize(space.development_features(probe, movies))])
+    ladder = evaluation.effect_ladder(models, test, known=bias.MOVIE_AND_USER)
     rmse = F.col("rmse_strict")
     return ladder.select(
         "lam", "n_effects", "n_total", "n_scored", rmse.alias("rmse_stars"), space.rating.scale(rmse).alias("rmse_z")
@@ -126,8 +129,10 @@ def saved_movie_and_user_model(spark: SparkSession, data_dir: str, folder: str)
 
 
 def refresh_bias_effects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Add the feed's events to the movie and user model in ``output``, and report how each effect moved."""
+    """Add the feed's events to the movie and user model in ``output``, and report how each effect moved.
+
+    The comparison is always with the model of the log alone, which is fitted again only if the log has changed.
+    """
     folder = output_folder(spark, output, "movie-user-model")
-    old = saved_movie_and_user_model(spark, data_dir, folder)
-    new = refresh_saved_model(folder, starred(tables.ratings(spark, data_dir)), tables.rating_feed(spark, data_dir))
-    return effect_changes(old, new)
+    base = base_edition(folder, starred(tables.ratings(spark, data_dir)))
+    return effect_changes(BiasModel.load(base), refresh_saved_model(folder, base, tables.rating_feed(spark, data_dir)))

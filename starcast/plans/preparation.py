@@ -4,6 +4,9 @@ A tenth of the log is put aside as the final *validation* set. The remaining *de
 and is then split into *train* and *test*.
 """
 
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +14,7 @@ from starcast.operators import features, splits
 from starcast.operators.features import FeatureSpace, Scaler
 from starcast.operators.profile import with_movie_details
 from starcast.operators.rows import complete, stack, starred
+from starcast.operators.splits import Holdout
 from starcast.sources import archive, tables
 from starcast.sources.editions import Edition, publish
 from starcast.sources.scratch import output_folder, side_by_side
@@ -26,12 +30,11 @@ class CheckFailed(RuntimeError):
     """A job's check of its own output failed, so that output was not published."""
 
 
-def _dev_and_validation(ratings: DataFrame) -> dict[str, DataFrame]:
-    """A drawn row whose user or movie would be missing from development goes back there, still marked ``drawn``."""
-    kept, held = splits.stratified_split(ratings, VALIDATION_FRACTION, VALIDATION_SEED)
-    held = splits.flag_known(held, kept)
-    returned, validation = (held.where(condition).drop("known") for condition in ("NOT known", "known"))
-    return {"dev": kept.unionByName(returned), "validation": validation}
+def _draw_validation(ratings: DataFrame) -> Holdout:
+    """A drawn row whose user or movie would be missing from development gets the ``role`` of going back there."""
+    holdout = splits.draw_holdout(ratings, VALIDATION_FRACTION, VALIDATION_SEED)
+    role = F.when(F.expr("drawn AND known"), "validation").otherwise("dev")
+    return replace(holdout, rows=holdout.rows.withColumn("role", role).drop("known"))
 
 
 def _with_roles(sets: dict[str, DataFrame]) -> DataFrame:
@@ -39,16 +42,21 @@ def _with_roles(sets: dict[str, DataFrame]) -> DataFrame:
     return rows.select(*rows.columns[1:], "role")
 
 
-def write_dev_and_validation(edition: Edition, ratings: DataFrame, movies: DataFrame) -> dict[str, DataFrame]:
-    """Draw the validation set, write ``dev`` and ``validation``, and check them as read back."""
-    sets, columns = _dev_and_validation(ratings), [*tables.RATING_COLUMNS, "title", "genres", "drawn"]
-    stored = edition.write_all({role: with_movie_details(rows, movies).select(columns) for role, rows in sets.items()})
+def write_dev_and_validation(edition: Edition, ratings: DataFrame, movies: DataFrame | None) -> dict[str, DataFrame]:
+    """Draw the validation set, write ``dev`` and ``validation``, and check them as read back.
 
-    strangers = splits.strangers(stored["validation"], stored["dev"])
-    counts = side_by_side(edition.spark, [table.count for table in (ratings, *stored.values(), strangers)])
-    n_input, n_dev, n_validation, n_strangers = counts
-    if n_dev + n_validation != n_input:
-        raise CheckFailed(f"{n_dev} development and {n_validation} validation rows do not add up to {n_input}")
+    Ratings that already have their title and genres need no ``movies``.
+    """
+    holdout = _draw_validation(ratings)
+    rows = holdout.rows if movies is None else with_movie_details(holdout.rows, movies, holdout.hot_keys)
+    columns = [*tables.RATING_COLUMNS, "title", "genres", "drawn", "role"]
+    stored = edition.write_parts(rows.select(columns), "role", ["dev", "validation"])
+
+    counts = splits.id_counts(stack("role", stored), F.col("role") == "validation")
+    figures = "coalesce(sum(n_held + n_kept) FILTER (WHERE place = 0), 0)", "count_if(n_kept = 0)"
+    n_stored, n_strangers = counts.selectExpr(*figures).first()
+    if n_stored != holdout.n:
+        raise CheckFailed(f"{n_stored} development and validation rows do not add up to the input's {holdout.n}")
     if n_strangers:
         raise CheckFailed(f"validation has {n_strangers} users and movies that development lacks")
     return stored
@@ -61,15 +69,14 @@ def write_train_and_test(
 
     Features are learned from all of ``dev``. ``dropped`` holds the drawn rows whose user or movie is not in train.
     """
-    space, (kept, held) = side_by_side(
-        edition.spark, [lambda: FeatureSpace.fit(dev), lambda: splits.stratified_split(dev, TEST_FRACTION, TEST_SEED)]
+    space, holdout = side_by_side(
+        edition.spark, [lambda: FeatureSpace.fit(dev), lambda: splits.draw_holdout(dev, TEST_FRACTION, TEST_SEED)]
     )
-    held = splits.flag_known(held, kept)
-    sets = {"train": kept, "test": held.where("known"), "dropped": held.where("NOT known")}
-    described = {role: space.development_features(rows, movies).select(*_MODEL_COLUMNS) for role, rows in sets.items()}
-    edition.write_all({**described, **space.tables()})
+    role = F.when(~F.col("drawn"), "train").when(F.col("known"), "test").otherwise("dropped").alias("role")
+    described = space.development_features(holdout.rows, movies, holdout.hot_keys).select(*_MODEL_COLUMNS, role)
+    write_sets = partial(edition.write_parts, described, "role", ["train", "test", "dropped"])
+    stored, _ = side_by_side(edition.spark, [write_sets, partial(edition.write_all, space.tables())])
 
-    stored = {role: edition.read(role) for role in sets}
     (mean_z,) = stack("role", stored).agg(F.avg("rating_z")).first()
     if mean_z is not None and not abs(mean_z) <= _MEAN_Z_TOLERANCE:
         raise CheckFailed(f"the standardised ratings have mean {mean_z} instead of zero")
@@ -99,8 +106,10 @@ def archive_to_data_folder(
     the held-out rows. The result is the number of rows in each table.
     """
     ratings, movie_lines, quarantine = archive.read_archive(spark, ratings_path, movies_path)
-    dev, validation = (rows.drop("drawn") for rows in _dev_and_validation(ratings).values())
-    movies = archive.one_line_per_movie(movie_lines)
+    rows = _draw_validation(ratings).rows
+    dev, validation = (rows.where(F.col("role") == role).select(ratings.columns) for role in ("dev", "validation"))
+    movies, conflicts = archive.one_line_per_movie(movie_lines)
+    quarantine = quarantine.unionByName(conflicts)
     contents = {"ratings": dev, "probe_ratings": validation, "movies": movies, "quarantine": quarantine}
     with publish(spark, output_folder(spark, output, "data")) as edition:
         stored = edition.write_all({f"{name}.parquet": table for name, table in contents.items()})

@@ -9,23 +9,20 @@ from pyspark.sql import functions as F
 from starcast.functions.time import calendar_field
 from starcast.operators import statistics
 from starcast.operators.profile import calendar_averages, pooled_averages, rated_movies, rating_averages, with_genres
+from starcast.operators.rhythms import WEEK_FIELDS, normality_by_grain, week_points, week_trends
 from starcast.operators.rows import complete, stack, with_blank_rows
 from starcast.sources import tables
 from starcast.sources.scratch import materialize
 
 MIN_TREND_YEARS = 3
 
-_WEEK_FIELDS = ("wday", "hour")
-
 
 def _ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return complete(tables.ratings(spark, data_dir))
 
 
-def _week_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each hour of the week twice: with its weekday as ``x``, and with its hour."""
-    cells = calendar_averages(_ratings(spark, data_dir), *_WEEK_FIELDS)
-    return cells.unpivot("avg_rating", list(_WEEK_FIELDS), "predictor", "x")
+def _week(spark: SparkSession, data_dir: str) -> DataFrame:
+    return calendar_averages(_ratings(spark, data_dir), *WEEK_FIELDS)
 
 
 def year_rating_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,19 +60,17 @@ def popularity_rating_correlation(spark: SparkSession, data_dir: str) -> DataFra
 
 def weekday_hour_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate weekday, hour, mean rating and number of ratings with each other, over the hours of the week."""
-    cells = calendar_averages(_ratings(spark, data_dir), *_WEEK_FIELDS)
-    return statistics.correlation_matrix(cells, [*_WEEK_FIELDS, "avg_rating", "n"])
+    return statistics.correlation_matrix(_week(spark, data_dir), [*WEEK_FIELDS, "avg_rating", "n"])
 
 
 def weekday_hour_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and test straight lines of the mean rating on the weekday and on the hour."""
-    points = with_blank_rows(_week_points(spark, data_dir), "predictor", _WEEK_FIELDS)
-    return statistics.linear_trend(points, "x", "avg_rating", ["predictor"])
+    return week_trends(_week(spark, data_dir))
 
 
 def weekday_hour_trend_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the 95% confidence bands of the lines of ``weekday_hour_trends``."""
-    return statistics.trend_band(materialize(_week_points(spark, data_dir)), "x", "avg_rating", by=["predictor"])
+    return statistics.trend_band(materialize(week_points(_week(spark, data_dir))), "x", "avg_rating", by=["predictor"])
 
 
 def movie_rating_trends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,11 +82,8 @@ def movie_rating_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normality_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test whether the counts and the means of years, and of the hours of the week, look normal."""
-    ratings = _ratings(spark, data_dir)
-    grains = {"year": calendar_averages(ratings, "year"), "weekday_hour": calendar_averages(ratings, *_WEEK_FIELDS)}
-    groups = stack("grain", {grain: table.selectExpr("n AS count", "avg_rating") for grain, table in grains.items()})
-    samples = materialize(with_blank_rows(groups, "grain", list(grains)))
-    return statistics.normality_test(samples, ["count", "avg_rating"], ["grain"]).withColumnRenamed("column", "measure")
+    years = calendar_averages(_ratings(spark, data_dir), "year")
+    return normality_by_grain({"year": years, "weekday_hour": _week(spark, data_dir)})
 
 
 def genre_normality_tests(spark: SparkSession, data_dir: str) -> DataFrame:

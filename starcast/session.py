@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A rating takes about four bytes of Parquet, so a file of a few megabytes is already worth splitting.
     "spark.sql.files.openCostInBytes": "256k",
+    # A split writes two or three sets at once, and would otherwise sort its rows by set.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # A study generates several hundred classes, and Spark by default remembers only a hundred.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression makes wide aggregates slow to declare.

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.functions.columns import MAX_RATING, MIN_RATING
+from starcast.operators.joins import lookup
 from starcast.sources.scratch import materialize, side_by_side
 from starcast.sources.tables import RATING_COLUMNS
 
@@ -94,18 +95,18 @@ def keep_bad_lines_only(parsed: DataFrame) -> DataFrame:
 
 def _sort_out(parsed: DataFrame, *columns: str) -> tuple[DataFrame, DataFrame]:
     """Text is many times larger and slower than its values, so it is parsed once, into scratch."""
-    stored, good = materialize(keep_bad_lines_only(parsed)), F.isnull("problem")
+    stored, good = materialize(parsed), F.isnull("problem")
     return stored.where(good).select(*columns), stored.where(~good).select("file", "line", "problem")
 
 
 def read_ratings(spark: SparkSession, path: str, separator: str = SEPARATOR) -> tuple[DataFrame, DataFrame]:
     """The typed ratings of a text file, and its bad lines as ``file, line, problem``."""
-    return _sort_out(parse_ratings(read_lines(spark, path), separator), *RATING_COLUMNS)
+    return _sort_out(keep_bad_lines_only(parse_ratings(read_lines(spark, path), separator)), *RATING_COLUMNS)
 
 
 def read_movies(spark: SparkSession, path: str, separator: str = SEPARATOR) -> tuple[DataFrame, DataFrame]:
-    """The typed movies of a text file, in which an id can repeat, and its bad lines as ``file, line, problem``."""
-    return _sort_out(parse_movies(read_lines(spark, path), separator), "movie_id", "title", "genres")
+    """The typed movies of a text file with their ``file, line``, and its bad lines. An id can repeat."""
+    return _sort_out(parse_movies(read_lines(spark, path), separator), "movie_id", "title", "genres", "file", "line")
 
 
 def read_archive(spark: SparkSession, ratings_path: str, movies_path: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -116,7 +117,14 @@ def read_archive(spark: SparkSession, ratings_path: str, movies_path: str) -> tu
     return ratings, movies, quarantine
 
 
-def one_line_per_movie(movies: DataFrame) -> DataFrame:
-    """A catalogue in which each id keeps the first of its lines in text order, so that a join repeats no rating."""
-    first_line = F.min(F.struct("title", "genres")).alias("first")
-    return movies.groupBy("movie_id").agg(first_line).select("movie_id", "first.*")
+def one_line_per_movie(movies: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """A catalogue with which a join repeats no rating, and for the quarantine the lines that contradict it.
+
+    Each id keeps the line with the fewest empty fields, and among those the first in text order. A line that says
+    something else has the problem ``'conflict'``.
+    """
+    n_empty = (F.col("title") == "").cast("int") + (F.col("genres") == "").cast("int")
+    best = materialize(movies.groupBy("movie_id").agg(F.min(F.struct(n_empty, "title", "genres")).alias("best")))
+    losers = lookup(movies, best, "movie_id").where("title != best.title OR genres != best.genres")
+    conflicts = losers.selectExpr("'movies' AS source", "file", "line", "'conflict' AS problem")
+    return best.select("movie_id", "best.title", "best.genres"), conflicts
