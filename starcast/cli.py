@@ -36,21 +36,21 @@ def _is_job(function: Job) -> bool:
     return "spark" in signature.parameters and signature.return_annotation is DataFrame
 
 
-def jobs() -> dict[str, Job]:
+def jobs(modules: Sequence[str] = _JOB_MODULES) -> dict[str, Job]:
     """Every job by name: the public functions of the job modules that take a session and return a table."""
     return {
         name: function
-        for module in (importlib.import_module(f"starcast.{name}") for name in _JOB_MODULES)
+        for module in (importlib.import_module(f"starcast.{name}") for name in modules)
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__
         if not name.startswith("_") and _is_job(function)
     }
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="starcast", description="Rating analytics and recommenders on PySpark.")
+def _parser(modules: Sequence[str]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="starcast", description="Run a job on Spark, and show or save its result.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description = inspect.getdoc(job).replace("``", "")
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -66,12 +66,12 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[str] = _JOB_MODULES) -> None:
     """Run the job that the arguments name, and show or save what it returns.
 
     A data folder that holds editions stands for its current one.
     """
-    options = vars(_parser().parse_args(arguments))
+    options = vars(_parser(modules).parse_args(arguments))
     job, folder, file_format = options.pop("job"), options.pop("save"), options.pop("format")
     spark = build_session()
     if "data_dir" in options and is_published(spark, options["data_dir"]):
