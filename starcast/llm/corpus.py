@@ -1,10 +1,8 @@
-"""The Parquet tables of a corpus folder, and the columns by which their rows are told apart."""
+"""The Parquet tables of a corpus folder, and the folds into which their rows fall."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.functions.columns import row_hash
-
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """``doc_id, text, lang, source, n_chars``. Any value may be null, and rows may repeat."""
@@ -24,8 +22,3 @@ def embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def in_fold(fold: int, n_folds: int) -> Column:
     """Whether the CRC-32 of ``doc_id`` as text leaves the remainder ``fold``. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
-
-
-def document_key(*also: str) -> Column:
-    """A short join key for a document that is never null, and that tells different texts under one id apart."""
-    return F.struct(F.col("doc_id"), row_hash("text", *also).alias("digest"))

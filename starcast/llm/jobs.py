@@ -111,8 +111,9 @@ def pseudonym_key(spark: SparkSession) -> str:
 
 
 def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every document with its personal data replaced by pseudonyms."""
-    return pii.pseudonymize(corpus.documents(spark, data_dir), pseudonym_key(spark))
+    """Give every document with pseudonyms in place of its personal data, and the kinds and number of those."""
+    docs = corpus.documents(spark, data_dir).withColumn("replaced", pii.personal_kinds(F.col("text")))
+    return pii.pseudonymize(docs, pseudonym_key(spark)).withColumn("n_replaced", F.size("replaced").cast("bigint"))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -204,8 +204,18 @@ NUMBER_FORMATS = (
 )
 
 
-def _pseudonym(value: Column, formats: Sequence[Format], key: str, inverse: bool) -> Column:
-    """The pseudonym of a match under the first format in which it is valid, or else the match itself."""
+def _matching(number_formats: Sequence[Format]) -> tuple[str, list[Format]]:
+    """One pattern for all values, and the formats that a match may have."""
+    numbers = "|".join(form.regex for form in number_formats) or "(?!)"
+    return f"{EMAIL.regex}|{_START}(?:{numbers}){_END}", [EMAIL, *number_formats]
+
+
+def _may_hold_values(text: Column) -> Column:
+    return text.rlike("[0-9@]")
+
+
+def _read(value: Column, formats: Sequence[Format]) -> Column:
+    """``format, kind, symbols`` of a match under the first format in which it is valid; null if there is none."""
 
     def reading(number: int, form: Format) -> Column:
         def described(symbols: Column) -> Column:
@@ -214,6 +224,12 @@ def _pseudonym(value: Column, formats: Sequence[Format], key: str, inverse: bool
 
         return F.when(value.rlike(f"^(?:{form.regex})$"), let(form.symbols(value), described))
 
+    return F.coalesce(*(reading(number, form) for number, form in enumerate(formats)))
+
+
+def _pseudonym(value: Column, formats: Sequence[Format], key: str, inverse: bool) -> Column:
+    """The pseudonym of a valid match, or else the match itself."""
+
     def rewrite(read: Column) -> Column:
         def write(numbers: Column) -> Column:
             return F.coalesce(*(F.when(read["format"] == n, f.write(value, numbers)) for n, f in enumerate(formats)))
@@ -221,15 +237,22 @@ def _pseudonym(value: Column, formats: Sequence[Format], key: str, inverse: bool
         permuted = permute(read["symbols"], key, read["kind"], inverse)
         return F.when(read.isNull(), value).otherwise(let(permuted, write))
 
-    return let(F.coalesce(*(reading(number, form) for number, form in enumerate(formats))), rewrite)
+    return let(_read(value, formats), rewrite)
 
 
 def _replace_values(text: Column, number_formats: Sequence[Format], key: str, inverse: bool) -> Column:
     if not key:
         raise ValueError("pseudonyms need a key")
-    regex = f"{EMAIL.regex}|{_START}(?:{'|'.join(form.regex for form in number_formats)}){_END}"
-    values = F.transform(find_all(text, regex), lambda value: _pseudonym(value, [EMAIL, *number_formats], key, inverse))
-    return F.when(text.rlike("[0-9@]"), _refill(text, regex, values)).otherwise(text)
+    regex, formats = _matching(number_formats)
+    values = F.transform(find_all(text, regex), lambda value: _pseudonym(value, formats, key, inverse))
+    return F.when(_may_hold_values(text), _refill(text, regex, values)).otherwise(text)
+
+
+def personal_kinds(text: Column, number_formats: Sequence[Format] = NUMBER_FORMATS) -> Column:
+    """The kind of each value that ``pseudonymize`` replaces in a text, in order; none for null."""
+    regex, formats = _matching(number_formats)
+    kinds = F.transform(find_all(text, regex), lambda value: _read(value, formats)["kind"])
+    return F.when(_may_hold_values(text), F.array_compact(kinds)).otherwise(F.array())
 
 
 def pseudonymize(docs: DataFrame, key: str, number_formats: Sequence[Format] = NUMBER_FORMATS) -> DataFrame:

@@ -14,9 +14,7 @@ from pyspark.sql import functions as F
 
 from starcast.functions.columns import double
 from starcast.llm import quantile_sketch
-from starcast.llm.corpus import document_key
 from starcast.llm.expressions import WORD, find_all, let, or_empty
-from starcast.llm.rows import keyed
 from starcast.operators.joins import join_on, lookup
 from starcast.sources.scratch import materialize
 
@@ -130,10 +128,10 @@ class QualityRules:
     reach: float = 3.0
     min_group: int = 100
 
-    def counts(self, docs: DataFrame) -> DataFrame:
-        """Each document's ``key``, group and ``text_counts``."""
-        counted = text_counts(or_empty("text")).alias("counts")
-        return docs.select(document_key(*self.by).alias("key"), *self.by, counted).select("key", *self.by, "counts.*")
+    def counts(self, docs: DataFrame, *carried: Column) -> DataFrame:
+        """Each document's group and ``text_counts``, after any ``carried`` columns."""
+        counted = docs.select(*carried, *self.by, text_counts(or_empty("text")).alias("counts"))
+        return counted.select(*counted.columns[:-1], "counts.*")
 
     def sketches(self, counts: DataFrame) -> DataFrame:
         """One sketch per group and ``rule``. Those of several batches of documents can be stored and stacked."""
@@ -165,29 +163,28 @@ class QualityRules:
 
         return levels.groupBy(*self.by).agg(*map(fences, self.rules))
 
-    def verdicts(self, docs: DataFrame) -> DataFrame:
-        """One row per document: its ``key``, ``doc_id``, counts, ``base_failed``, ``broken_rules`` and ``kept``.
-
-        ``base_failed`` marks what no group excuses: under 20 words, or over 30% of them in repeated windows.
-        """
-
+    def _judged(self, docs: DataFrame, carried: Column) -> DataFrame:
         def if_broken(rule: Rule) -> Column:
             fence = F.col(rule.name)
             return F.when((rule.signal() < fence["low"]) | (rule.signal() > fence["high"]), rule.name)
 
-        counts = materialize(self.counts(docs))
+        counts = materialize(self.counts(docs, carried))
         thresholds = materialize(self.thresholds(materialize(self.sketches(counts))))
         repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
         judged = lookup(counts, thresholds, self.by).select(
-            "key.doc_id",
             *counts.columns,
             ((F.col("n_words") < MIN_WORDS) | repetitive).alias("base_failed"),
             F.array_compact(F.array(*map(if_broken, self.rules))).alias("broken_rules"),
         )
         return judged.withColumn("kept", ~F.col("base_failed") & (F.size("broken_rules") == 0))
 
+    def verdicts(self, docs: DataFrame) -> DataFrame:
+        """One row per document: its ``doc_id``, group, counts, ``base_failed``, ``broken_rules`` and ``kept``.
+
+        ``base_failed`` marks what no group excuses: under 20 words, or over 30% of them in repeated windows.
+        """
+        return self._judged(docs, F.col("doc_id"))
+
     def filter(self, docs: DataFrame) -> DataFrame:
-        """The rows that ``verdicts`` keeps, with all their columns."""
-        rejected = materialize(self.verdicts(docs).where("NOT kept").select("key").distinct())
-        rows = keyed(docs, document_key(*self.by))
-        return lookup(rows, rejected, "key", "left_anti", null_safe=False).select("row.*")
+        """The rows that ``verdicts`` keeps, with all their columns. They stay beside their counts and need no id."""
+        return self._judged(docs, F.struct("*").alias("row")).where("kept").select("row.*")

@@ -1,4 +1,4 @@
-"""Moving documents and their stand-ins between tasks without trusting ids or column names."""
+"""Groups and samples of bounded size that do not rely on ids being unique."""
 
 from collections.abc import Sequence
 
@@ -12,11 +12,6 @@ from starcast.sources.scratch import materialize
 _TICKETS_PER_STRATUM = 20
 
 
-def keyed(docs: DataFrame, key: Column) -> DataFrame:
-    """``key, row``, where ``row`` holds all columns out of reach of any name clash. ``row.*`` restores them."""
-    return docs.select(key.alias("key"), F.struct("*").alias("row"))
-
-
 def deal(rows: DataFrame, name: str, size: int, by: Sequence[str]) -> tuple[DataFrame, int]:
     """Store the rows and deal them into groups of about ``size``, numbered in a new column; also count the groups.
 

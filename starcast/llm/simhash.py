@@ -19,10 +19,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.functions.columns import ColumnOrName, add_up
+from starcast.functions.columns import ColumnOrName, add_up, row_hash
 from starcast.llm.components import connected_components
-from starcast.llm.corpus import document_key
-from starcast.llm.rows import keyed
 from starcast.llm.tasks import map_texts
 from starcast.operators.joins import HotKeys, lookup, shuffle_partitions
 from starcast.sources.scratch import materialize
@@ -112,8 +110,13 @@ def fingerprint_links(
     return visiting.join(at_home.hint("shuffle_hash"), "anchor").where(close).select("a", "b")
 
 
+def _document_key() -> Column:
+    """A short join key that is never null, and that tells different texts under one id apart."""
+    return F.struct("doc_id", row_hash("text").alias("digest")).alias("key")
+
+
 def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
-    return materialize(docs.select(document_key(), fingerprint("text", shingle_words)).toDF("key", "fingerprint"))
+    return materialize(docs.select(_document_key(), fingerprint("text", shingle_words).alias("fingerprint")))
 
 
 def _leaders(fingerprints: DataFrame, max_distance: int, code: CoveringCode) -> tuple[DataFrame, DataFrame]:
@@ -155,7 +158,15 @@ def drop_near_duplicates(
     code: CoveringCode = CoveringCode(),
 ) -> DataFrame:
     """Exactly one row, with all its columns, of each of the ``near_duplicate_groups``: one with the smallest id."""
-    _, leaders = _leaders(_fingerprints(docs, shingle_words), max_distance, code)
-    # Repeats of one row collapse before the shuffle, which the join then shares.
-    rows = keyed(docs, document_key()).dropDuplicates(["key"])
-    return rows.join(leaders, "key", "left_semi").select("row.*")
+    fingerprints = _fingerprints(docs, shingle_words)
+    _, leaders = _leaders(fingerprints, max_distance, code)
+    repeats = fingerprints.groupBy("key").count()
+    keys = repeats.join(leaders, "key", "left").withColumn("leads", F.isnotnull("component"))
+    # Texts meet only the keys that lose rows, and are not shuffled at all while those are few.
+    losing = materialize(keys.where("NOT leads OR count > 1").select("key", "leads"))
+    rows = docs.select(_document_key(), F.struct("*").alias("row"))
+    matched = partial(lookup, rows, on="key", hot_keys=HotKeys(fingerprints), null_safe=False)
+    kept, repeated_leaders = matched(losing, how="left_anti"), losing.where("leads")
+    if not repeated_leaders.isEmpty():
+        kept = kept.union(matched(repeated_leaders, how="left_semi").dropDuplicates(["key"]))
+    return kept.select("row.*")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starcast.llm import corpus, jobs
 from starcast.llm.feistel import permute, symbol
-from starcast.llm.pii import pseudonymize, reidentify
+from starcast.llm.pii import personal_kinds, pseudonymize, reidentify
 from tests.helpers import tuples
 from tests.llm.made_up import documents, prose
 
@@ -112,6 +112,11 @@ def test_what_fails_validation_stays(spark):
     assert rewritten(spark, decoys) == decoys
 
 
+def test_the_kinds_of_valid_values_are_listed(spark):
+    docs = documents(spark, ["a@b.example 4111111111111112 192.0.2.41, 1984-02-29T10:00", "plain", None])
+    assert tuples(docs.select(personal_kinds(F.col("text")))) == [(["email", "ip", "date"],), ([],), ([],)]
+
+
 def test_job_replaces_the_sample_s_personal_data_and_nothing_else(spark, medium_data):
     session = spark.newSession()
     session.conf.set(jobs.PSEUDONYM_KEY_SETTING, KEY)
