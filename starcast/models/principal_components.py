@@ -3,7 +3,7 @@
 The method is LOBPCG (Knyazev, SIAM Journal on Scientific Computing 23(2), 2001), a subspace iteration that picks the
 best directions from the span of the current ones, the previous ones and their residuals. Each round is one product of
 the matrix with a few vectors. The vectors are arrays in a table with one row per column, and only their inner
-products, a square of fixed size, reach the driver.
+products, a square of fixed size, are collected.
 """
 
 import numpy as np

@@ -17,7 +17,7 @@ from starcast.operators.rows import complete, stack, starred
 from starcast.operators.splits import Holdout
 from starcast.sources import archive, tables
 from starcast.sources.editions import Edition, publish
-from starcast.sources.scratch import output_folder, side_by_side
+from starcast.sources.scratch import output_folder, scratch_scope, side_by_side
 
 VALIDATION_FRACTION, VALIDATION_SEED = 0.1, 1
 TEST_FRACTION, TEST_SEED = 0.2, 755
@@ -86,14 +86,14 @@ def write_train_and_test(
 def split_dev_validation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the development and validation sets, and return their rows with each one's ``role``."""
     ratings = starred(tables.ratings(spark, data_dir))
-    with publish(spark, output_folder(spark, output, "dev-validation")) as edition:
+    with publish(spark, output_folder(spark, output, "dev-validation")) as edition, scratch_scope(spark):
         return _with_roles(write_dev_and_validation(edition, ratings, tables.movies(spark, data_dir)))
 
 
 def prepare_train_test(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the log as train and test feature tables, and return their rows with each one's ``role``."""
     ratings = complete(tables.ratings(spark, data_dir))
-    with publish(spark, output_folder(spark, output, "train-test")) as edition:
+    with publish(spark, output_folder(spark, output, "train-test")) as edition, scratch_scope(spark):
         return _with_roles(write_train_and_test(edition, ratings, tables.movies(spark, data_dir))[1])
 
 

@@ -6,19 +6,22 @@ Spark's guess of its size with the size of its files, on which the choice of a j
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from starcast.sources.files import TemporaryFolder
+from starcast.sources.files import NewFolder, TemporaryFolder
 
 Result = TypeVar("Result")
 
 _application_folders: dict[str, TemporaryFolder] = {}
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,16 +36,30 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def _application_folder(spark: SparkSession) -> str:
+def _scratch_folder(spark: SparkSession) -> str:
+    if scoped := _scope.get():
+        return scoped
     application = spark.sparkContext.applicationId
     if application not in _application_folders:
         _application_folders[application] = TemporaryFolder(spark, shared_folder(spark), "starcast-scratch")
     return _application_folders[application].path
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables made inside the block when it ends. Its results must be stored elsewhere by then."""
+    folder = NewFolder(spark, _scratch_folder(spark), "scope")
+    outer = _scope.set(folder.path)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        folder.remove()
+
+
 def scratch_path(spark: SparkSession) -> str:
     """An unused path in this application's own scratch folder, which is removed when the application ends."""
-    return f"{_application_folder(spark)}/{uuid.uuid4().hex}"
+    return f"{_scratch_folder(spark)}/{uuid.uuid4().hex}"
 
 
 def output_folder(spark: SparkSession, output: str | None, job: str) -> str:
@@ -70,20 +87,28 @@ class IterationState:
     """A scratch table that an iterative job replaces again and again, keeping only the newest version."""
 
     def __init__(self):
-        self._folder: TemporaryFolder | None = None
+        self._folder: NewFolder | None = None
 
     def advance(self, table: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
         """``materialize`` the next version. The one before, from which it may be computed, is then removed."""
-        spark, previous = table.sparkSession, self._folder
-        self._folder = TemporaryFolder(spark, _application_folder(spark), "state")
-        stored = _write_and_read(table, f"{self._folder.path}/rows", options)
+        with self._next_path(table.sparkSession) as path:
+            return _write_and_read(table, path, options)
+
+    def advance_by(self, spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
+        """``advance`` to what ``step`` returns, and also remove the scratch tables that it makes on the way."""
+        with self._next_path(spark) as path, scratch_scope(spark):
+            return _write_and_read(step(), path)
+
+    @contextmanager
+    def _next_path(self, spark: SparkSession) -> Iterator[str]:
+        previous, self._folder = self._folder, NewFolder(spark, _scratch_folder(spark), "state")
+        yield f"{self._folder.path}/rows"
         if previous:
             previous.remove()
-        return stored
 
 
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions at the same time, so that small ones do not leave the cluster idle."""
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

@@ -13,7 +13,7 @@ from starcast.sources.csv import read_csv, write_csv
 from starcast.sources.editions import current_edition, editions, publish
 from starcast.sources.keyed_table import KeyedTable
 from starcast.sources.results import write_results
-from starcast.sources.scratch import IterationState, materialize, shared_folder
+from starcast.sources.scratch import IterationState, materialize, materialize_all, shared_folder
 from starcast.sources.tables import small_table
 from tests.helpers import assert_same_rows, records, tuples
 from tests.runs import runs_of
@@ -34,6 +34,19 @@ def test_iteration_state_keeps_only_its_newest_version(spark):
     assert not any(path.exists() for path in first_files)
 
 
+def test_a_step_s_own_scratch_tables_go_with_it(spark):
+    outside, files = materialize(spark.range(2)), []
+
+    def step():
+        first, second = materialize_all(outside, spark.range(2, 3))
+        files.extend(Path(urlparse(path).path) for path in first.inputFiles() + second.inputFiles())
+        return first.union(second)
+
+    assert_same_rows(IterationState().advance_by(spark, step), [(0,), (1,), (2,)])
+    assert files and not any(path.exists() for path in files)
+    assert outside.count() == 2
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
