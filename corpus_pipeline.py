@@ -5,12 +5,14 @@ before it kept. All but the last return the columns that they were given. No sta
 long texts, on repeated rows, on extra columns or on an empty table.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast.llm import corpus, jobs, pii, simhash
 from starcast.llm.quality_classifier import drop_low_quality
 from starcast.llm.quality_rules import QualityRules
-from starcast.sources.scratch import materialize
+from starcast.sources.scratch import IterationState
 
 
 def keep_well_scored(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,8 +50,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written as Parquet and read again by the next."""
-    docs = corpus.documents(spark, sf_dir)
+    """Apply the stages to the folder's documents.
+
+    Each result is written as Parquet, read again by the next stage, and removed once that stage has written its own.
+    """
+    docs, results = corpus.documents(spark, sf_dir), IterationState()
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = results.advance_by(spark, partial(stage, spark, docs, sf_dir))
     return docs
