@@ -15,9 +15,9 @@ from starcast.sources.scratch import materialize
 
 
 def _new_names(links: DataFrame, seed: int) -> DataFrame:
-    lower_end = F.least(*(F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("name")) for end in "ab"))
-    ends = links.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("lower_end"))
-    return ends.groupBy("node").agg(F.min_by("lower_end.name", "lower_end.col1").alias("component"))
+    ranked = (F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("name")) for end in "ab")
+    ends = links.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("lower_end"))
+    return ends.groupBy("node").agg(F.min_by("lower_end.name", "lower_end.hash").alias("component"))
 
 
 def _contracted(links: DataFrame, names: DataFrame) -> DataFrame:

@@ -52,12 +52,11 @@ _MARGIN_LOG_ODDS = 3.0
 def _features(text: str) -> np.ndarray:
     """The square roots of the shares of the hashed n-grams: a unit vector, whatever the text's length."""
     characters = code_points(f" {text.lower()} ")
-    hashes, buckets = np.zeros(len(characters) + 1, np.uint32), []
+    hashes, counts = np.zeros(len(characters) + 1, np.uint32), np.zeros(2**FEATURE_BITS, np.int64)
     for start in range(min(LONGEST_NGRAM, len(characters))):
         hashes = (hashes[:-1] + characters[start:]) * _MULTIPLIER
-        buckets.append(hashes >> (32 - FEATURE_BITS))
-    ngrams = np.concatenate(buckets)
-    return np.sqrt(np.bincount(ngrams, minlength=2**FEATURE_BITS).astype(np.float32) / len(ngrams))
+        counts += np.bincount(hashes >> (32 - FEATURE_BITS), minlength=len(counts))
+    return np.sqrt(counts.astype(np.float32) / int(counts.sum()))
 
 
 def _examples(text: str) -> list[bytes]:

@@ -30,6 +30,7 @@ _KINDS = ("space", "line break", "lower", "upper", "letter", "digit", "stop", "e
 _SPECIAL_KINDS = {"\n": "line break", **dict.fromkeys(".,;:", "stop"), **dict.fromkeys("!?", "exclamation")}
 _CATEGORY_KINDS = {"Ll": "lower", "Lu": "upper", "L": "letter", "M": "letter", "N": "digit", "P": "punctuation"}
 _N_MEASURES = len(_KINDS) + 5
+_STRETCH_CHARACTERS = 1 << 20
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -53,9 +54,7 @@ def _seen_before(values: np.ndarray) -> np.ndarray:
     return seen
 
 
-def describe_passages(text: str) -> np.ndarray:
-    """One row of features per passage. Passages are equally long and cover the text; the empty text has one."""
-    characters = code_points(text)
+def _describe_stretch(characters: np.ndarray) -> np.ndarray:
     n_passages = max(1, round(len(characters) / PASSAGE_CHARACTERS))
     passage = np.arange(len(characters)) * n_passages // max(1, len(characters))
     kinds = _KIND_OF.take(characters, mode="clip")
@@ -86,6 +85,15 @@ def describe_passages(text: str) -> np.ndarray:
     return np.hstack([np.sqrt(of_kinds / n_characters), per_word, np.sqrt(of_words / n_words)], dtype=np.float32)
 
 
+def describe_passages(text: str) -> np.ndarray:
+    """One row of features per passage. Passages are equally long and cover the text; the empty text has one.
+
+    A very long text is worked through in stretches, which bound the memory and how far back repetition is seen.
+    """
+    stretches = np.array_split(code_points(text), len(text) // _STRETCH_CHARACTERS + 1)
+    return np.concatenate([_describe_stretch(stretch) for stretch in stretches])
+
+
 @dataclass(frozen=True)
 class QualityModel:
     """The network, and the centre and scale by which the features of passages are standardised for it."""

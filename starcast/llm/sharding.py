@@ -4,8 +4,8 @@ A record hashes to one of a few thousand virtual slots, and stays there for good
 slots to shards so that the shards' bytes are nearly equal. When the corpus grows or the number of shards changes,
 only the map is edited, and only the records of the slots that it moves have to move.
 
-Records are hashed by id and text together, so a large group of copies spreads over all slots. All that reaches the
-driver is one total per slot.
+Records are hashed by id and text together, so a large group of copies spreads over all slots. All that is
+collected is one total per slot.
 """
 
 import heapq
