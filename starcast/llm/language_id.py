@@ -49,9 +49,16 @@ _MULTIPLIER = np.uint32(0x9E3779B1)
 _MARGIN_LOG_ODDS = 3.0
 
 
+def _spaced_letters(text: str) -> np.ndarray:
+    """The lower-cased text between spaces, with one space for each run of ASCII characters that are no letters."""
+    characters = code_points(f" {text.lower()} ")
+    is_gap = (characters < ord("a")) | ((characters > ord("z")) & (characters < 0x80))
+    return np.where(is_gap, ord(" "), characters)[np.append(True, ~(is_gap[1:] & is_gap[:-1]))]
+
+
 def _features(text: str) -> np.ndarray:
     """The square roots of the shares of the hashed n-grams: a unit vector, whatever the text's length."""
-    characters = code_points(f" {text.lower()} ")
+    characters = _spaced_letters(text)
     hashes, counts = np.zeros(len(characters) + 1, np.uint32), np.zeros(2**FEATURE_BITS, np.int64)
     for start in range(min(LONGEST_NGRAM, len(characters))):
         hashes = (hashes[:-1] + characters[start:]) * _MULTIPLIER
