@@ -40,7 +40,7 @@ ODD_TEXTS = [
     "x",
     "two words",
     "12345 !!!",
-    "\x00 nul, non breaking, ΟΔΟΣ İstanbul é ́ 😀𝒳 中文 क़ <|endoftext|> <s>",
+    "\x00 nul, non\u00a0breaking, ΟΔΟΣ İstanbul e\u0301 \u0301 😀𝒳 中文 \u0958 <|endoftext|> <s>",
     "word" * 5_000,
     prose(0, 30_000),
 ]

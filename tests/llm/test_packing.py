@@ -46,7 +46,7 @@ def count_valid_sequences(packed, capacity):
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_ids_equal_those_of_whole_texts(spark, name):
     chance = random.Random(0)
-    parts = [*"aZé.,!?'sİΣ1 ", "  ", "\n", "́", " ", "\x1c", "क़", "the", "😀", "<|endoftext|>", "</w>"]
+    parts = [*"aZé.,!?'sİΣ1 ", "  ", "\n", "\u0301", "\u00a0", "\x1c", "\u0958", "the", "😀", "<|endoftext|>", "</w>"]
     texts = [*ODD_TEXTS, *("".join(chance.choices(parts, k=size % 30)) for size in range(2000))]
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
     for text, ids in tuples(documents(spark, texts).select("text", token_ids("text", tokenizer_file(name)))):

@@ -16,7 +16,7 @@ from starcast.sources.tables import small_table
 from tests.helpers import tuples
 from tests.llm.made_up import ODD_TEXTS
 
-FRAGMENTS = [*"aabbc", " ", " ", "   ", " " * 19, "\n", "\t", "▁", "é", "é", "😀", "ﬁ", "Ａ", "中", "<s>", "<u>", "0"]
+FRAGMENTS = [*"aabbc  ", "   ", " " * 19, "\n", "\t", "▁", "é", "e\u0301", "😀", "ﬁ", "Ａ", "中", "<s>", "<u>", "0"]
 
 
 def jumbles(extra=()):
