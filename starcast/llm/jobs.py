@@ -91,15 +91,15 @@ def sentence_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
     )
 
 
-def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Place the pieces of the documents in sequences of 4096 tokens. A checksum stands in for each piece's ids."""
+def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents' ids in pieces of at most 4096, each with a checksum."""
     pieces = packing.cut_pieces(docs, tokenizer_file(PACKING_TOKENIZER, tokenizer_dir), END_OF_DOCUMENT)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Give the ``packing_plan`` of all documents."""
-    return packing_plan(corpus.documents(spark, data_dir), tokenizer_dir)
+    """Plan where each piece of each document goes in sequences of 4096 tokens. A checksum stands in for its ids."""
+    return packing.pack(token_pieces(corpus.documents(spark, data_dir), tokenizer_dir).drop("ids"))
 
 
 def pseudonym_key(spark: SparkSession) -> str:

@@ -162,11 +162,11 @@ def drop_near_duplicates(
     _, leaders = _leaders(fingerprints, max_distance, code)
     repeats = fingerprints.groupBy("key").count()
     keys = repeats.join(leaders, "key", "left").withColumn("leads", F.isnotnull("component"))
-    # Texts meet only the keys that lose rows, and are not shuffled at all while those are few.
     losing = materialize(keys.where("NOT leads OR count > 1").select("key", "leads"))
     rows = docs.select(_document_key(), F.struct("*").alias("row"))
-    matched = partial(lookup, rows, on="key", hot_keys=HotKeys(fingerprints), null_safe=False)
-    kept, repeated_leaders = matched(losing, how="left_anti"), losing.where("leads")
+    # The keys that lose rows grow with the corpus, so they are hashed per partition. That spares the texts a sort.
+    matched = partial(lookup, rows, on="key", sized_like=docs, hot_keys=HotKeys(fingerprints), null_safe=False)
+    kept, repeated_leaders = matched(losing.hint("shuffle_hash"), how="left_anti"), losing.where("leads")
     if not repeated_leaders.isEmpty():
         kept = kept.union(matched(repeated_leaders, how="left_semi").dropDuplicates(["key"]))
     return kept.select("row.*")
