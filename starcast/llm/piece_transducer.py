@@ -7,8 +7,8 @@ the encoding is the shortest path in the tropical semiring, where weights add al
 
 In a unigram model an arc weighs its piece's negated score. The scores of a BPE model are merge priorities, and the
 path with the best sum of them is not what BPE writes. But a sequence is BPE's exactly if each two neighbours in it are
-(Berglund and van der Merwe, "Formalizing BPE tokenization", 2023). For BPE the cascade therefore ends in an automaton
-whose state is the last piece, and in which an arc weighs 1 if its piece may follow that one and infinity otherwise.
+(Berglund and van der Merwe, "Formalizing BPE tokenization", 2023). For BPE every arc therefore weighs 1, and the
+cascade ends in an automaton whose state is the last piece and which has arcs only for the pieces that may follow it.
 
 Texts are encoded where they are read, and nothing is shuffled.
 """
@@ -18,7 +18,6 @@ import re
 from array import array
 from functools import cached_property
 from itertools import pairwise
-from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -83,24 +82,52 @@ class Normalizer:
         return text.rstrip(SPACE) if self._model.squeeze_spaces else text
 
 
-class _PairWeights(dict):
-    """The arcs of the BPE automaton by ``(last piece, piece)``, each worked out when composition first reaches it."""
+class _MergeSteps(dict):
+    """How BPE builds each piece alone: before every merge its priority and the outermost symbols, and then the end.
+
+    A piece that BPE never builds has no steps.
+    """
 
     def __init__(self, priorities: dict[str, float]):
         self._priorities = priorities
 
-    def __missing__(self, pair: tuple[str, str]) -> float:
-        if len(self) > _CACHED_PAIRS:
-            self.clear()
-        symbols = list("".join(pair))
-        while len(symbols) > 1:
+    def __missing__(self, piece: str) -> list[tuple[float, str, str]]:
+        symbols, steps = list(piece), []
+        while True:
             merges = [self._priorities.get(left + right, -math.inf) for left, right in pairwise(symbols)]
-            place = merges.index(max(merges))
-            if merges[place] == -math.inf:
-                break
+            priority = max(merges, default=-math.inf)
+            steps.append((priority, symbols[0], symbols[-1]))
+            if priority == -math.inf:
+                return self.setdefault(piece, [] if merges else steps)
+            place = merges.index(priority)
             symbols[place : place + 2] = [symbols[place] + symbols[place + 1]]
-        self[pair] = weight = 1.0 if symbols == [piece for piece in pair if piece] else math.inf
-        return weight
+
+
+class _Successors(dict):
+    """Whether the BPE automaton has the arc ``(last piece, piece)``, worked out when composition first asks."""
+
+    def __init__(self, priorities: dict[str, float]):
+        self._priorities, self._steps = priorities, _MergeSteps(priorities)
+
+    def _stay_apart(self, last: str, piece: str) -> bool:
+        """Replay both pieces' merges in order, the leftmost of equals first, and see if one across them comes up."""
+        left, right, on_left, on_right = self._steps[last], self._steps[piece], 0, 0
+        while True:
+            (left_priority, _, end), (right_priority, start, _) = left[on_left], right[on_right]
+            if left_priority < self._priorities.get(end + start, -math.inf) >= right_priority:
+                return False
+            if left_priority < right_priority:
+                on_right += 1
+            elif left_priority > -math.inf:
+                on_left += 1
+            else:
+                return True
+
+    def __missing__(self, pair: tuple[str, str]) -> bool:
+        if len(self) > _CACHED_PAIRS:
+            self.clear()
+        last, piece = pair
+        return self.setdefault(pair, bool(self._steps[piece]) and (not last or self._stay_apart(last, piece)))
 
 
 class Transducer:
@@ -132,12 +159,13 @@ class Transducer:
             state = root
             for character in text:
                 state = state.setdefault(character, {})
-            state[_ARC] = text, [number], -self._scores.get(text, len(text) * best_score - 0.1)
+            weight = 1.0 if self._model.is_bpe else -self._scores.get(text, len(text) * best_score - 0.1)
+            state[_ARC] = text, [number], weight
         return root
 
     @cached_property
-    def _pair_weights(self) -> _PairWeights | None:
-        return _PairWeights(self._scores) if self._model.is_bpe else None
+    def _successors(self) -> _Successors | None:
+        return _Successors(self._scores) if self._model.is_bpe else None
 
     @cached_property
     def _byte_ids(self) -> dict[int, int]:
@@ -163,13 +191,15 @@ class Transducer:
         After each character a column holds the lexicon states in the middle of a piece, each with the shortest path
         ``(weight, last piece, its ids, path before)`` up to where that piece began. The root comes last.
         """
-        root, pair_weights, frozen = self._lexicon, self._pair_weights, self._frozen
-        columns, previous = [[(root, (0.0, "", [], None))]], ""
+        root, successors, frozen = self._lexicon, self._successors, self._frozen
+        columns, shared = [[(root, (0.0, "", [], None))]], ""
         output, offsets = array("i"), array("i", [0])
         for word in words:
-            del columns[len(commonprefix((previous, word))) + 1 :]
-            column, previous = columns[-1], word
-            for character in word[len(columns) - 1 :]:
+            while not word.startswith(shared):
+                shared = shared[:-1]
+                columns.pop()
+            column = columns[-1]
+            for character in word[len(shared) :]:
                 following, least, shortest = [], math.inf, None
                 for state, path in column:
                     state = state.get(character)
@@ -178,13 +208,13 @@ class Transducer:
                     following.append((state, path))
                     if _ARC in state:
                         piece, ids, weight = state[_ARC]
-                        total = path[0] + (weight if pair_weights is None else pair_weights[path[1], piece])
-                        if total < least:
+                        total = path[0] + weight
+                        if total < least and (successors is None or successors[path[1], piece]):
                             least, shortest = total, (total, piece, ids, path)
                 column = [*following, (root, shortest)]
                 if len(columns) <= _LONGEST_SHARED_PREFIX:
                     columns.append(column)
-            backwards, path = [], column[-1][1]
+            shared, backwards, path = word[:_LONGEST_SHARED_PREFIX], [], column[-1][1]
             while path:
                 backwards += path[2]
                 path = path[3]
@@ -207,19 +237,27 @@ class Transducer:
     def _spans_words(self) -> bool:
         return any(SPACE in text.lstrip(SPACE) for text in self._pieces(Kind.NORMAL, Kind.USER_DEFINED))
 
+    @cached_property
+    def _spans_lines(self) -> bool:
+        return any("\n" in text for text in self._pieces(Kind.NORMAL, Kind.USER_DEFINED))
+
     def _spaced(self, text: str) -> str:
         """The normalised text with a plain space wherever every path has to pass through the root."""
         normal = self._normalizer(text)
         if self._frozen:
             normal = " ".join(self._normalizer.reserved.split(normal))
+        if not self._spans_lines:
+            normal = normal.replace("\n", " \n ")
         if self._spans_words:
             return normal
         return " ".join(part.replace(SPACE, f" {SPACE}").replace(f"{SPACE} ", SPACE) for part in normal.split(" "))
 
+    def _words(self, texts: pa.StringArray) -> pa.ListArray:
+        return pc.split_pattern(pa.array([self._spaced(text.as_py()).encode() for text in texts], pa.string()), " ")
+
     def encode(self, texts: pa.StringArray) -> pa.ListArray:
         """The ids of each text. Without byte fallback, a run of unknown characters is one unknown id."""
-        words = pc.split_pattern(pa.array([self._spaced(text.as_py()).encode() for text in texts], pa.string()), " ")
-        encoded = encode_by_part(words, self._encode_words)
+        encoded = encode_by_part(texts, self._words, self._encode_words)
         if self._byte_ids:
             return encoded
         lists = (ids.values.to_numpy() for ids in encoded)

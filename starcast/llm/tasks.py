@@ -16,6 +16,12 @@ from starcast.llm.expressions import or_empty
 BATCH_BYTES = 32 << 20
 
 
+def slices(texts: pa.StringArray, n_bytes: int) -> list[pa.StringArray]:
+    """Consecutive runs of whole texts, each of about ``n_bytes``."""
+    run_of = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // n_bytes
+    return [texts[start:end] for start, end in pairwise([0, *(np.flatnonzero(np.diff(run_of)) + 1), len(texts)])]
+
+
 def map_batches(text: ColumnOrName, function: Callable[[pa.StringArray], pa.Array], result: pa.DataType) -> Column:
     """A column of what ``function`` returns for each text. It gets texts of up to about ``BATCH_BYTES`` at a time.
 
@@ -24,9 +30,10 @@ def map_batches(text: ColumnOrName, function: Callable[[pa.StringArray], pa.Arra
 
     @F.arrow_udf(from_arrow_type(result))
     def of_texts(texts: pa.Array) -> pa.Array:
-        batch_of = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // BATCH_BYTES
-        edges = [0, *(np.flatnonzero(np.diff(batch_of)) + 1), len(texts)]
-        return pa.concat_arrays([function(texts[start:end].cast(pa.string())) for start, end in pairwise(edges)])
+        results = [function(some.cast(pa.string())) for some in slices(texts, BATCH_BYTES)]
+        # A worker outlives its task, and Arrow would keep the scratch memory for as long.
+        pa.default_memory_pool().release_unused()
+        return pa.concat_arrays(results) if results[1:] else results[0]
 
     return of_texts(F.make_valid_utf8(or_empty(text)))
 

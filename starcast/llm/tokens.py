@@ -1,8 +1,9 @@
 """Token ids by a published vocabulary, with each different word of a batch of texts encoded only once."""
 
 import os
+from array import array
 from collections.abc import Callable
-from functools import cached_property
+from functools import cached_property, partial
 from pathlib import Path
 
 import numpy as np
@@ -12,16 +13,17 @@ from pyspark.sql import Column
 from tokenizers import Tokenizer
 
 from starcast.functions.columns import ColumnOrName
-from starcast.llm.tasks import map_batches
+from starcast.llm.tasks import map_batches, slices
 
 ID_LISTS = pa.list_(pa.int32())
 ID_BYTES = 4
 
+_SPLIT_BYTES = 2 << 20
 _TEXTS_PER_CALL = 256
 # The stem ends in a Latin-1 letter, since some others normalise to a mark that would join the punctuation.
 _STEM_AND_PUNCTUATION = r"^(\pL*[A-Za-zÀ-ÖØ-öø-ÿ])([.,;:!?]+)$"
-# A text on which a tokenizer shows whether spaces, and the step from letters to punctuation, always end a token.
-_PROBE = "It's  3.5\tCafé's, no!?\n\n (x) -- ́a ΟΔΟΣ. <|endoftext|> 12 \r\n"
+# A text on which a tokenizer shows whether it can be applied to lower-cased words and their punctuation separately.
+_PROBE = "It's  3.5\tCafé's, no!?\n\n (x) -- \u0301a ΟΔΟΣ. <|endoftext|> 12 \r\n"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -29,15 +31,42 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def encode_by_part(parts: pa.ListArray, encode: Callable[[pa.StringArray], pa.ListArray]) -> pa.ListArray:
-    """For each list of strings, their ids one after another. ``encode`` sees each different string once."""
-    dictionary = pc.dictionary_encode(parts.values)
-    of_parts = encode(dictionary.dictionary).take(dictionary.indices)
-    return pa.ListArray.from_arrays(of_parts.offsets.take(parts.offsets), of_parts.values)
+def encode_by_part(
+    texts: pa.StringArray,
+    split: Callable[[pa.StringArray], pa.ListArray],
+    encode: Callable[[pa.StringArray], pa.ListArray],
+) -> pa.ListArray:
+    """For each text, the ids of the parts that it is ``split`` into. ``encode`` sees each different part once.
+
+    Texts are split a slice at a time, and of each slice only its different parts and their order are kept.
+    """
+    sliced = [
+        (parts.offsets.to_numpy().copy(), pc.dictionary_encode(parts.values))
+        for parts in map(split, slices(texts, _SPLIT_BYTES))
+    ]
+    different = pc.dictionary_encode(pa.concat_arrays([parts.dictionary for _, parts in sliced]))
+    pa.default_memory_pool().release_unused()
+    ids, places = encode(different.dictionary), different.indices
+    output, ends = array("i"), array("i", [0])
+    for offsets, parts in sliced:
+        of_parts = ids.take(places.take(parts.indices))
+        ends.extend(len(output) + of_parts.offsets.to_numpy()[offsets[1:]])
+        output.frombytes(of_parts.values.to_numpy().tobytes())
+        places = places[len(parts.dictionary) :]
+    return pa.ListArray.from_arrays(np.asarray(ends), np.asarray(output))
+
+
+def _in_calls(texts: pa.StringArray, encode: Callable[[pa.StringArray], pa.ListArray]) -> pa.ListArray:
+    chunks = [encode(texts[start : start + _TEXTS_PER_CALL]) for start in range(0, len(texts), _TEXTS_PER_CALL)]
+    return pa.chunked_array(chunks, ID_LISTS).combine_chunks()
+
+
+def _stem_and_punctuation(words: pa.StringArray) -> pa.ListArray:
+    return pc.split_pattern(pc.replace_substring_regex(words, _STEM_AND_PUNCTUATION, r"\1 \2"), " ")
 
 
 class _Encoder:
-    """One task's tokenizer. It works by words if its vocabulary marks word ends and drops white space."""
+    """One task's tokenizer. It works by words if its vocabulary marks word ends and ignores case and spacing."""
 
     def __init__(self, definition: str):
         self._definition = definition
@@ -64,33 +93,34 @@ class _Encoder:
         return self._ends_word.any() and self._by_word(probe).equals(self._each(probe))
 
     def _each(self, texts: pa.StringArray) -> pa.ListArray:
-        calls = (texts[start : start + _TEXTS_PER_CALL].to_pylist() for start in range(0, len(texts), _TEXTS_PER_CALL))
-        encoded = (self._tokenizer.encode_batch_fast(some, add_special_tokens=False) for some in calls)
-        chunks = [pa.array([one.ids for one in some], ID_LISTS) for some in encoded]
-        return pa.chunked_array(chunks, ID_LISTS).combine_chunks()
+        def encode(some: pa.StringArray) -> pa.ListArray:
+            encodings = self._tokenizer.encode_batch_fast(some.to_pylist(), add_special_tokens=False)
+            return pa.array([encoding.ids for encoding in encodings], ID_LISTS)
+
+        return _in_calls(texts, encode)
 
     def _as_one_text(self, words: pa.StringArray) -> pa.ListArray:
         """Encode words together and cut after the word ends, which is right if each word turns out to have one."""
-        ids = self._each(pa.array([" ".join(words.to_pylist())])).values
-        ends = np.flatnonzero(self._ends_word[ids.to_numpy()]) + 1
-        return pa.ListArray.from_arrays(np.append(0, ends), ids) if len(ends) == len(words) else self._each(words)
+        (encoding,) = self._tokenizer.encode_batch_fast([" ".join(words.to_numpy(False))], add_special_tokens=False)
+        ids = np.array(encoding.ids, np.int32)
+        offsets = np.flatnonzero(np.append(True, self._ends_word[ids])).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, ids) if len(offsets) == len(words) + 1 else self._each(words)
 
     def _stems_and_rests(self, parts: pa.StringArray) -> pa.ListArray:
         is_stem = pc.utf8_is_alpha(parts)
-        stems, encoded = parts.filter(is_stem), [self._each(parts.filter(pc.invert(is_stem)))]
-        encoded += [self._as_one_text(stems[at : at + _TEXTS_PER_CALL]) for at in range(0, len(stems), _TEXTS_PER_CALL)]
-        return pa.concat_arrays(encoded).take(pc.subtract(pc.rank(is_stem, tiebreaker="first"), 1))
-
-    def _words(self, words: pa.StringArray) -> pa.ListArray:
-        unpunctuated = pc.replace_substring_regex(words, _STEM_AND_PUNCTUATION, r"\1 \2")
-        return encode_by_part(pc.split_pattern(unpunctuated, " "), self._stems_and_rests)
+        stems = pc.dictionary_encode(pc.ascii_lower(parts.filter(is_stem)))
+        of_stems = _in_calls(stems.dictionary, self._as_one_text).take(stems.indices)
+        rests_first = pa.concat_arrays([self._each(parts.filter(pc.invert(is_stem))), of_stems])
+        return rests_first.take(pc.subtract(pc.rank(is_stem, tiebreaker="first"), 1))
 
     def _by_word(self, texts: pa.StringArray) -> pa.ListArray:
-        return encode_by_part(pc.ascii_split_whitespace(texts), self._words)
+        of_words = partial(encode_by_part, split=_stem_and_punctuation, encode=self._stems_and_rests)
+        return encode_by_part(texts, pc.ascii_split_whitespace, of_words)
 
     def __call__(self, texts: pa.StringArray) -> pa.BinaryArray:
         lists = self._by_word(texts) if self._works_by_word else self._each(texts)
-        return pa.array([ids.values.to_numpy().astype("<u4").tobytes() for ids in lists], pa.binary())
+        offsets, ids = lists.offsets.to_numpy() * ID_BYTES, lists.values.to_numpy().astype("<i4", copy=False)
+        return pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
 
 
 def token_ids(text: ColumnOrName, tokenizer_path: str) -> Column:
