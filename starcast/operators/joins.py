@@ -128,7 +128,7 @@ def _salted(
     """The rows with the ``hot`` ones salted, a function that repeats a table's rows to match, and the join keys."""
     if not hot:
         return rows, lambda table: table, keys
-    key_hash = row_hash(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    key_hash = row_hash(*(F.col(key).try_cast(rows.schema[key].dataType.simpleString()) for key in keys))
     salts = F.when(key_hash.isin(hot), max(shuffle_partitions(rows.sparkSession), _MIN_SALTS)).otherwise(1)
     one_salt, every_salt = F.pmod(_repeatable_noise(rows), salts), F.explode(F.sequence(F.lit(0), salts - 1))
     return (

@@ -69,6 +69,11 @@ def test_repeated_lookups_shuffle_only_the_table(shuffling_spark, key):
             assert_same_rows(joined, lookup(rows, table, key))
 
 
+def test_a_hot_key_can_be_a_struct(shuffling_spark):
+    rows = skewed_rows(shuffling_spark).selectExpr("struct(key, 1 AS never_null) AS key")
+    assert lookup(rows, materialize(rows.distinct()), "key", "inner").count() == N_ROWS
+
+
 def test_only_frequent_keys_are_hot(spark):
     assert len(HotKeys(skewed_rows(spark)).hashes(["key"])) == 2
     assert HotKeys(skewed_rows(spark)).hashes(["id"]) == []
