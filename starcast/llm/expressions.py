@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from starcast.functions.columns import ColumnOrName
 
-WORD = r"[^\x20\x09-\x0D]+"
+# In Spark's patterns white space is the space and the characters from tab to carriage return, and nothing else.
+WORD = r"\S+"
 
 
 def or_empty(text: ColumnOrName) -> Column:

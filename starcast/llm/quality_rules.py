@@ -8,6 +8,7 @@ fixed percentile, fences reject nothing from a group that has no outliers.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,11 +55,24 @@ RULES = (
 )
 
 
+def _window_hashes(words: Column) -> Column:
+    """A hash of the window at each word. Each pass joins two windows of half the length."""
+
+    def doubled(hashes: Column, length: int) -> Column:
+        following = F.slice(hashes, length + 1, F.size(hashes))
+        return F.zip_with(hashes, following, lambda first, second: F.shiftleft(first, length).bitwiseXOR(second))
+
+    hashes = F.transform(words, lambda word: F.xxhash64(word))
+    for power in range(WINDOW_WORDS.bit_length() - 1):
+        hashes = let(hashes, partial(doubled, length=2**power))
+    return hashes
+
+
 def _repeat_words(words: Column) -> Column:
     """The number of words in windows that occur twice or more."""
 
-    def window(first: Column) -> Column:
-        return F.concat_ws(" ", F.slice(words, first, WINDOW_WORDS))
+    def window(start: Column) -> Column:
+        return F.struct(F.array_join(F.slice(words, start, WINDOW_WORDS), " ").alias("words"), start.alias("start"))
 
     def twins(ordered: Column) -> Column:
         def has_twin(entry: Column, place: Column) -> Column:
@@ -71,14 +85,11 @@ def _repeat_words(words: Column) -> Column:
         gains = F.transform(starts, lambda start, place: F.least(start - F.get(starts, place - 1), F.lit(WINDOW_WORDS)))
         return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
-    def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda text, start: F.struct(text.alias("words"), start.alias("start")))
-        # Most texts repeat no window, which a hash set shows without sorting.
-        repeats = F.size(F.array_distinct(windows)) < F.size(windows)
-        return F.when(repeats, let(let(F.sort_array(placed), twins), covered)).otherwise(0)
-
-    n_windows = F.size(words) - WINDOW_WORDS + 1
-    return F.when(n_windows > 1, let(F.transform(F.sequence(F.lit(1), n_windows), window), count)).otherwise(0)
+    n_windows = F.greatest(F.size(words) - WINDOW_WORDS + 1, F.lit(0))
+    # Most texts repeat no window, which their hashes prove. Only the others have their windows spelled out and sorted.
+    may_repeat = F.size(F.array_distinct(F.slice(_window_hashes(words), 1, n_windows))) < n_windows
+    ordered = F.sort_array(F.transform(F.sequence(F.lit(1), n_windows), window))
+    return F.when(may_repeat, let(let(ordered, twins), covered)).otherwise(0)
 
 
 def text_counts(text: Column) -> Column:
@@ -102,7 +113,7 @@ def text_counts(text: Column) -> Column:
             "n_repeat_words": _repeat_words(words),
             "n_lines": F.size(lines),
             "n_echo_words": F.size(F.filter(words, lambda word, place: word == F.get(words, place - 1))),
-            "n_letters": word_chars - characters(r"[^\p{L}\p{M}\x20\x09-\x0D]"),
+            "n_letters": word_chars - characters(r"[^a-z \p{L}\p{M}\s]"),
             "n_capitals": characters(r"\p{Lu}"),
         }
         return F.struct(*(value.cast("bigint").alias(name) for name, value in counts.items()))
