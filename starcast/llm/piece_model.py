@@ -7,6 +7,9 @@ from enum import IntEnum
 from pathlib import Path
 from typing import NamedTuple
 
+# How model files write a space.
+SPACE_MARK = "▁"
+
 
 class Kind(IntEnum):
     """The kinds of pieces, numbered as in the file."""
@@ -20,7 +23,7 @@ class Kind(IntEnum):
 
 
 class Piece(NamedTuple):
-    """One entry of the vocabulary. Its place in the list is its id."""
+    """One entry of the vocabulary, with plain spaces in its text. Its place in the list is its id."""
 
     text: str
     score: float
@@ -62,6 +65,12 @@ def _settings(*messages: bytes) -> dict:
     return {number: values[-1] for number, values in _fields(b"".join(messages)).items()}
 
 
+def _piece(message: bytes) -> Piece:
+    fields = _settings(message)
+    (score,) = struct.unpack("<f", fields.get(_SCORE, bytes(4)))
+    return Piece(fields[_TEXT].decode().replace(SPACE_MARK, " "), score, Kind(fields.get(_KIND, Kind.NORMAL)))
+
+
 @dataclass(frozen=True)
 class PieceModel:
     """A unigram or BPE vocabulary with the settings of its normaliser."""
@@ -77,10 +86,7 @@ class PieceModel:
         """Read a model file, and refuse one with a setting that would be encoded wrongly."""
         model = _fields(Path(path).read_bytes())
         trainer, normalizer = _settings(*model[_TRAINER]), _settings(*model[_NORMALIZER])
-        pieces = tuple(
-            Piece(piece[_TEXT].decode(), struct.unpack("<f", piece.get(_SCORE, bytes(4)))[0], Kind(piece.get(_KIND, 1)))
-            for piece in map(_settings, model[_PIECES])
-        )
+        pieces = tuple(map(_piece, model[_PIECES]))
         algorithm = trainer.get(_ALGORITHM, _UNIGRAM)
         unsupported = {
             "word or character pieces": algorithm not in (_UNIGRAM, _BPE),

@@ -25,18 +25,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.llm.piece_model import Kind, PieceModel
+from starcast.llm.piece_model import SPACE_MARK, Kind, PieceModel
 from starcast.llm.tasks import map_batches
 from starcast.llm.tokens import ID_LISTS, encode_by_part
 
-SPACE = "▁"
 UNKNOWN_TEXT = " ⁇ "
 # How much less likely than the rarest piece a unigram model takes an unknown character to be.
 UNKNOWN_PENALTY = 10.0
 
-_CACHED_PAIRS = 1_000_000
 _LONGEST_SHARED_PREFIX = 64
-_ARC = None
+# A byte that UTF-8 never uses.
+_CUT = b"\xff"
 
 
 class Normalizer:
@@ -78,8 +77,8 @@ class Normalizer:
             text = "".join(part if place % 2 else self._rewritten(part) for place, part in enumerate(parts))
         if self._model.squeeze_spaces:
             text = re.sub(" +", " ", text).lstrip(" ")
-        text = SPACE * self._model.dummy_prefix + text.replace(" ", SPACE)
-        return text.rstrip(SPACE) if self._model.squeeze_spaces else text
+        text = " " * self._model.dummy_prefix + text.replace(SPACE_MARK, " ")
+        return text.rstrip(" ") if self._model.squeeze_spaces else text
 
 
 class _MergeSteps(dict):
@@ -89,12 +88,12 @@ class _MergeSteps(dict):
     """
 
     def __init__(self, priorities: dict[str, float]):
-        self._priorities = priorities
+        self.priorities = priorities
 
     def __missing__(self, piece: str) -> list[tuple[float, str, str]]:
         symbols, steps = list(piece), []
         while True:
-            merges = [self._priorities.get(left + right, -math.inf) for left, right in pairwise(symbols)]
+            merges = [self.priorities.get(left + right, -math.inf) for left, right in pairwise(symbols)]
             priority = max(merges, default=-math.inf)
             steps.append((priority, symbols[0], symbols[-1]))
             if priority == -math.inf:
@@ -103,18 +102,20 @@ class _MergeSteps(dict):
             symbols[place : place + 2] = [symbols[place] + symbols[place + 1]]
 
 
-class _Successors(dict):
-    """Whether the BPE automaton has the arc ``(last piece, piece)``, worked out when composition first asks."""
+class _AfterPiece(dict):
+    """A state of the BPE automaton: whether each piece may follow ``last``, worked out when composition first asks."""
 
-    def __init__(self, priorities: dict[str, float]):
-        self._priorities, self._steps = priorities, _MergeSteps(priorities)
+    __slots__ = ("_last", "_steps")
+
+    def __init__(self, last: str, steps: _MergeSteps):
+        self._last, self._steps = last, steps
 
-    def _stay_apart(self, last: str, piece: str) -> bool:
+    def _stay_apart(self, piece: str) -> bool:
         """Replay both pieces' merges in order, the leftmost of equals first, and see if one across them comes up."""
-        left, right, on_left, on_right = self._steps[last], self._steps[piece], 0, 0
+        left, right, on_left, on_right = self._steps[self._last], self._steps[piece], 0, 0
         while True:
             (left_priority, _, end), (right_priority, start, _) = left[on_left], right[on_right]
-            if left_priority < self._priorities.get(end + start, -math.inf) >= right_priority:
+            if left_priority < self._steps.priorities.get(end + start, -math.inf) >= right_priority:
                 return False
             if left_priority < right_priority:
                 on_right += 1
@@ -123,11 +124,8 @@ class _Successors(dict):
             else:
                 return True
 
-    def __missing__(self, pair: tuple[str, str]) -> bool:
-        if len(self) > _CACHED_PAIRS:
-            self.clear()
-        last, piece = pair
-        return self.setdefault(pair, bool(self._steps[piece]) and (not last or self._stay_apart(last, piece)))
+    def __missing__(self, piece: str) -> bool:
+        return self.setdefault(piece, bool(self._steps[piece]) and (not self._last or self._stay_apart(piece)))
 
 
 class Transducer:
@@ -148,24 +146,11 @@ class Transducer:
         return Normalizer(self._model)
 
     @cached_property
-    def _lexicon(self) -> dict:
-        """States map a character to the next state, and ``_ARC`` to the arc back to the root.
+    def _merge_steps(self) -> _MergeSteps:
+        return _MergeSteps(self._scores)
 
-        An arc is ``(piece, ids, weight)``, with the ids last first, since paths are read backwards.
-        """
-        root: dict = {}
-        best_score = max(0.0, *self._scores.values())
-        for text, number in self._pieces(Kind.NORMAL, Kind.USER_DEFINED).items():
-            state = root
-            for character in text:
-                state = state.setdefault(character, {})
-            weight = 1.0 if self._model.is_bpe else -self._scores.get(text, len(text) * best_score - 0.1)
-            state[_ARC] = text, [number], weight
-        return root
-
-    @cached_property
-    def _successors(self) -> _Successors | None:
-        return _Successors(self._scores) if self._model.is_bpe else None
+    def _after(self, piece: str) -> _AfterPiece | None:
+        return _AfterPiece(piece, self._merge_steps) if self._model.is_bpe else None
 
     @cached_property
     def _byte_ids(self) -> dict[int, int]:
@@ -177,22 +162,36 @@ class Transducer:
         (number,) = self._pieces(Kind.UNKNOWN).values()
         return number, UNKNOWN_PENALTY - min(self._scores.values())
 
-    def _add_fallback_arcs(self, characters: set[str]) -> None:
-        unknown_id, weight = self._unknown
-        for character in characters:
-            state = self._lexicon.setdefault(character, {})
-            if _ARC not in state:
-                ids = [self._byte_ids[byte] for byte in character.encode()] if self._byte_ids else [unknown_id]
-                state[_ARC] = character, ids[::-1], weight
+    def _lexicon(self, alphabet: set[str]) -> dict:
+        """The part of the lexicon that texts over an alphabet can reach.
+
+        A state maps a character to the next state and to the arc, if any, that leads from there back to the root:
+        ``(piece, weight, ids, automaton state)``. The ids are last first, since paths are read backwards.
+        """
+        (unknown_id, unknown_weight), best_score = self._unknown, max(0.0, *self._scores.values())
+        outputs = {}
+        for character in alphabet:
+            ids = [self._byte_ids[byte] for byte in reversed(character.encode())] if self._byte_ids else [unknown_id]
+            outputs[character] = unknown_weight, ids
+        for piece, number in self._pieces(Kind.NORMAL, Kind.USER_DEFINED).items():
+            if alphabet.issuperset(piece):
+                outputs[piece] = -self._scores.get(piece, len(piece) * best_score - 0.1), [number]
+        root: dict = {}
+        for piece, (weight, ids) in sorted(outputs.items()):
+            state = root
+            for character in piece[:-1]:
+                state, _ = state.setdefault(character, ({}, None))
+            state[piece[-1]] = {}, (piece, 1 if self._model.is_bpe else weight, ids, self._after(piece))
+        return root
 
     def _shortest_paths(self, words: list[str]) -> pa.ListArray:
         """Compose with each word in turn. What is known about the prefix shared with the word before is kept.
 
         After each character a column holds the lexicon states in the middle of a piece, each with the shortest path
-        ``(weight, last piece, its ids, path before)`` up to where that piece began. The root comes last.
+        ``(weight, automaton state, last ids, path before)`` up to where that piece began. The root comes last.
         """
-        root, successors, frozen = self._lexicon, self._successors, self._frozen
-        columns, shared = [[(root, (0.0, "", [], None))]], ""
+        root, frozen = self._lexicon(set("".join(words))), self._frozen
+        columns, shared = [[(root, (0, self._after(""), [], None))]], ""
         output, offsets = array("i"), array("i", [0])
         for word in words:
             while not word.startswith(shared):
@@ -202,16 +201,16 @@ class Transducer:
             for character in word[len(shared) :]:
                 following, least, shortest = [], math.inf, None
                 for state, path in column:
-                    state = state.get(character)
-                    if state is None:
-                        continue
-                    following.append((state, path))
-                    if _ARC in state:
-                        piece, ids, weight = state[_ARC]
-                        total = path[0] + weight
-                        if total < least and (successors is None or successors[path[1], piece]):
-                            least, shortest = total, (total, piece, ids, path)
-                column = [*following, (root, shortest)]
+                    if character in state:
+                        state, arc = state[character]
+                        if state:
+                            following.append((state, path))
+                        if arc and path[0] + arc[1] < least and (path[1] is None or path[1][arc[0]]):
+                            _, weight, ids, after = arc
+                            least = path[0] + weight
+                            shortest = least, after, ids, path
+                following.append((root, shortest))
+                column = following
                 if len(columns) <= _LONGEST_SHARED_PREFIX:
                     columns.append(column)
             shared, backwards, path = word[:_LONGEST_SHARED_PREFIX], [], column[-1][1]
@@ -227,33 +226,30 @@ class Transducer:
         """The pieces that BPE takes as they are and never merges."""
         return self._pieces(Kind.USER_DEFINED) if self._model.is_bpe else {}
 
-    def _encode_words(self, words: pa.StringArray) -> pa.ListArray:
+    def _encode_words(self, words: pa.BinaryArray) -> pa.ListArray:
         order = pc.sort_indices(words)
-        ordered = words.take(order).to_pylist()
-        self._add_fallback_arcs(set("".join(ordered)))
+        ordered = words.take(order).cast(pa.string()).to_numpy(False).tolist()
         return self._shortest_paths(ordered).take(pc.sort_indices(order))
 
     @cached_property
     def _spans_words(self) -> bool:
-        return any(SPACE in text.lstrip(SPACE) for text in self._pieces(Kind.NORMAL, Kind.USER_DEFINED))
+        return any(" " in text.lstrip(" ") for text in self._pieces(Kind.NORMAL, Kind.USER_DEFINED))
 
     @cached_property
     def _spans_lines(self) -> bool:
         return any("\n" in text for text in self._pieces(Kind.NORMAL, Kind.USER_DEFINED))
 
-    def _spaced(self, text: str) -> str:
-        """The normalised text with a plain space wherever every path has to pass through the root."""
+    def _with_cuts(self, text: str) -> bytes:
+        """The normalised text in UTF-8, cut wherever every path has to pass through the root."""
         normal = self._normalizer(text)
-        if self._frozen:
-            normal = " ".join(self._normalizer.reserved.split(normal))
-        if not self._spans_lines:
-            normal = normal.replace("\n", " \n ")
-        if self._spans_words:
-            return normal
-        return " ".join(part.replace(SPACE, f" {SPACE}").replace(f"{SPACE} ", SPACE) for part in normal.split(" "))
+        parts = map(str.encode, self._normalizer.reserved.split(normal) if self._frozen else [normal])
+        if not self._spans_words:
+            parts = (part.replace(b" ", _CUT + b" ").replace(b" " + _CUT, b" ") for part in parts)
+        utf8 = _CUT.join(parts)
+        return utf8 if self._spans_lines else utf8.replace(b"\n", _CUT + b"\n" + _CUT)
 
     def _words(self, texts: pa.StringArray) -> pa.ListArray:
-        return pc.split_pattern(pa.array([self._spaced(text.as_py()).encode() for text in texts], pa.string()), " ")
+        return pc.split_pattern(pa.array([self._with_cuts(text.as_py()) for text in texts], pa.binary()), _CUT)
 
     def encode(self, texts: pa.StringArray) -> pa.ListArray:
         """The ids of each text. Without byte fallback, a run of unknown characters is one unknown id."""
@@ -264,28 +260,28 @@ class Transducer:
         return pa.array([ids[(ids != self._unknown[0]) | (np.diff(ids, prepend=-1) != 0)] for ids in lists], ID_LISTS)
 
     @cached_property
-    def _surfaces(self) -> np.ndarray:
+    def _surfaces(self) -> pa.BinaryArray:
         """The inverted lexicon: the UTF-8 bytes that each id writes, and last those of an id that is none."""
 
         def surface(text: str, kind: Kind) -> bytes:
             if kind == Kind.BYTE:
                 return bytes([int(text[1:-1], 16)])
-            return {Kind.CONTROL: "", Kind.UNKNOWN: UNKNOWN_TEXT}.get(kind, text.replace(SPACE, " ")).encode()
+            return {Kind.CONTROL: "", Kind.UNKNOWN: UNKNOWN_TEXT}.get(kind, text).encode()
 
         surfaces = [surface(piece.text, piece.kind) for piece in self._model.pieces]
-        return np.array([*surfaces, UNKNOWN_TEXT.encode()], object)
+        return pa.array([*surfaces, UNKNOWN_TEXT.encode()])
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of some ids, without the space that the normaliser put first."""
         model, size = self._model, len(self._model.pieces)
         ids = np.where((ids >= 0) & (ids < size), ids, size)
-        parts = self._surfaces[ids].tolist()
-        for place, number in enumerate(ids if model.dummy_prefix or model.squeeze_spaces else ()):
-            prefixed = number < size and model.pieces[number].text.startswith(SPACE)
-            parts[place] = parts[place][1:] if prefixed else parts[place]
-            if parts[place] or (prefixed and not model.squeeze_spaces):
+        parts, n_dropped = self._surfaces.take(ids), 0
+        for number, part in zip(ids, parts) if model.dummy_prefix or model.squeeze_spaces else ():
+            prefixed = bool(number < size and model.pieces[number].text.startswith(" "))
+            n_dropped += prefixed
+            if len(part.as_py()) > prefixed or (prefixed and not model.squeeze_spaces):
                 break
-        return b"".join(parts).decode(errors="replace")
+        return parts.buffers()[2].to_pybytes()[n_dropped : parts.total_values_length].decode(errors="replace")
 
 
 def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
