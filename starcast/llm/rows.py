@@ -9,7 +9,7 @@ from starcast.llm.expressions import or_empty
 from starcast.operators.rows import top_k
 from starcast.sources.scratch import materialize
 
-_TICKETS_PER_STRATUM = 20
+_TICKETS_PER_STRATUM = 5
 
 
 def deal(rows: DataFrame, name: str, size: int, by: Sequence[str]) -> tuple[DataFrame, int]:
