@@ -110,10 +110,16 @@ def pseudonym_key(spark: SparkSession) -> str:
     return key or TRIAL_KEY
 
 
+def with_pseudonyms(docs: DataFrame) -> DataFrame:
+    """The documents with pseudonyms under the session's key, and with ``n_chars`` counted anew; null without a text."""
+    rewritten = pii.pseudonymize(docs, pseudonym_key(docs.sparkSession))
+    return rewritten.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
 def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document with pseudonyms in place of its personal data, and the kinds and number of those."""
     docs = corpus.documents(spark, data_dir).withColumn("replaced", pii.personal_kinds(F.col("text")))
-    return pii.pseudonymize(docs, pseudonym_key(spark)).withColumn("n_replaced", F.size("replaced").cast("bigint"))
+    return with_pseudonyms(docs).withColumn("n_replaced", F.size("replaced").cast("bigint"))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

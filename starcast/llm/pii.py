@@ -2,14 +2,16 @@
 
 A match of a known format is first validated: cards by Luhn, IBANs modulo 97, dates by the calendar, the others by
 their ranges. Its symbols then go through the keyed permutation of ``feistel`` and back into the same layout. A
-pseudonym is thus as long as its value and as valid. Equal values get equal pseudonyms in every document, however they
-are punctuated, and different values get different ones, without any shuffle or lookup table.
+pseudonym is thus written like its value and is as valid. Equal values get equal pseudonyms in every document, however
+they are written, and different values get different ones, without any shuffle or stored mapping.
 
 The network is built in the manner of FF1 but is not that standard, and the key is a literal in the query plan.
 """
 
+import calendar
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,8 +24,41 @@ _START = r"(?<![A-Za-z0-9])(?<![0-9]\.)"
 _END = r"(?![A-SU-Za-z0-9]|T(?![0-9]{2}:)|\.[0-9])"
 _DIGIT, _ALPHANUMERIC = "[0-9]", "[A-Za-z0-9]"
 
-# The years 1900 to 2099 have 17 * 4297 days, so a day is two symbols.
-_FIRST_DAY, _DAY_RADIXES = "1900-01-01", (17, 4297)
+# The countries of the IBAN registry (ISO 13616), by the length of their numbers.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+
+MONTHS = "January February March April May June July August September October November December".split()
+FIRST_YEAR, LAST_YEAR = 1900, 2099
+
+_DATE_FIELD = f"{_ALPHANUMERIC}+"
+# The days of the year as 100 * month + day, in groups that a pseudonym does not leave. The days of a group take
+# equally many digits, and all or none of them could be a month, so a pseudonym reads in the same order as its date.
+_DAY_GROUPS = [
+    [100 * month + day for month in months for day in days if day <= calendar.mdays[month]]
+    for months in (range(1, 10), range(10, 13))
+    for days in (range(1, 10), range(10, 13), range(13, 32))
+] + [[229]]
+_DAY_RANGES = [(before + 1, last) for before, last in pairwise(accumulate(map(len, _DAY_GROUPS), initial=0))]
+_LEAP_DAY_PLACE = 366
 
 
 @dataclass(frozen=True)
@@ -154,18 +189,68 @@ def _write_email(value: Column, codes: Column) -> Column:
     return F.concat(_refill(head, _ALPHANUMERIC, characters), F.substring_index(value, ".", -1))
 
 
-def _date_format(regex: str, layout: str) -> Format:
-    n_blocks, block = _DAY_RADIXES
+def _grouped_days() -> Column:
+    return F.split(F.lit(" ".join(str(day) for group in _DAY_GROUPS for day in group)), " ").cast("array<int>")
 
-    def symbols(value: Column) -> Column:
-        day = F.datediff(F.try_to_date(value, layout), F.lit(_FIRST_DAY).cast("date"))
-        halves = F.array(symbol(F.floor(day / block), 0, n_blocks - 1), symbol(day % block, 0, block - 1))
-        return F.when(day.between(0, n_blocks * block - 1), halves)
 
-    def write(_: Column, halves: Column) -> Column:
-        return F.date_format(F.date_add(F.lit(_FIRST_DAY).cast("date"), halves[0] * block + halves[1]), layout)
+def _field_order(date: Column) -> Column:
+    """The order of year, month and day. With slashes the month comes first wherever it can."""
+    month_first = date.rlike("^(?:[A-Z]|0?[1-9]/|1[0-2]/)")
+    return F.when(date.rlike("^[0-9]{4}"), "ymd").when(month_first, "mdy").otherwise("dmy")
 
-    return Format("date", regex, symbols, write)
+
+def _date_symbols(value: Column) -> Column:
+    """The year and the day's place among ``_grouped_days``. A leap day has the number of its leap year instead."""
+
+    def number(letter: Column) -> Column:
+        field = F.element_at(find_all(value, _DATE_FIELD), F.instr(_field_order(value), letter))
+        return F.coalesce(field.try_cast("int"), F.find_in_set(field, F.lit(",".join(MONTHS))))
+
+    def symbols(year: Column, place: Column) -> Column:
+        leap_year = F.when(year % 4 == 0, _in_own_range(year / 4, (FIRST_YEAR // 4 + 1, LAST_YEAR // 4)))
+        year = F.when(place == _LEAP_DAY_PLACE, leap_year).otherwise(_in_own_range(year, (FIRST_YEAR, LAST_YEAR)))
+        return _if_complete(F.array(year, _in_own_range(place, *_DAY_RANGES)))
+
+    def read(fields: Column) -> Column:
+        place = F.array_position(_grouped_days(), 100 * fields[1] + fields[2])
+        return let(place, lambda found: symbols(fields[0], found))
+
+    return let(F.transform(F.lit(list("ymd")), number), read)
+
+
+def _write_date(value: Column, numbers: Column) -> Column:
+    year = F.when(numbers[1] == _LEAP_DAY_PLACE, 4 * numbers[0]).otherwise(numbers[0])
+    month_and_day = F.element_at(_grouped_days(), numbers[1])
+    month, day = (month_and_day / 100).cast("int"), month_and_day % 100
+
+    def written_like(old: Column, letter: Column) -> Column:
+        number = F.when(letter == "y", year).when(letter == "m", month).otherwise(day).cast("string")
+        return F.when(old.rlike(_DIGIT), F.lpad(number, F.length(old), "0")).otherwise(F.lit(MONTHS)[month - 1])
+
+    fields = F.zip_with(find_all(value, _DATE_FIELD), find_all(_field_order(value), "."), written_like)
+    return _refill(value, _DATE_FIELD, fields)
+
+
+def _date_regex() -> str:
+    year, number, name = "[0-9]{4}", "[0-9]{1,2}", f"(?:{'|'.join(MONTHS)})"
+    layouts = (
+        f"{year}-{number}-{number}",
+        f"{year}/{number}/{number}",
+        f"{number}/{number}/{year}",
+        rf"{number}\.{number}\.{year}",
+        f"{number} {name} {year}",
+        f"{name} {number},? {year}",
+    )
+    return "|".join(layouts)
+
+
+def _iban_regex() -> str:
+    """Its country tells where a number ends, so a word in capitals behind it is not taken for its last group."""
+    by_length = (
+        f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}"
+        for length, countries in IBAN_COUNTRIES.items()
+    )
+    return f"(?=[A-Z]{{2}}[0-9])(?:{'|'.join(by_length)})"
 
 
 EMAIL = Format(
@@ -175,12 +260,7 @@ EMAIL = Format(
     _write_email,
 )
 NUMBER_FORMATS = (
-    Format(
-        "iban",
-        r"[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)",
-        _iban_symbols,
-        _write_iban,
-    ),
+    Format("iban", _iban_regex(), _iban_symbols, _write_iban),
     Format(
         "card",
         r"[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}",
@@ -196,11 +276,7 @@ NUMBER_FORMATS = (
     Format("phone", r"\+[2-9](?:[ .-]?[0-9]){7,14}", lambda value: _digits_after(_digits(value), 2), _write_digits),
     Format("ssn", r"[0-9]{3}-[0-9]{2}-[0-9]{4}", _social_security_symbols, _write_social_security),
     Format("ip", r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}", _address_symbols, _write_address),
-    _date_format(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", "yyyy-MM-dd"),
-    _date_format(r"[0-9]{4}/[0-9]{2}/[0-9]{2}", "yyyy/MM/dd"),
-    _date_format(r"[0-9]{2}\.[0-9]{2}\.[0-9]{4}", "dd.MM.yyyy"),
-    _date_format(r"(?:0[1-9]|1[0-2])/[0-9]{2}/[0-9]{4}", "MM/dd/yyyy"),
-    _date_format(r"[0-9]{2}/[0-9]{2}/[0-9]{4}", "dd/MM/yyyy"),
+    Format("date", _date_regex(), _date_symbols, _write_date),
 )
 
 
@@ -258,16 +334,17 @@ def personal_kinds(text: Column, number_formats: Sequence[Format] = NUMBER_FORMA
 def pseudonymize(docs: DataFrame, key: str, number_formats: Sequence[Format] = NUMBER_FORMATS) -> DataFrame:
     """Replace the e-mail addresses and the valid numbers and dates in every whole ``text`` with their pseudonyms.
 
-    Numbers are IBANs, cards, phones, social security numbers and IPv4 addresses; dates lie in 1900 to 2099. What
-    stays readable is the layout, a card's first digit, a country code, an IBAN's letters, and of an e-mail address
-    its last label and any letters outside ASCII. Matches that fail validation stay as they are.
+    Numbers are IBANs, cards, phones, social security numbers and IPv4 addresses. Dates lie in 1900 to 2099 and have
+    a numbered month or an English one. What stays readable is the layout, a card's first digit, a country code, an
+    IBAN's letters, whether a month or day has two digits, whether a day is past the 12th or a leap day, and of an
+    e-mail address its last label and any letters outside ASCII. Matches that fail validation stay as they are.
 
-    No text changes its length. A null text stays null and an empty one empty, repeated rows stay repeated, an empty
-    table stays empty, and all other columns pass through whatever their names.
+    Only the name of a month can change a text's length. A null text stays null and an empty one empty, repeated rows
+    stay repeated, an empty table stays empty, and all other columns pass through whatever their names.
     """
     return docs.withColumn("text", _replace_values(F.col("text"), number_formats, key, inverse=False))
 
 
 def reidentify(docs: DataFrame, key: str, number_formats: Sequence[Format] = NUMBER_FORMATS) -> DataFrame:
-    """Undo ``pseudonymize``. Only a day-first date with slashes is lost, if its pseudonym also reads month-first."""
+    """Undo ``pseudonymize``, given the same key and formats."""
     return docs.withColumn("text", _replace_values(F.col("text"), number_formats, key, inverse=True))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starcast.llm import corpus, jobs
 from starcast.llm.feistel import permute, symbol
-from starcast.llm.pii import personal_kinds, pseudonymize, reidentify
+from starcast.llm.pii import MONTHS, personal_kinds, pseudonymize, reidentify
 from tests.helpers import tuples
 from tests.llm.made_up import documents, prose
 
@@ -100,6 +100,33 @@ def test_different_days_get_different_days(spark):
     assert len(hidden) == len(days) and all(1900 <= day.year <= 2099 for day in hidden)
 
 
+def test_a_day_keeps_one_pseudonym_in_every_layout_and_can_be_restored(spark):
+    def written(day):
+        d, m, y, name = day.day, day.month, day.year, MONTHS[day.month - 1]
+        layouts = [str(day), f"{y}/{m}/{d}", f"{m}/{d}/{y}", f"{d}.{m}.{y}", f"{d} {name} {y}", f"{name} {d:02}, {y}"]
+        return "; ".join(layouts + [f"{d}/{m:02}/{y}"] * (d > 12))
+
+    texts = [written(date(1984, 1, 1) + timedelta(offset)) for offset in range(366)]
+    hidden = rewritten(spark, texts)
+    assert hidden == [written(date.fromisoformat(text[:10])) for text in hidden]
+    assert len(set(hidden)) == 366 and sum(a == b for a, b in zip(texts, hidden)) < 2
+    assert rewritten(spark, hidden, operator=reidentify) == texts
+
+
+def test_capitals_behind_an_iban_do_not_hide_it(spark):
+    iban, endings = "BE68 5390 0754 7034", ["", " EUR", " 2024", " BIC GKCCBEBB"]
+    hidden = rewritten(spark, [iban + ending for ending in endings])
+    assert hidden[0] != iban and hidden == [hidden[0] + ending for ending in endings]
+
+
+@pytest.mark.filterwarnings("ignore:.*anyone can undo")
+def test_characters_are_counted_anew_when_month_names_change(spark):
+    texts = [*(f"born 3 May {year}" for year in range(1980, 1990)), None]
+    counted = tuples(jobs.with_pseudonyms(documents(spark, texts)).select("text", "n_chars"))
+    assert all(n_chars == (text and len(text)) for text, n_chars in counted)
+    assert len({n_chars for _, n_chars in counted}) > 2
+
+
 def test_what_fails_validation_stays(spark):
     decoys = [
         "4111111111111112",
@@ -107,6 +134,7 @@ def test_what_fails_validation_stays(spark):
         "666-05-1120 078-00-1120",
         "192.0.2.256 1.2.3.4.5",
         "1983-02-29 1850-01-01 13/13/2001",
+        "1900-02-29 2100-01-01 31 April 2001, June 0, 2001; 0/0/2001 in May 2001",
         "a4111111111111111f version 2.0. me@home 0.4111111111111111",
     ]
     assert rewritten(spark, decoys) == decoys
