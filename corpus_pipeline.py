@@ -9,7 +9,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starcast.llm import corpus, jobs, packing, pii, simhash
+from starcast.llm import corpus, jobs, packing, simhash
 from starcast.llm.quality_classifier import drop_low_quality
 from starcast.llm.quality_rules import QualityRules
 from starcast.sources.scratch import IterationState
@@ -34,8 +34,8 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put pseudonyms in place of personal data. Every row stays, and ``n_chars`` stays true."""
-    return pii.pseudonymize(docs, jobs.pseudonym_key(spark))
+    """Put pseudonyms in place of personal data. Every row stays, and ``n_chars`` is counted anew."""
+    return jobs.with_pseudonyms(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
