@@ -128,18 +128,21 @@ def _level(slots_of: list[set[int]], slot_bytes: Sequence[int], allowed_gap: flo
         loads[light] += slot_bytes[slot]
 
 
-def assign_shards(docs: DataFrame, n_shards: int, map_folder: str, n_slots: int = N_SLOTS) -> DataFrame:
+def assign_shards(
+    docs: DataFrame, n_shards: int, map_folder: str, n_slots: int = N_SLOTS, key: Sequence[str] = RECORD_KEY
+) -> DataFrame:
     """Add ``size``, ``virtual_slot`` and ``shard`` to every row, by the map in ``map_folder``.
 
     The map is first rebalanced for these documents and saved as a new version if that changes it. A new folder
-    starts with ``n_slots`` slots.
+    starts with ``n_slots`` slots, into which the columns ``key`` are hashed. The key ``["text"]`` keeps equal texts in
+    one shard, but a group of copies that outweighs a shard then leaves the shards unequal.
 
-    Null ids and texts are hashed like any value, and a null or empty text has size 1. Rows equal in id and text share
+    Null ids and texts are hashed like any value, and a null or empty text has size 1. Rows equal in their key share
     a slot. Equally light shards are filled in order. An empty table gives an empty one and a map with equally many
     slots per shard. Other columns pass through, except that those with the three new names are replaced.
     """
     spark = docs.sparkSession
-    current = SlotMap.load(spark, map_folder) or SlotMap((None,) * n_slots)
+    current = SlotMap.load(spark, map_folder) or SlotMap((None,) * n_slots, key=tuple(key))
     slotted = docs.withColumns({"size": record_size(), "virtual_slot": current.virtual_slot()})
     edited = current.rebalanced(current.slot_bytes(slotted), n_shards)
     if edited is not current:

@@ -67,6 +67,13 @@ def test_versions_are_stored_and_copies_spread(spark, tmp_path):
     assert_same_rows(spark.read.parquet(f"{tmp_path}/shards/shard=4"), grown.where("shard = 4").drop("shard"))
 
 
+def test_a_map_keyed_by_text_keeps_copies_together_in_every_version(spark, tmp_path):
+    docs, folder = documents(spark, [prose(n % 100) for n in range(400)]), f"{tmp_path}/map"
+    for n_shards, sharded in (4, assign_shards(docs, 4, folder, key=["text"])), (5, assign_shards(docs, 5, folder)):
+        homes = set(tuples(sharded.select("text", "shard")))
+        assert len(homes) == 100 and {shard for _, shard in homes} == set(range(n_shards))
+
+
 def test_odd_and_empty_tables(odd_docs, no_docs, tmp_path):
     placed = with_positions(assign_shards(odd_docs, 3, f"{tmp_path}/odd"), ["doc_id"], "slot")
     assert placed.columns == odd_docs.columns
