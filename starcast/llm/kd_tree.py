@@ -1,44 +1,94 @@
-"""The KD-tree that a task builds over its shard of integer vectors. All arithmetic is exact."""
+"""The KD-tree that a task builds over its shard of integer vectors. All arithmetic is exact.
 
-import heapq
+Every query walks the tree in its own best-first order, but the queries of a block take their steps together. Those
+that open the same node in a step share one matrix product.
+"""
+
+from collections.abc import Iterator
 
 import numpy as np
 
-# Candidates compare as (score, -id): the higher score wins, and then the smaller id.
-Standing = tuple[int, int]
+# Lower than any score. It marks a free place in a ranking, and a node that is not on a query's frontier.
+NO_SCORE = np.iinfo(np.int64).min + 1
 
 
 class InnerProduct:
     """Scores a vector by its inner product with the query."""
 
     @staticmethod
-    def scores(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
-        """The score of each vector."""
-        return vectors @ query
+    def scores(vectors: np.ndarray, queries: np.ndarray) -> np.ndarray:
+        """For each query, the score of each vector."""
+        return queries @ vectors.T
 
     @staticmethod
-    def bounds(low: np.ndarray, high: np.ndarray, query: np.ndarray) -> np.ndarray:
-        """The score of each box's best corner."""
-        return np.where(query > 0, high, low) @ query
+    def bounds(low: np.ndarray, high: np.ndarray, queries: np.ndarray) -> np.ndarray:
+        """For each query, the score of each box's best corner."""
+        return np.maximum(queries, 0) @ high.T + np.minimum(queries, 0) @ low.T
 
 
 class Euclidean:
     """Scores a vector by its squared distance from the query, negated."""
 
     @staticmethod
-    def scores(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
-        """The score of each vector."""
-        return -np.square(vectors - query).sum(axis=1)
+    def scores(vectors: np.ndarray, queries: np.ndarray) -> np.ndarray:
+        """For each query, the score of each vector."""
+        return 2 * (queries @ vectors.T) - np.square(queries).sum(axis=1)[:, None] - np.square(vectors).sum(axis=1)
 
     @staticmethod
-    def bounds(low: np.ndarray, high: np.ndarray, query: np.ndarray) -> np.ndarray:
-        """The score of each box's nearest point."""
-        return -np.square(np.clip(query, low, high) - query).sum(axis=1)
+    def bounds(low: np.ndarray, high: np.ndarray, queries: np.ndarray) -> np.ndarray:
+        """For each query, the score of each box's nearest point."""
+        return -np.square(np.clip(queries[:, None], low, high) - queries[:, None]).sum(axis=2)
 
 
 Metric = type[InnerProduct] | type[Euclidean]
 
 
+class Rankings:
+    """The ``k`` best ``scores`` and ``ids`` of each query, best first. Equal scores go to the smaller id.
+
+    A candidate has to beat the query's floor: its kth best in other shards, if given, and later its kth best here.
+    """
+
+    def __init__(self, n_queries: int, k: int, floors: tuple[np.ndarray, np.ndarray] | None = None):
+        self.scores = np.full((n_queries, k), NO_SCORE)
+        self.ids = np.zeros((n_queries, k), np.int64)
+        self._floor_scores, self._floor_ids = map(np.array, floors or (self.scores[:, -1], self.ids[:, -1]))
+
+    def admits(self, queries: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """Whether each score and id beats the floor of its query."""
+        floors = self._floor_scores[queries]
+        return (scores > floors) | ((scores == floors) & (ids < self._floor_ids[queries]) & (scores != NO_SCORE))
+
+    def rivals(self, queries: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """Query, score and id, as three rows, of those cells of a matrix of scores that beat their query's floor."""
+        rows, columns = np.divmod(np.flatnonzero(scores >= self._floor_scores[queries, None]), len(ids))
+        candidates = np.array([queries[rows], scores[rows, columns], ids[columns]])
+        return candidates[:, self.admits(*candidates)]
+
+    def add(self, queries: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
+        """Rank candidates among those found before, and raise the floors."""
+        changed, k = np.unique(queries), self.scores.shape[1]
+        queries = np.append(queries, changed.repeat(k))
+        scores, ids = np.append(scores, self.scores[changed]), np.append(ids, self.ids[changed])
+        order = np.lexsort((ids, -scores, queries))
+        best = order[np.searchsorted(queries[order], changed)[:, None] + np.arange(k)]
+        self.scores[changed], self.ids[changed] = scores[best], ids[best]
+        full = changed[self.scores[changed, -1] != NO_SCORE]
+        self._floor_scores[full], self._floor_ids[full] = self.scores[full, -1], self.ids[full, -1]
+
+
+def _by_node(nodes: np.ndarray, queries: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    order = np.argsort(nodes)
+    different, starts = np.unique(nodes[order], return_index=True)
+    return zip(different.tolist(), np.split(queries[order], starts[1:]))
+
+
+def _exact_type(vectors: np.ndarray, queries: np.ndarray) -> type:
+    """Doubles, which multiply far faster than integers, wherever they hold every partial sum of a score exactly."""
+    largest = max(int(np.abs(matrix).max(initial=0)) for matrix in (vectors, queries))
+    return np.float64 if vectors.shape[1] * (2 * largest) ** 2 < 2**53 else np.int64
+
+
 class KDTree:
     """Vectors split again and again at the median of their widest coordinate, each part with its tightest box.
 
@@ -49,13 +99,13 @@ class KDTree:
         self.first_leaf = 1 << max(0, (len(ids) // leaf_size).bit_length() - 1)
         self.low = np.zeros((2 * self.first_leaf, vectors.shape[1]), np.int64)
         self.high = np.zeros_like(self.low)
-        self.least_id = [0] * (2 * self.first_leaf)
+        self.least_id = np.zeros(2 * self.first_leaf, np.int64)
         self.leaves: dict[int, tuple[np.ndarray, np.ndarray]] = {}
         self.leaves_read = 0
         self._build(1, ids, vectors)
 
     def _build(self, node: int, ids: np.ndarray, vectors: np.ndarray) -> None:
-        self.low[node], self.high[node], self.least_id[node] = vectors.min(axis=0), vectors.max(axis=0), int(ids.min())
+        self.low[node], self.high[node], self.least_id[node] = vectors.min(axis=0), vectors.max(axis=0), ids.min()
         if node >= self.first_leaf:
             self.leaves[node] = ids, vectors
             return
@@ -65,36 +115,49 @@ class KDTree:
             self._build(child, ids[half], vectors[half])
 
     def search(
-        self, query: np.ndarray, k: int, metric: Metric, floor: Standing | None = None, skip_id: int | None = None
-    ) -> list[Standing]:
-        """The ``k`` best vectors that beat ``floor`` and whose id is not ``skip_id``, best first.
-
-        Nodes are opened in the order of the best standing that their box allows. The kth best found so far raises
-        the floor, and the search ends at the first node that cannot beat it.
+        self,
+        queries: np.ndarray,
+        k: int,
+        metric: Metric,
+        floors: tuple[np.ndarray, np.ndarray] | None = None,
+        skip_ids: np.ndarray | None = None,
+    ) -> Rankings:
+        """For each query the ``k`` best vectors that beat its score and id in ``floors`` and lack its id to skip.
+
+        A query opens nodes in the order of the best score that their box allows, and then of their least id. Its kth
+        best so far raises its floor, and it stops at the first node that cannot beat that.
         """
-        best: list[Standing] = []
-        frontier: list[tuple[int, int, int]] = []
-
-        def reach(first: int, last: int) -> None:
-            bounds = metric.bounds(self.low[first : last + 1], self.high[first : last + 1], query)
-            for node, bound in enumerate(bounds.tolist(), start=first):
-                heapq.heappush(frontier, (-bound, self.least_id[node], node))
-
-        reach(1, 1)
-        while frontier:
-            negated_bound, least_id, node = heapq.heappop(frontier)
-            if floor and (-negated_bound, -least_id) <= floor:
-                break
-            if node < self.first_leaf:
-                reach(2 * node, 2 * node + 1)
-                continue
-            self.leaves_read += 1
-            ids, vectors = self.leaves[node]
-            scores = metric.scores(vectors, query)
-            rivals = np.flatnonzero(scores >= floor[0]) if floor else np.arange(len(ids))
-            if len(rivals):
-                found = zip(scores[rivals].tolist(), ids[rivals].tolist())
-                standings = ((score, -vec_id) for score, vec_id in found if vec_id != skip_id)
-                best = sorted([*best, *(one for one in standings if not floor or one > floor)], reverse=True)[:k]
-                floor = best[-1] if len(best) == k else floor
-        return best
+        number = _exact_type(np.array([self.low[1], self.high[1]]), queries)
+        queries, low, high = (matrix.astype(number) for matrix in (queries, self.low, self.high))
+        leaves = {node: (ids, vectors.astype(number)) for node, (ids, vectors) in self.leaves.items()}
+        rankings, searching = Rankings(len(queries), k, floors), np.arange(len(queries))
+
+        # The frontier has one column per node, by least id, so the first of a row's highest bounds is its best node.
+        node_in = np.argsort(self.least_id)
+        column_of = np.argsort(node_in)
+        frontier = np.full((len(queries), len(node_in)), NO_SCORE)
+
+        def reach(nodes: slice, asking: np.ndarray) -> None:
+            frontier[asking[:, None], column_of[nodes]] = metric.bounds(low[nodes], high[nodes], queries[asking])
+
+        def read(leaf: int, asking: np.ndarray) -> np.ndarray:
+            ids, vectors = leaves[leaf]
+            self.leaves_read += len(asking)
+            found = rankings.rivals(asking, metric.scores(vectors, queries[asking]).astype(np.int64), ids)
+            return found if skip_ids is None else found[:, found[2] != skip_ids[found[0]]]
+
+        reach(slice(1, 2), searching)
+        while len(searching):
+            nodes = node_in[frontier[searching].argmax(axis=1)]
+            hopeful = rankings.admits(searching, frontier[searching, column_of[nodes]], self.least_id[nodes])
+            searching, nodes = searching[hopeful], nodes[hopeful]
+            frontier[searching, column_of[nodes]] = NO_SCORE
+            candidates = []
+            for node, asking in _by_node(nodes, searching):
+                if node in leaves:
+                    candidates.append(read(node, asking))
+                else:
+                    reach(slice(2 * node, 2 * node + 2), asking)
+            if candidates:
+                rankings.add(*np.hstack(candidates))
+        return rankings

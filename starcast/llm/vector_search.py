@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from starcast.functions.columns import ColumnOrName, as_column
-from starcast.llm.kd_tree import InnerProduct, KDTree, Metric
+from starcast.llm.kd_tree import NO_SCORE, InnerProduct, KDTree, Metric
 from starcast.llm.rows import deal
 from starcast.operators.rows import top_k
 from starcast.sources.scratch import materialize
@@ -48,16 +48,18 @@ def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
     return matrix
 
 
-def _search_shard(shard: pa.Table, block: pa.Table, k: int, metric: Metric, leaf_size: int) -> pa.Table:
-    found = []
-    if shard.num_rows and block.num_rows:
-        width = max(1, *(pc.max(pc.list_value_length(table["vector"])).as_py() for table in (shard, block)))
-        tree = KDTree(shard["vec_id"].to_numpy(), _matrix(shard["vector"], width), leaf_size)
-        for query, vector in zip(block.drop_columns("vector").to_pylist(), _matrix(block["vector"], width)):
-            floor = None if query["kth_id"] is None else (query["kth_score"], -query["kth_id"])
-            for score, negated_id in tree.search(vector, k, metric, floor, query["own_id"]):
-                found.append({"query_id": query["query_id"], "vec_id": -negated_id, "score": score})
-    return pa.Table.from_pylist(found, _CANDIDATES)
+def _search_shard(
+    shard: pa.Table, block: pa.Table, k: int, metric: Metric, skip_own_id: bool, leaf_size: int
+) -> pa.Table:
+    if not shard.num_rows or not block.num_rows:
+        return _CANDIDATES.empty_table()
+    width = max(1, *(pc.max(pc.list_value_length(table["vector"])).as_py() for table in (shard, block)))
+    tree = KDTree(shard["vec_id"].to_numpy(), _matrix(shard["vector"], width), leaf_size)
+    query_ids = block["query_id"].to_numpy()
+    floors = block["kth_score"].fill_null(NO_SCORE).to_numpy(), block["kth_id"].fill_null(0).to_numpy()
+    best = tree.search(_matrix(block["vector"], width), k, metric, floors, query_ids if skip_own_id else None)
+    found = np.nonzero(best.scores != NO_SCORE)
+    return pa.table([query_ids[found[0]], best.ids[found], best.scores[found]], schema=_CANDIDATES)
 
 
 def _each_of(first: int, end: int) -> Column:
@@ -93,8 +95,7 @@ def exact_top_k(
     shards, n_shards = deal(usable(vectors, "vec_id"), "shard", shard_rows, ["vec_id"])
     distinct_queries = usable(queries, "query_id").groupBy("query_id").agg(F.min("vector").alias("vector"))
     blocks, n_blocks = deal(distinct_queries, "block", block_rows, ["query_id"])
-    blocks = blocks.withColumn("own_id", F.when(F.lit(skip_own_id), F.col("query_id")))
-    search = partial(_search_shard, k=k, metric=metric, leaf_size=leaf_size)
+    search = partial(_search_shard, k=k, metric=metric, skip_own_id=skip_own_id, leaf_size=leaf_size)
 
     best = small_table(vectors.sparkSession, [], "query_id bigint, vec_id bigint, score bigint, rank int")
     first = 0
