@@ -17,6 +17,9 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression makes wide aggregates slow to declare.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # No batch takes a Python worker ten minutes. One that is silent for so long has stalled, and its task is retried.
+    "spark.sql.execution.pyspark.udf.idleTimeoutSeconds": "600",
+    "spark.sql.execution.pyspark.udf.killOnIdleTimeout": "true",
 }
 
 
