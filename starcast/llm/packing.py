@@ -2,7 +2,8 @@
 
 Only documents longer than a sequence are cut. The pieces are dealt at random into pools of bounded size, so every
 pool has the corpus's mix of lengths whatever its sources or copies, and a task packs each pool with ``bin_search``.
-Splitting the problem costs less than one sequence per pool of some thousands.
+Splitting the problem costs less than one sequence per pool of some thousands. The task sees only lengths, and the
+places that it finds are joined back to the pieces.
 """
 
 from collections import defaultdict
@@ -11,16 +12,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from starcast.llm.bin_search import best_fit_decreasing, improve_by_swaps
 from starcast.llm.rows import deal
 from starcast.llm.tokens import ID_BYTES, token_ids
+from starcast.sources.scratch import materialize
 
 CAPACITY = 4096
 POOL_PIECES = 16_384
 
 _SEQUENCES_PER_POOL = 2**32
+_PLACES = "number bigint, sequence_id bigint, offset bigint"
 
 
 def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = CAPACITY) -> DataFrame:
@@ -38,6 +40,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int
 
 
 def _pack_pool(pool: pa.Table, capacity: int) -> pa.Table:
+    pool = pool.sort_by([("order", "ascending"), ("number", "ascending")])
     lengths = pool["length"].to_pylist()
     if not all(length and 0 < length <= capacity for length in lengths):
         raise ValueError(f"every piece must have a length from 1 to {capacity}")
@@ -52,7 +55,7 @@ def _pack_pool(pool: pa.Table, capacity: int) -> pa.Table:
             row = rows_of_length[length].pop()
             sequence_ids[row], offsets[row] = sequence_id, offset
             offset += length
-    return pa.table({"row": pool["row"], "sequence_id": sequence_ids, "offset": offsets})
+    return pa.table({"number": pool["number"], "sequence_id": sequence_ids, "offset": offsets})
 
 
 def pack(pieces: DataFrame, capacity: int = CAPACITY, pool_pieces: int = POOL_PIECES) -> DataFrame:
@@ -62,11 +65,12 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, pool_pieces: int = POOL_PI
     two new names are replaced. Pieces of equal length are placed by a hash of their ids, so a retried task places
     them alike. Repeated rows each get a place, and an empty table gives an empty one.
     """
-    rows = pieces.select("length", F.xxhash64("doc_id", "piece").alias("order"), F.struct("*").alias("row"))
-    pools, _ = deal(rows, "pool", pool_pieces, ["order"])
-    places = StructField("sequence_id", LongType()), StructField("offset", LongType())
-    schema = StructType([StructField("row", pools.schema["row"].dataType), *places])
-    packed = pools.groupBy("pool").applyInArrow(lambda pool: _pack_pool(pool.sort_by("order"), capacity), schema)
+    # ``deal`` stores the rows, which fixes their numbers.
+    number, order = F.monotonically_increasing_id().alias("number"), F.xxhash64("doc_id", "piece").alias("order")
+    pools, _ = deal(pieces.select(number, order, "length", F.struct("*").alias("row")), "pool", pool_pieces, ["order"])
+    places = pools.drop("row").groupBy("pool").applyInArrow(lambda pool: _pack_pool(pool, capacity), _PLACES)
+    # Hashing the places per partition spares the token ids a sort.
+    packed = pools.select("number", "row").join(materialize(places).hint("shuffle_hash"), "number")
     placed = F.col("row").withField("sequence_id", F.col("sequence_id")).withField("offset", F.col("offset"))
     return packed.select(placed.alias("row")).select("row.*")
 
