@@ -14,9 +14,6 @@ from starcast.llm.quality_classifier import drop_low_quality
 from starcast.llm.quality_rules import QualityRules
 from starcast.sources.scratch import IterationState
 
-# The pieces carry their ids, so this keeps a task's pool within 64 MB.
-POOL_PIECES = 4096
-
 
 def keep_well_scored(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier, fitted on the folder's labels, rejects. Without usable labels all documents stay."""
@@ -40,7 +37,7 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every piece of every document, with its token ids, a place in a training sequence."""
-    packed = packing.pack(jobs.token_pieces(docs), pool_pieces=POOL_PIECES)
+    packed = packing.pack(jobs.token_pieces(docs))
     return packed.select(*packed.drop("ids").columns, "ids")
 
 
