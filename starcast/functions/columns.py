@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
-# The ends of the rating scale, in stars.
+# The ends of the rating scale, in stars, and its levels.
 MIN_RATING = 0.5
 MAX_RATING = 5.0
+STAR_LEVELS = tuple(halves / 2 for halves in range(1, 11))
 
 
 def as_column(column: ColumnOrName) -> Column:

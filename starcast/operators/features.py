@@ -4,6 +4,7 @@ A *user-day* is all that one user rated around one midnight. Features of time an
 per user-day, and only then joined to the ratings. The functions expect rows with a rating and a time.
 """
 
+from collections.abc import Callable
 from dataclasses import astuple, dataclass
 from functools import cached_property
 from typing import Literal
@@ -16,6 +17,7 @@ from starcast.functions.time import BIN_DAYS, MAX_BINS, day_to_date, nearest_day
 from starcast.operators.joins import HotKeys, lookup, measured
 from starcast.operators.profile import with_genres
 from starcast.sources.editions import Edition
+from starcast.sources.observed import store_and_observe
 from starcast.sources.scratch import materialize
 from starcast.sources.tables import small_table
 
@@ -179,7 +181,7 @@ def with_model_keys(
 class FeatureSpace:
     """What the features learn from a development set: its user-days, its day-to-bin table and two scalers.
 
-    The user-days matter only for that set itself, so a saved space does not keep them.
+    The user-days matter only for that set itself, so a saved space need not have them.
     """
 
     days: DataFrame | None
@@ -188,16 +190,19 @@ class FeatureSpace:
     frequency: Scaler
 
     @classmethod
-    def fit(cls, ratings: DataFrame) -> "FeatureSpace":
-        """Learn from one pass over ``ratings``. The frequency scaler counts each user-day once, whatever its size."""
+    def fit(cls, ratings: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize) -> "FeatureSpace":
+        """Learn from one pass over ``ratings``, whose user-days go to ``store``.
+
+        The frequency scaler counts each user-day once, whatever its size.
+        """
         rating, n = F.col("rating"), F.sum("day_count")
         figures = {"total": F.sum(rating), "squares": F.sum(rating**2), "low": F.min(rating), "high": F.max(rating)}
         per_day = [F.count("*").alias("day_count"), *(figure.alias(name) for name, figure in figures.items())]
-        days = materialize(with_rating_day(ratings).groupBy(*USER_DAY).agg(*per_day))
+        days = with_rating_day(ratings).groupBy(*USER_DAY).agg(*per_day)
         variance = F.try_divide(F.sum("squares") - F.sum("total") ** 2 / n, n - 1)
         deviation = F.when(F.min("low") < F.max("high"), F.sqrt(F.abs(variance))).when(n > 1, 0.0)
         scalers = F.struct(F.zeroifnull(n), F.sum("total") / n, deviation), Scaler.aggregate(F.ln("day_count"))
-        of_ratings, of_counts, first_day = days.agg(*scalers, F.min("epoch_day")).first()
+        days, (of_ratings, of_counts, first_day) = store_and_observe(days, [*scalers, F.min("epoch_day")], store)
         bins = materialize(time_bins(days, first_day=first_day))
         return cls(days.drop(*figures), bins, Scaler(*of_ratings), Scaler(*of_counts))
 
@@ -234,9 +239,10 @@ class FeatureSpace:
 
     @classmethod
     def load(cls, edition: Edition) -> "FeatureSpace":
-        """The space whose ``tables`` were written into an edition."""
+        """The space whose ``tables`` were written into an edition, with the ``user_days`` there if it has them."""
         scalers = (Scaler.from_table(edition.read(name)) for name in ("rating_scaler", "frequency_scaler"))
-        return cls(None, edition.read("time_bins"), *scalers)
+        days = edition.read("user_days").select(*USER_DAY, "day_count") if "user_days" in edition.schemas else None
+        return cls(days, edition.read("time_bins"), *scalers)
 
     def _with_z_scores(self, rows: DataFrame, rating: Scaler) -> DataFrame:
         return rows.withColumns(
