@@ -15,9 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.columns import add_up, double
-from starcast.operators.joins import HotKeys, lookup
+from starcast.operators.joins import HotKeys, fits_broadcast, lookup, lookup_in_place, shuffle_partitions
 from starcast.operators.rows import stack
+from starcast.sources.buckets import Buckets
 from starcast.sources.editions import Edition
+from starcast.sources.observed import store_and_observe
 from starcast.sources.scratch import materialize
 
 DEFAULT_LAMBDA = 5.0
@@ -50,18 +52,23 @@ def as_totals(ratings: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class BiasModel:
-    """A fit to ``n`` ratings with mean ``mu``. ``effects`` maps each key column to a table ``key, n, value``."""
+    """A fit to ``n`` ratings with mean ``mu``. ``effects`` maps each key column to a table ``key, n, value``.
+
+    The tables of the keys ``in_buckets`` are stored so that scoring joins them where they lie.
+    """
 
     n: int
     mu: float | None
     lam: float
     effects: dict[str, DataFrame]
+    in_buckets: frozenset[str] = frozenset()
 
     def with_effects(self, rows: DataFrame, hot_keys: HotKeys | None = None) -> DataFrame:
         """Add each row's effects, each null if its key value was not fitted."""
         hot_keys = hot_keys or HotKeys(rows, *self.effects)
         for key, table in self.effects.items():
-            rows = lookup(rows, table.select(key, F.col("value").alias(effect_column(key))), key, hot_keys=hot_keys)
+            join = lookup_in_place if key in self.in_buckets else lookup
+            rows = join(rows, table.select(key, F.col("value").alias(effect_column(key))), key, hot_keys=hot_keys)
         return rows
 
     def prediction(self, fill_missing: bool = False) -> Column:
@@ -84,18 +91,28 @@ class BiasModel:
         }
         return stack("effect", tables)
 
-    def save(self, edition: Edition, name: str = "model", **other_tables: DataFrame) -> None:
-        """Write the model into an edition, side by side with any other tables that belong to it."""
-        effects = {f"{name}/{effect_name(key)}": table for key, table in self.effects.items()}
-        edition.write_all({**effects, **other_tables})
+    def save(
+        self, edition: Edition, name: str = "model", buckets: int | None = None, **other_tables: DataFrame
+    ) -> None:
+        """Write the model into an edition, side by side with any other tables that belong to it.
+
+        Movie and user effects go into so many ``buckets``. Without a count, only those that are too large to broadcast
+        do, into one bucket per shuffle partition.
+        """
+        names = {key: f"{name}/{effect_name(key)}" for key in self.effects}
+        for key, table in self.effects.items():
+            if key in MOVIE_AND_USER and (buckets or not fits_broadcast(table)):
+                edition.buckets[names[key]] = Buckets(key, buckets or shuffle_partitions(edition.spark))
+        edition.write_all({names[key]: table for key, table in self.effects.items()} | other_tables)
         edition.notes[name] = {"n": self.n, "mu": self.mu, "lam": self.lam, "keys": list(self.effects)}
 
     @classmethod
     def load(cls, edition: Edition, name: str = "model") -> "BiasModel":
         """The model that ``save`` wrote."""
         notes = edition.notes[name]
-        effects = {key: edition.read(f"{name}/{effect_name(key)}") for key in notes["keys"]}
-        return cls(notes["n"], notes["mu"], notes["lam"], effects)
+        names = {key: f"{name}/{effect_name(key)}" for key in notes["keys"]}
+        in_buckets = frozenset(key for key in names if names[key] in edition.buckets)
+        return cls(notes["n"], notes["mu"], notes["lam"], {key: edition.read(names[key]) for key in names}, in_buckets)
 
 
 @dataclass(frozen=True)
@@ -215,8 +232,8 @@ def first_effect(totals: DataFrame, key: str, lams: Sequence[float]) -> tuple[in
 
     One pass gives that effect, the mean, and the key's hot values.
     """
-    levels = materialize(totals.groupBy(key).agg(F.sum("n").alias("n"), F.sum("total").alias("total")))
-    n, mu = levels.selectExpr("coalesce(sum(n), 0)", "sum(total) / sum(n)").first()
+    levels = totals.groupBy(key).agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+    levels, (n, mu) = store_and_observe(levels, ["coalesce(sum(n), 0)", "sum(total) / sum(n)"])
     residuals = Residuals.of_totals(totals, mu, lams)
     residuals.hot_keys.asking(HotKeys(levels, weight="n"), key)
     return n, residuals, Residuals.of_totals(levels, mu, lams).effect(key)

@@ -94,9 +94,10 @@ class Recommender:
             self.model.prediction(fill_missing=True).alias("pred_filled"),
         )
 
-    def save(self, edition: Edition) -> None:
-        """Write the effects, the scaler and the day-to-bin table into one edition."""
-        self.model.save(edition, time_bins=self.bins, rating_scaler=self.scaler.to_table(edition.spark))
+    def save(self, edition: Edition, buckets: int | None = None) -> None:
+        """Write the effects, as ``BiasModel.save`` does, the scaler and the day-to-bin table into one edition."""
+        scaler = self.scaler.to_table(edition.spark)
+        self.model.save(edition, buckets=buckets, time_bins=self.bins, rating_scaler=scaler)
 
     @classmethod
     def load(cls, edition: Edition) -> "Recommender":

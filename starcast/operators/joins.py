@@ -177,6 +177,26 @@ def lookup(
     return join_on(rows, repeat(table), keys, how, null_safe).drop(_SALT)
 
 
+def lookup_in_place(rows: DataFrame, table: DataFrame, key: str, hot_keys: HotKeys | None = None) -> DataFrame:
+    """A left ``lookup`` in a table that is stored in buckets by a unique bigint key. Only the rows are shuffled.
+
+    A salt would undo the buckets. Instead the few hot keys' values are broadcast, and their rows go to arbitrary
+    buckets, where whatever they find is ignored.
+    """
+    hot = (hot_keys or HotKeys(rows)).hashes(key)
+    if not hot:
+        return join_on(rows, table.hint("merge"), [key], null_safe=False)
+    hot_row = row_hash(F.col(key).try_cast(rows.schema[key].dataType)).isin(hot)
+    names = [name for name in table.columns if name != key]
+    few = materialize(table.where(hot_row).select(key, F.struct(*names).alias("_hot")))
+    rest = table.select(F.col(key).alias("_route"), F.struct(*names).alias("_cold"))
+    routed = rows.withColumn("_route", F.when(hot_row, _repeatable_noise(rows)).otherwise(F.col(key)))
+    joined = join_on(routed, rest.hint("merge"), ["_route"], null_safe=False)
+    joined = join_on(joined, F.broadcast(few), [key], null_safe=False)
+    found = F.when(hot_row, F.col("_hot")).otherwise(F.col("_cold"))
+    return joined.select(*rows.columns, *(found[name].alias(name) for name in names))
+
+
 class RepeatedLookups(AbstractContextManager):
     """``lookup`` for an iterative job, which joins the same stored rows to ever new tables on keys without nulls.
 

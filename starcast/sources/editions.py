@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from starcast.sources import files
+from starcast.sources.buckets import Buckets, read_buckets, write_buckets
 from starcast.sources.scratch import side_by_side
 
 _EDITION_NAME = re.compile(r"edition-([0-9]+)-[0-9a-f]+")
@@ -29,7 +30,10 @@ _MANIFEST = "_manifest.json"
 
 @dataclass(frozen=True)
 class Edition:
-    """Parquet tables that belong together, and ``notes``, a few JSON values saved with them."""
+    """Parquet tables that belong together, and ``notes``, a few JSON values saved with them.
+
+    A table that has a key and a count in ``buckets`` is written and read in that layout.
+    """
 
     spark: SparkSession
     path: str
@@ -37,6 +41,7 @@ class Edition:
     schemas: dict[str, dict] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
     subfolders: dict[str, str] = field(default_factory=dict)
+    buckets: dict[str, Sequence] = field(default_factory=dict)
     made_here: files.NewFolder | None = None
 
     def location(self, name: str) -> str:
@@ -45,11 +50,17 @@ class Edition:
 
     def read(self, name: str) -> DataFrame:
         """One table, with the schema it was written with."""
-        return self.spark.read.schema(StructType.fromJson(self.schemas[name])).parquet(self.location(name))
+        path, schema = self.location(name), StructType.fromJson(self.schemas[name])
+        if name in self.buckets:
+            return read_buckets(self.spark, path, schema, Buckets(*self.buckets[name]))
+        return self.spark.read.schema(schema).parquet(path)
 
     def write(self, name: str, table: DataFrame) -> DataFrame:
         """Write one table and return it as read back."""
-        table.write.parquet(self.location(name))
+        if name in self.buckets:
+            write_buckets(table, self.location(name), Buckets(*self.buckets[name]))
+        else:
+            table.write.parquet(self.location(name))
         self.schemas[name] = table.schema.jsonValue()
         return self.read(name)
 
@@ -67,6 +78,18 @@ class Edition:
             files.make_folder(self.spark, self.location(name))
         return {name: self.read(name) for name in names}
 
+    def link(self, other: "Edition", way: str) -> None:
+        """Make the tables and notes of another edition, which lies at the relative path ``way``, part of this one."""
+        self.subfolders.update({name: f"{way}/{other.subfolders.get(name, name)}" for name in other.schemas})
+        self.schemas.update(other.schemas)
+        self.buckets.update(other.buckets)
+        self.notes.update(other.notes)
+
+    def size(self) -> int:
+        """The bytes in the edition's own folder, without its manifest."""
+        names = set(files.list_names(self.spark, self.path)) - {_MANIFEST}
+        return sum(files.size(self.spark, f"{self.path}/{name}") for name in names)
+
     def retract(self) -> None:
         """Remove an edition that ``publish`` made in this run."""
         self.made_here.remove()
@@ -85,7 +108,7 @@ def publish(spark: SparkSession, folder: str) -> Iterator[Edition]:
     made = files.NewFolder(spark, folder, f"edition-{number:06d}")
     edition = Edition(spark, made.path, number, made_here=made)
     yield edition
-    manifest = {"schemas": edition.schemas, "notes": edition.notes, "subfolders": edition.subfolders}
+    manifest = {part: getattr(edition, part) for part in ("schemas", "notes", "subfolders", "buckets")}
     files.create_text(spark, edition.location(_MANIFEST), json.dumps(manifest, indent=1))
 
 
