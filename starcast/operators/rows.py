@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcast.functions.columns import ColumnOrName
-from starcast.operators.joins import shuffle_partitions
+from starcast.operators.joins import join_on, measured, shuffle_partitions
 from starcast.sources.scratch import materialize
 
 REPEATS_PER_TASK = 10_000
@@ -58,6 +58,19 @@ def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> Da
     return ranged.join(F.broadcast(shifts), "_range").select(*rows.columns, F.expr("_id + _shift").alias(name))
 
 
+def running_total(rows: DataFrame, weight: str, order: Sequence[str], name: str, by: Sequence[str] = ()) -> DataFrame:
+    """Add the sum of ``weight`` over the rows of a group up to and including each row, in a total ``order``.
+
+    Groups are cut into range partitions. A task sums along one range, and starts from the total of those before it.
+    """
+    ranged = materialize(rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()))
+    totals = ranged.groupBy(*by, "_range").agg(F.sum(weight).alias("_total"))
+    start = F.sum("_total").over(Window.partitionBy(*by).orderBy("_range")) - F.col("_total")
+    starts = measured(totals.select(*by, "_range", start.alias("_start")))
+    inside = F.sum(weight).over(Window.partitionBy(*by, "_range").orderBy(*order))
+    return join_on(ranged, starts, [*by, "_range"]).select(*rows.columns, (F.col("_start") + inside).alias(name))
+
+
 def repeat_rows(rows: DataFrame, times: str, name: str, per_task: int = REPEATS_PER_TASK) -> DataFrame:
     """Repeat each row as often as its column ``times`` says, numbering the repeats from 1 in a new column.
 
