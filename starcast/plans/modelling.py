@@ -9,10 +9,14 @@ from starcast.models import bias, evaluation
 from starcast.models.bias import DEFAULT_LAMBDA, BiasModel, fit_effects
 from starcast.models.five_effects import Recommender, fit_five_effects
 from starcast.models.refresh import base_edition, effect_changes, refresh_saved_model
+from starcast.models.trial import Trial, gain_intervals
+from starcast.operators.bootstrap import REPLICATES
 from starcast.operators.features import FeatureSpace, Scaler
 from starcast.operators.histograms import histogram
-from starcast.operators.profile import with_genres
-from starcast.operators.rows import complete, starred
+from starcast.operators.joins import shuffle_partitions
+from starcast.operators.normality import anderson_darling
+from starcast.operators.profile import subject_averages, with_genres
+from starcast.operators.rows import complete, starred, with_blank_rows
 from starcast.operators.splits import drop_cold_start
 from starcast.sources import tables
 from starcast.sources.editions import current_edition, is_published, publish
@@ -28,9 +32,11 @@ def _fit(spark: SparkSession, data_dir: str, lam: float = DEFAULT_LAMBDA) -> Rec
     return Recommender.fit(complete(tables.ratings(spark, data_dir)), tables.movies(spark, data_dir), lam)
 
 
-def _train_and_load(spark: SparkSession, data_dir: str, output: str | None, lam: float) -> Recommender:
+def _train_and_load(
+    spark: SparkSession, data_dir: str, output: str | None, lam: float, buckets: int | None = None
+) -> Recommender:
     with publish(spark, output_folder(spark, output, "bias-model")) as edition:
-        _fit(spark, data_dir, lam).save(edition)
+        _fit(spark, data_dir, lam).save(edition, buckets)
     return Recommender.load(edition)
 
 
@@ -51,6 +57,16 @@ def effect_histograms(spark: SparkSession, data_dir: str, bins: int = 35, lam: f
     return histogram(levels, "value", bins, ["effect"], _EFFECT_RESOLUTION).withColumnRenamed("bin", "slot")
 
 
+def large_sample_normality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test, at any size, whether the means of movies and of active users, and the five plain effects, are normal."""
+    means = subject_averages(complete(tables.ratings(spark, data_dir)))
+    means = means.selectExpr("concat(subject, '_average') AS subject", "avg_rating AS value")
+    means, plain = side_by_side(spark, [partial(materialize, means), partial(_fit, spark, data_dir, lam=0.0)])
+    subjects = ["movie_average", "user_average", *map(bias.effect_name, bias.FIVE_KEYS)]
+    values = with_blank_rows(means.union(plain.model.levels().select("effect", "value")), "subject", subjects)
+    return anderson_darling(values, "value", ["subject"]).drop("p_value")
+
+
 def shrinkage_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each movie, user and genre effect before and after regularisation, in z units."""
     ratings, movies = complete(tables.ratings(spark, data_dir)), tables.movies(spark, data_dir)
@@ -60,10 +76,17 @@ def shrinkage_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_bias_model(
-    spark: SparkSession, data_dir: str, output: str | None = None, lam: float = DEFAULT_LAMBDA
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    lam: float = DEFAULT_LAMBDA,
+    buckets: int | None = None,
 ) -> DataFrame:
-    """Fit and publish the regularised five-effect model; return its effects in z units and its scaler, as loaded."""
-    saved = _train_and_load(spark, data_dir, output, lam)
+    """Fit and publish the regularised five-effect model; return its effects in z units and its scaler, as loaded.
+
+    ``buckets`` is the number of tasks that will later join rows to the movie and the user effects.
+    """
+    saved = _train_and_load(spark, data_dir, output, lam, buckets)
     levels, scaler = saved.z_levels(), saved.scaler
     rows = [("scaler", "mean", scaler.n, scaler.mean), ("scaler", "sd", scaler.n, scaler.sd)]
     return levels.union(tables.small_table(spark, rows, "effect string, level string, n bigint, value double"))
@@ -96,6 +119,19 @@ def predict_ratings(
         return edition.write("predictions", scored)
 
 
+def user_fit_report(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+    """Score the whole log with a saved model, to find the accounts that it fits badly, such as shared ones.
+
+    ``model`` is an output folder of ``train_bias_model``; without one, a model is trained and stored in buckets first.
+    """
+    if model:
+        saved = Recommender.load(current_edition(spark, model))
+    else:
+        saved = _train_and_load(spark, data_dir, None, DEFAULT_LAMBDA, shuffle_partitions(spark))
+    scored = saved.score(complete(tables.ratings(spark, data_dir)), tables.movies(spark, data_dir))
+    return evaluation.residual_profile(scored, ["user_id"], pred="pred_filled")
+
+
 def effect_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the test error after each added effect, plain and regularised; null once a row goes unscored.
 
@@ -113,6 +149,24 @@ def effect_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def probe_trial(spark: SparkSession, data_dir: str) -> Trial:
+    """The log as training set and the probe as test set."""
+    train, probe = complete(tables.ratings(spark, data_dir)), complete(tables.probe_ratings(spark, data_dir))
+    return Trial.of(train, probe, tables.movies(spark, data_dir))
+
+
+def effect_gain_intervals(
+    spark: SparkSession,
+    data_dir: str,
+    lam: float = DEFAULT_LAMBDA,
+    level: float = 0.95,
+    replicates: int = REPLICATES,
+    seed: int = 1,
+) -> DataFrame:
+    """Tell whether each added effect really lowers the probe error, by a standard error and an interval over users."""
+    return gain_intervals(probe_trial(spark, data_dir).user_errors(lam), level, replicates, seed)
+
+
 def error_by_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break the error and coverage of the movie and user model down by genre combination."""
     model = fit_effects(starred(tables.ratings(spark, data_dir)))

@@ -55,6 +55,21 @@ SELECT user_id, movie_id, rating, ts, (SELECT avg(rating) FROM fit_0) + {" + ".j
 FROM {with_effects(_KEYED_PROBE, FIVE_EFFECTS)}
 """
 
+USER_FIT_REPORT = f"""
+WITH {fitted(keyed(), FROM_MEAN, 5, FIVE_EFFECTS)}
+SELECT user_id, count(*) AS n, avg(residual) AS mean_error, sqrt(avg(residual * residual)) AS rmse,
+       max(abs(residual)) AS largest_error
+FROM fit_5 GROUP BY user_id
+"""
+
+# What ``large_sample_normality`` tests.
+NORMALITY_SAMPLES = f"""
+WITH {fitted(keyed(), FROM_MEAN, 0, FIVE_EFFECTS)}
+SELECT 'movie_average' AS subject, avg(rating) AS value FROM fit_0 GROUP BY movie_id
+UNION ALL SELECT 'user_average', avg(rating) FROM fit_0 GROUP BY user_id HAVING count(*) >= 100
+UNION ALL SELECT effect, value FROM ({levels(list(FIVE_EFFECTS))})
+"""
+
 VALIDATE_BIAS_MODEL = f"""
 WITH {fitted(keyed(), "coalesce(z, 0)", 5, FIVE_EFFECTS)},
 scored AS (SELECT *, {" + ".join(_EFFECT_COLUMNS)} AS pred, (SELECT avg(rating) FROM fit_0) AS mean,
@@ -88,6 +103,16 @@ FROM ({rungs})
 
 EFFECT_LADDER = f"{_ladder(0)} UNION ALL {_ladder(5)}"
 
+# Each test row's error with no effect to all five, at a strength that is to be filled in as ``lam``.
+TRIAL_ERRORS = f"""
+WITH pooled AS {keyed(complete(_BOTH_TABLES))},
+{fitted("(SELECT * FROM pooled WHERE is_train)", FROM_MEAN, "{lam}::DOUBLE", FIVE_EFFECTS)}
+SELECT user_id, rating - mu AS error_0,
+       {", ".join(f"error_{i} - coalesce({effect}, 0) AS error_{i + 1}" for i, effect in enumerate(_EFFECT_COLUMNS))}
+FROM {with_effects("(SELECT * FROM pooled WHERE NOT is_train)", FIVE_EFFECTS)}, (SELECT avg(rating) AS mu FROM fit_0)
+WHERE movie_effect IS NOT NULL AND user_effect IS NOT NULL
+"""
+
 ERROR_BY_GENRES = f"""
 WITH {fitted(STARRED, FROM_MEAN, 5, TWO_EFFECTS)},
 errors AS (SELECT genres, rating - (SELECT avg(rating) FROM fit_0) - movie_effect - user_effect AS miss

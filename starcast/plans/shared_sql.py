@@ -55,7 +55,7 @@ TWO_EFFECTS = {"movie": "movie_id", "user": "user_id"}
 FROM_MEAN = "rating - avg(rating) OVER ()"
 
 
-def fitted(rows: str, target: str, lam: float, effects: dict[str, str], model: str = "fit") -> str:
+def fitted(rows: str, target: str, lam: float | str, effects: dict[str, str], model: str = "fit") -> str:
     """Common table expressions that fit effects in order; ``<model>_<effect>`` holds ``level, n, value``."""
     steps = [f"{model}_0 AS (SELECT *, {target} AS residual FROM {rows})"]
     for step, (name, key) in enumerate(effects.items()):

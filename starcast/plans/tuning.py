@@ -1,11 +1,15 @@
-"""Choosing the regularisation strength of the movie and user model, and testing the model on the future."""
+"""Choosing the regularisation strength, and testing the movie and user model on the future."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast.models import tuning
+from starcast.models.strength_search import TOLERANCE, search_strength
 from starcast.operators.features import Scaler
 from starcast.operators.rows import complete, starred
+from starcast.plans.modelling import probe_trial
 from starcast.sources import tables
+from starcast.sources.editions import publish
+from starcast.sources.scratch import output_folder, scratch_scope
 
 SEPARATE_LAMBDAS = range(11)
 
@@ -26,6 +30,14 @@ def best_lambda(spark: SparkSession, data_dir: str) -> DataFrame:
     return tuning.best_lambda(tuning.lambda_sweep(*_train_and_test(spark, data_dir)))
 
 
+def full_model_lambda_search(
+    spark: SparkSession, data_dir: str, output: str | None = None, tolerance: float = TOLERANCE
+) -> DataFrame:
+    """Find the best strength for all five effects, off the grid and without an upper limit; publish the ``trials``."""
+    with publish(spark, output_folder(spark, output, "lambda-search")) as edition, scratch_scope(spark):
+        return tuning.best_lambda(edition.write("trials", search_strength(probe_trial(spark, data_dir), tolerance)))
+
+
 def per_effect_lambda_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the probe error for separate movie and user strengths, each a whole number from 0 to 10."""
     grid = tuning.lambda_grid(*_train_and_test(spark, data_dir), SEPARATE_LAMBDAS, SEPARATE_LAMBDAS)
