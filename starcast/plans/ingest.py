@@ -12,6 +12,7 @@ from starcast.sources.csv import read_csv, write_csv
 from starcast.sources.editions import is_published
 from starcast.sources.results import export, write_results
 from starcast.sources.scratch import output_folder
+from starcast.sources.zipped import read_zipped_lines
 
 
 def parse_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +26,12 @@ def parse_movie_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed.drop("line", "problem").withColumn("release_year", release_year())
 
 
+def _export_lines(rating_lines: DataFrame, movie_lines: DataFrame, output: str | None) -> DataFrame:
+    ratings, movies, quarantine = archive.read_archive(rating_lines, movie_lines)
+    contents = {"ratings": with_movie_details(ratings, movies.drop("file", "line")), "quarantine": quarantine}
+    return write_results(contents, output_folder(ratings.sparkSession, output, "archive"))["ratings"]
+
+
 def load_rating_archive(
     spark: SparkSession, ratings_path: str, movies_path: str, output: str | None = None
 ) -> DataFrame:
@@ -32,9 +39,16 @@ def load_rating_archive(
 
     The load is faithful to the files: a rating whose movie is on several lines appears once for each of them.
     """
-    ratings, movies, quarantine = archive.read_archive(spark, ratings_path, movies_path)
-    contents = {"ratings": with_movie_details(ratings, movies.drop("file", "line")), "quarantine": quarantine}
-    return write_results(contents, output_folder(spark, output, "archive"))["ratings"]
+    return _export_lines(*archive.archive_lines(spark, ratings_path, movies_path), output)
+
+
+def load_zipped_archives(spark: SparkSession, archives: str, output: str | None = None) -> DataFrame:
+    """Like ``load_rating_archive``, straight from a zip archive or from all zip archives under a folder.
+
+    Every ``ratings.dat`` and ``movies.dat`` counts, under any path, so a rating finds its movie in any archive.
+    """
+    members = archive.RATINGS_MEMBER, archive.MOVIES_MEMBER
+    return _export_lines(*(read_zipped_lines(spark, archives, member) for member in members), output)
 
 
 def enrich_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from starcast.operators.rows import complete, stack, starred
 from starcast.operators.splits import Holdout
 from starcast.sources import archive, tables
 from starcast.sources.editions import Edition, publish
+from starcast.sources.observed import store_and_observe
 from starcast.sources.scratch import output_folder, scratch_scope, side_by_side
 
 VALIDATION_FRACTION, VALIDATION_SEED = 0.1, 1
@@ -30,9 +31,9 @@ class CheckFailed(RuntimeError):
     """A job's check of its own output failed, so that output was not published."""
 
 
-def _draw_validation(ratings: DataFrame) -> Holdout:
+def _draw_validation(ratings: DataFrame, seed: int = VALIDATION_SEED) -> Holdout:
     """A drawn row whose user or movie would be missing from development gets the ``role`` of going back there."""
-    holdout = splits.draw_holdout(ratings, VALIDATION_FRACTION, VALIDATION_SEED)
+    holdout = splits.draw_holdout(ratings, VALIDATION_FRACTION, seed)
     role = F.when(F.expr("drawn AND known"), "validation").otherwise("dev")
     return replace(holdout, rows=holdout.rows.withColumn("role", role).drop("known"))
 
@@ -42,12 +43,14 @@ def _with_roles(sets: dict[str, DataFrame]) -> DataFrame:
     return rows.select(*rows.columns[1:], "role")
 
 
-def write_dev_and_validation(edition: Edition, ratings: DataFrame, movies: DataFrame | None) -> dict[str, DataFrame]:
+def write_dev_and_validation(
+    edition: Edition, ratings: DataFrame, movies: DataFrame | None, seed: int = VALIDATION_SEED
+) -> dict[str, DataFrame]:
     """Draw the validation set, write ``dev`` and ``validation``, and check them as read back.
 
     Ratings that already have their title and genres need no ``movies``.
     """
-    holdout = _draw_validation(ratings)
+    holdout = _draw_validation(ratings, seed)
     rows = holdout.rows if movies is None else with_movie_details(holdout.rows, movies, holdout.hot_keys)
     columns = [*tables.RATING_COLUMNS, "title", "genres", "drawn", "role"]
     stored = edition.write_parts(rows.select(columns), "role", ["dev", "validation"])
@@ -63,24 +66,26 @@ def write_dev_and_validation(edition: Edition, ratings: DataFrame, movies: DataF
 
 
 def write_train_and_test(
-    edition: Edition, dev: DataFrame, movies: DataFrame
-) -> tuple[FeatureSpace, dict[str, DataFrame]]:
-    """Draw the test set and write the feature tables ``train``, ``test`` and ``dropped``, with what scoring needs.
+    edition: Edition, dev: DataFrame, movies: DataFrame, seed: int = TEST_SEED
+) -> dict[str, DataFrame]:
+    """Draw the test set and write the feature tables ``train``, ``test`` and ``dropped``, with their ``FeatureSpace``.
 
     Features are learned from all of ``dev``. ``dropped`` holds the drawn rows whose user or movie is not in train.
+    The rows are checked as they are written, against the count of the separate pass that learned the features.
     """
-    space, holdout = side_by_side(
-        edition.spark, [lambda: FeatureSpace.fit(dev), lambda: splits.draw_holdout(dev, TEST_FRACTION, TEST_SEED)]
-    )
+    learn = partial(FeatureSpace.fit, dev, partial(edition.write, "user_days"))
+    space, holdout = side_by_side(edition.spark, [learn, partial(splits.draw_holdout, dev, TEST_FRACTION, seed)])
     role = F.when(~F.col("drawn"), "train").when(F.col("known"), "test").otherwise("dropped").alias("role")
     described = space.development_features(holdout.rows, movies, holdout.hot_keys).select(*_MODEL_COLUMNS, role)
-    write_sets = partial(edition.write_parts, described, "role", ["train", "test", "dropped"])
-    stored, _ = side_by_side(edition.spark, [write_sets, partial(edition.write_all, space.tables())])
+    store = partial(edition.write_parts, by="role", names=["train", "test", "dropped"])
+    writes = partial(store_and_observe, described, ["count(*)", "avg(rating_z)"], store)
+    (stored, (n_stored, mean_z)), _ = side_by_side(edition.spark, [writes, partial(edition.write_all, space.tables())])
 
-    (mean_z,) = stack("role", stored).agg(F.avg("rating_z")).first()
+    if n_stored != space.rating.n:
+        raise CheckFailed(f"{n_stored} train, test and dropped rows do not add up to the input's {space.rating.n}")
     if mean_z is not None and not abs(mean_z) <= _MEAN_Z_TOLERANCE:
         raise CheckFailed(f"the standardised ratings have mean {mean_z} instead of zero")
-    return space, stored
+    return stored
 
 
 def split_dev_validation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -94,7 +99,7 @@ def prepare_train_test(spark: SparkSession, data_dir: str, output: str | None =
     """Publish the log as train and test feature tables, and return their rows with each one's ``role``."""
     ratings = complete(tables.ratings(spark, data_dir))
     with publish(spark, output_folder(spark, output, "train-test")) as edition, scratch_scope(spark):
-        return _with_roles(write_train_and_test(edition, ratings, tables.movies(spark, data_dir))[1])
+        return _with_roles(write_train_and_test(edition, ratings, tables.movies(spark, data_dir)))
 
 
 def archive_to_data_folder(
@@ -105,7 +110,7 @@ def archive_to_data_folder(
     The development set becomes ``ratings`` and the validation set ``probe_ratings``, so no profile or fit ever sees
     the held-out rows. The result is the number of rows in each table.
     """
-    ratings, movie_lines, quarantine = archive.read_archive(spark, ratings_path, movies_path)
+    ratings, movie_lines, quarantine = archive.read_archive(*archive.archive_lines(spark, ratings_path, movies_path))
     rows = _draw_validation(ratings).rows
     dev, validation = (rows.where(F.col("role") == role).select(ratings.columns) for role in ("dev", "validation"))
     movies, conflicts = archive.one_line_per_movie(movie_lines)

@@ -4,7 +4,8 @@
     movie::title::genres
 
 Lines are read as text rather than as CSV, because a quote in a title means nothing here and a bad line must be
-kept whole. No line makes parsing fail.
+kept whole. No line makes parsing fail. Wherever a text file is asked for, the zip archive that holds it, or a folder
+of such archives, does as well.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,12 +13,17 @@ from pyspark.sql import functions as F
 
 from starcast.functions.columns import MAX_RATING, MIN_RATING
 from starcast.operators.joins import lookup
-from starcast.sources.scratch import materialize, side_by_side
+from starcast.sources.scratch import materialize, materialize_all
 from starcast.sources.tables import RATING_COLUMNS
+from starcast.sources.zipped import is_zipped, read_zipped_lines
 
 SEPARATOR = "::"
 TEXT_SCHEMA = "line string"
 
+# The names of the two text files inside a zip archive.
+RATINGS_MEMBER = "ratings.dat"
+MOVIES_MEMBER = "movies.dat"
+
 # Numbers may be padded with spaces. Eighteen digits always fit a bigint; signs and exponents are not allowed.
 _WHOLE_NUMBER = " *[0-9]{1,18} *"
 _DECIMAL_NUMBER = r" *[0-9]+(\.[0-9]+)? *"
@@ -27,10 +33,13 @@ _RATING_FIELDS = {
     "rating": (_DECIMAL_NUMBER, "double"),
     "ts": (_WHOLE_NUMBER, "bigint"),
 }
+_MOVIE_COLUMNS = ("movie_id", "title", "genres", "file", "line")
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a text file, or of a folder of them, each with the ``file`` it came from."""
+def read_lines(spark: SparkSession, path: str, member: str) -> DataFrame:
+    """The lines of a text file or a folder of them, or of zip archives' ``member``, each with its ``file``."""
+    if is_zipped(spark, path):
+        return read_zipped_lines(spark, path, member)
     return with_source_file(spark.read.schema(TEXT_SCHEMA).text(path))
 
 
@@ -93,30 +102,45 @@ def keep_bad_lines_only(parsed: DataFrame) -> DataFrame:
     return parsed.withColumn("line", F.when(F.isnotnull("problem"), F.col("line")))
 
 
-def _sort_out(parsed: DataFrame, *columns: str) -> tuple[DataFrame, DataFrame]:
-    """Text is many times larger and slower than its values, so it is parsed once, into scratch."""
-    stored, good = materialize(parsed), F.isnull("problem")
-    return stored.where(good).select(*columns), stored.where(~good).select("file", "line", "problem")
+def _good_and_bad(parsed: DataFrame, *columns: str) -> tuple[DataFrame, DataFrame]:
+    good = F.isnull("problem")
+    return parsed.where(good).select(*columns), parsed.where(~good).select("file", "line", "problem")
 
 
 def read_ratings(spark: SparkSession, path: str, separator: str = SEPARATOR) -> tuple[DataFrame, DataFrame]:
     """The typed ratings of a text file, and its bad lines as ``file, line, problem``."""
-    return _sort_out(keep_bad_lines_only(parse_ratings(read_lines(spark, path), separator)), *RATING_COLUMNS)
+    parsed = parse_ratings(read_lines(spark, path, RATINGS_MEMBER), separator)
+    return _good_and_bad(materialize(keep_bad_lines_only(parsed)), *RATING_COLUMNS)
 
 
 def read_movies(spark: SparkSession, path: str, separator: str = SEPARATOR) -> tuple[DataFrame, DataFrame]:
     """The typed movies of a text file with their ``file, line``, and its bad lines. An id can repeat."""
-    return _sort_out(parse_movies(read_lines(spark, path), separator), "movie_id", "title", "genres", "file", "line")
+    return _good_and_bad(materialize(parse_movies(read_lines(spark, path, MOVIES_MEMBER), separator)), *_MOVIE_COLUMNS)
+
+
+def archive_lines(spark: SparkSession, ratings_path: str, movies_path: str) -> tuple[DataFrame, DataFrame]:
+    """The ``read_lines`` of both files."""
+    return read_lines(spark, ratings_path, RATINGS_MEMBER), read_lines(spark, movies_path, MOVIES_MEMBER)
+
 
+def parse_archive(rating_lines: DataFrame, movie_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both files' lines with their values or problems. Text is far larger and slower, so store these before use."""
+    return keep_bad_lines_only(parse_ratings(rating_lines)), parse_movies(movie_lines)
 
-def read_archive(spark: SparkSession, ratings_path: str, movies_path: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The ratings, the movies, and the bad lines of both files as ``source, file, line, problem``."""
-    reads = [lambda: read_ratings(spark, ratings_path), lambda: read_movies(spark, movies_path)]
-    (ratings, bad_ratings), (movies, bad_movies) = side_by_side(spark, reads)
+
+def sort_out(parsed_ratings: DataFrame, parsed_movies: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The ratings, the movies, and the bad lines of both as ``source, file, line, problem``."""
+    ratings, bad_ratings = _good_and_bad(parsed_ratings, *RATING_COLUMNS)
+    movies, bad_movies = _good_and_bad(parsed_movies, *_MOVIE_COLUMNS)
     quarantine = bad_ratings.selectExpr("'ratings' AS source", "*").union(bad_movies.selectExpr("'movies'", "*"))
     return ratings, movies, quarantine
 
 
+def read_archive(rating_lines: DataFrame, movie_lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Parse both files' lines once, into scratch, and ``sort_out`` the result."""
+    return sort_out(*materialize_all(*parse_archive(rating_lines, movie_lines)))
+
+
 def one_line_per_movie(movies: DataFrame) -> tuple[DataFrame, DataFrame]:
     """A catalogue with which a join repeats no rating, and for the quarantine the lines that contradict it.
 

@@ -18,8 +18,13 @@ FEED_SCHEMA = f"event_id bigint, {RATING_SCHEMA}, received_at timestamp"
 LINE_SCHEMA = "line_no bigint, line string"
 
 
+def location(data_dir: str, name: str) -> str:
+    """Where a data folder holds one of its tables."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def _read(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(schema).parquet(location(data_dir, name))
 
 
 def ratings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,10 +10,10 @@ from tests.helpers import rows_read
 @pytest.mark.parametrize(
     "job, most",
     [
-        (preparation.split_dev_validation, 10),
-        (preparation.prepare_train_test, 10),
+        (preparation.split_dev_validation, 6.5),
+        (preparation.prepare_train_test, 7),
         (modelling.effect_ladder, 7),
-        (study.model_report, 25),
+        (study.model_report, 18),
     ],
 )
 def test_passes_over_the_log(shuffling_spark, medium_data, job, most):

@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
-from starcast.operators.features import FEATURE_COLUMNS, FeatureSpace
+from starcast.operators import splits
+from starcast.operators.features import FEATURE_COLUMNS, FeatureSpace, Scaler
 from starcast.operators.rows import complete
 from starcast.operators.splits import stratified_draw
 from starcast.plans import preparation
@@ -66,6 +67,18 @@ def test_a_continuous_target_is_cut_at_its_quartiles(spark):
     assert_exact_quotas(records(rows), lambda row: row["drawn"], Fraction(7, 100))
 
 
+@pytest.mark.parametrize("counts", [[1, 0, 0, 2], [3, 1, 1, 1, 0, 0, 4], [0, 0, 9], [2] * 10, [0, 1, 0, 0, 0, 1]])
+def test_observed_stars_give_the_strata_of_any_other_values(spark, counts):
+    rows = [(halves / 2,) for halves, n in enumerate(counts, start=1) for _ in range(n)]
+    general = splits._strata_of_any_values(tables.small_table(spark, rows, "rating double"), "rating")
+    assert splits._strata_of_stars(counts + [0] * (10 - len(counts))) == general
+
+
+def test_a_holdout_draws_the_rows_of_the_plain_draw(log):
+    rows = log.withColumn("movie_id", F.col("ts") % 7)
+    assert_same_rows(splits.draw_holdout(rows, 0.1, seed=1).rows.drop("known"), stratified_draw(rows, 0.1, seed=1))
+
+
 def test_a_null_target_is_refused(spark):
     with pytest.raises(ValueError, match="nulls"):
         stratified_draw(spark.range(5).selectExpr("nullif(id, 3) AS rating"), 0.5, seed=1)
@@ -110,9 +123,20 @@ def test_strangers_go_back_to_development_or_are_dropped(spark, tmp_path):
     assert Counter(row["role"] for row in rows) == {"train": 16, "dropped": 4}
 
 
-def test_sets_that_do_not_add_up_are_not_published(spark, tmp_path):
+@pytest.mark.parametrize("job", [preparation.split_dev_validation, preparation.prepare_train_test])
+def test_sets_that_do_not_add_up_are_not_published(spark, tmp_path, job):
     data_dir = write_data(tmp_path / "data", ratings=flat_site()["ratings"], movies=MOVIES[:1] * 2)
     assert tables.movies(spark, data_dir).count() == 2
     with pytest.raises(preparation.CheckFailed, match="do not add up"):
-        preparation.split_dev_validation(spark, data_dir, str(tmp_path / "sets"))
+        job(spark, data_dir, str(tmp_path / "sets"))
     assert not is_published(spark, str(tmp_path / "sets"))
+
+
+def test_strangers_in_validation_and_a_shifted_z_score_are_noticed(spark, tmp_path, monkeypatch):
+    data_dir = write_data(tmp_path, ratings=[(number, number, 1.0 + number % 2, number) for number in range(20)])
+    monkeypatch.setattr(splits, "_flag_strangers", lambda rows, *_: rows.withColumn("known", F.lit(True)))
+    with pytest.raises(preparation.CheckFailed, match="development lacks"):
+        preparation.split_dev_validation(spark, data_dir)
+    monkeypatch.setattr(Scaler, "z_score", Scaler.scale)
+    with pytest.raises(preparation.CheckFailed, match="instead of zero"):
+        preparation.prepare_train_test(spark, data_dir)
