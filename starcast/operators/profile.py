@@ -4,14 +4,13 @@ A *totals* table has ``n``, a number of rows, and ``total``, the sum of their ra
 so the log is reduced to one row per movie before it meets the catalogue, and several reports can share one scan.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.columns import ColumnOrName, varies
 from starcast.functions.text import release_year
 from starcast.functions.time import CALENDAR_FIELDS, calendar_field
+from starcast.operators.bitmaps import set_sizes, to_bitmaps
 from starcast.operators.joins import HotKeys, lookup
 from starcast.operators.rows import stack
 
@@ -90,9 +89,12 @@ def countable_items(ratings: DataFrame, movie_totals: DataFrame) -> dict[str, Da
     }
 
 
-def count_distinct(items: Mapping[str, DataFrame]) -> DataFrame:
-    """The exact number of different rows in each table, null being a value: ``item, n``."""
-    return stack("item", {item: values.distinct().agg(F.count("*").alias("n")) for item, values in items.items()})
+def count_distinct(ratings: DataFrame, movie_totals: DataFrame) -> DataFrame:
+    """The exact number of each of the ``countable_items``, null being a value, from one more scan: ``item, n``."""
+    scanned = {"users": "user_id", "timestamps": "ts"}
+    listed = {"movies": movie_totals, "genres": movie_totals.select("genres").distinct()}
+    sizes = stack("item", {item: values.agg(F.count("*").alias("n")) for item, values in listed.items()})
+    return set_sizes(to_bitmaps(ratings, scanned), list(scanned)).union(sizes)
 
 
 def rating_measures(totals: DataFrame) -> DataFrame:

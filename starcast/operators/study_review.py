@@ -74,9 +74,8 @@ class StudyReview:
         active = pooled_averages(users, "user_id").where(F.col("n") >= profile.ACTIVE_USER_RATINGS)
         averages = {"movie": pooled_averages(movies, "movie_id"), "user": active}
         subjects = materialize(stack("subject", {name: table.select("avg_rating") for name, table in averages.items()}))
-        items = profile.countable_items(self.dev, movies) | {"users": users.select("user_id")}
         return {
-            "distinct": profile.count_distinct(items),
+            "distinct": profile.count_distinct(self.dev, movies),
             "measure": profile.rating_measures(self.by_time.where("role = 'dev'")),
             "average_histograms": histogram(subjects, "avg_rating", AVERAGE_BINS, ["subject"]),
             "release_year": profile.release_year_averages(movies),

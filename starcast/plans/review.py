@@ -1,11 +1,13 @@
 """The first look at a rating log: its size and shape, and the averages of its movies and users."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.functions.columns import double
 from starcast.functions.time import calendar_field, time_bin
-from starcast.operators import core, profile
+from starcast.operators import bitmaps, core, profile
 from starcast.operators.features import USER_DAY, with_rating_day
 from starcast.operators.genres import top_genres
 from starcast.operators.histograms import histogram
@@ -13,8 +15,10 @@ from starcast.operators.quantiles import approximate_percentiles, distribution_m
 from starcast.operators.rows import complete, stack, starred
 from starcast.operators.sketches import estimate_distinct
 from starcast.sources import tables
+from starcast.sources.editions import Edition
 from starcast.sources.results import write_results
-from starcast.sources.scratch import materialize, materialize_all, output_folder
+from starcast.sources.scratch import materialize, materialize_all, output_folder, side_by_side
+from starcast.sources.stages import Stages
 
 PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 
@@ -35,7 +39,7 @@ def dataset_review_report(spark: SparkSession, data_dir: str, output: str | None
     )
     mean = F.col("avg_rating")
     sections = {
-        "distinct": (profile.count_distinct(profile.countable_items(ratings, by_movie)), "item", double(None)),
+        "distinct": (profile.count_distinct(ratings, by_movie), "item", double(None)),
         "measure": (profile.rating_measures(by_month), "measure", F.col("value")),
         "top_genres": (top_genres(by_movie), "genres", mean),
         "year": (profile.pooled_averages(by_month, "year"), "year", mean),
@@ -48,19 +52,44 @@ def dataset_review_report(spark: SparkSession, data_dir: str, output: str | None
     return stack("section", report)
 
 
-def _countable_items(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    ratings = tables.ratings(spark, data_dir)
-    return profile.countable_items(ratings, profile.rated_movies(ratings, tables.movies(spark, data_dir)))
+def distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the different users, movies, genre combinations and timestamps among all rows of the log, in one scan."""
+    sets = materialize(bitmaps.to_bitmaps(tables.ratings(spark, data_dir), bitmaps.LOG_ITEMS))
+    return bitmaps.log_variety(sets, tables.movies(spark, data_dir))
 
 
-def distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the different users, movies, genre combinations and timestamps among all rows of the log."""
-    return profile.count_distinct(_countable_items(spark, data_dir))
+def _yearly_bitmaps(spark: SparkSession, data_dir: str, output: str | None) -> DataFrame:
+    """The stored sets of the log and of the feed, by year. A table is scanned only if its files have changed."""
+    stages = Stages(spark, output_folder(spark, output, "bitmaps"))
+    batches = {"ratings": tables.ratings, "rating_feed": tables.rating_feed}
+
+    def index(name: str) -> Edition:
+        dated = batches[name](spark, data_dir).select("*", calendar_field("year"))
+        write = partial(Edition.write, name=name, table=bitmaps.to_bitmaps(dated, bitmaps.LOG_ITEMS, ["year"]))
+        return stages.run(name, write, inputs=[tables.location(data_dir, name)])
+
+    side_by_side(spark, [partial(index, name) for name in batches])
+    edition = stages.publish()
+    return stack("batch", {name: edition.read(name) for name in batches})
+
+
+def merged_distinct_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Keep exact ``distinct_counts`` of the log and the feed together, without rereading the log as the feed grows."""
+    sets = bitmaps.merge(_yearly_bitmaps(spark, data_dir, output))
+    return bitmaps.log_variety(sets, tables.movies(spark, data_dir))
+
+
+def audience_by_year(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Count each year's users and movies in the log and the feed: all, new, returning from last year, and so far."""
+    sets = _yearly_bitmaps(spark, data_dir, output).where("item != 'timestamps' AND year IS NOT NULL")
+    return bitmaps.turnover(bitmaps.merge(sets, ["year"]), "year")
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate ``distinct_counts`` to about one percent without shuffling users or timestamps."""
-    return estimate_distinct(_countable_items(spark, data_dir))
+    ratings = tables.ratings(spark, data_dir)
+    rated = profile.rated_movies(ratings, tables.movies(spark, data_dir))
+    return estimate_distinct(profile.countable_items(ratings, rated))
 
 
 def rating_measures(spark: SparkSession, data_dir: str) -> DataFrame:

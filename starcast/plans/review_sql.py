@@ -22,6 +22,21 @@ FROM (SELECT rating, avg(rating) OVER () AS mean FROM {rows})
 
 DISTINCT_COUNTS = _distinct_counts("ratings LEFT JOIN movies USING (movie_id)")
 
+_LOG_AND_FEED = "(SELECT user_id, movie_id, ts FROM ratings UNION ALL SELECT user_id, movie_id, ts FROM rating_feed)"
+
+MERGED_DISTINCT_COUNTS = _distinct_counts(f"{_LOG_AND_FEED} LEFT JOIN movies USING (movie_id)")
+
+AUDIENCE_BY_YEAR = f"""
+WITH seen AS (SELECT DISTINCT year(make_timestamp(ts * 1000000))::INT AS year, unnest(['users', 'movies']) AS item,
+                     unnest([user_id, movie_id]) AS id
+              FROM {_LOG_AND_FEED} WHERE ts IS NOT NULL),
+history AS (SELECT *, lag(year) OVER (PARTITION BY item, id ORDER BY year) AS last_seen FROM seen)
+SELECT year, item, count(*) AS n, count(*) FILTER (last_seen IS NULL) AS n_new,
+       count(*) FILTER (last_seen = year - 1) AS n_returning,
+       (SELECT count(DISTINCT id) FROM seen WHERE seen.item = history.item AND seen.year <= history.year) AS n_so_far
+FROM history GROUP BY year, item
+"""
+
 RATING_MEASURES = _measures(STARRED)
 
 DATASET_REVIEW_REPORT = f"""

@@ -65,7 +65,7 @@ def models(spark, movies, space):
 
 def test_profile(dev, movies):
     rated = profile.rated_movies(dev, movies)
-    counts = profile.count_distinct(profile.countable_items(dev, rated))
+    counts = profile.count_distinct(dev, rated)
     assert dict(tuples(counts)) == {"users": 4, "movies": 6, "genres": 5, "timestamps": 15}
     measures = profile.rating_measures(profile.rating_totals(dev, "rating"))
     assert_same_rows(measures, [("mean", 16, 3.375), ("median", 16, 3.75), ("skewness", 16, -0.628720)], SIX_PLACES)
