@@ -1,4 +1,4 @@
-"""The KD-tree that a task builds over its shard of integer vectors. All arithmetic is exact.
+"""The KD-tree that a task builds over its shard of whole-number vectors. All arithmetic is exact.
 
 Every query walks the tree in its own best-first order, but the queries of a block take their steps together. Those
 that open the same node in a step share one matrix product.
@@ -8,8 +8,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-# Lower than any score. It marks a free place in a ranking, and a node that is not on a query's frontier.
-NO_SCORE = np.iinfo(np.int64).min + 1
+from starcast.llm.vector_scores import NO_SCORE, Rankings, exactly
 
 
 class InnerProduct:
@@ -43,52 +42,12 @@ class Euclidean:
 Metric = type[InnerProduct] | type[Euclidean]
 
 
-class Rankings:
-    """The ``k`` best ``scores`` and ``ids`` of each query, best first. Equal scores go to the smaller id.
-
-    A candidate has to beat the query's floor: its kth best in other shards, if given, and later its kth best here.
-    """
-
-    def __init__(self, n_queries: int, k: int, floors: tuple[np.ndarray, np.ndarray] | None = None):
-        self.scores = np.full((n_queries, k), NO_SCORE)
-        self.ids = np.zeros((n_queries, k), np.int64)
-        self._floor_scores, self._floor_ids = map(np.array, floors or (self.scores[:, -1], self.ids[:, -1]))
-
-    def admits(self, queries: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> np.ndarray:
-        """Whether each score and id beats the floor of its query."""
-        floors = self._floor_scores[queries]
-        return (scores > floors) | ((scores == floors) & (ids < self._floor_ids[queries]) & (scores != NO_SCORE))
-
-    def rivals(self, queries: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> np.ndarray:
-        """Query, score and id, as three rows, of those cells of a matrix of scores that beat their query's floor."""
-        rows, columns = np.divmod(np.flatnonzero(scores >= self._floor_scores[queries, None]), len(ids))
-        candidates = np.array([queries[rows], scores[rows, columns], ids[columns]])
-        return candidates[:, self.admits(*candidates)]
-
-    def add(self, queries: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
-        """Rank candidates among those found before, and raise the floors."""
-        changed, k = np.unique(queries), self.scores.shape[1]
-        queries = np.append(queries, changed.repeat(k))
-        scores, ids = np.append(scores, self.scores[changed]), np.append(ids, self.ids[changed])
-        order = np.lexsort((ids, -scores, queries))
-        best = order[np.searchsorted(queries[order], changed)[:, None] + np.arange(k)]
-        self.scores[changed], self.ids[changed] = scores[best], ids[best]
-        full = changed[self.scores[changed, -1] != NO_SCORE]
-        self._floor_scores[full], self._floor_ids[full] = self.scores[full, -1], self.ids[full, -1]
-
-
 def _by_node(nodes: np.ndarray, queries: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     order = np.argsort(nodes)
     different, starts = np.unique(nodes[order], return_index=True)
     return zip(different.tolist(), np.split(queries[order], starts[1:]))
 
 
-def _exact_type(vectors: np.ndarray, queries: np.ndarray) -> type:
-    """Doubles, which multiply far faster than integers, wherever they hold every partial sum of a score exactly."""
-    largest = max(int(np.abs(matrix).max(initial=0)) for matrix in (vectors, queries))
-    return np.float64 if vectors.shape[1] * (2 * largest) ** 2 < 2**53 else np.int64
-
-
 class KDTree:
     """Vectors split again and again at the median of their widest coordinate, each part with its tightest box.
 
@@ -97,7 +56,7 @@ class KDTree:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, leaf_size: int):
         self.first_leaf = 1 << max(0, (len(ids) // leaf_size).bit_length() - 1)
-        self.low = np.zeros((2 * self.first_leaf, vectors.shape[1]), np.int64)
+        self.low = np.zeros((2 * self.first_leaf, vectors.shape[1]), vectors.dtype)
         self.high = np.zeros_like(self.low)
         self.least_id = np.zeros(2 * self.first_leaf, np.int64)
         self.leaves: dict[int, tuple[np.ndarray, np.ndarray]] = {}
@@ -127,23 +86,22 @@ class KDTree:
         A query opens nodes in the order of the best score that their box allows, and then of their least id. Its kth
         best so far raises its floor, and it stops at the first node that cannot beat that.
         """
-        number = _exact_type(np.array([self.low[1], self.high[1]]), queries)
-        queries, low, high = (matrix.astype(number) for matrix in (queries, self.low, self.high))
-        leaves = {node: (ids, vectors.astype(number)) for node, (ids, vectors) in self.leaves.items()}
         rankings, searching = Rankings(len(queries), k, floors), np.arange(len(queries))
 
         # The frontier has one column per node, by least id, so the first of a row's highest bounds is its best node.
+        # A node that is not on it has no score.
         node_in = np.argsort(self.least_id)
         column_of = np.argsort(node_in)
         frontier = np.full((len(queries), len(node_in)), NO_SCORE)
 
         def reach(nodes: slice, asking: np.ndarray) -> None:
-            frontier[asking[:, None], column_of[nodes]] = metric.bounds(low[nodes], high[nodes], queries[asking])
+            bounds = exactly(metric.bounds, queries[asking], self.low[nodes], self.high[nodes])
+            frontier[asking[:, None], column_of[nodes]] = bounds
 
         def read(leaf: int, asking: np.ndarray) -> np.ndarray:
-            ids, vectors = leaves[leaf]
+            ids, vectors = self.leaves[leaf]
             self.leaves_read += len(asking)
-            found = rankings.rivals(asking, metric.scores(vectors, queries[asking]).astype(np.int64), ids)
+            found = rankings.rivals(asking, exactly(metric.scores, queries[asking], vectors), ids)
             return found if skip_ids is None else found[:, found[2] != skip_ids[found[0]]]
 
         reach(slice(1, 2), searching)
@@ -154,7 +112,7 @@ class KDTree:
             frontier[searching, column_of[nodes]] = NO_SCORE
             candidates = []
             for node, asking in _by_node(nodes, searching):
-                if node in leaves:
+                if node in self.leaves:
                     candidates.append(read(node, asking))
                 else:
                     reach(slice(2 * node, 2 * node + 2), asking)

@@ -12,16 +12,21 @@ from starcast.sources.scratch import materialize
 _TICKETS_PER_STRATUM = 5
 
 
-def deal(rows: DataFrame, name: str, size: int, by: Sequence[str]) -> tuple[DataFrame, int]:
-    """Store the rows and deal them into groups of about ``size``, numbered in a new column; also count the groups.
+def dealt(stored: DataFrame, name: str, n_groups: int, by: Sequence[str]) -> DataFrame:
+    """A stored table's rows, each with the number of one of ``n_groups`` groups in a new column.
 
     A row's group is a hash of the columns ``by`` and of its place in the stored file. Exact copies therefore spread
     like any other rows, and a retried task deals as the lost one did.
     """
+    place = stored.metadataColumn("_metadata")["row_index"]
+    return stored.withColumn(name, F.pmod(F.xxhash64(*by, place), n_groups))
+
+
+def deal(rows: DataFrame, name: str, size: int, by: Sequence[str]) -> tuple[DataFrame, int]:
+    """Store the rows and return them ``dealt`` into groups of about ``size``; also count the groups."""
     stored = materialize(rows)
     n_groups = max(1, -(-stored.count() // size))
-    place = stored.metadataColumn("_metadata")["row_index"]
-    return stored.withColumn(name, F.pmod(F.xxhash64(*by, place), n_groups)), n_groups
+    return dealt(stored, name, n_groups, by), n_groups
 
 
 def text_ticket() -> Column:

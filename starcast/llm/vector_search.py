@@ -1,69 +1,45 @@
 """Exact top-k search over vectors, with one KD-tree per shard.
 
-Vectors are dealt into shards and queries into blocks, both of bounded size, and a task searches one shard for one
-block. Shards are searched in waves that grow eightfold. After each wave every query's kth best score so far is passed
-on to the next, where it prunes the trees from their roots. A wave therefore returns only about 7k candidates per
-query, however many shards it has.
+A task builds the tree of its shard once, and all blocks of queries stream past it. Between the waves of
+``vector_shards`` every query's kth best score is passed on, and prunes the later trees from their roots.
 
 Trees prune well on vectors with few effective dimensions. On isotropic ones with many they read most leaves, and the
 search costs what any exact search must.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from starcast.functions.columns import ColumnOrName, as_column
-from starcast.llm.kd_tree import NO_SCORE, InnerProduct, KDTree, Metric
-from starcast.llm.rows import deal
-from starcast.operators.rows import top_k
-from starcast.sources.scratch import materialize
-from starcast.sources.tables import small_table
+from starcast.llm.kd_tree import InnerProduct, KDTree, Metric
+from starcast.llm.rows import dealt
+from starcast.llm.vector_scores import NO_SCORE, as_matrix, checked, complete_rows
+from starcast.llm.vector_shards import Shards
+from starcast.sources.observed import store_and_observe
 
-WAVE_GROWTH = 8
+# A query looks over its whole frontier at every step, so a large shard gets larger leaves rather than more.
+MAX_LEAVES = 256
 
-_CANDIDATES = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())])
 
+def _index(
+    shard: pa.Table, k: int, metric: Metric, skip_own_id: bool, leaf_size: int, query_width: int
+) -> Callable[[pa.Table], list[np.ndarray]]:
+    vectors = as_matrix(shard["vector"], query_width)
+    tree = KDTree(shard["vec_id"].to_numpy(), vectors, max(leaf_size, len(shard) // MAX_LEAVES))
+    width = vectors.shape[1]
 
-def quantize(vector: ColumnOrName, scale: int) -> Column:
-    """Each component x as floor(scale * x).
+    def search(block: pa.Table) -> list[np.ndarray]:
+        query_ids = block["query_id"].to_numpy()
+        floors = block["floor_score"].fill_null(NO_SCORE).to_numpy(), block["floor_id"].fill_null(0).to_numpy()
+        best = tree.search(as_matrix(block["vector"], width), k, metric, floors, query_ids if skip_own_id else None)
+        found = np.nonzero(best.scores != NO_SCORE)
+        return [query_ids[found[0]], best.ids[found], best.scores[found]]
 
-    The result is null if the vector is, or if a component is null, not finite, or so large that a score could leave
-    the 64-bit integers (at 64 dimensions, from about 1.9e8 after scaling).
-    """
-    vector = as_column(vector).cast("array<double>")
-    limit = F.sqrt(2.0**61 / F.greatest(F.size(vector), F.lit(1))) - 1
-    usable = F.forall(vector, lambda x: F.abs(scale * x) < limit)
-    return F.when(usable, F.transform(vector, lambda x: F.floor(scale * x)))
-
-
-def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
-    matrix = np.zeros((len(vectors), width), np.int64)
-    matrix[np.arange(width) < pc.list_value_length(vectors).to_numpy()[:, None]] = pc.list_flatten(vectors).to_numpy()
-    return matrix
-
-
-def _search_shard(
-    shard: pa.Table, block: pa.Table, k: int, metric: Metric, skip_own_id: bool, leaf_size: int
-) -> pa.Table:
-    if not shard.num_rows or not block.num_rows:
-        return _CANDIDATES.empty_table()
-    width = max(1, *(pc.max(pc.list_value_length(table["vector"])).as_py() for table in (shard, block)))
-    tree = KDTree(shard["vec_id"].to_numpy(), _matrix(shard["vector"], width), leaf_size)
-    query_ids = block["query_id"].to_numpy()
-    floors = block["kth_score"].fill_null(NO_SCORE).to_numpy(), block["kth_id"].fill_null(0).to_numpy()
-    best = tree.search(_matrix(block["vector"], width), k, metric, floors, query_ids if skip_own_id else None)
-    found = np.nonzero(best.scores != NO_SCORE)
-    return pa.table([query_ids[found[0]], best.ids[found], best.scores[found]], schema=_CANDIDATES)
-
-
-def _each_of(first: int, end: int) -> Column:
-    return F.explode(F.sequence(F.lit(first).cast("bigint"), F.lit(end - 1).cast("bigint")))
+    return search
 
 
 def exact_top_k(
@@ -72,14 +48,15 @@ def exact_top_k(
     k: int = 10,
     metric: Metric = InnerProduct,
     skip_own_id: bool = True,
-    shard_rows: int = 8192,
+    shard_rows: int | None = None,
     block_rows: int = 8192,
     leaf_size: int = 128,
 ) -> DataFrame:
     """``query_id, rank, vec_id, score``: each query's ``k`` best vectors, or all if there are fewer.
 
-    ``vectors`` has ``vec_id, vector`` and ``queries`` has ``query_id, vector``, with integer vectors as ``quantize``
-    makes them. With ``skip_own_id`` a query does not find the rows of its own id.
+    ``vectors`` has ``vec_id, vector`` and ``queries`` has ``query_id, vector``, with whole-number vectors as
+    ``quantize`` makes them. They may be of any magnitude; only a score among the results that exceeds 64 bits is an
+    error. With ``skip_own_id`` a query does not find the rows of its own id.
 
     Equal scores go to the smaller id. Rows with a null id, vector or component take no part. Shorter vectors, the
     empty one too, are padded with zeros. Repeated rows of ``vectors`` are each a candidate, while a repeated query id
@@ -87,25 +64,10 @@ def exact_top_k(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-
-    def usable(rows: DataFrame, name: str) -> DataFrame:
-        typed = rows.select(F.col(name).cast("bigint"), F.col("vector").cast("array<bigint>"))
-        return typed.where(F.isnotnull(name) & F.forall("vector", lambda x: x.isNotNull()))
-
-    shards, n_shards = deal(usable(vectors, "vec_id"), "shard", shard_rows, ["vec_id"])
-    distinct_queries = usable(queries, "query_id").groupBy("query_id").agg(F.min("vector").alias("vector"))
-    blocks, n_blocks = deal(distinct_queries, "block", block_rows, ["query_id"])
-    search = partial(_search_shard, k=k, metric=metric, skip_own_id=skip_own_id, leaf_size=leaf_size)
-
-    best = small_table(vectors.sparkSession, [], "query_id bigint, vec_id bigint, score bigint, rank int")
-    first = 0
-    while first < n_shards:
-        end = min(n_shards, max(1, WAVE_GROWTH * first))
-        floors = best.where(F.col("rank") == k).selectExpr("query_id", "score AS kth_score", "vec_id AS kth_id")
-        asking = blocks.join(floors, "query_id", "left").withColumn("shard", _each_of(first, end))
-        wave = shards.where(F.col("shard").between(first, end - 1)).withColumn("block", _each_of(0, n_blocks))
-        tasks = wave.groupBy("shard", "block").cogroup(asking.groupBy("shard", "block"))
-        found = tasks.applyInArrow(lambda shard, block: search(shard, block), from_arrow_schema(_CANDIDATES))
-        best = materialize(top_k(found.unionByName(best.drop("rank")), k, ["query_id"], [F.desc("score"), "vec_id"]))
-        first = end
-    return best.select("query_id", "rank", "vec_id", "score")
+    shards = Shards.of(complete_rows(vectors, "vec_id"), shard_rows)
+    distinct = complete_rows(queries, "query_id").groupBy("query_id").agg(F.min("vector").alias("vector"))
+    stored, (n, width) = store_and_observe(distinct, ["count(*)", "greatest(max(size(vector)), 1)"])
+    blocks = dealt(stored, "block", 1 + n // block_rows, ["query_id"])
+    index = partial(_index, k=k, metric=metric, skip_own_id=skip_own_id, leaf_size=leaf_size, query_width=width)
+    best = shards.best(k, ["query_id"], lambda floors: blocks.join(floors, "query_id", "left"), index)
+    return best.select("query_id", "rank", "vec_id", checked("score"))
