@@ -15,10 +15,20 @@ def labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``vec_id, embedding``: one array of floats per row."""
+    """``vec_id, embedding, label``: one array of floats per row, and the number of its class."""
     return spark.read.parquet(f"{data_dir}/embeddings.parquet")
 
 
+def conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``conv_id, turn, role, text``: one row per turn."""
+    return spark.read.parquet(f"{data_dir}/conversations.parquet")
+
+
+def pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``page_id, url, html``: web pages as they were fetched."""
+    return spark.read.parquet(f"{data_dir}/pages.parquet")
+
+
 def in_fold(fold: int, n_folds: int) -> Column:
     """Whether the CRC-32 of ``doc_id`` as text leaves the remainder ``fold``. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)

@@ -7,13 +7,18 @@ from pyspark.sql import functions as F
 
 from starcast.llm import corpus, packing, pii, sharding, simhash
 from starcast.llm.expressions import or_empty
+from starcast.llm.hard_negatives import mine_hard_negatives
 from starcast.llm.language_id import fit_language_model, identify_languages
+from starcast.llm.main_text import THRESHOLD as PATH_THRESHOLD
+from starcast.llm.main_text import extract_main_text
 from starcast.llm.piece_transducer import decode_pieces, encode_pieces
+from starcast.llm.prefix_trie import PrefixTrie, build_prefix_trie
 from starcast.llm.quality_classifier import THRESHOLD, QualityModel, fit_quality_model, score_quality
 from starcast.llm.quality_rules import QualityRules
 from starcast.llm.secret_scan import ENTROPY, PATTERNS, scan_secrets
 from starcast.llm.tokens import tokenizer_file
-from starcast.llm.vector_search import exact_top_k, quantize
+from starcast.llm.vector_scores import quantize
+from starcast.llm.vector_search import exact_top_k
 from starcast.sources.scratch import output_folder
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -141,3 +146,32 @@ def shard_manifest(spark: SparkSession, data_dir: str, n_shards: int = 8, output
     placed = sharding.with_positions(digests, ["doc_id", "text_crc32"], "slot")
     law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard, "virtual_slot")
+
+
+def trie_report(trie: PrefixTrie) -> DataFrame:
+    """A trie's nodes, each with a digest in place of the conversations that end there."""
+    nodes = trie.with_end_digests()
+    return nodes.select(*nodes.drop("n_tokens").columns, "n_tokens")
+
+
+def conversation_trie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every prefix of turns with which conversations begin, and the tokens that sharing it would save."""
+    return trie_report(build_prefix_trie(corpus.conversations(spark, data_dir)))
+
+
+def negatives_among(embeddings: DataFrame, anchor_every: int = 100) -> DataFrame:
+    """The hard negatives of every hundredth embedding among all of them, by inner products in steps of 1/256."""
+    vectors = embeddings.select("vec_id", "label", quantize("embedding", 256).alias("vector"))
+    anchors = vectors.where(F.col("vec_id") % anchor_every == 0).withColumnRenamed("vec_id", "anchor_id")
+    return mine_hard_negatives(vectors, anchors)
+
+
+def hard_negatives(spark: SparkSession, data_dir: str, anchor_every: int = 100) -> DataFrame:
+    """Give each anchor's five best positives their ten best rows of other labels that score 30 to 90% as high."""
+    return negatives_among(corpus.embeddings(spark, data_dir), anchor_every)
+
+
+def page_texts(spark: SparkSession, data_dir: str, threshold: float = PATH_THRESHOLD) -> DataFrame:
+    """Give every web page's article as plain text, without the menus, adverts and comments around it."""
+    pages = extract_main_text(corpus.pages(spark, data_dir), threshold)
+    return pages.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
