@@ -5,9 +5,14 @@
 Terms are fitted in order, each as a ridge slope per level on what the earlier ones leave, and each with its own
 penalty. A fifth of the ratings is held back from a trial fit that runs along in the same passes. The trial's error at
 any penalty follows from four sums per level, so choosing one reads no rating.
+
+Each term is constant within a movie's time bin or within a user's day. Consecutive terms of one kind are fitted on the
+ratings pooled to that grain, and only the earlier terms of the other kind are joined to the ratings themselves.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,12 +24,16 @@ from starcast.operators.features import USER_DAY, scaler_and_first_day, user_day
 from starcast.operators.joins import HotKeys, lookup
 from starcast.operators.profile import rating_totals, with_genres
 from starcast.sources.editions import Edition
-from starcast.sources.scratch import IterationState, materialize
+from starcast.sources.observed import store_and_observe
+from starcast.sources.scratch import materialize
 from starcast.sources.tables import small_table
 
 PENALTIES = tuple(2 ** (step / 2) for step in range(41))
 
 _HELD_ONE_IN = 5
+_MOVIE_BINS = ("movie_id", "genres", "bin")
+_USER_DAYS = ("user_id", "drift", "day_count", "bin")
+_SUMS = ("n", "residual", "trial_residual")
 
 
 @dataclass(frozen=True)
@@ -35,6 +44,10 @@ class Term:
     keys: tuple[str, ...]
     factor: str = "1"
 
+    def is_constant_in(self, grain: tuple[str, ...]) -> bool:
+        """Whether rows that agree in these columns get the same share of their prediction from the term."""
+        return set(self.keys) <= set(grain)
+
 
 # The movie comes twice: its first fit still holds the leniency of the users who happened to rate it.
 TERMS = (
@@ -114,16 +127,24 @@ def _level_sums(cells: DataFrame, term: Term) -> DataFrame:
     return cells.groupBy(*term.keys).agg(*map(F.expr, sums))
 
 
-def _best_penalty(levels: DataFrame) -> float:
-    """The penalty whose trial values lower the held-back squared error most; the default if none makes a difference."""
-    values = (f"trial_moment / (trial_weight + {penalty}D)" for penalty in PENALTIES)
-    changes = levels.selectExpr(*(f"sum({v} * ({v} * held_weight - 2 * held_moment))" for v in values)).first()
-    return PENALTIES[changes.index(min(changes))] if any(changes) else DEFAULT_LAMBDA
+def _fit_term(cells: DataFrame, term: Term) -> tuple[float, DataFrame]:
+    """The term's penalty, and its table ``keys, value, trial_value``.
+
+    The penalty is that whose trial values lower the held-back squared error most, or the default if none matters.
+    """
+    trials = (f"trial_moment / (trial_weight + {penalty}D)" for penalty in PENALTIES)
+    figures = [f"sum({value} * ({value} * held_weight - 2 * held_moment))" for value in trials]
+    levels, changes = store_and_observe(_level_sums(cells, term), figures)
+    penalty = PENALTIES[changes.index(min(changes))] if any(changes) else DEFAULT_LAMBDA
+    value = f"moment / (trial_weight + held_weight + {penalty}D) AS value"
+    return penalty, levels.selectExpr(*term.keys, value, f"trial_moment / (trial_weight + {penalty}D) AS trial_value")
 
 
-def _minus(cells: DataFrame, term: Term, fitted: DataFrame, hot_keys: HotKeys) -> DataFrame:
-    left = {f"{fit}residual": F.expr(f"{fit}residual - n * {term.factor} * {fit}value") for fit in ("", "trial_")}
-    return lookup(cells, fitted, term.keys, hot_keys=hot_keys).withColumns(left).select(cells.columns)
+def _minus(cells: DataFrame, fitted: Mapping[Term, DataFrame], hot_keys: HotKeys) -> DataFrame:
+    for term, table in fitted.items():
+        left = {f"{fit}residual": F.expr(f"{fit}residual - n * {term.factor} * {fit}value") for fit in ("", "trial_")}
+        cells = lookup(cells, table, term.keys, hot_keys=hot_keys).withColumns(left).select(cells.columns)
+    return cells
 
 
 def fit_time_aware(ratings: DataFrame, movies: DataFrame, seed: int = 1) -> TimeAwareModel:
@@ -140,18 +161,15 @@ def fit_time_aware(ratings: DataFrame, movies: DataFrame, seed: int = 1) -> Time
         }
     )
 
-    versions, penalties, values = IterationState(), {}, {}
-    cells = materialize(cells.drop("total", "epoch_day"))
+    cells, penalties, fitted = materialize(cells.drop("total", "epoch_day")), {}, {}
     hot_keys = HotKeys(cells, *(term.keys for term in TERMS))
-    for term in TERMS:
-        levels = materialize(_level_sums(cells, term))
-        penalty = penalties[term.name] = _best_penalty(levels)
-        fitted = levels.select(
-            *term.keys,
-            (F.col("moment") / (F.expr("trial_weight + held_weight") + penalty)).alias("value"),
-            (F.col("trial_moment") / (F.col("trial_weight") + penalty)).alias("trial_value"),
-        )
-        values[term.name] = fitted.drop("trial_value")
-        if term != TERMS[-1]:
-            cells = versions.advance(_minus(cells, term, fitted, hot_keys))
+    for grain, terms in groupby(TERMS, lambda term: _MOVIE_BINS if term.is_constant_in(_MOVIE_BINS) else _USER_DAYS):
+        varying = {term: table for term, table in fitted.items() if not term.is_constant_in(grain)}
+        grouped = _minus(cells, varying, hot_keys).groupBy(*grain, "held")
+        pooled = materialize(grouped.agg(*(F.sum(name).alias(name) for name in _SUMS)))
+        pooled_hot_keys = HotKeys(pooled, *(term.keys for term in TERMS if term.is_constant_in(grain)))
+        for term in terms:
+            constant = {earlier: table for earlier, table in fitted.items() if earlier not in varying}
+            penalties[term.name], fitted[term] = _fit_term(_minus(pooled, constant, pooled_hot_keys), term)
+    values = {term.name: table.drop("trial_value") for term, table in fitted.items()}
     return TimeAwareModel(scaler.mean, first_day, penalties, values, days.drop("drift"))
