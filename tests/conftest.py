@@ -13,7 +13,8 @@ from tests.runs import SITES, Run
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(
-        "local[*]",
+        # A failed task is tried once more, as it would be on a cluster.
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "4",
             # No result may depend on the zone, so the tests run in one that is off UTC by a fraction of an hour.
