@@ -17,7 +17,7 @@ from starcast.sources import files
 
 
 class Buckets(NamedTuple):
-    """A layout of ``n`` buckets by ``key``, each one file that is sorted by the key."""
+    """A layout of ``n`` buckets by ``key``, in files that are sorted by the key."""
 
     key: str
     n: int
@@ -32,11 +32,15 @@ def _passing_name(spark: SparkSession) -> Iterator[str]:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
-def write_buckets(table: DataFrame, path: str, buckets: Buckets) -> None:
-    """Write a table in which no key has many rows to a new folder."""
+def write_buckets(table: DataFrame, path: str, buckets: Buckets, shuffle: bool = True) -> None:
+    """Write a table in which no key has many rows to a new folder, with one file per bucket.
+
+    Without the ``shuffle`` each task writes a file for each bucket that it has rows of, which suits few keys per task.
+    """
     (key, n), location = buckets, files.qualified(table.sparkSession, path)
     with _passing_name(table.sparkSession) as name:
-        table.repartition(n, key).write.bucketBy(n, key).sortBy(key).saveAsTable(name, "parquet", path=location)
+        writer = (table.repartition(n, key) if shuffle else table).write
+        writer.bucketBy(n, key).sortBy(key).saveAsTable(name, "parquet", path=location)
 
 
 def read_buckets(spark: SparkSession, path: str, schema: StructType, buckets: Buckets) -> DataFrame:
