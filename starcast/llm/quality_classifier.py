@@ -54,46 +54,52 @@ def _seen_before(values: np.ndarray) -> np.ndarray:
     return seen
 
 
-def _describe_stretch(characters: np.ndarray) -> np.ndarray:
-    n_passages = max(1, round(len(characters) / PASSAGE_CHARACTERS))
-    passage = np.arange(len(characters)) * n_passages // max(1, len(characters))
-    kinds = _KIND_OF.take(characters, mode="clip")
-
-    edges = np.flatnonzero(np.diff(kinds > 1, prepend=False, append=False))
-    starts, ends = edges[::2], edges[1::2]
-    padded = np.zeros(len(characters) + 2, np.uint64)
-    padded[1:-1] = characters * (kinds > 1)
-    # A word's hash is the sum of the hashes of its pairs of neighbouring characters.
-    sums = np.cumsum(_mixed(padded[:-1] << 21 | padded[1:]))
-    words, home = sums[ends] - sums[starts], passage[starts]
-    before = np.append(np.zeros(2, np.uint64), words)
-
-    def counted(rows: np.ndarray, columns: np.ndarray, n_columns: int) -> np.ndarray:
-        return np.bincount(rows * n_columns + columns, minlength=n_passages * n_columns).reshape(n_passages, -1)
-
-    of_kinds = counted(passage, kinds, len(_KINDS))
-    of_words = counted(home, (words >> 40).astype(np.intp) % WORD_BUCKETS, WORD_BUCKETS)
+def _counted(rows: np.ndarray, columns: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
+    return np.bincount(rows * shape[1] + columns, minlength=shape[0] * shape[1]).reshape(shape)
+
+
+def _scan(text: str, n_passages: int, stretch: int) -> tuple[np.ndarray, ...]:
+    """Each passage's count of each kind, and at each edge of a word its place, the running hash and the kind before it.
+
+    A word's hash is the sum of the hashes of its pairs of neighbouring characters, so the running sum is all that one
+    stretch of characters has to hand on to the next.
+    """
+    padded, of_kinds, carried, at_edges = f" {text} ", np.zeros((n_passages, len(_KINDS)), np.int64), np.uint64(0), []
+    for start in range(0, len(text) + 1, stretch):
+        characters = code_points(padded[start : start + stretch + 1])
+        kinds = _KIND_OF.take(characters, mode="clip")
+        passage = np.arange(start, min(start + stretch, len(text))) * n_passages // max(1, len(text))
+        of_kinds += _counted(passage, kinds[1 : len(passage) + 1], of_kinds.shape)
+        in_words = (characters * (kinds > 1)).astype(np.uint64)
+        sums = carried + np.cumsum(_mixed(in_words[:-1] << 21 | in_words[1:]))
+        edges, carried = np.flatnonzero(np.diff(kinds > 1)), sums[-1]
+        at_edges.append((start + edges, sums[edges], kinds[edges]))
+    return of_kinds, *map(np.concatenate, zip(*at_edges))
+
+
+def describe_passages(text: str, stretch: int = _STRETCH_CHARACTERS) -> np.ndarray:
+    """One row of features per passage. Passages are equally long and cover the text; the empty text has one.
+
+    Characters are worked through a ``stretch`` at a time, which saves memory and has no bearing on the features.
+    """
+    n_passages = max(1, round(len(text) / PASSAGE_CHARACTERS))
+    of_kinds, edges, sums, kinds = _scan(text, n_passages, stretch)
+    starts, ends, words = edges[::2], edges[1::2], sums[1::2] - sums[::2]
+    home, before = starts * n_passages // max(1, len(text)), np.append(np.zeros(2, np.uint64), words)
+
+    of_words = _counted(home, (words >> 40).astype(np.intp) % WORD_BUCKETS, (n_passages, WORD_BUCKETS))
     n_characters, n_words = (np.maximum(1, counts.sum(axis=1, keepdims=True)) for counts in (of_kinds, of_words))
     word_measures = (
         np.log1p(ends - starts),
         words == before[1:-1],
         _seen_before(words + home.astype(np.uint64)),
         _seen_before(words + 3 * before[1:-1] + 7 * before[:-2]),
-        kinds[ends - 1] > _KINDS.index("stop"),
+        kinds[1::2] > _KINDS.index("stop"),
     )
     per_word = np.stack([np.bincount(home, measure, n_passages) for measure in word_measures], axis=1) / n_words
     return np.hstack([np.sqrt(of_kinds / n_characters), per_word, np.sqrt(of_words / n_words)], dtype=np.float32)
 
 
-def describe_passages(text: str) -> np.ndarray:
-    """One row of features per passage. Passages are equally long and cover the text; the empty text has one.
-
-    A very long text is worked through in stretches, which bound the memory and how far back repetition is seen.
-    """
-    stretches = np.array_split(code_points(text), len(text) // _STRETCH_CHARACTERS + 1)
-    return np.concatenate([_describe_stretch(stretch) for stretch in stretches])
-
-
 @dataclass(frozen=True)
 class QualityModel:
     """The network, and the centre and scale by which the features of passages are standardised for it."""
