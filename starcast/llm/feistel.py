@@ -20,7 +20,7 @@ def symbol(value: Column, low: Column | int, high: Column | int) -> Column:
     return F.struct(value.cast("int").alias("value"), low.alias("low"), (high - low + 1).alias("radix"))
 
 
-def permute(symbols: Column, key: str, tweak: Column, inverse: bool = False) -> Column:
+def permute(symbols: Column, key: Column | str, tweak: Column, inverse: bool = False) -> Column:
     """The numbers to which the key maps an array of symbols. Each ``tweak`` selects an unrelated permutation."""
 
     def play(state: Column, round_number: Column) -> Column:

@@ -5,7 +5,10 @@ their ranges. Its symbols then go through the keyed permutation of ``feistel`` a
 pseudonym is thus written like its value and is as valid. Equal values get equal pseudonyms in every document, however
 they are written, and different values get different ones, without any shuffle or stored mapping.
 
-The network is built in the manner of FF1 but is not that standard, and the key is a literal in the query plan.
+Candidates may overlap. All are validated, and the leftmost valid ones are replaced, so a number that merely looks like
+the start of a value cannot hide the value behind it.
+
+The network is built in the manner of FF1 but is not that standard. The key enters as data, so no plan shows it.
 """
 
 import calendar
@@ -18,10 +21,11 @@ from pyspark.sql import functions as F
 
 from starcast.llm.expressions import find_all, let
 from starcast.llm.feistel import permute, symbol
+from starcast.sources.tables import small_table
 
-# A number is neither part of a word nor one field of a longer dotted number.
+# A number is neither part of a word nor one field of a longer dotted number. A time or an extension may follow it.
 _START = r"(?<![A-Za-z0-9])(?<![0-9]\.)"
-_END = r"(?![A-SU-Za-z0-9]|T(?![0-9]{2}:)|\.[0-9])"
+_END = r"(?:(?![A-Za-z0-9]|\.[0-9])|(?=T[0-9]{2}:|(?:x|ext\.? ?)[0-9]))"
 _DIGIT, _ALPHANUMERIC = "[0-9]", "[A-Za-z0-9]"
 
 # The countries of the IBAN registry (ISO 13616), by the length of their numbers.
@@ -46,9 +50,19 @@ IBAN_COUNTRIES = {
     33: "RU",
 }
 
+# Country calling codes (E.164), by the digits that a full number has after them, or the fewest where that varies.
+CALLING_CODES = {
+    8: "32 36 45 47 51 53 64 65 216 370 371 386 852 965 971 972 974",
+    9: "27 31 33 34 39 40 41 46 48 49 56 60 61 66 81 82 84 94 212 254 351 353 358 380 420 421 966",
+    10: "7 20 30 44 52 54 55 57 58 62 63 86 90 91 92 98 234 880",
+}
+
 MONTHS = "January February March April May June July August September October November December".split()
 FIRST_YEAR, LAST_YEAR = 1900, 2099
 
+_SHORT_MONTHS = [name[:3] for name in MONTHS]
+# The trunk prefix in +44 (0)20 is no part of the number.
+_DIALLED_DIGIT = r"(?!(?<=\()0\))[0-9]"
 _DATE_FIELD = f"{_ALPHANUMERIC}+"
 # The days of the year as 100 * month + day, in groups that a pseudonym does not leave. The days of a group take
 # equally many digits, and all or none of them could be a month, so a pseudonym reads in the same order as its date.
@@ -74,6 +88,10 @@ class Format:
     write: Callable[[Column, Column], Column]
 
 
+def _any_of(words: str) -> str:
+    return f"(?:{words.replace(' ', '|')})"
+
+
 def _digits(value: Column) -> Column:
     return find_all(value, _DIGIT).cast("array<int>")
 
@@ -150,6 +168,16 @@ def _write_north_american(value: Column, digits: Column) -> Column:
     return _write_digits(value, F.concat(F.array_repeat(F.lit(1), F.size(_digits(value)) - 10), digits))
 
 
+def _international_symbols(value: Column) -> Column:
+    code = F.regexp_extract(value, rf"^\+({_any_of(' '.join(CALLING_CODES.values()))})", 1)
+    n_fixed = F.when(code == "", 3).otherwise(F.length(code))
+    return _digits_after(find_all(value, _DIALLED_DIGIT).cast("array<int>"), n_fixed)
+
+
+def _write_international(value: Column, digits: Column) -> Column:
+    return _refill(value, _DIALLED_DIGIT, digits)
+
+
 def _social_security_symbols(value: Column) -> Column:
     area, group, serial = (F.split(value, "-")[place].cast("int") for place in range(3))
     fields = _in_own_range(area, (1, 665), (667, 899)), _in_own_range(group, (1, 99)), _in_own_range(serial, (1, 9999))
@@ -194,8 +222,8 @@ def _grouped_days() -> Column:
 
 
 def _field_order(date: Column) -> Column:
-    """The order of year, month and day. With slashes the month comes first wherever it can."""
-    month_first = date.rlike("^(?:[A-Z]|0?[1-9]/|1[0-2]/)")
+    """The order of year, month and day. With slashes or hyphens the month comes first wherever it can."""
+    month_first = date.rlike("^(?:[A-Z]|(?:0?[1-9]|1[0-2])[/-])")
     return F.when(date.rlike("^[0-9]{4}"), "ymd").when(month_first, "mdy").otherwise("dmy")
 
 
@@ -204,7 +232,7 @@ def _date_symbols(value: Column) -> Column:
 
     def number(letter: Column) -> Column:
         field = F.element_at(find_all(value, _DATE_FIELD), F.instr(_field_order(value), letter))
-        return F.coalesce(field.try_cast("int"), F.find_in_set(field, F.lit(",".join(MONTHS))))
+        return F.coalesce(field.try_cast("int"), F.find_in_set(field.substr(1, 3), F.lit(",".join(_SHORT_MONTHS))))
 
     def symbols(year: Column, place: Column) -> Column:
         leap_year = F.when(year % 4 == 0, _in_own_range(year / 4, (FIRST_YEAR // 4 + 1, LAST_YEAR // 4)))
@@ -225,18 +253,20 @@ def _write_date(value: Column, numbers: Column) -> Column:
 
     def written_like(old: Column, letter: Column) -> Column:
         number = F.when(letter == "y", year).when(letter == "m", month).otherwise(day).cast("string")
-        return F.when(old.rlike(_DIGIT), F.lpad(number, F.length(old), "0")).otherwise(F.lit(MONTHS)[month - 1])
+        name = F.when(old.isin(MONTHS), F.lit(MONTHS)).otherwise(F.lit(_SHORT_MONTHS))[month - 1]
+        return F.when(old.rlike(_DIGIT), F.lpad(number, F.length(old), "0")).otherwise(name)
 
     fields = F.zip_with(find_all(value, _DATE_FIELD), find_all(_field_order(value), "."), written_like)
     return _refill(value, _DATE_FIELD, fields)
 
 
 def _date_regex() -> str:
-    year, number, name = "[0-9]{4}", "[0-9]{1,2}", f"(?:{'|'.join(MONTHS)})"
+    year, number, name = "[0-9]{4}", "[0-9]{1,2}", _any_of(" ".join(MONTHS + _SHORT_MONTHS))
     layouts = (
         f"{year}-{number}-{number}",
         f"{year}/{number}/{number}",
         f"{number}/{number}/{year}",
+        f"{number}-{number}-{year}",
         rf"{number}\.{number}\.{year}",
         f"{number} {name} {year}",
         f"{name} {number},? {year}",
@@ -247,15 +277,22 @@ def _date_regex() -> str:
 def _iban_regex() -> str:
     """Its country tells where a number ends, so a word in capitals behind it is not taken for its last group."""
     by_length = (
-        f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}"
+        f"{_any_of(countries)}[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}"
         for length, countries in IBAN_COUNTRIES.items()
     )
     return f"(?=[A-Z]{{2}}[0-9])(?:{'|'.join(by_length)})"
 
 
+def _international_regex() -> str:
+    """A number ends with the group of digits that makes it full, so a count behind it is not taken for its end."""
+    digit = r"(?:(?: ?\(0\))?\)?[ .-]?\(?[0-9])"
+    by_length = (f"{_any_of(codes)}{digit}{{{length}}}" for length, codes in CALLING_CODES.items())
+    return rf"\+(?:{'|'.join(by_length)}|[2-9]{digit}{{7,10}})[0-9]{{0,4}}"
+
+
 EMAIL = Format(
     "email",
-    r"(?<![\p{L}0-9._%+-])[\p{L}0-9._%+-]++@(?:[A-Za-z0-9-]++\.){1,126}[A-Za-z]{2,}+",
+    r"(?<![\p{L}0-9._%+-])[\p{L}0-9._%+-]++@(?:[\p{L}0-9-]++\.){1,126}(?:[A-Za-z]{2,}+|\p{L}{2,}+)",
     _email_symbols,
     _write_email,
 )
@@ -273,7 +310,7 @@ NUMBER_FORMATS = (
         _north_american_symbols,
         _write_north_american,
     ),
-    Format("phone", r"\+[2-9](?:[ .-]?[0-9]){7,14}", lambda value: _digits_after(_digits(value), 2), _write_digits),
+    Format("phone", _international_regex(), _international_symbols, _write_international),
     Format("ssn", r"[0-9]{3}-[0-9]{2}-[0-9]{4}", _social_security_symbols, _write_social_security),
     Format("ip", r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}", _address_symbols, _write_address),
     Format("date", _date_regex(), _date_symbols, _write_date),
@@ -281,9 +318,9 @@ NUMBER_FORMATS = (
 
 
 def _matching(number_formats: Sequence[Format]) -> tuple[str, list[Format]]:
-    """One pattern for all values, and the formats that a match may have."""
+    """One pattern that matches before every candidate and has it as its group, and the formats that it may have."""
     numbers = "|".join(form.regex for form in number_formats) or "(?!)"
-    return f"{EMAIL.regex}|{_START}(?:{numbers}){_END}", [EMAIL, *number_formats]
+    return f"(?=({EMAIL.regex}|{_START}(?:{numbers}){_END}))", [EMAIL, *number_formats]
 
 
 def _may_hold_values(text: Column) -> Column:
@@ -303,31 +340,58 @@ def _read(value: Column, formats: Sequence[Format]) -> Column:
     return F.coalesce(*(reading(number, form) for number, form in enumerate(formats)))
 
 
-def _pseudonym(value: Column, formats: Sequence[Format], key: str, inverse: bool) -> Column:
-    """The pseudonym of a valid match, or else the match itself."""
+def _cuts(candidates: Column) -> Column:
+    """For each candidate its length if it is chosen, or else minus the length that the last chosen one still covers."""
+
+    def choose(state: Column, candidate: Column) -> Column:
+        free = (state["covered"] == 0) & candidate["read"].isNotNull()
+        cut = F.when(free, F.length(candidate["value"])).otherwise(-state["covered"])
+        covered = F.greatest(F.abs(cut) - F.length(candidate["piece"]), F.lit(0))
+        return F.struct(covered.alias("covered"), F.concat_ws(",", state["cuts"], cut).alias("cuts"))
+
+    start = F.struct(F.lit(0).alias("covered"), F.lit(None).cast("string").alias("cuts"))
+    return F.split(F.aggregate(candidates, start, choose)["cuts"], ",").cast("array<int>")
 
-    def rewrite(read: Column) -> Column:
-        def write(numbers: Column) -> Column:
-            return F.coalesce(*(F.when(read["format"] == n, f.write(value, numbers)) for n, f in enumerate(formats)))
 
-        permuted = permute(read["symbols"], key, read["kind"], inverse)
-        return F.when(read.isNull(), value).otherwise(let(permuted, write))
+def _segments(text: Column, regex: str, formats: Sequence[Format]) -> Column:
+    """A space and the text, in parts ``value, read, rest``. A value belongs to the text only if it has a ``read``."""
 
-    return let(_read(value, formats), rewrite)
+    def candidate(value: Column, piece: Column) -> Column:
+        return F.struct(value.alias("value"), _read(value, formats).alias("read"), piece.alias("piece"))
 
+    def segment(found: Column, cut: Column) -> Column:
+        read, rest = F.when(cut > 0, found["read"]), F.substr(found["piece"], F.abs(cut) + 1)
+        return F.struct(found["value"].alias("value"), read.alias("read"), rest.alias("rest"))
 
-def _replace_values(text: Column, number_formats: Sequence[Format], key: str, inverse: bool) -> Column:
+    # The space makes sure that there is a piece before the first candidate.
+    padded = F.concat(F.lit(" "), text)
+    candidates = F.zip_with(F.array_prepend(find_all(padded, regex, 1), ""), F.split(padded, regex), candidate)
+    return let(candidates, lambda found: F.zip_with(found, _cuts(found), segment))
+
+
+def _replace_values(docs: DataFrame, key: str, number_formats: Sequence[Format], inverse: bool) -> DataFrame:
     if not key:
         raise ValueError("pseudonyms need a key")
-    regex, formats = _matching(number_formats)
-    values = F.transform(find_all(text, regex), lambda value: _pseudonym(value, formats, key, inverse))
-    return F.when(_may_hold_values(text), _refill(text, regex, values)).otherwise(text)
+    (regex, formats), text = _matching(number_formats), F.col("text")
+    key_column = "_" * (1 + max(map(len, docs.columns)))
+
+    def rewrite(segment: Column) -> Column:
+        value, read = segment["value"], segment["read"]
+
+        def write(numbers: Column) -> Column:
+            return F.coalesce(*(F.when(read["format"] == n, f.write(value, numbers)) for n, f in enumerate(formats)))
+
+        permuted = permute(read["symbols"], F.col(key_column), read["kind"], inverse)
+        return F.concat_ws("", F.when(read.isNotNull(), let(permuted, write)), segment["rest"])
+
+    rewritten = F.substr(F.array_join(F.transform(_segments(text, regex, formats), rewrite), ""), F.lit(2))
+    keyed = docs.withColumn(key_column, small_table(docs.sparkSession, [(key,)], "key string").scalar())
+    return keyed.withColumn("text", F.when(_may_hold_values(text), rewritten).otherwise(text)).drop(key_column)
 
 
 def personal_kinds(text: Column, number_formats: Sequence[Format] = NUMBER_FORMATS) -> Column:
     """The kind of each value that ``pseudonymize`` replaces in a text, in order; none for null."""
-    regex, formats = _matching(number_formats)
-    kinds = F.transform(find_all(text, regex), lambda value: _read(value, formats)["kind"])
+    kinds = _segments(text, *_matching(number_formats))["read"]["kind"]
     return F.when(_may_hold_values(text), F.array_compact(kinds)).otherwise(F.array())
 
 
@@ -337,14 +401,15 @@ def pseudonymize(docs: DataFrame, key: str, number_formats: Sequence[Format] = N
     Numbers are IBANs, cards, phones, social security numbers and IPv4 addresses. Dates lie in 1900 to 2099 and have
     a numbered month or an English one. What stays readable is the layout, a card's first digit, a country code, an
     IBAN's letters, whether a month or day has two digits, whether a day is past the 12th or a leap day, and of an
-    e-mail address its last label and any letters outside ASCII. Matches that fail validation stay as they are.
+    e-mail address its last label and any letters outside ASCII. Matches that fail validation stay as they are. Where
+    four digits before a spaced card happen to pass Luhn with its start, that is the card which is replaced.
 
     Only the name of a month can change a text's length. A null text stays null and an empty one empty, repeated rows
     stay repeated, an empty table stays empty, and all other columns pass through whatever their names.
     """
-    return docs.withColumn("text", _replace_values(F.col("text"), number_formats, key, inverse=False))
+    return _replace_values(docs, key, number_formats, inverse=False)
 
 
 def reidentify(docs: DataFrame, key: str, number_formats: Sequence[Format] = NUMBER_FORMATS) -> DataFrame:
-    """Undo ``pseudonymize``, given the same key and formats."""
-    return docs.withColumn("text", _replace_values(F.col("text"), number_formats, key, inverse=True))
+    """Undo ``pseudonymize``, given the same key and formats. A short month that became May comes back spelled out."""
+    return _replace_values(docs, key, number_formats, inverse=True)

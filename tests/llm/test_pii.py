@@ -1,15 +1,17 @@
 """Pseudonyms keep format, validity and links, and can be undone. All personal data here is made up for the test."""
 
+import hashlib
 import re
 from datetime import date, datetime, timedelta
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from starcast.llm import corpus, jobs
 from starcast.llm.feistel import permute, symbol
 from starcast.llm.pii import MONTHS, personal_kinds, pseudonymize, reidentify
-from tests.helpers import tuples
+from tests.helpers import plan_of, tuples
 from tests.llm.made_up import documents, prose
 
 KEY = "test key"
@@ -67,6 +69,64 @@ def test_network_permutes_its_domain_and_can_be_undone(spark):
     assert sum(a == b for a, b in zip(plain, hidden)) < 6
 
 
+def plain_feistel(numbers, tweak):
+    """The network on digits of which the first is fixed."""
+    numbers = list(numbers)
+    for round_number in range(1, 11):
+        message = ":".join(map(str, [KEY, tweak, round_number, len(numbers), *numbers[round_number % 2 :: 2]]))
+        seed = xxhash.xxh64_intdigest(hashlib.sha384(message.encode()).hexdigest().encode(), 42)
+        for place in range(1 + round_number % 2, len(numbers), 2):
+            step = int.from_bytes(xxhash.xxh64_digest(place.to_bytes(4, "little"), seed), signed=True)
+            numbers[place] = (numbers[place] + step) % 10
+    return "".join(map(str, numbers))
+
+
+def plain_cards(text):
+    """Try every place for a card, from the left, and replace each valid one."""
+    place = 0
+    while match := re.compile(r"\b\d{4}( \d{4}){3}\b").search(text, place):
+        place = match.start() + 1
+        if passes_luhn(match[0]):
+            payload = plain_feistel(map(int, digits(match[0])[:-1]), "card")
+            card = next(payload + last for last in "0123456789" if passes_luhn(payload + last))
+            text, place = text[: match.start()] + " ".join(re.findall("....", card)) + text[match.end() :], match.end()
+    return text
+
+
+def test_runs_of_digit_groups_equal_a_plain_scanner_and_network(spark):
+    texts = [" ".join(f"{(seed + 1) * group**3 * 7919 % 10_000:04}" for group in range(60)) for seed in range(20)]
+    expected = list(map(plain_cards, texts))
+    assert rewritten(spark, texts) == expected != texts
+
+
+def test_a_value_keeps_its_pseudonym_beside_other_numbers(spark, pseudonyms):
+    frames = {
+        "order 1234 {}": "4111 1111 1111 1111",
+        "{0} {0} 123": "4111 1111 1111 1111",
+        "{} 24 hours": "+44 20 7946 0958",
+        "{0}x12 or {0}ext. 3": "415.555.0134",
+        "1981 1982 1983 {}": "1984-02-29",
+    }
+    texts = [frame.format(value) for frame, value in frames.items()]
+    assert rewritten(spark, texts) == [frame.format(pseudonyms[value]) for frame, value in frames.items()]
+
+
+def test_further_layouts_are_found_linked_and_restored(spark, pseudonyms):
+    values = ["+49 (30) 1234567", "+49301234567", "+44 (0)20 7946 0958", "3 Feb 1984", "02-03-1984", "jo@münchen.de"]
+    values += ["415-555-0134x12", "+7 495 123-45-67", "+354 551 2345"]
+    hidden = rewritten(spark, values)
+    assert all(new != old and shape(new) == shape(old) for new, old in zip(hidden, values))
+    assert digits(hidden[0]) == digits(hidden[1]) and hidden[2].replace("(0)", "") == pseudonyms["+44 20 7946 0958"]
+    assert datetime.strptime(hidden[3], "%d %b %Y") == datetime.strptime(hidden[4], "%m-%d-%Y")
+    assert rewritten(spark, hidden, operator=reidentify) == values
+
+
+def test_no_plan_shows_the_key(spark):
+    hidden = pseudonymize(documents(spark, VALUES), KEY)
+    hidden.collect()
+    assert KEY not in plan_of(hidden) + hidden._jdf.queryExecution().toString()
+
+
 def test_pseudonyms_differ_but_have_the_same_shape_and_are_valid(pseudonyms):
     for value, pseudonym in pseudonyms.items():
         assert pseudonym != value and shape(pseudonym) == shape(value)
