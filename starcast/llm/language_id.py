@@ -1,12 +1,14 @@
 """Language identification in two steps: first the family, then the language within it.
 
-Both steps are votes of one-versus-one linear support vector machines on hashed character n-grams. A machine that
+Both steps use linear support vector machines on hashed character n-grams. Each family has one against all the others,
+so their number grows only with that of the families. Within a family the machines are one-versus-one: a machine that
 only has to tell two close relatives apart spends its weights on their differences, not on what they share.
 
 The machines are fitted side by side in tasks, on a sample of bounded size. Prediction reads every whole text once and
 shuffles nothing.
 """
 
+import re
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -19,12 +21,14 @@ from pyspark.sql import functions as F
 
 from starcast.llm.rows import draw_tickets, text_ticket, with_drawn_texts
 from starcast.llm.tasks import code_points, logistic, map_texts
+from starcast.operators.joins import lookup
 from starcast.sources.scratch import materialize
 from starcast.sources.tables import small_table
 
 UNDETERMINED = "und"
 
-# ISO 639-1 codes of languages that are easily taken for one another. Any other language is a family of its own.
+# ISO 639-1 codes of languages that are easily taken for one another. Any other language is a family of its own, with
+# its variants, such as zh-TW.
 FAMILIES = {
     "arabic script": ("ar", "fa", "ps", "ur"),
     "baltic": ("lt", "lv"),
@@ -43,6 +47,14 @@ LONGEST_NGRAM = 4
 # Besides the whole text, an example is taken from this many words in its middle, so that short texts are learned too.
 SNIPPET_WORDS = (2, 8)
 
+# One side of a machine gets at most as many examples as this many languages have, drawn evenly from all of its own.
+LANGUAGES_PER_SIDE = 6
+
+# A model travels with every task, so one of more machines, which take 32 kB each, is refused.
+MAX_MACHINES = 4_096
+
+Duel = tuple[list[str], list[str]]
+
 _FEATURE = np.dtype([("bucket", "<i4"), ("value", "<f4")])
 _MULTIPLIER = np.uint32(0x9E3779B1)
 # A text on a machine's margin counts as 95% certain.
@@ -102,6 +114,11 @@ class Vote:
     classes: Sequence[str]
     weights: np.ndarray
 
+    @staticmethod
+    def duels(groups: Sequence[list[str]]) -> list[Duel]:
+        """The languages on the two sides of each machine."""
+        return list(combinations(groups, 2))
+
     def winner(self, features: np.ndarray) -> tuple[str, float]:
         """The class with most votes, then the largest summed margin; and how sure its closest win is."""
         margins = {name: [] for name in self.classes}
@@ -112,11 +129,30 @@ class Vote:
         return best, float(logistic(_MARGIN_LOG_ODDS * min(margins[best], default=np.inf)))
 
 
+@dataclass(frozen=True)
+class Contest:
+    """One machine for each of three or more ``classes`` against all the others."""
+
+    classes: Sequence[str]
+    weights: np.ndarray
+
+    @staticmethod
+    def duels(groups: Sequence[list[str]]) -> list[Duel]:
+        """The languages on the two sides of each machine."""
+        return [(group, [code for other in groups if other is not group for code in other]) for group in groups]
+
+    def winner(self, features: np.ndarray) -> tuple[str, float]:
+        """The class with the largest margin, and how sure its lead over the next is."""
+        margins = self.weights @ features
+        best, second = np.argsort(-margins, kind="stable")[:2]
+        return self.classes[best], float(logistic(_MARGIN_LOG_ODDS * (margins[best] - margins[second]) / 2))
+
+
 @dataclass(frozen=True)
 class LanguageModel:
-    """The vote between the families, and for each family the vote between its languages."""
+    """The choice between the families, and for each family the vote between its languages."""
 
-    families: Vote
+    families: Contest | Vote
     languages: Mapping[str, Vote]
 
     def identify(self, text: str) -> tuple[str, str | None, float]:
@@ -129,17 +165,19 @@ class LanguageModel:
         return language, family, family_confidence * confidence
 
 
-def _fit_machines(sample: DataFrame, duels: Sequence[tuple[list[str], list[str]]], cost: float) -> list[np.ndarray]:
-    """The weights for each duel of some languages against others. The number of languages bounds the broadcast."""
+def _fit_machines(sample: DataFrame, duels: Sequence[Duel], cost: float) -> list[np.ndarray]:
+    """The weights for each duel of some languages against others."""
     sides = [
-        (machine, language, side)
+        (machine, language, side, LANGUAGES_PER_SIDE / len(languages))
         for machine, duel in enumerate(duels)
         for side, languages in zip((1, -1), duel)
         for language in languages
     ]
-    roles = small_table(sample.sparkSession, sides, "machine int, lang string, side int")
+    roles = small_table(sample.sparkSession, sides, "machine int, lang string, side int, share double")
     examples = sample.select("lang", F.explode(map_texts("text", _examples, pa.list_(pa.binary()))).alias("features"))
-    spread = examples.join(F.broadcast(roles), "lang").repartition(max(1, 4 * len(duels)), "machine")
+    cast = lookup(examples.withColumn("ticket", F.xxhash64("features")), roles, "lang", "inner")
+    drawn = cast.where(F.abs(F.xxhash64("ticket", "machine") / 2.0**63) <= F.col("share"))
+    spread = drawn.select("machine", "side", "features").repartition(max(1, min(4 * len(duels), 256)), "machine")
     fitted = spread.groupBy("machine").applyInArrow(lambda own: _fit_machine(own, cost), "machine int, weights binary")
     return [np.frombuffer(weights, np.float32) for _, weights in sorted(fitted.collect())]
 
@@ -149,21 +187,26 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from the ``text`` and non-null ``lang`` of at most ``texts_per_language`` different texts each.
 
-    Texts without a letter teach nothing and are left out. ``cost`` weighs errors against the margin's width.
+    Texts without a letter teach nothing and are left out. ``cost`` weighs errors against the margin's width. Labels
+    that would need more than ``MAX_MACHINES`` are an error.
     """
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     drawn = materialize(draw_tickets(labelled.select("lang", text_ticket()).distinct(), texts_per_language, ["lang"]))
     family_of = {language: family for family, languages in families.items() for language in languages}
     members = defaultdict(list)
-    for (language,) in sorted(drawn.select("lang").distinct().collect()):
-        members[family_of.get(language, language)].append(language)
-
-    ballots = [members, *({language: [language] for language in languages} for languages in members.values())]
-    duels = [duel for ballot in ballots for duel in combinations(ballot.values(), 2)]
-    weights = iter(_fit_machines(with_drawn_texts(drawn, labelled), duels, cost))
+    for (language,) in sorted(drawn.select("lang").distinct().take(2 * MAX_MACHINES)):
+        primary = re.split("[-_]", language.lower())[0]
+        members[family_of.get(language, family_of.get(primary, primary))].append(language)
+
+    ballots = [(Contest if len(members) > 2 else Vote, members)]
+    ballots += [(Vote, {language: [language] for language in languages}) for languages in members.values()]
+    duels = [kind.duels(list(ballot.values())) for kind, ballot in ballots]
+    if sum(map(len, duels)) > MAX_MACHINES:
+        raise ValueError(f"these labels would need over {MAX_MACHINES} machines; merge or drop some")
+    weights = iter(_fit_machines(with_drawn_texts(drawn, labelled), sum(duels, []), cost))
     votes = [
-        Vote(list(ballot), np.array([next(weights) for _ in combinations(ballot, 2)]).reshape(-1, 2**FEATURE_BITS))
-        for ballot in ballots
+        kind(list(ballot), np.array([next(weights) for _ in its_duels]).reshape(-1, 2**FEATURE_BITS))
+        for (kind, ballot), its_duels in zip(ballots, duels)
     ]
     return LanguageModel(votes[0], dict(zip(members, votes[1:])))
 
