@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+import xxhash
 
 from starcast.llm import corpus, jobs
 from starcast.llm.sharding import N_SLOTS, SlotMap, assign_shards, with_positions, write_shards
@@ -82,3 +83,23 @@ def test_odd_and_empty_tables(odd_docs, no_docs, tmp_path):
     assert_gapless(tuples(placed.select("shard", "slot")))
     assert with_positions(assign_shards(no_docs, 8, f"{tmp_path}/none"), ["doc_id"]).isEmpty()
     assert set(Counter(SlotMap.load(no_docs.sparkSession, f"{tmp_path}/none").shard_of).values()) == {N_SLOTS // 8}
+
+
+def plain_slot(doc_id, text):
+    state = 42
+    for field in doc_id.to_bytes(8, "little"), text.encode(), bytes(4), bytes(4):
+        state = xxhash.xxh64_intdigest(field, state)
+    return state % N_SLOTS
+
+
+def test_slots_and_shards_equal_a_plain_assignment(spark, tmp_path):
+    texts = [prose(number, 1 + number % 40) for number in range(3_000)]
+    slots, sizes = [plain_slot(*row) for row in enumerate(texts)], Counter()
+    for slot, text in zip(slots, texts):
+        sizes[slot] += len(text.encode()) + 1
+    shard_of, filled = {}, [0] * 5
+    for slot in sorted(sizes, key=lambda slot: (-sizes[slot], slot)):
+        shard_of[slot] = filled.index(min(filled))
+        filled[shard_of[slot]] += sizes[slot]
+    assigned = assign_shards(documents(spark, texts), 5, str(tmp_path)).select("doc_id", "virtual_slot", "shard")
+    assert_same_rows(assigned, [(doc_id, slot, shard_of[slot]) for doc_id, slot in enumerate(slots)])
