@@ -8,7 +8,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from starcast.llm.vector_scores import NO_SCORE, Rankings, exactly
+from starcast.llm.vector_scores import NO_SCORE, Rankings, arithmetic_for
 
 
 class InnerProduct:
@@ -86,6 +86,7 @@ class KDTree:
         A query opens nodes in the order of the best score that their box allows, and then of their least id. Its kth
         best so far raises its floor, and it stops at the first node that cannot beat that.
         """
+        exactly = arithmetic_for(queries, self.low[1:2], self.high[1:2])
         rankings, searching = Rankings(len(queries), k, floors), np.arange(len(queries))
 
         # The frontier has one column per node, by least id, so the first of a row's highest bounds is its best node.

@@ -73,6 +73,15 @@ def exactly(score: Callable[..., np.ndarray], queries: np.ndarray, *sides: np.nd
     return scores
 
 
+def _in_doubles(score: Callable[..., np.ndarray], queries: np.ndarray, *sides: np.ndarray) -> np.ndarray:
+    return score(*sides, queries).astype(np.int64)
+
+
+def arithmetic_for(*matrices: np.ndarray) -> Callable[..., np.ndarray]:
+    """``exactly`` for vectors no larger than these. It skips looking for large ones if there can be none."""
+    return _in_doubles if all(_reach(matrix).max() < _EXACT_IN_DOUBLES for matrix in matrices) else exactly
+
+
 def checked(score: str) -> Column:
     """The score of a result, which must not be a clipped one."""
     overflow = F.raise_error(F.lit("a score among the results does not fit 64 bits; quantize with a smaller scale"))
