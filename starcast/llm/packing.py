@@ -2,10 +2,11 @@
 
 Only documents longer than a sequence are cut. The pieces are dealt at random into pools of bounded size, so every
 pool has the corpus's mix of lengths whatever its sources or copies, and a task packs each pool with ``bin_search``.
-Splitting the problem costs less than one sequence per pool of some thousands. The task sees only lengths, and the
-places that it finds are joined back to the pieces.
+Splitting the problem costs less than one sequence per pool of some thousands. The task sees only lengths. The token ids
+are never shuffled: each task stores its pieces as a few chunks in buckets, and the places are sent to the chunks.
 """
 
+import math
 from collections import defaultdict
 
 import numpy as np
@@ -14,14 +15,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.llm.bin_search import best_fit_decreasing, improve_by_swaps
-from starcast.llm.rows import deal
+from starcast.llm.rows import hashed_if_small
 from starcast.llm.tokens import ID_BYTES, token_ids
-from starcast.sources.scratch import materialize
+from starcast.operators.joins import shuffle_partitions
+from starcast.sources.buckets import Buckets, read_buckets, write_buckets
+from starcast.sources.scratch import materialize, scratch_path
 
 CAPACITY = 4096
 POOL_PIECES = 16_384
 
 _SEQUENCES_PER_POOL = 2**32
+_CHUNK_PIECES = 2**16
+_MOST_BUCKETS = 100_000
 _PLACES = "number bigint, sequence_id bigint, offset bigint"
 
 
@@ -65,13 +70,22 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, pool_pieces: int = POOL_PI
     two new names are replaced. Pieces of equal length are placed by a hash of their ids, so a retried task places
     them alike. Repeated rows each get a place, and an empty table gives an empty one.
     """
-    # ``deal`` stores the rows, which fixes their numbers.
+    spark, chunk = pieces.sparkSession, F.expr(f"number div {_CHUNK_PIECES} AS chunk")
+    # A task numbers its rows without gaps from a multiple of the chunk size, and storing them fixes those numbers.
     number, order = F.monotonically_increasing_id().alias("number"), F.xxhash64("doc_id", "piece").alias("order")
-    pools, _ = deal(pieces.select(number, order, "length", F.struct("*").alias("row")), "pool", pool_pieces, ["order"])
-    places = pools.drop("row").groupBy("pool").applyInArrow(lambda pool: _pack_pool(pool, capacity), _PLACES)
-    # Hashing the places per partition spares the token ids a sort.
-    packed = pools.select("number", "row").join(materialize(places).hint("shuffle_hash"), "number")
-    placed = F.col("row").withField("sequence_id", F.col("sequence_id")).withField("offset", F.col("offset"))
+    numbered = pieces.select(number, order, "length", F.struct("*").alias("row")).select("*", chunk)
+    path, buckets = scratch_path(spark), Buckets("chunk", min(shuffle_partitions(spark), _MOST_BUCKETS))
+    write_buckets(numbered, path, buckets, shuffle=False)
+    stored = read_buckets(spark, path, numbered.schema, buckets)
+
+    n_pieces = stored.count()
+    pool = F.pmod(F.xxhash64("order", "number"), max(1, math.ceil(n_pieces / pool_pieces))).alias("pool")
+    pools = stored.select("number", "order", "length", pool).groupBy("pool")
+    places = materialize(pools.applyInArrow(lambda lengths: _pack_pool(lengths, capacity), _PLACES))
+    of_chunks = places.groupBy(chunk).agg(F.sort_array(F.collect_list(F.struct(*places.columns))).alias("places"))
+    packed = stored.join(hashed_if_small(of_chunks, n_pieces), "chunk")
+    place = F.expr(f"places[int(number % {_CHUNK_PIECES})]")
+    placed = F.col("row").withField("sequence_id", place["sequence_id"]).withField("offset", place["offset"])
     return packed.select(placed.alias("row")).select("row.*")
 
 

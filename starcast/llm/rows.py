@@ -6,10 +6,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.llm.expressions import or_empty
+from starcast.operators.joins import shuffle_partitions
 from starcast.operators.rows import top_k
 from starcast.sources.scratch import materialize
 
 _TICKETS_PER_STRATUM = 5
+_HASHED_PER_TASK = 2_000_000
+
+
+def hashed_if_small(side: DataFrame, n_items: int) -> DataFrame:
+    """One side of a shuffled join, which holds so many items of a few numbers each.
+
+    Hashing it spares the other side a sort. But a hash table cannot spill, so a large side is merged instead.
+    """
+    fits = n_items <= _HASHED_PER_TASK * shuffle_partitions(side.sparkSession)
+    return side.hint("shuffle_hash" if fits else "merge")
 
 
 def dealt(stored: DataFrame, name: str, n_groups: int, by: Sequence[str]) -> DataFrame:

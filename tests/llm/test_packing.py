@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 import zlib
 from collections import defaultdict
 from itertools import combinations, permutations
@@ -17,7 +18,7 @@ from starcast.llm.bin_search import best_fit_decreasing, improve_by_swaps
 from starcast.llm.packing import assemble_sequences, cut_pieces, pack
 from starcast.llm.tokens import token_ids, tokenizer_file
 from starcast.sources.tables import small_table
-from tests.helpers import assert_same_rows, records, tuples
+from tests.helpers import assert_same_rows, plan_of, records, tuples
 from tests.llm.made_up import ODD_TEXTS, documents, odd_rows
 
 
@@ -100,6 +101,11 @@ def test_odd_documents_come_back_out_of_their_sequences(odd_docs, no_docs, vocab
     assert pack(cut_pieces(no_docs, vocabulary, 1)).isEmpty()
 
 
+def test_token_ids_are_never_shuffled(odd_docs, vocabulary):
+    exchanged = re.findall(r"\) Exchange\nInput .*", plan_of(pack(cut_pieces(odd_docs, vocabulary, 1))))
+    assert exchanged and not any("row#" in columns for columns in exchanged)
+
+
 def test_only_a_document_longer_than_a_sequence_is_cut(spark, vocabulary):
     pieces = cut_pieces(documents(spark, ["the " * 7, "the " * 8]), vocabulary, 1, capacity=8)
     assert_same_rows(pieces.drop("ids"), [(0, 0, 0, 8), (1, 0, 0, 8), (1, 1, 8, 1)])
