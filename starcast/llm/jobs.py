@@ -78,9 +78,12 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", corpus.in_fold(0, 5).alias("held_out"), score, predicted)
 
 
-def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every document its SimHash fingerprint, and the smallest id in its group of near duplicates."""
-    groups = simhash.near_duplicate_groups(corpus.documents(spark, data_dir))
+def near_duplicates(spark: SparkSession, data_dir: str, parity_bits: int = 5) -> DataFrame:
+    """Give every document its SimHash fingerprint, and the smallest id in its group of near duplicates.
+
+    The groups do not depend on ``parity_bits``. Six shuffle four times as much, and pay beyond 10^10 different texts.
+    """
+    groups = simhash.near_duplicate_groups(corpus.documents(spark, data_dir), code=simhash.CoveringCode(parity_bits))
     return groups.select("doc_id", F.format_string("%016x", "fingerprint").alias("fingerprint"), "component_id")
 
 
@@ -116,9 +119,9 @@ def pseudonym_key(spark: SparkSession) -> str:
 
 
 def with_pseudonyms(docs: DataFrame) -> DataFrame:
-    """The documents with pseudonyms under the session's key, and with ``n_chars`` counted anew; null without a text."""
+    """The documents with pseudonyms under the session's key, and any ``n_chars`` counted anew; null without a text."""
     rewritten = pii.pseudonymize(docs, pseudonym_key(docs.sparkSession))
-    return rewritten.withColumn("n_chars", F.length("text").cast("bigint"))
+    return rewritten.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else rewritten
 
 
 def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:

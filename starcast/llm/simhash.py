@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 
 from starcast.functions.columns import ColumnOrName, add_up, row_hash
 from starcast.llm.components import connected_components
+from starcast.llm.rows import hashed_if_small
 from starcast.llm.tasks import map_texts
 from starcast.operators.joins import HotKeys, lookup, shuffle_partitions
+from starcast.sources.observed import store_and_observe
 from starcast.sources.scratch import materialize
 from starcast.sources.tables import small_table
 
@@ -30,6 +32,9 @@ SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
 HASH_SEED = 42
 
+# An anchor with more fingerprints at home is split into parts of about this size.
+CROWD = 1_024
+
 _SHINGLES_AT_ONCE = 60_000
 
 
@@ -100,14 +105,22 @@ class CoveringCode:
 
 
 def fingerprint_links(
-    points: DataFrame, max_distance: int = MAX_DISTANCE, code: CoveringCode = CoveringCode()
+    points: DataFrame, max_distance: int = MAX_DISTANCE, code: CoveringCode = CoveringCode(), crowd: int = CROWD
 ) -> DataFrame:
-    """Every pair ``a < b`` of the different values of ``fingerprint`` that differ in at most ``max_distance`` bits."""
+    """Every pair ``a < b`` of the different values of ``fingerprint`` that differ in at most ``max_distance`` bits.
+
+    The fingerprints at home in a crowded anchor are dealt over its parts, and its visitors go to each of them.
+    """
     at_home = code.anchors_within(points, code.radius).toDF("anchor", "a")
     visiting = code.anchors_within(points, code.radius + max_distance).toDF("anchor", "b")
+    parts = at_home.groupBy("anchor").agg(F.ceil(F.count("*") / crowd).alias("n_parts"))
+    (crowded, (n_crowded,)), keys = store_and_observe(parts.where("n_parts > 1"), ["count(*)"]), ["anchor"]
+    if n_crowded:
+        at_home, visiting = (lookup(side, crowded, "anchor").fillna(1, "n_parts") for side in (at_home, visiting))
+        at_home = at_home.withColumn("part", F.pmod(F.xxhash64("a"), "n_parts"))
+        visiting, keys = visiting.withColumn("part", F.expr("explode(sequence(0, n_parts - 1))")), ["anchor", "part"]
     close = (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance)
-    # The side at home is over a hundred times smaller, and hashing it spares the visitors a sort.
-    return visiting.join(at_home.hint("shuffle_hash"), "anchor").where(close).select("a", "b")
+    return visiting.join(hashed_if_small(at_home, points.count()), keys).where(close).select("a", "b")
 
 
 def _document_key() -> Column:
@@ -157,16 +170,20 @@ def drop_near_duplicates(
     max_distance: int = MAX_DISTANCE,
     code: CoveringCode = CoveringCode(),
 ) -> DataFrame:
-    """Exactly one row, with all its columns, of each of the ``near_duplicate_groups``: one with the smallest id."""
+    """Exactly one row, with all its columns, of each of the ``near_duplicate_groups``: one with the smallest id.
+
+    Among rows with that id, hashes of their values decide, so the order of the rows plays no part. Texts are shuffled
+    only if the keys that lose rows are too many to broadcast.
+    """
     fingerprints = _fingerprints(docs, shingle_words)
     _, leaders = _leaders(fingerprints, max_distance, code)
     repeats = fingerprints.groupBy("key").count()
     keys = repeats.join(leaders, "key", "left").withColumn("leads", F.isnotnull("component"))
     losing = materialize(keys.where("NOT leads OR count > 1").select("key", "leads"))
     rows = docs.select(_document_key(), F.struct("*").alias("row"))
-    # The keys that lose rows grow with the corpus, so they are hashed per partition. That spares the texts a sort.
-    matched = partial(lookup, rows, on="key", sized_like=docs, hot_keys=HotKeys(fingerprints), null_safe=False)
-    kept, repeated_leaders = matched(losing.hint("shuffle_hash"), how="left_anti"), losing.where("leads")
+    matched = partial(lookup, rows, on="key", hot_keys=HotKeys(fingerprints), null_safe=False)
+    kept, repeated_leaders = matched(losing, how="left_anti"), losing.where("leads")
     if not repeated_leaders.isEmpty():
-        kept = kept.union(matched(repeated_leaders, how="left_semi").dropDuplicates(["key"]))
+        chosen = F.min_by("row", F.xxhash64(F.col("row").cast("string")))
+        kept = kept.union(matched(repeated_leaders, how="left_semi").groupBy("key").agg(chosen))
     return kept.select("row.*")

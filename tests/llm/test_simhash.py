@@ -11,7 +11,7 @@ from starcast.llm import corpus, jobs
 from starcast.llm.components import connected_components
 from starcast.llm.simhash import CoveringCode, drop_near_duplicates, fingerprint_links, near_duplicate_groups
 from starcast.sources.tables import small_table
-from tests.helpers import assert_same_rows, tuples
+from tests.helpers import assert_same_rows, plan_of, tuples
 from tests.llm.made_up import documents, odd_rows, prose
 
 
@@ -66,6 +66,16 @@ def test_every_link_is_found_exactly_once(shuffling_spark, max_distance, parity_
     assert_same_rows(fingerprint_links(table, max_distance, CoveringCode(parity_bits)), close)
 
 
+def test_a_crowded_anchor_is_split_without_losing_a_link(shuffling_spark):
+    # Words whose two halves are equal all fold to zero.
+    points = [half | half << 31 for half in range(512)] + [1, 1 << 40, 3 << 60]
+    close = [pair for pair in combinations(sorted(points), 2) if (pair[0] ^ pair[1]).bit_count() <= 2]
+    table = small_table(shuffling_spark, [(point,) for point in points], "fingerprint bigint")
+    links = fingerprint_links(table, crowd=50)
+    assert re.search(r"hashpartitioning\(anchor#\w+, part#", plan_of(links))
+    assert_same_rows(links, close)
+
+
 def test_components_of_a_chain_a_star_and_a_tangle(shuffling_spark):
     chance = random.Random(0)
     links = [*((n, n + 1) for n in range(150)), *((1000, 1001 + n) for n in range(400)), (5000, 5000)]
@@ -97,3 +107,8 @@ def test_one_row_of_each_group_stays(odd_docs, no_docs):
     blank_copies = {(1, ""), (2, odd_rows()[2][1]), (None, None)}
     assert_same_rows(kept.select("doc_id", "text"), {row[:2] for row in odd_rows()} - blank_copies)
     assert drop_near_duplicates(no_docs).isEmpty()
+
+
+def test_the_order_of_rows_that_tie_in_id_and_text_does_not_decide(spark):
+    rows = [(1, "one text", "en", source) for source in "abcde"]
+    assert_same_rows(*(drop_near_duplicates(documents(spark, order)) for order in (rows, rows[::-1])))
