@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder, and works on all that the stage
 before it kept. All but the last return the columns that they were given. No stage fails on nulls, on empty or very
-long texts, on repeated rows, on extra columns or on an empty table.
+long texts, on repeated rows, on extra columns or on an empty table. A score or signal that ties with its limit
+passes, and ties between rows go by hashes of their values, never by their order.
 """
 
 from functools import partial
