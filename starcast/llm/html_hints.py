@@ -31,6 +31,7 @@ class Hint(Enum):
 
     ARTICLE = auto()
     MAIN = auto()
+    HEADLINED = auto()
     FURNITURE = auto()
     SUSPECT = auto()
     HEADER = auto()

@@ -29,11 +29,14 @@ from starcast.llm.tasks import map_texts
 # The share of the best path's score that a path needs.
 THRESHOLD = 0.4
 
-# What is left of a figure after a step within a text, and after a step between two parts of the page.
-NEAR, FAR = 0.95, 0.15
+# What is left of a figure after a step within a text, into a named part of an article, and between parts of the page.
+NEAR, APART, FAR = 0.95, 0.3, 0.15
 
-# The weight of text in an article, in the main part or beside the headline, and that of a headline's own score.
-CONTENT_WEIGHT, HEADLINE_WEIGHT = 3.0, 8.0
+# Text counts so much more for lying in an article, again in the main part, and again beside the headline.
+CONTENT_WEIGHT = 4.0
+
+# A headline is short, so its score counts so much more.
+HEADLINE_WEIGHT = 8.0
 
 # Sentence and clause marks of Latin, CJK, Arabic and Indic scripts.
 _PUNCTUATION = re.compile("[.,;:!?…。，、；：！？،؛؟।]")
@@ -67,7 +70,7 @@ class _Outline:
 
     def __init__(self, elements: Sequence[Element], blocks: Sequence[Block]):
         self.root, self.n_chars, self.n_blocks = elements[0], Counter(), Counter(block.element for block in blocks)
-        self.beside_headline = {element.parent for element in elements if element.tag == "h1"}
+        self.headlined = {element.parent for element in elements if element.tag == "h1"}
         self.landmarks, self.frames = {element for element in elements if element.tag in ("h1", "main")}, set()
         for block in blocks:
             self.n_chars[block.element] += len(block.text)
@@ -86,22 +89,23 @@ class _Outline:
             return None if within else Hint.FURNITURE
         if role is Hint.SUSPECT:
             wraps_page = share > 0.5 and element in self.landmarks or share > 0.9 and element.tag == "form"
-            role = None if wraps_page else Hint.FURNITURE
-        return role or (Hint.MAIN if element in self.beside_headline else None)
+            return None if wraps_page else Hint.FURNITURE
+        return role
 
     def step(self, element: Element, parent: TagPath) -> tuple[tuple, float, float, frozenset[Hint]]:
         """What tells the element's path from its siblings', and that path's ``up``, ``down`` and ``within``.
 
-        Containers go by their class or id. Nameless ones with several blocks, and a table's columns, go by their place.
+        Containers go by their class or id. Outside an article, nameless ones with several blocks go by their place.
         """
-        role, several = self.role(element, parent.within), self.n_blocks[element] > 1
-        within = parent.within | {role} if role else parent.within
+        hints = {self.role(element, parent.within), Hint.HEADLINED if element in self.headlined else None} - {None}
+        within, several = parent.within | hints, self.n_blocks[element] > 1
         if element.tag not in CONTAINERS and not (element.tag == "td" and several) or element in self.frames:
-            return (element.tag, role), NEAR, NEAR, within
+            return (element.tag, within), NEAR, NEAR, within
         name = element.attributes.get("class") or element.attributes.get("id", "").rstrip("0123456789")
-        in_article = Hint.ARTICLE in parent.within
-        down = FAR if name or role or (several and not in_article) else NEAR
-        return (element.tag, role, name or several and element.place), NEAR if in_article else down, down, within
+        if Hint.ARTICLE in parent.within and element.tag != "article":
+            return (element.tag, within, name), NEAR, APART if name else NEAR, within
+        fading = FAR if name or hints or several else NEAR
+        return (element.tag, within, name or several and element.place), fading, fading, within
 
 
 def aggregate(elements: Sequence[Element], blocks: Sequence[Block]) -> tuple[list[TagPath], list[int]]:

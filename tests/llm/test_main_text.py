@@ -74,6 +74,21 @@ def test_without_hints_it_is_the_threshold_that_selects():
     assert len(main_text(page, threshold=0).split("\n\n")) > len(blocks) + 15
 
 
+@pytest.mark.parametrize("tag, n_words", [("article", 10), ("div", 50)])
+def test_a_short_article_under_its_headline_outweighs_longer_unmarked_comments(tag, n_words):
+    chance = random.Random(2)
+    text = sentence(chance, n_words, n_words)
+    comments = "".join(f'<div class="k"><p>{sentence(chance, 20, 40)}</p></div>' for _ in range(5))
+    assert main_text(f'<{tag}><h1>News</h1><p>{text}</{tag}><div class="j">{comments}</div>') == f"News\n\n{text}"
+
+
+def test_the_sections_and_the_lead_of_an_article_all_stay():
+    lead, *parts = (sentence(random.Random(seed), size, size) for seed, size in enumerate([60, 90, 80, 4]))
+    sections = "".join(f"<section><h2>Part</h2><p>{part}</section>" for part in parts)
+    page = f'<article><header><h1>News</h1></header><div class="lead">{lead}</div>{sections}</article>'
+    assert main_text(page) == "\n\nPart\n\n".join([f"News\n\n{lead}", *parts])
+
+
 def test_punctuation_tells_prose_from_as_long_a_list_of_keywords():
     text = sentence(random.Random(1), 200, 200)
     keywords = re.sub("[.,]", "", text)[: len(text) * 2 // 3]
