@@ -2,7 +2,7 @@
 
 Patterns catch the credentials that announce themselves. For the rest, every long run of one character class is a
 candidate. A window slides over it while the counts of its characters, and with them its Shannon entropy, are updated
-one character at a time. A candidate is a secret if some window is random enough and the allow-list does not excuse it.
+one character at a time. A candidate is a secret if some window is random enough and free of allowed text.
 
 All of this happens inside the document's row: nothing is shuffled.
 """
@@ -58,13 +58,19 @@ CHARACTER_CLASSES = (
     CharacterClass(string.ascii_letters + string.digits + "+/_-", window=20, min_bits=3.7),
 )
 
-# Harmless strings that look random: UUIDs; numbers, words, identifiers and paths; placeholders and alphabets.
+# Harmless strings that look random: UUIDs; numbers, words, identifiers and paths; the sample keys of manuals; and
+# within a string, placeholders and alphabets.
 ALLOW_LIST = (
     r"^\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}$",
     r"^(?:(?:[A-Z]++|[a-z]*+(?:[A-Z][a-z]++)*+)[0-9]*+(?:[/_+-]++|$))++$",
-    r"(?i:example|placeholder|xxxxxx|abcdefgh|01234567)",
+    r"^.*+(?<=EXAMPLE|EXAMPLEKEY)",
+    r"(?i:example|placeholder|x{6,}+|abcdefgh(?:ijklmnopqrstuvwxyz)?|01234567(?:89)?)",
 )
 
+# A candidate is scanned in stretches of this many windows, up to the first stretch that has a random one.
+_STRETCH = 256
+_ASCII = 127
+
 
 def _located(text: Column, regex: str, group: int = 0) -> Column:
     """``value, end`` of each match. Its end is the summed length of all gaps and matches up to it."""
@@ -83,20 +89,19 @@ def peak_entropy(candidate: Column, characters: CharacterClass) -> Column:
     """The highest entropy, in bits per character, of any window of a string; null if it is shorter than a window.
 
     A window of w characters has the entropy log w - (sum of c log c) / w over its character counts c. A step
-    changes two counts, and so two terms of that sum.
+    changes two counts, and so two terms of that sum. The counts are packed into one byte per ASCII character.
     """
-    window, n_symbols = characters.window, len(characters.alphabet)
-
-    def term(count: Column) -> Column:
-        return count * F.log2(F.greatest(count, F.lit(1)))
+    window = characters.window
+    if not 0 < window <= _ASCII:
+        raise ValueError(f"a window must have from 1 to {_ASCII} characters")
+    terms = F.lit([count * math.log2(max(count, 1)) for count in range(window + 1)])
 
     def recount(state: Column, character: Column, change: int) -> Column:
-        counts, symbol = state["counts"], F.instr(F.lit(characters.alphabet), character.cast("string"))
-        count = F.element_at(counts, symbol)
-        before, after = F.slice(counts, 1, symbol - 1), F.slice(counts, symbol + 1, n_symbols)
+        code = F.ascii(character.cast("string"))
+        count = F.ascii(F.substring(state["counts"], code, 1).cast("string"))
         return F.struct(
-            F.concat(before, F.array(count + change), after).alias("counts"),
-            (state["total"] + term(count + change) - term(count)).alias("total"),
+            F.overlay(state["counts"], F.char(count + change).cast("binary"), code).alias("counts"),
+            (state["total"] + terms[count + change] - terms[count]).alias("total"),
             state["least"].alias("least"),
         )
 
@@ -110,7 +115,7 @@ def peak_entropy(candidate: Column, characters: CharacterClass) -> Column:
             return let(recount(state, F.substring(ascii_bytes, end, 1), 1), note_and_shrink)
 
         empty = F.struct(
-            F.array_repeat(F.lit(0), n_symbols).alias("counts"),
+            F.lit(bytes(_ASCII)).alias("counts"),
             F.lit(0.0).alias("total"),
             F.lit(None).cast("double").alias("least"),
         )
@@ -127,9 +132,20 @@ def _pattern_secrets(text: Column, pattern: Pattern) -> Column:
 
 
 def _random_strings(text: Column, characters: CharacterClass, allow_list: Sequence[str]) -> Column:
+    def is_random(stretch: Column) -> Column:
+        varied = F.size(F.array_distinct(F.split(stretch, ""))) >= 2**characters.min_bits
+        return varied & (peak_entropy(stretch, characters) >= characters.min_bits)
+
+    def has_random_window(part: Column) -> Column:
+        def from_start(start: Column) -> Column:
+            return let(F.substring(part, start, _STRETCH + characters.window - 1).cast("string"), is_random)
+
+        last_start = F.length(part) - characters.window + 1
+        return F.when(last_start > 0, F.exists(F.sequence(F.lit(1), last_start, F.lit(_STRETCH)), from_start))
+
     def is_secret(candidate: Column) -> Column:
-        allowed = candidate["value"].rlike("|".join(allow_list)) if allow_list else F.lit(False)
-        return ~allowed & (peak_entropy(candidate["value"], characters) >= characters.min_bits)
+        parts = F.split(candidate["value"], "|".join(allow_list) or "(?!)")
+        return F.exists(parts.cast("array<binary>"), has_random_window)
 
     return F.filter(_located(text, f"[{re.escape(characters.alphabet)}]{{{characters.window},}}"), is_secret)
 
@@ -154,7 +170,7 @@ def scan_secrets(
 
     Spans cover the secret itself, count code points from 0 and exclude their end. They are ordered by start, then
     by pattern, with the kind ``entropy`` last, then by end. Spans of different kinds may overlap. The allow-list
-    holds patterns searched for in a candidate; it suppresses entropy findings only.
+    holds patterns searched for in a candidate. It suppresses the windows that touch a match, and no known shape.
 
     A null or empty text has no secrets, repeated rows each get their result, an empty table stays empty, and all
     other columns pass through, except that one named ``secrets`` is replaced.

@@ -1,5 +1,6 @@
 """Secret spans equal those of plain Python. Every credential here is made up for the test."""
 
+import base64
 import hashlib
 import math
 import random
@@ -90,7 +91,19 @@ def test_allow_list_suppresses_entropy_findings_only(spark):
     ]
     assert all(found(spark, harmless, allow_list=()))
     assert not any(found(spark, harmless))
-    assert found(spark, [f"token={MIXED}"], allow_list=["^q8Z"]) == [[("assign", MIXED)]]
+    assert found(spark, [f"token={MIXED}"], allow_list=["^q8Z.*"]) == [[("assign", MIXED)]]
+
+
+def test_allowed_text_excuses_only_the_windows_that_it_touches(spark):
+    beside = [f"example/{MIXED}", f"{MIXED}_placeholder", f"xxxxxxxx{MIXED}0123456789"]
+    assert found(spark, beside) == [[("entropy", text)] for text in beside]
+    assert not any(found(spark, [f"{MIXED[:12]}example{MIXED[12:]}", string.ascii_letters + string.digits]))
+
+
+def test_a_run_of_a_megabyte_is_scanned_to_its_end_and_across_its_stretches(spark):
+    noise = base64.b64encode(random.Random(3).randbytes(750_000)).decode()
+    padded = ["zZ9Z" * length + MIXED[:20] for length in (*range(58, 66), 250_000)]
+    assert found(spark, [noise, *padded, "zZ9Z" * 250_000]) == [*([("entropy", run)] for run in [noise, *padded]), []]
 
 
 def test_odd_and_empty_tables(odd_docs, no_docs):
