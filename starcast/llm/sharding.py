@@ -137,9 +137,10 @@ def assign_shards(
     starts with ``n_slots`` slots, into which the columns ``key`` are hashed. The key ``["text"]`` keeps equal texts in
     one shard, but a group of copies that outweighs a shard then leaves the shards unequal.
 
-    Null ids and texts are hashed like any value, and a null or empty text has size 1. Rows equal in their key share
-    a slot. Equally light shards are filled in order. An empty table gives an empty one and a map with equally many
-    slots per shard. Other columns pass through, except that those with the three new names are replaced.
+    Null ids and texts are hashed like any value, and a null or empty text has size 1. A long text counts whole and
+    stays in one shard. Rows equal in their key share a slot. Equally light shards are filled in order. An empty table
+    gives an empty one and a map with equally many slots per shard. Other columns pass through, except that those with
+    the three new names are replaced.
     """
     spark = docs.sparkSession
     current = SlotMap.load(spark, map_folder) or SlotMap((None,) * n_slots, key=tuple(key))
