@@ -3,7 +3,8 @@
 An article's paragraphs share one path of tags from the root, and hold long, punctuated text. Menus, teasers and
 comments lie on other paths, with less and shorter text. So for each page:
 
-1. *Aggregate.* Every path gets its characters and punctuation marks outside links, in total and per block.
+1. *Aggregate.* Every path gets its characters and punctuation marks outside links, in total and per block. On a path
+   through a thread of comments or teasers the total is that of one entry, so their number cannot outweigh the article.
 2. *Smooth.* Each of the four figures spreads along the tree of paths. It fades slowly through the tags that structure a
    text and quickly through those that divide a page, so a subheading, list or table takes after its paragraphs.
 3. *Fuse.* The figures become one score.
@@ -14,8 +15,8 @@ A page is judged by itself, in the task that reads it, so nothing is shuffled.
 
 import math
 import re
-from collections import Counter
-from collections.abc import Sequence
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -44,16 +45,25 @@ _PUNCTUATION = re.compile("[.,;:!?…。，、；：！？،؛؟।]")
 # What a container may hold alone and still be only a frame around a piece of the text.
 _FRAMED = HEADINGS | {"blockquote", "figure", "pre", "table"}
 
+# What may be an entry of a thread, and the parts of an article's sections that are not to be taken for bylines.
+_ENTRY_TAGS = CONTAINERS | {"li"}
+_NO_BYLINES = frozenset("caption dd dt figcaption h1 h2 li pre td th".split())
+_BYLINE_CHARS = 80
+
 
 @dataclass(slots=True)
 class TagPath:
-    """A path that extends the one numbered ``parent``. ``up`` and ``down`` say how figures fade along its last step."""
+    """A path that extends the one numbered ``parent``. ``up`` and ``down`` say how figures fade along its last step.
+
+    ``n_entries`` counts the entries of the innermost thread that it leads through, if any.
+    """
 
     tag: str = ""
     parent: int = 0
     up: float = NEAR
     down: float = NEAR
     within: frozenset[Hint] = frozenset()
+    n_entries: int = 0
     n_blocks: int = 0
     n_chars: int = 0
     n_unlinked: float = 0.0
@@ -61,8 +71,31 @@ class TagPath:
 
     @property
     def weight(self) -> float:
-        """How much the hints along the path make its text count."""
-        return 0.0 if Hint.FURNITURE in self.within else CONTENT_WEIGHT ** len(self.within)
+        """How much the hints along the path make its text count. A thread away from the headline counts less."""
+        aside = self.n_entries > 0 and Hint.HEADLINED not in self.within
+        return 0.0 if Hint.FURNITURE in self.within else CONTENT_WEIGHT ** (len(self.within) - aside)
+
+
+def _first_blocks(blocks: Iterable[Block]) -> dict[Element, Block]:
+    """For each element, the first of the blocks that lie within it."""
+    first = {}
+    for block in blocks:
+        element = block.element
+        while element and element not in first:
+            first[element], element = block, element.parent
+    return first
+
+
+def _is_signed(entry: Element, block: Block) -> bool:
+    """Whether a block is the byline of an entry: no sentence, but a short line with a link or a date."""
+    element, text, linked = block
+    if len(text) > _BYLINE_CHARS or text.endswith((".", "。")) or element.tag in _NO_BYLINES and element is not entry:
+        return False
+    return linked > 0 or element.tag not in HEADINGS and any(map(str.isdigit, text))
+
+
+def _name(element: Element) -> str:
+    return element.attributes.get("class") or element.attributes.get("id", "").rstrip("0123456789")
 
 
 class _Outline:
@@ -81,6 +114,19 @@ class _Outline:
                 self.landmarks.add(element.parent)
             if element.parent.n_children == 1 and (element.tag in _FRAMED or element in self.frames):
                 self.frames.add(element.parent)
+        self.entries = self._entries(elements[1:], blocks)
+
+    def _entries(self, elements: Sequence[Element], blocks: Sequence[Block]) -> set[Element]:
+        """The entries of threads: like siblings with several blocks, nearly all of which start or end with a byline."""
+        edges, siblings = (_first_blocks(blocks), _first_blocks(reversed(blocks))), defaultdict(list)
+        for element in elements:
+            if self.n_blocks[element] > 1 and element.tag in _ENTRY_TAGS and element not in self.landmarks:
+                siblings[element.parent, element.tag, _name(element)].append(element)
+
+        def is_thread(alike: list[Element]) -> bool:
+            return any(sum(_is_signed(entry, edge[entry]) for entry in alike) > 0.75 * len(alike) for edge in edges)
+
+        return {entry for alike in siblings.values() if len(alike) > 1 and is_thread(alike) for entry in alike}
 
     def role(self, element: Element, within: frozenset[Hint]) -> Hint | None:
         """The element's hint, settled by its surroundings to article, main part, furniture or nothing."""
@@ -95,36 +141,51 @@ class _Outline:
     def step(self, element: Element, parent: TagPath) -> tuple[tuple, float, float, frozenset[Hint]]:
         """What tells the element's path from its siblings', and that path's ``up``, ``down`` and ``within``.
 
-        Containers go by their class or id. Outside an article, nameless ones with several blocks go by their place.
+        Containers go by their class or id. Outside an article, nameless ones with several blocks go by their place,
+        unless they are entries of a thread.
         """
         hints = {self.role(element, parent.within), Hint.HEADLINED if element in self.headlined else None} - {None}
         within, several = parent.within | hints, self.n_blocks[element] > 1
         if element.tag not in CONTAINERS and not (element.tag == "td" and several) or element in self.frames:
             return (element.tag, within), NEAR, NEAR, within
-        name = element.attributes.get("class") or element.attributes.get("id", "").rstrip("0123456789")
+        name = _name(element)
         if Hint.ARTICLE in parent.within and element.tag != "article":
             return (element.tag, within, name), NEAR, APART if name else NEAR, within
         fading = FAR if name or hints or several else NEAR
-        return (element.tag, within, name or several and element.place), fading, fading, within
+        place = several and element not in self.entries and element.place
+        return (element.tag, within, name or place, element in self.entries), fading, fading, within
 
 
 def aggregate(elements: Sequence[Element], blocks: Sequence[Block]) -> tuple[list[TagPath], list[int]]:
     """The paths of a page that has text, parents first, and the number of each block's path."""
     outline, paths, numbers, path_of = _Outline(elements, blocks), [TagPath()], {}, {elements[0]: 0}
+
+    def extend(parent: int, tag: str, step: tuple, *traits) -> int:
+        number = numbers.setdefault((parent, step), len(paths))
+        if number == len(paths):
+            paths.append(TagPath(tag, parent, *traits))
+        return number
+
+    def leaf(block: Block) -> int:
+        """A container that is only a link, as a banner is, does not share the path of those that are paragraphs."""
+        number, banner = path_of[block.element], block.linked == 1 and block.element.tag in CONTAINERS
+        return extend(number, "a", ("a",), NEAR, NEAR, paths[number].within) if banner else number
+
     for element in filter(outline.n_blocks.get, elements[1:]):
         parent = path_of[element.parent]
-        step, *traits = outline.step(element, paths[parent])
-        path_of[element] = numbers.setdefault((parent, step), len(paths))
-        if path_of[element] == len(paths):
-            paths.append(TagPath(element.tag, parent, *traits))
-    for element, text, linked in blocks:
-        path = paths[path_of[element]]
+        path_of[element] = extend(parent, element.tag, *outline.step(element, paths[parent]))
+        paths[path_of[element]].n_entries += element in outline.entries and Hint.ARTICLE not in paths[parent].within
+    leaves = list(map(leaf, blocks))
+    for path in paths[1:]:
+        path.n_entries = path.n_entries or paths[path.parent].n_entries
+    for (_, text, linked), number in zip(blocks, leaves):
+        path = paths[number]
         unlinked = 1.0 if path.tag == "h1" else 1 - linked
         path.n_blocks += 1
         path.n_chars += len(text)
         path.n_unlinked += unlinked * len(text)
         path.n_marks += unlinked * len(_PUNCTUATION.findall(text))
-    return paths, [path_of[block.element] for block in blocks]
+    return paths, leaves
 
 
 def smooth(paths: Sequence[TagPath], figures: Sequence[float]) -> list[float]:
@@ -143,7 +204,8 @@ def fuse(paths: Sequence[TagPath]) -> list[float]:
 
     def strength(totals: list[float]) -> list[float]:
         ratios = [total / max(path.n_blocks, 1) for total, path in zip(totals, paths)]
-        return [math.sqrt(total * ratio) for total, ratio in zip(smooth(paths, totals), smooth(paths, ratios))]
+        wholes = [total / max(path.n_entries, 1) for total, path in zip(totals, paths)]
+        return [math.sqrt(whole * ratio) for whole, ratio in zip(smooth(paths, wholes), smooth(paths, ratios))]
 
     lengths = strength([path.weight * path.n_unlinked for path in paths])
     marks = strength([path.weight * path.n_marks for path in paths])
