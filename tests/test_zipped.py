@@ -96,12 +96,18 @@ def test_each_member_is_a_partition_and_a_large_one_is_shared(tmp_path, deliveri
     assert sorted(lines_of(reader)) == lines
 
 
+def test_an_archive_without_members_is_passed_over(tmp_path):
+    write_zip(tmp_path / "empty.zip", {})
+    write_zip(tmp_path / "full.zip", {"m": b"line"})
+    assert lines_of(ZippedLinesReader(str(tmp_path), "m")) == [b"line"]
+
+
 def test_damage_and_missing_members_are_errors_that_name_the_archive(tmp_path):
     path = tmp_path / "a.zip"
     write_zip(path, {"m": b"1::2::3::4\n"}, zipfile.ZIP_STORED)
     with pytest.raises(FileNotFoundError, match="a.zip has a member named other"):
         ZippedLinesReader(str(path), "other").partitions()
-    for damaged in path.read_bytes().replace(b"::3::", b"::5::"), path.read_bytes()[:40]:
+    for damaged in path.read_bytes().replace(b"::3::", b"::5::"), path.read_bytes()[:40], b"PK":
         path.write_bytes(damaged)
         with pytest.raises(OSError, match="a.zip is damaged"):
             lines_of(ZippedLinesReader(str(path), "m"))
