@@ -9,7 +9,9 @@ from starcast.operators.profile import rating_averages, with_movie_details
 from starcast.operators.rows import stack, starred
 from starcast.sources import archive, tables
 from starcast.sources.csv import read_csv, write_csv
-from starcast.sources.editions import is_published
+from starcast.sources.deliveries import Deliveries, take_in
+from starcast.sources.editions import current_edition, is_published
+from starcast.sources.inventory import list_archives, take_inventory
 from starcast.sources.results import export, write_results
 from starcast.sources.scratch import output_folder
 from starcast.sources.zipped import read_zipped_lines
@@ -51,6 +53,26 @@ def load_zipped_archives(spark: SparkSession, archives: str, output: str | None
     return _export_lines(*(read_zipped_lines(spark, archives, member) for member in members), output)
 
 
+def archive_inventory(spark: SparkSession, archives: str) -> DataFrame:
+    """Inflate every member of a zip archive, or of all under a folder, and give its lines and digest, or its damage."""
+    return take_inventory(list_archives(spark, archives))
+
+
+def load_new_deliveries(spark: SparkSession, archives: str, output: str | None = None) -> DataFrame:
+    """Add the zip archives that are new to the store in ``output``, and return all its ratings with their movies.
+
+    An archive that comes twice counts once, a corrected one replaces its earlier version, and a damaged one waits.
+    Each rating appears once, with the fullest line that any delivery has for its movie.
+    """
+    ratings, movies, _ = take_in(spark, archives, output_folder(spark, output, "deliveries")).contents()
+    return with_movie_details(ratings, movies)
+
+
+def delivery_ledger(spark: SparkSession, output: str) -> DataFrame:
+    """List every archive that ``load_new_deliveries`` has seen, and what became of it."""
+    return Deliveries(current_edition(spark, output)).ledger()
+
+
 def enrich_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the movie's title and genres to every row of the log."""
     return with_movie_details(tables.ratings(spark, data_dir), tables.movies(spark, data_dir))

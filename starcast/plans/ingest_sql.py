@@ -23,6 +23,14 @@ SELECT line_no, CASE WHEN regexp_full_match(f[1], ' *[0-9]{{1,18}} *') THEN trim
 FROM (SELECT line_no, string_split(line, '::') AS f FROM movie_lines))
 """
 
+DELIVERED_RATINGS = f"""
+WITH catalogue AS (
+SELECT * FROM ({PARSE_MOVIE_LINES})
+QUALIFY row_number() OVER (PARTITION BY movie_id ORDER BY (title = '')::INT + (genres = '')::INT, title, genres) = 1)
+SELECT user_id, movie_id, rating, ts, title, genres
+FROM ({PARSE_RATING_LINES}) LEFT JOIN catalogue USING (movie_id) WHERE problem IS NULL
+"""
+
 ENRICH_RATINGS = "SELECT * FROM ratings LEFT JOIN movies USING (movie_id)"
 
 RATING_INPUT_AUDIT = f"""
