@@ -48,6 +48,11 @@ class Edition:
         """The folder of one table."""
         return f"{self.path}/{self.subfolders.get(name, name)}"
 
+    def reserve(self, name: str) -> str:
+        """The folder for a part that is no table, such as an MLlib model. It is linked along with the tables."""
+        self.subfolders[name] = name
+        return self.location(name)
+
     def read(self, name: str) -> DataFrame:
         """One table, with the schema it was written with."""
         path, schema = self.location(name), StructType.fromJson(self.schemas[name])
@@ -80,7 +85,8 @@ class Edition:
 
     def link(self, other: "Edition", way: str) -> None:
         """Make the tables and notes of another edition, which lies at the relative path ``way``, part of this one."""
-        self.subfolders.update({name: f"{way}/{other.subfolders.get(name, name)}" for name in other.schemas})
+        folders = {name: name for name in other.schemas} | other.subfolders
+        self.subfolders.update({name: f"{way}/{folder}" for name, folder in folders.items()})
         self.schemas.update(other.schemas)
         self.buckets.update(other.buckets)
         self.notes.update(other.notes)
