@@ -16,7 +16,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # These functions travel with their tasks, so executors do not need the package installed.
@@ -27,6 +27,9 @@ SIZE_TOLERANCE = 0.25
 
 _CELLS_AT_ONCE = 1 << 17
 
+# Resampled statistics with a smaller deviation differ only by floating-point error.
+_NO_SPREAD = 1e-12
+
 # The Poisson distribution function with mean 1, as far as it differs from 1 in a double.
 _POISSON_STEPS = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(18)])
 
@@ -72,3 +75,38 @@ def resampled_sums(
     true_size = F.expr("max(if(replicate = 0, n_units, NULL)) OVER ()")
     near = F.abs(F.col("n_units") - true_size) <= SIZE_TOLERANCE * true_size
     return sums.withColumn("_near", near).where("_near").drop("_near")
+
+
+def simultaneous_intervals(statistics: DataFrame, by: Sequence[str], tested: Column, level: float = 0.95) -> DataFrame:
+    """``by, value, se, lower, upper, p_value, p_family`` from rows ``replicate, by, value`` of the same resamples.
+
+    The interval is that of the percentiles, and ``p_value`` tests one statistic against zero. Among many statistics
+    some pass such a test by chance, so ``p_family`` asks instead how often the most extreme of all that are ``tested``
+    strays as far (Westfall and Young, "Resampling-Based Multiple Testing", 1993). Unlike Bonferroni's rule, that costs
+    nothing for statistics that move together. Both are null for one that is not tested or does not vary.
+
+    Every window holds one row per replicate or one per statistic, whatever the size of the resampled table.
+    """
+    if not 0 < level < 1:
+        raise ValueError("the confidence level must lie between 0 and 1")
+    own, drawn = Window.partitionBy(*by), F.when(F.col("replicate") > 0, F.col("value"))
+    actual, se = F.expr("max(if(replicate = 0, value, NULL))").over(own), F.stddev_samp(drawn).over(own)
+    unit = F.when(tested & (F.col("se") > _NO_SPREAD), F.col("se"))
+    scaled = (
+        statistics.withColumns({"drawn": drawn, "actual": actual, "se": se})
+        .withColumns({"needed": F.abs("actual") / unit, "strayed": F.expr("abs(drawn - actual)") / unit})
+        .withColumn("farthest", F.max("strayed").over(Window.partitionBy("replicate")))
+    )
+
+    def share_reaching(distance: str) -> Column:
+        reached = (F.col(distance) >= F.col("needed")).cast("int")
+        return (1 + F.sum(reached)) / (1 + F.count(reached))
+
+    return scaled.groupBy(*by).agg(
+        F.max("actual").alias("value"),
+        F.max("se").alias("se"),
+        F.percentile("drawn", (1 - level) / 2).alias("lower"),
+        F.percentile("drawn", (1 + level) / 2).alias("upper"),
+        share_reaching("strayed").alias("p_value"),
+        share_reaching("farthest").alias("p_family"),
+    )

@@ -1,4 +1,4 @@
-"""The Anderson-Darling test of normality, for samples of any size.
+"""The Anderson-Darling test of normality and the normal quantile plot, for samples of any size.
 
 With the n values standardised and in ascending order, and F the normal distribution function::
 
@@ -9,6 +9,7 @@ the different values are ranked by many tasks, and the rest is a sum. No sample
 """
 
 from collections.abc import Sequence
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,12 +44,8 @@ def _p_value(adjusted: Column) -> Column:
     return F.coalesce(*choices, adjusted * 0)
 
 
-def anderson_darling(rows: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
-    """Test each segment against the normal distribution with its mean and deviation: ``by, n, a2, p_value, rejected``.
-
-    ``a2`` is the unadjusted statistic, and ``rejected`` the verdict at the 5% level. Nulls are skipped, ties stay, and
-    far outliers count in full. A segment with under ``MIN_VALUES`` values or without spread gets only its ``n``.
-    """
+def _moments_and_ranks(rows: DataFrame, column: str, by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """``by, n, mean, sd`` of all segments, and each ``value, tied, last_rank`` of those that can be tested."""
     values = rows.select(*by, F.col(column).cast("double").alias("value"))
     figures = F.count("value"), F.avg("value"), sample_deviation("value")
     moments, ties = materialize_all(
@@ -56,8 +53,16 @@ def anderson_darling(rows: DataFrame, column: str, by: Sequence[str] = ()) -> Da
         values.where("value IS NOT NULL").groupBy(*by, "value").agg(F.count("*").alias("tied")),
     )
     testable = moments.where((F.col("n") >= MIN_VALUES) & (F.col("sd") >= MIN_DEVIATION))
-    ranked = lookup(running_total(ties, "tied", ["value"], "last_rank", by), testable, by, "inner")
+    return moments, lookup(running_total(ties, "tied", ["value"], "last_rank", by), testable, by, "inner")
+
+
+def anderson_darling(rows: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
+    """Test each segment against the normal distribution with its mean and deviation: ``by, n, a2, p_value, rejected``.
 
+    ``a2`` is the unadjusted statistic, and ``rejected`` the verdict at the 5% level. Nulls are skipped, ties stay, and
+    far outliers count in full. A segment with under ``MIN_VALUES`` values or without spread gets only its ``n``.
+    """
+    moments, ranked = _moments_and_ranks(rows, column, by)
     z, middle = F.expr("(value - mean) / sd"), F.expr("(2 * last_rank - tied) / n")
     term = -F.col("tied") * (1 + middle * normal_log_cdf(z) + (2 - middle) * normal_log_cdf(-z))
     terms = ranked.select(*by, term.alias("term")).unionByName(moments, allowMissingColumns=True)
@@ -69,3 +74,27 @@ def anderson_darling(rows: DataFrame, column: str, by: Sequence[str] = ()) -> Da
         .withColumns({"p_value": _p_value(F.col("adjusted")), "rejected": F.col("adjusted") > CRITICAL_VALUE})
         .drop("adjusted")
     )
+
+
+def normal_quantiles(rows: DataFrame, column: str, by: Sequence[str] = (), parts: int = 100) -> DataFrame:
+    """Where each segment leaves the normal distribution: ``by, p, n, observed, expected, departure``.
+
+    A test rejects nearly every large sample, so this tells whether the middle or a tail is off, and how far. There is a
+    row for each cut between ``parts`` equal parts. ``observed`` is the value of rank ceil(p n), ``expected`` the normal
+    quantile, and ``departure`` their difference in deviations. Segments that cannot be tested have no rows.
+    """
+    if parts < 2:
+        raise ValueError("a quantile lies between at least two parts")
+    _, ranked = _moments_and_ranks(rows, column, by)
+    first = F.expr(f"(last_rank - tied) * {parts} div n + 1")
+    last = F.expr(f"least(last_rank * {parts} div n, {parts - 1})")
+    cuts = ranked.where(first <= last).withColumn("cut", F.explode(F.sequence(first, last)))
+    z = F.element_at(F.lit([NormalDist().inv_cdf(cut / parts) for cut in range(1, parts)]), F.col("cut").cast("int"))
+    return cuts.select(
+        *by,
+        (F.col("cut") / parts).alias("p"),
+        "n",
+        F.col("value").alias("observed"),
+        (F.col("mean") + z * F.col("sd")).alias("expected"),
+        (F.expr("(value - mean) / sd") - z).alias("departure"),
+    )

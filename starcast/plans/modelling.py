@@ -9,12 +9,12 @@ from starcast.models import bias, evaluation
 from starcast.models.bias import DEFAULT_LAMBDA, BiasModel, fit_effects
 from starcast.models.five_effects import Recommender, fit_five_effects
 from starcast.models.refresh import base_edition, effect_changes, refresh_saved_model
-from starcast.models.trial import Trial, gain_intervals
+from starcast.models.trial import Trial, gain_intervals, ladder_intervals
 from starcast.operators.bootstrap import REPLICATES
 from starcast.operators.features import FeatureSpace, Scaler
 from starcast.operators.histograms import histogram
 from starcast.operators.joins import shuffle_partitions
-from starcast.operators.normality import anderson_darling
+from starcast.operators.normality import anderson_darling, normal_quantiles
 from starcast.operators.profile import subject_averages, with_genres
 from starcast.operators.rows import complete, starred, with_blank_rows
 from starcast.operators.splits import drop_cold_start
@@ -57,14 +57,22 @@ def effect_histograms(spark: SparkSession, data_dir: str, bins: int = 35, lam: f
     return histogram(levels, "value", bins, ["effect"], _EFFECT_RESOLUTION).withColumnRenamed("bin", "slot")
 
 
-def large_sample_normality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test, at any size, whether the means of movies and of active users, and the five plain effects, are normal."""
+def _means_and_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     means = subject_averages(complete(tables.ratings(spark, data_dir)))
     means = means.selectExpr("concat(subject, '_average') AS subject", "avg_rating AS value")
     means, plain = side_by_side(spark, [partial(materialize, means), partial(_fit, spark, data_dir, lam=0.0)])
     subjects = ["movie_average", "user_average", *map(bias.effect_name, bias.FIVE_KEYS)]
-    values = with_blank_rows(means.union(plain.model.levels().select("effect", "value")), "subject", subjects)
-    return anderson_darling(values, "value", ["subject"]).drop("p_value")
+    return with_blank_rows(means.union(plain.model.levels().select("effect", "value")), "subject", subjects)
+
+
+def large_sample_normality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test, at any size, whether the means of movies and of active users, and the five plain effects, are normal."""
+    return anderson_darling(_means_and_effects(spark, data_dir), "value", ["subject"]).drop("p_value")
+
+
+def normal_quantile_plots(spark: SparkSession, data_dir: str, parts: int = 100) -> DataFrame:
+    """Show where the subjects of ``large_sample_normality`` leave the normal curve, by their exact percentiles."""
+    return normal_quantiles(_means_and_effects(spark, data_dir), "value", ["subject"], parts)
 
 
 def shrinkage_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,6 +175,18 @@ def effect_gain_intervals(
     return gain_intervals(probe_trial(spark, data_dir).user_errors(lam), level, replicates, seed)
 
 
+def effect_ladder_intervals(
+    spark: SparkSession,
+    data_dir: str,
+    lam: float = DEFAULT_LAMBDA,
+    level: float = 0.95,
+    replicates: int = REPLICATES,
+    seed: int = 1,
+) -> DataFrame:
+    """Give every error of the ladder an interval, and test all gains of effects and of regularisation as a family."""
+    return ladder_intervals(probe_trial(spark, data_dir).user_ladders(lam), level, replicates, seed)
+
+
 def error_by_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break the error and coverage of the movie and user model down by genre combination."""
     model = fit_effects(starred(tables.ratings(spark, data_dir)))

@@ -1,5 +1,7 @@
 """The results of the ``modelling`` jobs in DuckDB SQL."""
 
+from statistics import NormalDist
+
 from starcast.plans.shared_sql import (
     FIVE_EFFECTS,
     FROM_MEAN,
@@ -132,3 +134,14 @@ WITH {fitted(STARRED, FROM_MEAN, 5, TWO_EFFECTS, "first")}, {fitted(_WITH_EVENTS
 SELECT effect, level::BIGINT AS id, coalesce(a.n, 0) AS n_old, b.n AS n_new, a.value AS value_old, b.value AS value_new
 FROM ({levels(list(TWO_EFFECTS))}) b LEFT JOIN ({levels(list(TWO_EFFECTS), "first")}) a USING (effect, level)
 """
+
+_NORMAL_PERCENTILES = ", ".join(f"({cut}, {NormalDist().inv_cdf(cut / 100):.17e})" for cut in range(1, 100))
+
+NORMAL_QUANTILE_PLOTS = f"""
+WITH samples AS (
+SELECT subject, count(value) AS n, avg(value) AS mean, stddev_samp(value) AS sd, list(value ORDER BY value) AS sorted
+FROM ({NORMALITY_SAMPLES}) GROUP BY subject HAVING n >= 8 AND sd >= 1e-9)
+SELECT subject, cut / 100 AS p, n, sorted[(cut * n + 99) // 100] AS observed, mean + z * sd AS expected,
+       (observed - expected) / sd AS departure
+FROM samples, (VALUES {_NORMAL_PERCENTILES}) AS percentiles (cut, z)
+"""

@@ -5,12 +5,12 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
-from starcast.models.trial import gain_intervals
+from starcast.models.trial import gain_intervals, ladder_intervals
 from starcast.operators.bootstrap import poisson_weights
 from starcast.plans import modelling
 from starcast.plans.modelling_sql import TRIAL_ERRORS
 from starcast.sources.tables import small_table
-from tests.helpers import assert_same_rows, run_sql, tuples
+from tests.helpers import assert_same_rows, records, run_sql, tuples
 from tests.runs import runs_of
 
 
@@ -74,3 +74,45 @@ def test_the_job_agrees_with_resampling_the_users_of_a_plain_fit(run):
 @runs_of(modelling.effect_gain_intervals, on=["empty"])
 def test_without_test_rows_every_figure_is_null(run):
     assert_same_rows(run.rows, [(used, None, None, None, None) for used in range(1, 6)])
+
+
+def test_ladder_intervals_and_family_tests_equal_numpy_under_the_same_weights(spark):
+    random = np.random.default_rng(1)
+    n = random.integers(1, 30, 700)
+    # The first effect helps; the second, and regularisation, only add noise.
+    plain, regularized = (n[:, None] * [1, 0.8, 0.8] * random.uniform(0.9, 1.1, (700, 3)) for _ in range(2))
+    sums = np.column_stack([n, plain, regularized])
+    names = ["n", *(f"{model}_{used}" for model in ("plain", "regularized") for used in range(3))]
+    schema = ", ".join(["user_id bigint", *(f"{name} double" for name in names)])
+    users = small_table(spark, [(user, *figures) for user, figures in enumerate(sums.tolist())], schema)
+    hashes = users.orderBy("user_id").select(F.xxhash64(F.lit(1), "user_id")).toArrow().column(0).to_numpy()
+    totals = poisson_weights(hashes, 499).T @ sums
+    errors = dict(zip(("plain", "regularized"), np.split(np.sqrt(totals[:, 1:] / totals[:, :1]).T, 2)))
+
+    steps = [(model, used) for model in errors for used in (1, 2)]
+    untested = {("error", model, used): errors[model][used] for model, used in steps}
+    untested["error", "mean", 0] = errors["plain"][0]
+    tested = {("effect_gain", model, used): errors[model][used - 1] - errors[model][used] for model, used in steps}
+    tested |= {("shrinkage_gain", "regularized", i): errors["plain"][i] - errors["regularized"][i] for i in (1, 2)}
+    strayed = {key: np.abs(x[1:] - x[0]) / x[1:].std(ddof=1) for key, x in tested.items()}
+    farthest, expected = np.max(list(strayed.values()), axis=0), []
+    for key, x in (untested | tested).items():
+        se, tests = x[1:].std(ddof=1), [None, None]
+        if key in tested:
+            tests = [(1 + np.sum(distance >= abs(x[0]) / se)) / 500 for distance in (strayed[key], farthest)]
+        expected.append((*key, x[0], se, *np.quantile(x[1:], [0.025, 0.975]), *tests))
+
+    found = ladder_intervals(users.repartition(3), replicates=499).toArrow()
+    assert_same_rows(found, expected)
+    real = {(row["figure"], row["n_effects"]) for row in records(found) if (row["p_family"] or 1) < 0.01}
+    assert real == {("effect_gain", 1)}
+
+
+@runs_of(modelling.effect_ladder_intervals, on=["small", "odd", "flat", "empty"])
+def test_the_ladder_intervals_are_around_the_errors_of_plain_fits(run):
+    found = {(row["figure"], row["model"], row["n_effects"]): row["value"] for row in records(run.rows)}
+    errors = ", ".join(f"sqrt(avg(error_{used} * error_{used}))" for used in range(6))
+    assert len(found) == 26
+    for model, lam in {"plain": 0, "regularized": 5}.items():
+        ladder = [found["error", "mean", 0], *(found["error", model, used] for used in range(1, 6))]
+        assert_same_rows([ladder], run_sql(run.data_dir, f"SELECT {errors} FROM ({TRIAL_ERRORS.format(lam=lam)})"))
