@@ -1,6 +1,6 @@
 """The trie of the turns with which conversations begin, and the tokens that sharing those prefixes saves.
 
-Texts are never shuffled: a turn becomes a symbol, 160 bits of the SHA-256 of its role and text, where it is read.
+Building shuffles no text: a turn becomes a symbol, 160 bits of the SHA-256 of its role and text, where it is read.
 Conversations are sorted by their symbols and cut into range shards of bounded size, and each shard becomes one
 ``ternary_tree``. A common opening, or a large group of copies, simply spans many shards. Only the nodes on a shard's
 first and last path can be in other shards too, so only those few are merged afterwards.
@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from starcast.llm.expressions import or_empty
 from starcast.llm.ternary_tree import LENGTH_BYTES, SHARD_NODES, TAILS, shard_nodes
 from starcast.operators.joins import lookup, measured
-from starcast.operators.rows import number_rows
+from starcast.operators.rows import number_rows, repeat_rows, running_total
 from starcast.sources.observed import store_and_observe
 from starcast.sources.scratch import materialize
 
@@ -42,10 +42,10 @@ def _symbol(content: Column, length: Column) -> Column:
     return F.unhex(F.concat(digest, F.lpad(F.hex(length), 2 * LENGTH_BYTES, "0")))
 
 
-def _symbols(turns: DataFrame) -> DataFrame:
+def _symbols(turns: DataFrame, *others: Column) -> DataFrame:
     role, text = or_empty("role"), or_empty("text")
-    symbol = _symbol(F.concat_ws(":", F.length(role), role, text), F.length(text))
-    return turns.select(F.col("conv_id").cast("bigint"), "turn", symbol.alias("symbol")).dropna(subset="conv_id")
+    symbol = _symbol(F.concat_ws(":", F.length(role), role, text), F.length(text)).alias("symbol")
+    return turns.select(F.col("conv_id").cast("bigint"), "turn", symbol, *others).dropna(subset="conv_id")
 
 
 def _gathered(symbols: DataFrame) -> DataFrame:
@@ -206,3 +206,21 @@ def build_prefix_trie(
     nodes = nodes.where("level > 0 OR stretch = 0")
     figures = "parent_conv_id", "n_convs", *TAILS, "n_tokens"
     return PrefixTrie(nodes.select("conv_id", "depth", *figures), ends.select("conv_id", "depth", "members"))
+
+
+def with_last_turns(nodes: DataFrame, turns: DataFrame) -> DataFrame:
+    """Add to some nodes of a trie the ``role`` and whole ``text`` of their last turn, from the table it was built on.
+
+    Turns are counted off by their symbols, across tasks. If the nodes' symbols fit a broadcast, only their texts are
+    shuffled. Ties, repeats and nulls are read as in ``build_prefix_trie``. The root gets nulls, other columns of the
+    nodes stay, and no nodes give no rows.
+    """
+    place, content = ["conv_id", "depth"], [or_empty(name).alias(name) for name in ("role", "text")]
+    copies = materialize(_symbols(turns).groupBy("conv_id", "turn", "symbol").count())
+    counted = materialize(running_total(copies, "count", ["turn", "symbol"], "last", ["conv_id"]))
+    places = repeat_rows(counted, "count", "copy").selectExpr("conv_id", "last - count + copy AS depth", "symbol")
+    named = materialize(nodes.select(*place, F.struct("*").alias("node")).join(places, place, "left"))
+    needed = materialize(named.select("symbol").distinct())
+    texts = materialize(lookup(_symbols(turns, *content).drop("conv_id", "turn"), needed, "symbol", "inner").distinct())
+    kept = (F.col("node")[name].alias(name) for name in nodes.drop("role", "text").columns)
+    return lookup(named, texts, "symbol").select(*kept, "role", "text")

@@ -7,7 +7,7 @@ from collections import defaultdict
 import pytest
 
 from starcast.llm import jobs
-from starcast.llm.prefix_trie import build_prefix_trie
+from starcast.llm.prefix_trie import build_prefix_trie, with_last_turns
 from starcast.llm.ternary_tree import TernaryTree
 from starcast.sources.tables import small_table
 from tests.helpers import assert_same_rows, tuples
@@ -106,3 +106,18 @@ def test_the_job_covers_the_whole_table(spark, medium_data):
     for conv_id, _, role, text in sorted(tuples(spark.read.parquet(f"{medium_data}/conversations.parquet"))):
         conversations[conv_id].append((role, text))
     assert_same_rows(jobs.conversation_trie(spark, medium_data), plain_trie(conversations))
+
+
+def test_nodes_get_their_last_turns_back(shuffling_spark):
+    # The turns are made up for the test. Conversation 3 has a repeated row, and two different turns with one number.
+    long = "ü" * 200_000
+    rows = [(1, None, None, "hi"), (1, 7, "bot", long), (2, 0, "", "hi"), (2, 1, "bot", None), (None, 0, "x", "lost")]
+    rows += [(3, 0, "a", "x"), (3, 0, "a", "x"), (3, 1, "b", "yy"), (3, 1, "c", "zzz")]
+    turns = small_table(shuffling_spark, rows, "conv_id bigint, turn int, role string, text string")
+    nodes = build_prefix_trie(turns).nodes.selectExpr("conv_id", "depth", "n_tokens AS symbol", "7 AS text")
+    root, *found = sorted(tuples(with_last_turns(nodes, turns)), key=lambda node: node[:2])
+    assert root == (1, 0, 0, None, None)
+    assert found[:3] == [(1, 1, 2, "", "hi"), (1, 2, len(long), "bot", long), (2, 2, 0, "bot", "")]
+    assert found[3:5] == [(3, 1, 1, "a", "x"), (3, 2, 1, "a", "x")]
+    assert sorted(node[2:] for node in found[5:]) == [(2, "b", "yy"), (3, "c", "zzz")]
+    assert with_last_turns(nodes.limit(0), turns.limit(0)).isEmpty()
