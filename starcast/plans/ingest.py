@@ -9,7 +9,7 @@ from starcast.operators.profile import rating_averages, with_movie_details
 from starcast.operators.rows import stack, starred
 from starcast.sources import archive, tables
 from starcast.sources.csv import read_csv, write_csv
-from starcast.sources.deliveries import Deliveries, take_in
+from starcast.sources.deliveries import SETTLED_BYTES, Deliveries, compact, take_in
 from starcast.sources.editions import current_edition, is_published
 from starcast.sources.inventory import list_archives, take_inventory
 from starcast.sources.results import export, write_results
@@ -68,6 +68,12 @@ def load_new_deliveries(spark: SparkSession, archives: str, output: str | None =
     return with_movie_details(ratings, movies)
 
 
+def compact_deliveries(spark: SparkSession, output: str, settled_bytes: int = SETTLED_BYTES) -> DataFrame:
+    """Merge the small batches of a delivery store, drop replaced lines, and return its ratings with their movies."""
+    ratings, movies, _ = compact(spark, output, settled_bytes).contents()
+    return with_movie_details(ratings, movies)
+
+
 def delivery_ledger(spark: SparkSession, output: str) -> DataFrame:
     """List every archive that ``load_new_deliveries`` has seen, and what became of it."""
     return Deliveries(current_edition(spark, output)).ledger()

@@ -6,10 +6,10 @@ import zipfile
 import pyarrow as pa
 import pytest
 
-from starcast.plans.ingest import archive_inventory, delivery_ledger, load_new_deliveries
+from starcast.plans.ingest import archive_inventory, compact_deliveries, delivery_ledger, load_new_deliveries
 from starcast.plans.ingest_sql import DELIVERED_RATINGS
 from starcast.sources import deliveries, inventory
-from starcast.sources.deliveries import take_in
+from starcast.sources.deliveries import compact, take_in
 from starcast.sources.editions import current_edition
 from tests.helpers import assert_matches_sql, assert_same_rows, tuples, write_data
 from tests.made_up import MOVIE_LINES, RATING_LINES
@@ -98,6 +98,8 @@ def test_batches_add_up_to_the_whole_archive_and_only_new_ones_are_opened(shuffl
     assert opened == ["a.zip", "b.zip"]
     data_dir = write_data(tmp_path / "data", rating_lines=enumerate(RATING_LINES), movie_lines=enumerate(MOVIE_LINES))
     assert_matches_sql(loaded, data_dir, DELIVERED_RATINGS)
+    assert_matches_sql(compact_deliveries(shuffling_spark, store), data_dir, DELIVERED_RATINGS)
+    assert list(current_edition(shuffling_spark, store).notes["batches"].values()) == [[1, 2]]
 
 
 def test_repeats_damage_corrections_and_a_stopped_run(spark, tmp_path, monkeypatch):
@@ -139,6 +141,31 @@ def test_repeats_damage_corrections_and_a_stopped_run(spark, tmp_path, monkeypat
     assert_same_rows(delivery_ledger(spark, store).selectExpr("batch", FILE_NAME, "status"), expected)
 
 
+def test_compaction_spares_settled_batches_and_a_purged_archive_can_come_back(spark, tmp_path):
+    inbox, store = tmp_path / "inbox", str(tmp_path / "store")
+
+    def deliver(**users):
+        for name, user in users.items():
+            write_zip(inbox / f"{name}.zip", {"ratings.dat": [f"{user}::1::4::0"]})
+        return take_in(spark, str(inbox), store)
+
+    def users_in(ratings):
+        return sorted(user for (user,) in tuples(ratings.select("user_id")))
+
+    deliver(a=1, b=2)
+    before = deliver(b=22)
+    compacted = compact(spark, store, settled_bytes=0)
+    assert list(compacted.batches.values()) == [[2], [1]]
+    assert users_in(compacted.batch.read("ratings.dat")) == [1]
+    assert users_in(compacted.sorted_out()[0]) == users_in(before.sorted_out()[0]) == [1, 22]
+    assert compact(spark, store, settled_bytes=0).batch.path == compacted.batch.path
+
+    reverted = deliver(b=2)
+    assert users_in(reverted.sorted_out()[0]) == [1, 2]
+    history = [(1, "a.zip", "loaded"), (1, "b.zip", "purged"), (2, "b.zip", "loaded"), (4, "b.zip", "loaded")]
+    assert_same_rows(reverted.ledger().selectExpr("batch", FILE_NAME, "status"), history)
+
+
 def test_an_empty_inbox_gives_an_empty_table(spark, tmp_path):
     loaded = load_new_deliveries(spark, str(tmp_path))
     assert (loaded.columns, loaded.count()) == (["user_id", "movie_id", "rating", "ts", "title", "genres"], 0)
