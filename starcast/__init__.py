@@ -4,4 +4,4 @@
 DataFrame building blocks, and ``plans`` and ``streaming`` the batch and streaming jobs made from them.
 """
 
-__version__ = "0.3.0"
+__version__ = "0.3.1"
