@@ -47,12 +47,13 @@ _LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """An element that is not inline, the ``place``-th of those in its parent."""
+    """An element that is not inline, the ``place``-th of those in its parent. A link may wrap it whole."""
 
     tag: str
     attributes: dict[str, str]
     parent: "Element | None" = None
     place: int = 0
+    in_link: bool = False
     n_children: int = 0
 
 
@@ -67,7 +68,6 @@ class Block(NamedTuple):
 class _Open(NamedTuple):
     tag: str
     element: Element
-    in_link: bool
     muted: bool
 
 
@@ -96,13 +96,15 @@ def _tokens(page: str) -> Iterator[tuple[str, str | None, dict[str, str] | None]
 class _Reader:
     def __init__(self, mutes: Callable[[str, dict[str, str], Element], bool]):
         self.elements, self.blocks, self._mutes = [Element("", {})], [], mutes
-        self._open, self._depths = [_Open("", self.elements[0], False, False)], defaultdict(list)
+        self._open, self._depths = [_Open("", self.elements[0], False)], defaultdict(list)
         self._pieces, self._n_linked = [], 0
+        # Links do not nest, and end even across an open block. This is the depth of the open one, or else 0.
+        self._link = 0
 
     def add_text(self, text: str) -> None:
         if text and not self._open[-1].muted:
             self._pieces.append(_decode(text))
-            self._n_linked += len(self._pieces[-1].strip()) if self._open[-1].in_link else 0
+            self._n_linked += len(self._pieces[-1].strip()) if self._link else 0
 
     def end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
@@ -110,31 +112,43 @@ class _Reader:
         self._pieces, self._n_linked = [], 0
 
     def start(self, tag: str, attributes: dict[str, str]) -> None:
-        if inline := tag not in TEXT_TAGS and tag not in CONTAINERS:
+        if tag not in TEXT_TAGS and tag not in CONTAINERS:
             element = self._open[-1].element
         else:
             self.end_block()
             while (parent := self._open[-1].element).tag == "p" or parent.tag in _ENDED_BY.get(tag, ()):
                 self.end(parent.tag)
             parent.n_children += 1
-            element = Element(tag, attributes, parent, parent.n_children)
+            element = Element(tag, attributes, parent, parent.n_children, self._link > 0)
             self.elements.append(element)
-        outer = self._open[-1]
-        in_link = outer.in_link or (inline and tag == "a" and "href" in attributes)
+        if tag == "a":
+            self._link = len(self._open) if "href" in attributes else 0
         self._depths[tag].append(len(self._open))
-        self._open.append(_Open(tag, element, in_link, outer.muted or self._mutes(tag, attributes, element)))
+        self._open.append(_Open(tag, element, self._open[-1].muted or self._mutes(tag, attributes, element)))
 
     def end(self, tag: str) -> None:
-        """Close the innermost such element with all inside it, unless it is inline and a block is open inside it."""
+        """Close the innermost such element with all inside it, unless it is inline, shown, and holds an open block.
+
+        A heading ends at the end tag of any level, and that of a paragraph parts the text even if none is open.
+        """
+        innermost = self._open[-1].element
+        if tag in HEADINGS and innermost.tag in HEADINGS:
+            tag = innermost.tag
+        elif tag == "p":
+            self.end_block()
+        elif tag == "a":
+            self._link = 0
         if not self._depths.get(tag):
             return
         depth = self._depths[tag][-1]
         if self._open[depth].element.tag == tag:
             self.end_block()
-        elif self._open[depth].element is not self._open[-1].element:
+        elif self._open[depth].element is not innermost and not self._open[depth].muted:
             return
         while len(self._open) > depth:
             self._depths[self._open.pop().tag].pop()
+        if self._link >= depth:
+            self._link = 0
 
 
 def read_page(page: str, mutes: Callable[[str, dict[str, str], Element], bool]) -> tuple[list[Element], list[Block]]:

@@ -19,9 +19,11 @@ from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starcast.llm.html_blocks import CONTAINERS, HEADINGS, Block, Element, read_page
 from starcast.llm.html_hints import Hint, hint, is_muted
@@ -51,6 +53,19 @@ _NO_BYLINES = frozenset("caption dd dt figcaption h1 h2 li pre td th".split())
 _BYLINE_CHARS = 80
 
 
+class ScoredBlock(NamedTuple):
+    """A page's ``place``-th block, with the number of its ``path`` and that path's ``score`` against the best."""
+
+    place: int
+    tag: str
+    path: int
+    score: float
+    text: str
+
+
+_SCORED_BLOCK = pa.struct(zip(ScoredBlock._fields, [pa.int32(), pa.string(), pa.int32(), pa.float64(), pa.string()]))
+
+
 @dataclass(slots=True)
 class TagPath:
     """A path that extends the one numbered ``parent``. ``up`` and ``down`` say how figures fade along its last step.
@@ -173,7 +188,8 @@ def aggregate(elements: Sequence[Element], blocks: Sequence[Block]) -> tuple[lis
 
     for element in filter(outline.n_blocks.get, elements[1:]):
         parent = path_of[element.parent]
-        path_of[element] = extend(parent, element.tag, *outline.step(element, paths[parent]))
+        step, *traits = outline.step(element, paths[parent])
+        path_of[element] = extend(parent, element.tag, (element.in_link, *step), *traits)
         paths[path_of[element]].n_entries += element in outline.entries and Hint.ARTICLE not in paths[parent].within
     leaves = list(map(leaf, blocks))
     for path in paths[1:]:
@@ -216,16 +232,24 @@ def fuse(paths: Sequence[TagPath]) -> list[float]:
     return scores
 
 
-def main_text(page: str, threshold: float = THRESHOLD) -> str:
-    """The blocks on the page's best paths, in page order and with an empty line between them."""
+def scored_blocks(page: str) -> list[ScoredBlock]:
+    """All blocks that a page shows, in page order."""
     elements, blocks = read_page(page, is_muted)
     if not blocks:
-        return ""
+        return []
     paths, numbers = aggregate(elements, blocks)
     scores = fuse(paths)
-    needed = threshold * max(scores)
-    chosen = [score * (HEADLINE_WEIGHT if path.tag == "h1" else 1) > needed for path, score in zip(paths, scores)]
-    return "\n\n".join(block.text for block, number in zip(blocks, numbers) if chosen[number])
+    best = max(scores) or 1.0
+    shares = [score * (HEADLINE_WEIGHT if path.tag == "h1" else 1) / best for path, score in zip(paths, scores)]
+    return [
+        ScoredBlock(place, block.element.tag, number, shares[number], block.text)
+        for place, (block, number) in enumerate(zip(blocks, numbers))
+    ]
+
+
+def main_text(page: str, threshold: float = THRESHOLD) -> str:
+    """The blocks on the page's best paths, in page order and with an empty line between them."""
+    return "\n\n".join(block.text for block in scored_blocks(page) if block.score > threshold)
 
 
 def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -238,3 +262,15 @@ def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFra
     if not 0 <= threshold < 1:
         raise ValueError("the threshold is a share of the best score, from 0 to under 1")
     return pages.withColumn("text", map_texts("html", partial(main_text, threshold=threshold), pa.string()))
+
+
+def score_blocks(pages: DataFrame) -> DataFrame:
+    """One row for each block of each page, with ``place, tag, path, score, text`` instead of its ``html``.
+
+    The main text at any threshold is the blocks that score above it, so one pass serves to choose a threshold, to see
+    why a block went, or to keep headings and list items apart. Only a headline can score above 1, and blocks on one
+    path tie. A null or empty page has no rows, and a repeated page has its rows again. Pages are read whole. Other
+    columns stay unless they have one of these names, and an empty table stays empty.
+    """
+    listed = pages.withColumn("html", map_texts("html", scored_blocks, pa.list_(_SCORED_BLOCK)))
+    return listed.drop(*ScoredBlock._fields).select("*", F.inline("html")).drop("html")

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pytest import approx
 
 from starcast.llm import jobs
-from starcast.llm.main_text import TagPath, extract_main_text, main_text, smooth
+from starcast.llm.main_text import TagPath, extract_main_text, main_text, score_blocks, smooth
 from starcast.sources.tables import small_table
 from tests.helpers import assert_same_rows, plan_of, tuples
 from tests.llm.made_up import prose, with_clashes
@@ -207,3 +207,39 @@ def test_the_job_returns_the_article_of_every_sample_page(spark, medium_data):
     texts = jobs.page_texts(spark, medium_data)
     assert_same_rows(texts, expected)
     assert "Exchange" not in plan_of(texts)
+
+
+@pytest.mark.parametrize(
+    "broken",
+    [
+        "<a href=/>Home <a href=/news>News</a>",
+        "<a href=/><p>Home</a>",
+        "<button><p>Accept</button>",
+        "<video><p>Your browser cannot play this.</video>",
+        '<span class="ad"><p>Buy now!</span>',
+    ],
+)
+def test_a_link_or_control_with_a_missing_end_tag_does_not_swallow_the_article(broken):
+    paragraphs = [sentence(random.Random(seed), 40, 60) for seed in range(3)]
+    page = broken + "".join(f"<p>{paragraph}</p>" for paragraph in paragraphs)
+    assert main_text(page).split("\n\n") == paragraphs
+
+
+def test_mismatched_end_tags_part_blocks_as_in_a_browser():
+    assert main_text("<div><h2>Title</h3>One.</p>Two.</div>", threshold=0) == "Title\n\nOne.\n\nTwo."
+
+
+def test_the_blocks_above_any_threshold_are_the_text_at_that_threshold(spark):
+    pages = [None, "", *(built_page(layout, 1)[0] for layout in LAYOUTS.values())]
+    rows = [(number, page, "clash", "extra") for number, page in enumerate(pages)]
+    table = small_table(spark, rows, "page_id bigint, html string, score string, `a.b` string")
+    scored = score_blocks(table)
+    assert scored.columns == ["page_id", "a.b", "place", "tag", "path", "score", "text"]
+    assert "Exchange" not in plan_of(scored)
+    blocks = sorted(tuples(scored.select("page_id", "place", "score", "text")))
+    for threshold in (0, 0.1, 0.4, 0.9):
+        for number, page in enumerate(pages):
+            kept = [text for page_id, _, score, text in blocks if page_id == number and score > threshold]
+            assert "\n\n".join(kept) == main_text(page or "", threshold)
+    assert score_blocks(table.union(table)).count() == 2 * len(blocks)
+    assert score_blocks(table.limit(0)).isEmpty()
