@@ -73,13 +73,17 @@ _ASCII = 127
 
 
 def _located(text: Column, regex: str, group: int = 0) -> Column:
-    """``value, end`` of each match. Its end is the summed length of all gaps and matches up to it."""
+    """Of each match its ``end``, its ``length``, and a group as ``value``.
+
+    The end is the summed length of all gaps and matches up to it.
+    """
 
     def locate(matches: Column) -> Column:
         gaps = F.slice(F.split(text, regex), 1, F.size(matches))
         ends = running_sum(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match)))
         values = find_all(text, regex, group) if group else matches
-        located = F.zip_with(values, ends, lambda value, end: F.struct(value.alias("value"), end.alias("end")))
+        lengths = F.transform(matches, lambda match: F.length(match))
+        located = F.arrays_zip(values, ends, lengths).cast("array<struct<value: string, end: int, length: int>>")
         return F.when(F.size(matches) > 0, located).otherwise(F.array())
 
     return let(find_all(text, regex), locate)
@@ -150,9 +154,9 @@ def _random_strings(text: Column, characters: CharacterClass, allow_list: Sequen
     return F.filter(_located(text, f"[{re.escape(characters.alphabet)}]{{{characters.window},}}"), is_secret)
 
 
-def _spans(secrets: Column, order: int, kind: str) -> Column:
+def _spans(secrets: Column, order: int, kind: str, whole_matches: bool = False) -> Column:
     def span(secret: Column) -> Column:
-        start = secret["end"] - F.length(secret["value"])
+        start = secret["end"] - (secret["length"] if whole_matches else F.length(secret["value"]))
         return F.struct(
             start.alias("start"), F.lit(order).alias("order"), secret["end"].alias("end"), F.lit(kind).alias("kind")
         )
@@ -165,18 +169,23 @@ def scan_secrets(
     patterns: Sequence[Pattern] = PATTERNS,
     classes: Sequence[CharacterClass] = CHARACTER_CLASSES,
     allow_list: Sequence[str] = ALLOW_LIST,
+    whole_matches: bool = False,
 ) -> DataFrame:
     """Add to every row ``secrets``, an array of ``start, end, kind`` over its whole ``text``.
 
     Spans cover the secret itself, count code points from 0 and exclude their end. They are ordered by start, then
     by pattern, with the kind ``entropy`` last, then by end. Spans of different kinds may overlap. The allow-list
     holds patterns searched for in a candidate. It suppresses the windows that touch a match, and no known shape.
+    With ``whole_matches`` a span covers all that its pattern matched, such as the name in an assignment.
 
     A null or empty text has no secrets, repeated rows each get their result, an empty table stays empty, and all
     other columns pass through, except that one named ``secrets`` is replaced.
     """
     text = or_empty("text")
-    found = [_spans(_pattern_secrets(text, pattern), order, pattern.kind) for order, pattern in enumerate(patterns)]
+    found = [
+        _spans(_pattern_secrets(text, pattern), order, pattern.kind, whole_matches)
+        for order, pattern in enumerate(patterns)
+    ]
     found += [_spans(_random_strings(text, characters, allow_list), len(patterns), ENTROPY) for characters in classes]
     ordered = let(
         F.sort_array(F.concat(*found)),

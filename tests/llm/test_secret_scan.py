@@ -27,7 +27,7 @@ KINDS = (
 
 def pattern_spans(text):
     spans = [
-        (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
         for order, (kind, regex, group, least) in enumerate(KINDS)
         for match in re.finditer(regex, text or "")
         if len(match[group]) >= least
@@ -56,6 +56,13 @@ def test_report_equals_plain_regular_expressions(spark, medium_data, tmp_path):
         assert all(row[f"n_{kind}"] == sum(span.startswith(kind) for span in expected) for kind, *_ in KINDS)
 
 
+def test_a_reported_assignment_starts_at_its_name(spark, tmp_path):
+    documents(spark, ["é Token = 'aaaabbbb' secret=short"]).write.parquet(f"{tmp_path}/documents.parquet")
+    (row,) = records(jobs.secret_report(spark, str(tmp_path)))
+    assert (row["n_assign"], row["spans"]) == (1, "assign:2:19")
+    assert row["base_sha256"] == hashlib.sha256(b"assign:2:19").hexdigest()
+
+
 @pytest.mark.parametrize("characters", CHARACTER_CLASSES)
 def test_incremental_entropy_equals_that_of_recounted_windows(spark, characters):
     chance, width = random.Random(1), characters.window
