@@ -13,6 +13,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from starcast.sources import scratch
+
 _RATING_FIELDS = [("user_id", pa.int64()), ("movie_id", pa.int64()), ("rating", pa.float64()), ("ts", pa.int64())]
 _LINE_FIELDS = [("line_no", pa.int64()), ("line", pa.string())]
 TABLES = {
@@ -124,3 +126,16 @@ def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
     jobs = map(context.statusTracker().getJobInfo, scheduler.statusTracker().getJobIdsForTag(tag))
     stages = {stage for job in jobs for stage in job.stageIds}
     return sum(scheduler.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
+def scratch_tables(monkeypatch) -> list[tuple[list[str], int]]:
+    """A list that gets the columns and the number of rows of every scratch table written from now on."""
+    write, written = scratch._write_and_read, []
+
+    def noting(*arguments):
+        stored = write(*arguments)
+        written.append((stored.columns, stored.count()))
+        return stored
+
+    monkeypatch.setattr(scratch, "_write_and_read", noting)
+    return written
