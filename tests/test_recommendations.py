@@ -1,12 +1,13 @@
 """The pruned searches return exactly what scoring every user against every movie would."""
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from starcast.models.bias import fit_effects
 from starcast.models.charts import best_unrated
 from starcast.models.factors import FactorModel
-from starcast.models.personal import personal_top_movies
+from starcast.models.personal import _best_in_block, personal_top_movies
 from starcast.operators.rows import starred
 from starcast.plans import recommendations, refinements
 from starcast.sources import tables
@@ -76,3 +77,22 @@ def test_personal_recommendations_are_stored_with_titles(spark, tmp_path, odd_da
         for user, rank, movie, score in exhaustive_personal_lists(model, tables.ratings(spark, odd_data), movies, 10)
     ]
     assert_same_rows(current_edition(spark, output).read("recommendations"), expected)
+
+
+@pytest.mark.parametrize("k", [4, 300])
+def test_a_block_gives_only_the_best_movies_that_reach_the_last_place(k):
+    # Whole numbers make many ties.
+    rng = np.random.default_rng(1)
+    vectors = np.array(sorted(rng.integers(-4, 5, (700, 3)).astype(float), key=lambda vector: -vector @ vector))
+    ids, tastes = rng.permutation(700), rng.integers(-3, 4, (30, 3)).astype(float)
+    movies = {"movie_ids": ids, "lengths": np.linalg.norm(vectors, axis=1), "vectors": vectors.ravel()}
+    rated = [None, *(1 + rng.choice(700, 24 * user, replace=False) for user in range(1, 30))]
+    users = pd.DataFrame({"user_id": range(30), "vector": list(tastes), "rated": rated, "to_beat": [None, 18.0] * 15})
+    users["length"] = np.linalg.norm(tastes, axis=1)
+
+    seen = {(user, ids[place - 1]) for user in range(1, 30) for place in rated[user]}
+    vector_of = dict(zip(ids, vectors))
+    lists = exhaustive_lists(range(30), ids, seen, lambda user, movie: tastes[user] @ vector_of[movie], k)
+    expected = [(user, movie, match) for user, _, movie, match in lists if user % 2 == 0 or match >= 18]
+    found = _best_in_block(users, pd.Series({"first_place": 1, **movies}), k)
+    assert_same_rows(found.itertuples(index=False), expected)
