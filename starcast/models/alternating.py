@@ -4,61 +4,55 @@ A single pass credits a movie with the leniency of the users who happened to rat
 effects removes that bias, and never increases the penalised squared error.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcast.functions.columns import double
-from starcast.models.bias import DEFAULT_LAMBDA, BiasModel, count_and_mean
-from starcast.operators.joins import RepeatedLookups
-from starcast.operators.rows import stack
-from starcast.sources.scratch import IterationState, materialize
+from starcast.models.bias import DEFAULT_LAMBDA, MOVIE_AND_USER, BiasModel, count_and_mean
+from starcast.operators.rows import stack, starred
+from starcast.operators.tiles import Tiles
+from starcast.sources.observed import store_and_observe
+from starcast.sources.scratch import IterationState
 from starcast.sources.tables import small_table
 
 _SETS = ("train", "test")
 
 
-def _pair_sums(train: DataFrame, test: DataFrame, mu: float | None) -> DataFrame:
-    """Per user and movie, for each set: the count, sum and sum of squares of the deviations from ``mu``."""
-    columns = ["user_id", "movie_id", "rating"]
-    rows = stack("set", {"train": train.select(columns), "test": test.select(columns)})
-    sums = []
-    for name in _SETS:
-        deviation = F.when(F.col("set") == name, F.col("rating") - double(mu))
-        sums += [
-            F.count(deviation).alias(f"{name}_n"),
-            F.zeroifnull(F.sum(deviation)).alias(f"{name}_sum"),
-            F.zeroifnull(F.sum(deviation * deviation)).alias(f"{name}_squares"),
-        ]
-    return rows.groupBy("user_id", "movie_id").agg(*sums)
-
-
 def _squares_after(name: str, effect: str) -> str:
     """SQL for a set's sum of squares once ``effect`` is taken off each of its ratings."""
     return f"sum({name}_squares - {effect} * (2 * {name}_sum - {name}_n * {effect}))"
 
 
-def _fit_movies(pairs: DataFrame, lam: float) -> DataFrame:
-    """Movie effects from pairs that carry their ``user_effect``."""
-    value = F.expr("sum(train_sum - train_n * user_effect)") / (F.sum("train_n") + lam)
-    return pairs.where("train_n > 0").groupBy("movie_id").agg(F.sum("train_n").alias("n"), value.alias("value"))
+def _fit_movies(ratings: Tiles, users: DataFrame, mu: float, lam: float) -> DataFrame:
+    """Movie effects, given each user's ``user_effect``."""
+
+    def terms(cells: dict[str, np.ndarray]) -> Iterator[np.ndarray]:
+        left = cells["rating"] - mu - cells["user_effect"]
+        yield from (~cells["tested"], np.where(cells["tested"] | np.isnan(left), 0, left))
+
+    sums = ratings.sums(users.select("user_id", "user_effect"), "user_id", "movie_id", terms, ["n", "total"])
+    return sums.where("n > 0").selectExpr("movie_id", "bigint(n) AS n", f"total / (n + {lam}D) AS value")
+
+
+def _fit_users(ratings: Tiles, movies: DataFrame, mu: float, lam: float) -> DataFrame:
+    """User effects, with each set's count, sum and sum of squares of what the fitted movies' effects leave."""
 
+    def terms(cells: dict[str, np.ndarray]) -> Iterator[np.ndarray]:
+        for in_set in ~cells["tested"], cells["tested"]:
+            counted = in_set & ~np.isnan(cells["value"])
+            left = np.where(counted, cells["rating"] - mu - cells["value"], 0)
+            yield from (counted, left, left * left)
 
-def _fit_users(pairs: DataFrame, lam: float) -> DataFrame:
-    """User effects from pairs that carry their movie's ``n`` and ``value``, with the sums that measure the fit."""
-    sums = ["sum(train_n / n * value * value) AS movie_penalty"]
-    for name in _SETS:
-        sums += [
-            f"sum({name}_n) AS {name}_n",
-            f"sum({name}_sum - {name}_n * value) AS {name}_sum",
-            f"{_squares_after(name, 'value')} AS {name}_squares",
-        ]
-    users = pairs.groupBy("user_id").agg(*map(F.expr, sums)).where("train_n > 0")
+    names = [f"{name}_{figure}" for name in _SETS for figure in ("n", "sum", "squares")]
+    users = ratings.sums(movies.drop("n"), "movie_id", "user_id", terms, names).where("train_n > 0")
     return users.withColumn("user_effect", F.col("train_sum") / (F.col("train_n") + lam))
 
 
-def _fit_figures(lam: float) -> list[Column]:
+def _fit_figures(lam: float, movie_penalty: float) -> list[Column]:
     squares = {name: F.greatest(F.expr(_squares_after(name, "user_effect")), F.lit(0.0)) for name in _SETS}
-    penalty = F.expr("coalesce(sum(movie_penalty + user_effect * user_effect), 0)") * lam
+    penalty = (F.expr("coalesce(sum(user_effect * user_effect), 0)") + movie_penalty) * lam
     errors = [F.sqrt(squares[name] / F.nullifzero(F.sum(f"{name}_n"))).alias(f"{name}_rmse") for name in _SETS]
     return [(squares["train"] + penalty).alias("objective"), *errors]
 
@@ -74,18 +68,17 @@ def alternate(
     if iterations < 1:
         raise ValueError("there must be at least one iteration")
     n, mu = count_and_mean(train)
-    pairs = materialize(_pair_sums(train, test, mu))
-    movies = first_movies = materialize(_fit_movies(pairs.withColumn("user_effect", F.lit(0.0)), lam))
-    course, versions, users = [], IterationState(), None
-    with RepeatedLookups(pairs, "user_id", "movie_id") as joins:
+    columns = [*MOVIE_AND_USER, "rating"]
+    rows = starred(stack("tested", {False: train.select(columns), True: test.select(columns)}))
+    course, movie_versions, user_versions = [], IterationState(), IterationState()
+    with Tiles(rows, rows.count(), MOVIE_AND_USER) as ratings:
+        users = ratings.levels("user_id").withColumn("user_effect", F.lit(0.0))
         for iteration in range(1, iterations + 1):
-            if iteration > 1:
-                movies = _fit_movies(joins.lookup(users.select("user_id", "user_effect"), "user_id"), lam)
-            if iteration == iterations:
-                movies = materialize(movies)
-            with_movies = joins.lookup(movies, "movie_id", "inner", sized_like=first_movies)
-            users = versions.advance(_fit_users(with_movies, lam))
-            course.append((iteration, *users.agg(*_fit_figures(lam)).first()))
-    effects = {"movie_id": movies, "user_id": users.selectExpr("user_id", "train_n AS n", "user_effect AS value")}
+            movies = _fit_movies(ratings, users, mu or 0.0, lam)
+            movies, (penalty,) = store_and_observe(movies, ["coalesce(sum(value * value), 0)"], movie_versions.advance)
+            users = user_versions.advance(_fit_users(ratings, movies, mu or 0.0, lam))
+            course.append((iteration, *users.agg(*_fit_figures(lam, penalty)).first()))
+    users = users.selectExpr("user_id", "bigint(train_n) AS n", "user_effect AS value")
+    effects = {"movie_id": movies, "user_id": users}
     schema = "iteration int, objective double, train_rmse double, test_rmse double"
     return BiasModel(n, mu, lam, effects), small_table(train.sparkSession, course, schema)

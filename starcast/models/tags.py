@@ -12,8 +12,8 @@ from starcast.functions.text import distinct_tags
 from starcast.models.bias import DEFAULT_LAMBDA
 from starcast.models.principal_components import principal_components
 from starcast.models.ridge import solve_ridge
-from starcast.operators.joins import RepeatedLookups, lookup
-from starcast.operators.profile import pooled_averages, rated_movies, rating_averages, with_genres
+from starcast.operators.joins import RepeatedLookups, gathered, lookup
+from starcast.operators.profile import pooled_averages, rated_movies, rating_averages
 from starcast.sources.scratch import materialize, materialize_all
 
 
@@ -51,7 +51,9 @@ def taste_factors(ratings: DataFrame, movies: DataFrame, n_factors: int = 3) ->
     is signed so that its largest loading is positive. If tastes do not vary at all, any directions will do and the
     shares are null.
     """
-    tagged = with_genres(ratings, movies).withColumn("tag", F.explode(distinct_tags()))
+    # With each user's ratings together, a task holds the sums of its own users and not those of nearly all.
+    described = lookup(ratings, movies.select("movie_id", "genres"), "movie_id", by_hash=True)
+    tagged = gathered(described, "user_id").withColumn("tag", F.explode(distinct_tags()))
     by_tag, users = materialize_all(rating_averages(tagged, "user_id", "tag"), rating_averages(ratings, "user_id"))
     compared = lookup(by_tag, users.selectExpr("user_id", "avg_rating AS overall"), "user_id")
     tastes = materialize(compared.selectExpr("user_id", "tag", "avg_rating - overall").toDF("row", "column", "value"))

@@ -3,19 +3,30 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcast.operators.joins import HotKeys, lookup
+from starcast.operators.joins import HotKeys, fits_broadcast, lookup
+from starcast.sources.observed import store_and_observe
 from starcast.sources.scratch import IterationState
 
 _MEMBER = ("kind", "id")
+_PARTNER = ("partner_kind", "partner_id")
 _BUCKETS = 4_096
 # Parquet can skip single pages, and small ones keep what is read for one bucket small.
 _SMALL_PAGES = {"parquet.page.row.count.limit": "1000"}
+_TINY_PAGES = {"parquet.page.row.count.limit": "100"}
 
 
 def _bucket() -> Column:
     return F.pmod(F.xxhash64(*_MEMBER), _BUCKETS).cast("int").alias("bucket")
 
 
+def _in_buckets(rows: DataFrame) -> DataFrame:
+    return rows.select("*", _bucket()).repartition("bucket").sortWithinPartitions("bucket", *_MEMBER)
+
+
+def _within(rows: DataFrame, buckets: list[int]) -> DataFrame:
+    return rows.where(f"bucket IN ({', '.join(map(str, buckets))})")
+
+
 def _from_both_ends(pairs: DataFrame) -> DataFrame:
     ends = "array(('user', user_id, 'movie', movie_id), ('movie', movie_id AS user_id, 'user', user_id AS movie_id))"
     return pairs.selectExpr(f"inline({ends}) AS (kind, id, partner_kind, partner_id)")
@@ -24,33 +35,38 @@ def _from_both_ends(pairs: DataFrame) -> DataFrame:
 class _Peeling:
     """Removes members that are short of partners, at the cost of only their own links.
 
-    The links are stored sorted by a hash bucket of their member, each with its partner's count. A round reads the
-    buckets of the members that leave, and notes the losses in a table of just the members touched so far. Once
-    rewriting that table has cost as much as storing the links did, it is cheaper to start afresh from what is left.
+    The links and the members' counts are stored sorted by a hash bucket of their member. A round reads the links in
+    the buckets of the members that leave and the counts in those of their partners, and notes the losses in a table of
+    just the members touched so far. Once rewriting that table has cost as much as storing the links did, it is cheaper
+    to start afresh from what is left.
     """
 
     def __init__(self, min_movies: int, min_users: int):
         self._needed = F.when(F.col("kind") == "user", min_movies).otherwise(min_users)
-        self._members, self._links, self._touched = IterationState(), IterationState(), IterationState()
+        self._members, self._links, self._touched, self._leaving, self._losses = (IterationState() for _ in range(5))
 
     def run(self, links: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         """The members that are left with their counts, and the links among them unless those members are the core."""
-        members = self._members.advance(links.groupBy(*_MEMBER).agg(F.count("*").alias("n")))
-        partners = members.toDF("partner_kind", "partner_id", "partner_n")
-        described = lookup(links, partners, ["partner_kind", "partner_id"], null_safe=False).select("*", _bucket())
-        links = self._links.advance(described.repartition("bucket").sortWithinPartitions("bucket"), _SMALL_PAGES)
-        short = ~F.col("gone") & (F.col("n") - F.col("lost") < self._needed)
-        touched, allowance = members.withColumns({"lost": F.lit(0), "gone": F.lit(False)}).where(short), links.count()
+        links = self._links.advance(_in_buckets(links), _SMALL_PAGES)
+        counts = links.groupBy(*_MEMBER).agg(F.count("*").alias("n"))
+        members = self._members.advance(_in_buckets(counts), _TINY_PAGES)
+        short, hot_keys = ~F.col("gone") & (F.col("n") - F.col("lost") < self._needed), HotKeys(members, weight="n")
+        touched = members.drop("bucket").withColumns({"lost": F.lit(0), "gone": F.lit(False)}).where(short)
+        figures, allowance = [F.count("*"), F.collect_set(F.when(short, _bucket()))], links.count()
         while True:
-            n_touched, buckets = touched.agg(F.count("*"), F.collect_set(F.when(short, _bucket()))).first()
+            touched, (n_touched, buckets) = store_and_observe(touched, figures, self._touched.advance)
             if not buckets or allowance < 0:
                 break
             allowance -= n_touched
-            nearby = links.where(f"bucket IN ({', '.join(map(str, buckets))})")
-            cut = nearby.join(touched.where(short), list(_MEMBER), "left_semi")
-            losses = cut.selectExpr("partner_kind", "partner_id", "partner_n", "1", "false")
+            # Stored on their own, the few that leave can be broadcast, and no link is shuffled to find theirs.
+            leaving = touched.where(short).select(*_MEMBER)
+            leaving = leaving if fits_broadcast(leaving) else self._leaving.advance(leaving)
+            cut = lookup(_within(links, buckets), leaving, _MEMBER, "left_semi", hot_keys=hot_keys, by_hash=True)
+            losses = cut.groupBy(*_PARTNER).count().toDF(*_MEMBER, "lost")
+            losses, (hit,) = store_and_observe(losses, [F.collect_set(_bucket())], self._losses.advance)
+            losses = losses.join(_within(members, hit), list(_MEMBER)).selectExpr(*_MEMBER, "n", "lost", "false")
             tally = touched.withColumn("gone", F.col("gone") | short).union(losses).groupBy(*_MEMBER, "n")
-            touched = self._touched.advance(tally.agg(F.sum("lost").alias("lost"), F.bool_or("gone").alias("gone")))
+            touched = tally.agg(F.sum("lost").alias("lost"), F.bool_or("gone").alias("gone"))
 
         left = members.join(touched.drop("n"), list(_MEMBER), "left").where("gone IS NOT TRUE")
         left = left.select(*_MEMBER, (F.col("n") - F.zeroifnull("lost")).alias("n"))
@@ -58,11 +74,10 @@ class _Peeling:
 
     @staticmethod
     def _without(links: DataFrame, gone: DataFrame) -> DataFrame:
-        ends = _MEMBER, ("partner_kind", "partner_id")
-        hot_keys = HotKeys(links, *ends)
-        for end in ends:
+        hot_keys = HotKeys(links, _MEMBER, _PARTNER)
+        for end in _MEMBER, _PARTNER:
             links = lookup(links, gone.toDF(*end), end, "left_anti", hot_keys=hot_keys, null_safe=False)
-        return links.drop("partner_n", "bucket")
+        return links.drop("bucket")
 
 
 def supported_core(ratings: DataFrame, min_movies: int = 10, min_users: int = 10) -> DataFrame:
@@ -71,8 +86,8 @@ def supported_core(ratings: DataFrame, min_movies: int = 10, min_users: int = 10
     The result is ``kind, id, n``, with ``n`` the number of partners inside the core. Removing a member can leave
     others short, so members are peeled off until none is, however many rounds that takes.
     """
-    peeling, live = _Peeling(min_movies, min_users), IterationState()
+    peeling = _Peeling(min_movies, min_users)
     links = _from_both_ends(ratings.select("user_id", "movie_id").distinct())
     while links is not None:
-        members, links = peeling.run(live.advance(links))
+        members, links = peeling.run(links)
     return members

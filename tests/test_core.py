@@ -6,7 +6,7 @@ from itertools import product
 from starcast.operators.core import supported_core
 from starcast.plans import review
 from starcast.sources.tables import small_table
-from tests.helpers import assert_same_rows, rows_read, run_sql, tuples
+from tests.helpers import assert_same_rows, rows_read, run_sql, scratch_tables, tuples
 from tests.runs import runs_of
 
 
@@ -45,3 +45,10 @@ def test_a_longer_chain_does_not_read_the_core_again(spark):
 
     # Each link takes two rounds.
     assert rows_read_with(9) - rows_read_with(1) < len(core) / 2
+
+
+def test_the_links_are_stored_once(shuffling_spark, monkeypatch):
+    pairs, written = [*product(range(30), range(30)), (30, 0), (30, 30)], scratch_tables(monkeypatch)
+    core = supported_core(small_table(shuffling_spark, pairs, "user_id bigint, movie_id bigint"), 2, 2)
+    assert_same_rows(core, peel(pairs, 2))
+    assert sum(n_rows for _, n_rows in written) < 3 * len(pairs)

@@ -2,8 +2,11 @@
 
 import re
 
-from starcast.plans import genres, ingest, review, timeline, tuning
+from starcast.models.bias import Residuals
+from starcast.plans import genres, ingest, modelling, review, timeline, tuning
+from starcast.sources import tables
 from tests.helpers import plan_of
+from tests.runs import runs_of
 
 
 def count(step: str, plan: str) -> int:
@@ -39,3 +42,15 @@ def test_the_catalogue_is_not_broadcast_beyond_the_threshold(spark, shuffling_sp
 
 def test_a_sweep_reads_the_log_once_for_all_strengths(shuffling_spark, small_data):
     assert plan_of(tuning.lambda_sweep(shuffling_spark, small_data)).count("/ratings.parquet") == 1
+
+
+@runs_of(modelling.user_fit_report, on=["odd"])
+def test_scoring_joins_the_ratings_twice(run):
+    initial_plan = run.plan.split("== Initial Plan ==")[1].split("\n\n")[0]
+    assert initial_plan.count("Join") == 2
+
+
+def test_taking_off_a_large_effect_sorts_no_ratings(shuffling_spark, odd_data):
+    residuals = Residuals.of(tables.ratings(shuffling_spark, odd_data), 3.5, [5.0])
+    plan = plan_of(residuals.minus(residuals.fit("movie_id"), "movie_id").cells)
+    assert (count("ShuffledHashJoin", plan), count("Sort", plan)) == (1, 0)
