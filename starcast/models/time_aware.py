@@ -6,11 +6,12 @@ Terms are fitted in order, each as a ridge slope per level on what the earlier o
 penalty. A fifth of the ratings is held back from a trial fit that runs along in the same passes. The trial's error at
 any penalty follows from four sums per level, so choosing one reads no rating.
 
-Each term is constant within a movie's time bin or within a user's day. Consecutive terms of one kind are fitted on the
-ratings pooled to that grain, and only the earlier terms of the other kind are joined to the ratings themselves.
+The ratings meet their movie's first term and its genres in one join, and then stay arranged by user-day. The terms
+that are constant within a user-day are fitted on sums taken there, and come back to the ratings as a single table.
+Only the sums for the last terms are shuffled by movie again.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 
@@ -19,9 +20,9 @@ from pyspark.sql import functions as F
 
 from starcast.functions.columns import add_up, double
 from starcast.functions.time import time_bin, time_deviation
-from starcast.models.bias import DEFAULT_LAMBDA
+from starcast.models.bias import DEFAULT_LAMBDA, as_totals
 from starcast.operators.features import USER_DAY, scaler_and_first_day, user_days, with_drift, with_rating_day
-from starcast.operators.joins import HotKeys, lookup
+from starcast.operators.joins import HotKeys, RepeatedLookups, lookup
 from starcast.operators.profile import rating_totals, with_genres
 from starcast.sources.editions import Edition
 from starcast.sources.observed import store_and_observe
@@ -31,9 +32,8 @@ from starcast.sources.tables import small_table
 PENALTIES = tuple(2 ** (step / 2) for step in range(41))
 
 _HELD_ONE_IN = 5
-_MOVIE_BINS = ("movie_id", "genres", "bin")
 _USER_DAYS = ("user_id", "drift", "day_count", "bin")
-_SUMS = ("n", "residual", "trial_residual")
+_RESIDUALS = ("residual", "trial_residual")
 
 
 @dataclass(frozen=True)
@@ -66,9 +66,14 @@ def _bin(first_day: int | None) -> Column:
     return time_bin(F.greatest("epoch_day", F.lit(first_day)), first_day)
 
 
-def _with_value(rows: DataFrame, term: Term, values: DataFrame, hot_keys: HotKeys) -> DataFrame:
-    joined = lookup(rows, values, term.keys, hot_keys=hot_keys)
-    return joined.withColumn(f"{term.name}_effect", F.zeroifnull("value")).drop("value")
+def _with_tables(rows: DataFrame, tables: Mapping[tuple[str, ...], Sequence[DataFrame]]) -> DataFrame:
+    """Join the rows to stored tables. Those with the same keys are put together first, so that the rows move once."""
+    hot_keys = HotKeys(rows, *tables)
+    for keys, (together, *others) in tables.items():
+        for other in others:
+            together = together.join(other, list(keys), "full")
+        rows = lookup(rows, materialize(together) if others else together, keys, hot_keys=hot_keys)
+    return rows
 
 
 @dataclass(frozen=True)
@@ -86,19 +91,18 @@ class TimeAwareModel:
 
         A row's daily count is that of the fitted ratings plus itself, so no row bears on another's prediction.
         """
-        dated = with_rating_day(rows)
-        hot_keys = HotKeys(dated, "movie_id", "user_id", USER_DAY)
-        described = with_genres(dated, movies, hot_keys)
-        described = lookup(described, self.days.select(*USER_DAY, "n"), USER_DAY, hot_keys=hot_keys)
-        mean_days = self.days.select("user_id", "mean_day").distinct()
-        described = lookup(described, mean_days, "user_id", sized_like=self.days, hot_keys=hot_keys)
-        drift = F.zeroifnull(time_deviation(F.expr("epoch_day - mean_day")))
-        features = {"bin": _bin(self.first_day), "day_count": F.zeroifnull("n") + 1, "drift": drift}
-        described = materialize(described.withColumns(features).drop("n"))
-
-        hot_keys = HotKeys(described, *(term.keys for term in TERMS))
+        large, small = {USER_DAY: [self.days.select(*USER_DAY, "n")], ("movie_id", "bin"): []}, {}
+        large[("movie_id",)] = [movies.select("movie_id", "genres")]
+        large[("user_id",)] = [self.days.select("user_id", "mean_day").distinct()]
         for term in TERMS:
-            described = _with_value(described, term, self.values[term.name], hot_keys)
+            alike = large[term.keys] if term.keys in large else small.setdefault(term.keys, [])
+            alike.append(self.values[term.name].withColumnRenamed("value", f"{term.name}_effect"))
+
+        described = _with_tables(with_rating_day(rows).withColumn("bin", _bin(self.first_day)), large)
+        drift = F.zeroifnull(time_deviation(F.expr("epoch_day - mean_day")))
+        described = described.withColumns({"day_count": F.zeroifnull("n") + 1, "drift": drift}).drop("n", "mean_day")
+        effects = {name: F.zeroifnull(name) for name in (f"{term.name}_effect" for term in TERMS)}
+        described = _with_tables(materialize(described), small).withColumns(effects)
         steady = (F.col(f"{term.name}_effect") for term in TERMS if term.name not in ("drift", "movie_bin"))
         base = add_up([F.zeroifnull(double(self.mu)), *steady]).alias("pred_base")
         parts = described.select(*rows.columns, "drift", F.col("drift_effect").alias("alpha"), "movie_bin_effect", base)
@@ -140,36 +144,60 @@ def _fit_term(cells: DataFrame, term: Term) -> tuple[float, DataFrame]:
     return penalty, levels.selectExpr(*term.keys, value, f"trial_moment / (trial_weight + {penalty}D) AS trial_value")
 
 
+def _less_value(joined: DataFrame, factor: str = "1") -> DataFrame:
+    left = {f"{fit}residual": F.expr(f"{fit}residual - n * {factor} * {fit}value") for fit in ("", "trial_")}
+    return joined.withColumns(left).drop("value", "trial_value")
+
+
 def _minus(cells: DataFrame, fitted: Mapping[Term, DataFrame], hot_keys: HotKeys) -> DataFrame:
     for term, table in fitted.items():
-        left = {f"{fit}residual": F.expr(f"{fit}residual - n * {term.factor} * {fit}value") for fit in ("", "trial_")}
-        cells = lookup(cells, table, term.keys, hot_keys=hot_keys).withColumns(left).select(cells.columns)
+        cells = _less_value(lookup(cells, table, term.keys, hot_keys=hot_keys, by_hash=True), term.factor)
     return cells
 
 
+def _pooled(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return cells.groupBy(*keys, "held").agg(*(F.sum(name).alias(name) for name in ("n", *_RESIDUALS)))
+
+
+def _day_values(days: DataFrame, fitted: Mapping[Term, DataFrame], hot_keys: HotKeys) -> DataFrame:
+    """Each user-day's ``bin``, with the ``value`` and ``trial_value`` of several terms together."""
+    blank = days.withColumns({"n": F.lit(1), **dict.fromkeys(_RESIDUALS, F.lit(0.0))})
+    taken = _minus(blank, fitted, hot_keys)
+    return taken.selectExpr(*USER_DAY, "bin", "-residual AS value", "-trial_residual AS trial_value")
+
+
 def fit_time_aware(ratings: DataFrame, movies: DataFrame, seed: int = 1) -> TimeAwareModel:
     """Tune and fit on rows that have a rating and a time."""
     scaler, first_day = scaler_and_first_day(ratings)
     days = materialize(with_drift(user_days(ratings).withColumnRenamed("day_count", "n")))
-    totals = materialize(rating_totals(with_rating_day(ratings), "movie_id", *USER_DAY))
-    hot_keys = HotKeys(totals, "movie_id", USER_DAY)
     day_features = days.select(*USER_DAY, "drift", F.col("n").alias("day_count"), _bin(first_day).alias("bin"))
-    cells = lookup(with_genres(totals, movies, hot_keys), day_features, USER_DAY, hot_keys=hot_keys).withColumns(
-        {
-            "held": F.pmod(F.xxhash64(F.lit(seed), "movie_id", *USER_DAY), _HELD_ONE_IN) == 0,
-            **dict.fromkeys(["residual", "trial_residual"], F.col("total") - F.col("n") * double(scaler.mean)),
-        }
-    )
-
-    cells, penalties, fitted = materialize(cells.drop("total", "epoch_day")), {}, {}
-    hot_keys = HotKeys(cells, *(term.keys for term in TERMS))
-    for grain, terms in groupby(TERMS, lambda term: _MOVIE_BINS if term.is_constant_in(_MOVIE_BINS) else _USER_DAYS):
-        varying = {term: table for term, table in fitted.items() if not term.is_constant_in(grain)}
-        grouped = _minus(cells, varying, hot_keys).groupBy(*grain, "held")
-        pooled = materialize(grouped.agg(*(F.sum(name).alias(name) for name in _SUMS)))
-        pooled_hot_keys = HotKeys(pooled, *(term.keys for term in TERMS if term.is_constant_in(grain)))
-        for term in terms:
-            constant = {earlier: table for earlier, table in fitted.items() if earlier not in varying}
-            penalties[term.name], fitted[term] = _fit_term(_minus(pooled, constant, pooled_hot_keys), term)
-    values = {term.name: table.drop("trial_value") for term, table in fitted.items()}
+    dated = with_rating_day(ratings).select("movie_id", *USER_DAY, "rating")
+    held = (F.pmod(F.xxhash64(F.lit(seed), "movie_id", *USER_DAY), _HELD_ONE_IN) == 0).alias("held")
+    centred = dict.fromkeys(_RESIDUALS, F.col("total") - F.col("n") * double(scaler.mean))
+    hot_keys, hot_in_days = HotKeys(dated, "movie_id", USER_DAY), HotKeys(day_features, "bin", "user_id", "day_count")
+
+    (first, *later), catalogue, penalties, fitted = TERMS, movies.select("movie_id", "genres"), {}, {}
+    totals = rating_totals(dated, "movie_id", held).join(catalogue, "movie_id", "left")
+    penalties[first.name], movie = _fit_term(totals.withColumns(centred), first)
+    listed = lookup(dated, materialize(movie.join(catalogue, "movie_id", "left")), "movie_id", hot_keys=hot_keys)
+    left = _less_value(as_totals(listed).withColumns(centred)).drop("rating", "total")
+
+    with RepeatedLookups(left, hot_keys=hot_keys) as cells:
+        arranged = cells.by(USER_DAY).select("*", held)
+        hot_in_cells = HotKeys(arranged)
+        for by_day, (*terms,) in groupby(later, lambda term: term.is_constant_in(_USER_DAYS)):
+            of_days = {term: table for term, table in fitted.items() if term.is_constant_in(_USER_DAYS)}
+            others = {term: table for term, table in fitted.items() if term not in of_days}
+            if by_day:
+                pooled = _pooled(_minus(arranged, others, hot_in_cells), USER_DAY).join(day_features, list(USER_DAY))
+            else:
+                joined = cells.lookup(_day_values(day_features, of_days, hot_in_days), USER_DAY, sized_like=days)
+                grain = sorted({key for term in terms for key in term.keys})
+                pooled = _pooled(_minus(_less_value(joined).select("*", held), others, hot_in_cells), grain)
+            pooled, pending = materialize(pooled), of_days if by_day else {}
+            hot_in_pooled = HotKeys(pooled, *(term.keys for term in (*pending, *terms[:-1])))
+            for term in terms:
+                penalties[term.name], fitted[term] = _fit_term(_minus(pooled, pending, hot_in_pooled), term)
+                pending[term] = fitted[term]
+    values = {term.name: table.drop("trial_value") for term, table in {first: movie, **fitted}.items()}
     return TimeAwareModel(scaler.mean, first_day, penalties, values, days.drop("drift"))

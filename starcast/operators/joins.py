@@ -231,30 +231,33 @@ class RepeatedLookups(AbstractContextManager):
 
     When a key's tables are too large to broadcast, the rows are salted, partitioned and sorted by that key once,
     and cached until the block ends. From then on only the tables are shuffled. A lost executor's share of the cache
-    is rebuilt from the stored rows.
+    is rebuilt from the stored rows. Rows that are not stored should come with the ``hot_keys`` of their source, and be
+    asked for ``by`` their key first; they are then computed only once.
     """
 
-    def __init__(self, rows: DataFrame, *expected: str):
-        self.rows, self.hot_keys = rows, HotKeys(rows, *expected)
-        self._arranged: dict[str, tuple] = {}
+    def __init__(self, rows: DataFrame, *expected: Key, hot_keys: HotKeys | None = None):
+        self.rows, self.hot_keys = rows, hot_keys or HotKeys(rows, *expected)
+        self._arranged: dict[tuple[str, ...], tuple] = {}
 
-    def _arrange(self, key: str) -> tuple:
+    def _arrange(self, key: Key) -> tuple:
+        key = _columns(key)
         if key not in self._arranged:
-            rows, repeat, keys = _salted(self.rows, [key], self.hot_keys.hashes([key]))
+            rows, repeat, keys = _salted(self.rows, list(key), self.hot_keys.hashes(key))
             arranged = rows.repartition(shuffle_partitions(rows.sparkSession), *keys).sortWithinPartitions(*keys)
             # Spark relies on the partitioning of a cache only once the cache is filled.
             arranged.persist().count()
             self._arranged[key] = arranged, repeat, keys
         return self._arranged[key]
 
-    def by(self, key: str) -> DataFrame:
+    def by(self, key: Key) -> DataFrame:
         """The rows as they are arranged for ``key``, so that sums by it shuffle about one row per value."""
         return self._arrange(key)[0].drop(_SALT)
 
-    def lookup(self, table: DataFrame, key: str, how: str = "left", sized_like: DataFrame | None = None) -> DataFrame:
+    def lookup(self, table: DataFrame, key: Key, how: str = "left", sized_like: DataFrame | None = None) -> DataFrame:
         """Join the rows to ``table``."""
         if fits_broadcast(table if sized_like is None else sized_like):
-            return join_on(self.rows, F.broadcast(table), [key], how, null_safe=False)
+            rows = self.by(key) if _columns(key) in self._arranged else self.rows
+            return join_on(rows, F.broadcast(table), _columns(key), how, null_safe=False)
         arranged, repeat, keys = self._arrange(key)
         return join_on(arranged, repeat(table), keys, how, null_safe=False).drop(_SALT)
 
