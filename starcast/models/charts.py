@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starcast.functions.columns import double
 from starcast.functions.text import distinct_tags
 from starcast.models.bias import DEFAULT_LAMBDA, BiasModel, count_and_mean
-from starcast.operators.joins import lookup, measured
+from starcast.operators.joins import gathered, lookup, measured
 from starcast.operators.profile import rated_movies
 from starcast.operators.rows import number_rows, repeat_rows, top_k
 from starcast.sources.scratch import materialize
@@ -40,18 +40,21 @@ def first_unrated(
     chart = materialize(number_rows(movies.select("movie_id", "value"), [F.desc("value"), "movie_id"], "place"))
     places = chart.select("movie_id", "place")
     rated_in_head = ratings.join(F.broadcast(places.where(F.col("place") <= head)), "movie_id")
-    rated_in_head = materialize(rated_in_head.select("user_id", "place").distinct())
+    # Few pairs repeat, so a task that looked for repeats while reading would hold most of its share of the log.
+    rated_in_head = materialize(gathered(rated_in_head.select("user_id", "place"), "user_id").distinct())
 
     within_head = F.zeroifnull("count") + k
     depth = F.when(within_head <= head, within_head).otherwise(F.col("n") + k)
     counted = users.join(rated_in_head.groupBy("user_id").count(), "user_id", "left")
     users = materialize(counted.withColumn("depth", F.least(depth, F.lit(chart.count()))).drop("n", "count"))
     deep_users = measured(users.where(F.col("depth") > head).select("user_id"))
-    rated_deep = lookup(lookup(ratings, deep_users, "user_id", "left_semi"), places, "movie_id")
+    of_deep_users = lookup(ratings.select("user_id", "movie_id"), deep_users, "user_id", "left_semi", by_hash=True)
+    rated_deep = lookup(of_deep_users, places, "movie_id", by_hash=True)
     rated = rated_in_head.unionByName(rated_deep.select("user_id", "place").distinct())
 
     free = repeat_rows(users, "depth", "place").join(rated, ["user_id", "place"], "left_anti")
-    return lookup(top_k(free, k, ["user_id"], ["place"]), chart, "place", null_safe=False).drop("depth", "place")
+    lists = materialize(top_k(free, k, ["user_id"], ["place"]).drop("depth"))
+    return lookup(lists, chart, "place", null_safe=False, by_hash=True).drop("place")
 
 
 def best_unrated(model: BiasModel, ratings: DataFrame, k: int = 10, head: int = CHART_HEAD) -> DataFrame:
