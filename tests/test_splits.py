@@ -140,3 +140,11 @@ def test_strangers_in_validation_and_a_shifted_z_score_are_noticed(spark, tmp_pa
     monkeypatch.setattr(Scaler, "z_score", Scaler.scale)
     with pytest.raises(preparation.CheckFailed, match="instead of zero"):
         preparation.prepare_train_test(spark, data_dir)
+
+
+def test_the_census_carries_only_the_tickets_that_may_go_either_way(spark):
+    rows = spark.range(20_000).selectExpr("id AS user_id", "id % 7 AS movie_id", "3D AS rating", "id AS ts")
+    census = splits._ticket_census(splits._Lottery.of(rows, 0.2, 1, "rating"))
+    assert 0 < census.where("place = 0 AND array_max(highest) IS NOT NULL").count() < 2_000
+    outcomes = splits.draw_holdout(rows, 0.2, 1).rows.groupBy("drawn", "known").count()
+    assert_same_rows(outcomes, [(True, False, 4_000), (False, True, 16_000)])
