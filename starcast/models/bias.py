@@ -196,8 +196,12 @@ class Residuals:
 
     def minus(self, effect: DataFrame, on: str | Sequence[str], sized_like: DataFrame | None = None) -> "Residuals":
         """What is left after taking a fitted effect off every rating."""
-        values = self._columns("value")
         joined = lookup(self.cells, effect.drop("n"), on, sized_like=sized_like, hot_keys=self.hot_keys, by_hash=True)
+        return self.left_in(joined)
+
+    def left_in(self, joined: DataFrame) -> "Residuals":
+        """Like ``minus``, given the cells already joined to the effect."""
+        values = self._columns("value")
         left = {total: F.expr(f"{total} - n * {value}") for total, value in zip(self._columns("sum"), values)}
         return replace(self, cells=joined.withColumns(left).drop(*values))
 

@@ -1,14 +1,14 @@
 """The full recommender, with effects of movie, time bin, user, daily frequency and genre combination.
 
 ``bias.fit_effects`` could fit it from a feature table in five passes and ten joins. But the three middle effects
-are constant within a user-day and genres are constant within a movie, so here they are fitted on those much
-smaller tables, and the ratings are joined only twice.
+are constant within a user-day, so here they are fitted on that much smaller table. The ratings meet their movie's
+effect and genres in one join, and then stay arranged by user-day, so they are shuffled at most twice.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcast.functions.time import time_bin
@@ -24,7 +24,7 @@ from starcast.operators.features import (
     with_rating_day,
     with_time_bin,
 )
-from starcast.operators.joins import HotKeys, lookup
+from starcast.operators.joins import HotKeys, RepeatedLookups, lookup
 from starcast.operators.profile import with_genres
 from starcast.sources.editions import Edition
 from starcast.sources.scratch import materialize, materialize_all
@@ -36,18 +36,17 @@ def _fit(
     ratings: DataFrame, movies: DataFrame, lams: Sequence[float], describe_days: Callable[[DataFrame], DataFrame]
 ) -> tuple[BiasModels, DataFrame]:
     """The models and the stored user-days, to which ``describe_days`` adds ``bin`` and ``day_count``."""
-    n, residuals, movie = first_effect(as_totals(with_rating_day(ratings)), "movie_id", lams)
-    days = residuals.minus(movie, "movie_id").pool(*USER_DAY).transform(describe_days)
-    days = days.transform(materialize, *_USER_DAY_KEYS)
-    day_effects = days.fit_in_order(_USER_DAY_KEYS)
-    residuals.hot_keys.asking(HotKeys(days.cells, weight="n"), USER_DAY)
-    genres = (
-        residuals.minus(days.combine(day_effects), USER_DAY, sized_like=days.cells)
-        .pool("movie_id")
-        .transform(lambda cells: cells.join(movies.select("movie_id", "genres"), "movie_id", "left"))
-        .minus(movie, "movie_id")
-        .fit("genres")
-    )
+    dated = with_rating_day(ratings).select("movie_id", *USER_DAY, "rating")
+    n, residuals, movie = first_effect(as_totals(dated), "movie_id", lams)
+    # A movie that is listed more than once counts for each listing's genres, but only once for the other effects.
+    relisted = F.row_number().over(Window.partitionBy("movie_id").orderBy("genres")) > 1
+    listed = movie.join(movies.select("movie_id", "genres"), "movie_id", "left").withColumn("relisted", relisted)
+    left = residuals.minus(materialize(listed.drop("n")), "movie_id")
+    with RepeatedLookups(left.cells.drop("movie_id", "rating"), hot_keys=residuals.hot_keys) as cells:
+        days = replace(left, cells=cells.by(USER_DAY).where("relisted IS NOT TRUE")).pool(*USER_DAY)
+        days = days.transform(describe_days).transform(materialize, *_USER_DAY_KEYS)
+        day_effects = days.fit_in_order(_USER_DAY_KEYS)
+        genres = left.left_in(cells.lookup(days.combine(day_effects), USER_DAY, sized_like=days.cells)).fit("genres")
     return residuals.models({"movie_id": movie, **day_effects, "genres": genres}, n), days.cells
 
 
