@@ -169,8 +169,9 @@ def _day_values(days: DataFrame, fitted: Mapping[Term, DataFrame], hot_keys: Hot
 def fit_time_aware(ratings: DataFrame, movies: DataFrame, seed: int = 1) -> TimeAwareModel:
     """Tune and fit on rows that have a rating and a time."""
     scaler, first_day = scaler_and_first_day(ratings)
-    days = materialize(with_drift(user_days(ratings).withColumnRenamed("day_count", "n")))
-    day_features = days.select(*USER_DAY, "drift", F.col("n").alias("day_count"), _bin(first_day).alias("bin"))
+    days = with_drift(user_days(ratings).withColumnRenamed("day_count", "n"))
+    days = materialize(days.withColumn("bin", _bin(first_day)))
+    day_features = days.select(*USER_DAY, "drift", F.col("n").alias("day_count"), "bin")
     dated = with_rating_day(ratings).select("movie_id", *USER_DAY, "rating")
     held = (F.pmod(F.xxhash64(F.lit(seed), "movie_id", *USER_DAY), _HELD_ONE_IN) == 0).alias("held")
     centred = dict.fromkeys(_RESIDUALS, F.col("total") - F.col("n") * double(scaler.mean))
@@ -200,4 +201,4 @@ def fit_time_aware(ratings: DataFrame, movies: DataFrame, seed: int = 1) -> Time
                 penalties[term.name], fitted[term] = _fit_term(_minus(pooled, pending, hot_in_pooled), term)
                 pending[term] = fitted[term]
     values = {term.name: table.drop("trial_value") for term, table in {first: movie, **fitted}.items()}
-    return TimeAwareModel(scaler.mean, first_day, penalties, values, days.drop("drift"))
+    return TimeAwareModel(scaler.mean, first_day, penalties, values, days.drop("drift", "bin"))
