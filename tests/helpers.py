@@ -113,8 +113,7 @@ def plan_of(table: DataFrame) -> str:
     return text.getvalue()
 
 
-def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
-    """The rows that all Spark jobs of an action read from files."""
+def _stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
     context, tag = spark.sparkContext, uuid.uuid4().hex
     context.addJobTag(tag)
     try:
@@ -125,7 +124,22 @@ def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
     scheduler.listenerBus().waitUntilEmpty()
     jobs = map(context.statusTracker().getJobInfo, scheduler.statusTracker().getJobIdsForTag(tag))
     stages = {stage for job in jobs for stage in job.stageIds}
-    return sum(scheduler.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+    return [scheduler.statusStore().lastStageAttempt(stage) for stage in stages]
+
+
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The rows that all Spark jobs of an action read from files."""
+    return sum(stage.inputRecords() for stage in _stages_of(spark, action))
+
+
+def bytes_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The compressed size of all that the Spark jobs of an action shuffle."""
+    return sum(stage.shuffleWriteBytes() for stage in _stages_of(spark, action))
+
+
+def rows_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The rows that all Spark jobs of an action shuffle."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages_of(spark, action))
 
 
 def scratch_tables(monkeypatch) -> list[tuple[list[str], int]]:
