@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from starcast.models.bias import DEFAULT_LAMBDA, MOVIE_AND_USER, BiasModel, count_and_mean
 from starcast.operators.rows import stack, starred
-from starcast.operators.tiles import Tiles
-from starcast.sources.observed import store_and_observe
+from starcast.operators.stripes import Stripes
 from starcast.sources.scratch import IterationState
 from starcast.sources.tables import small_table
 
@@ -25,18 +24,19 @@ def _squares_after(name: str, effect: str) -> str:
     return f"sum({name}_squares - {effect} * (2 * {name}_sum - {name}_n * {effect}))"
 
 
-def _fit_movies(ratings: Tiles, users: DataFrame, mu: float, lam: float) -> DataFrame:
+def _fit_movies(ratings: Stripes, users: DataFrame, mu: float, lam: float, versions: IterationState) -> DataFrame:
     """Movie effects, given each user's ``user_effect``."""
 
     def terms(cells: dict[str, np.ndarray]) -> Iterator[np.ndarray]:
         left = cells["rating"] - mu - cells["user_effect"]
         yield from (~cells["tested"], np.where(cells["tested"] | np.isnan(left), 0, left))
 
-    sums = ratings.sums(users.select("user_id", "user_effect"), "user_id", "movie_id", terms, ["n", "total"])
-    return sums.where("n > 0").selectExpr("movie_id", "bigint(n) AS n", f"total / (n + {lam}D) AS value")
+    effects = users.select("user_id", "stripes", "user_effect")
+    sums = ratings.fit("movie_id", effects, terms, list, ["n", "total"], versions.advance)
+    return sums.where("n > 0").selectExpr("movie_id", "stripes", "bigint(n) AS n", f"total / (n + {lam}D) AS value")
 
 
-def _fit_users(ratings: Tiles, movies: DataFrame, mu: float, lam: float) -> DataFrame:
+def _fit_users(ratings: Stripes, movies: DataFrame, mu: float, lam: float, versions: IterationState) -> DataFrame:
     """User effects, with each set's count, sum and sum of squares of what the fitted movies' effects leave."""
 
     def terms(cells: dict[str, np.ndarray]) -> Iterator[np.ndarray]:
@@ -46,11 +46,11 @@ def _fit_users(ratings: Tiles, movies: DataFrame, mu: float, lam: float) -> Data
             yield from (counted, left, left * left)
 
     names = [f"{name}_{figure}" for name in _SETS for figure in ("n", "sum", "squares")]
-    users = ratings.sums(movies.drop("n"), "movie_id", "user_id", terms, names).where("train_n > 0")
+    users = ratings.fit("user_id", movies.drop("n"), terms, list, names, versions.advance).where("train_n > 0")
     return users.withColumn("user_effect", F.col("train_sum") / (F.col("train_n") + lam))
 
 
-def _fit_figures(lam: float, movie_penalty: float) -> list[Column]:
+def _fit_figures(lam: float, movie_penalty: Column) -> list[Column]:
     squares = {name: F.greatest(F.expr(_squares_after(name, "user_effect")), F.lit(0.0)) for name in _SETS}
     penalty = (F.expr("coalesce(sum(user_effect * user_effect), 0)") + movie_penalty) * lam
     errors = [F.sqrt(squares[name] / F.nullifzero(F.sum(f"{name}_n"))).alias(f"{name}_rmse") for name in _SETS]
@@ -71,14 +71,14 @@ def alternate(
     columns = [*MOVIE_AND_USER, "rating"]
     rows = starred(stack("tested", {False: train.select(columns), True: test.select(columns)}))
     course, movie_versions, user_versions = [], IterationState(), IterationState()
-    with Tiles(rows, rows.count(), MOVIE_AND_USER) as ratings:
+    with Stripes(rows, rows.count(), MOVIE_AND_USER) as ratings:
         users = ratings.levels("user_id").withColumn("user_effect", F.lit(0.0))
         for iteration in range(1, iterations + 1):
-            movies = _fit_movies(ratings, users, mu or 0.0, lam)
-            movies, (penalty,) = store_and_observe(movies, ["coalesce(sum(value * value), 0)"], movie_versions.advance)
-            users = user_versions.advance(_fit_users(ratings, movies, mu or 0.0, lam))
+            movies = _fit_movies(ratings, users, mu or 0.0, lam, movie_versions)
+            users = _fit_users(ratings, movies, mu or 0.0, lam, user_versions)
+            penalty = movies.selectExpr("coalesce(sum(value * value), 0)").scalar()
             course.append((iteration, *users.agg(*_fit_figures(lam, penalty)).first()))
     users = users.selectExpr("user_id", "bigint(train_n) AS n", "user_effect AS value")
-    effects = {"movie_id": movies, "user_id": users}
+    effects = {"movie_id": movies.drop("stripes"), "user_id": users}
     schema = "iteration int, objective double, train_rmse double, test_rmse double"
     return BiasModel(n, mu, lam, effects), small_table(train.sparkSession, course, schema)

@@ -3,6 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+from starcast.models.alternating import alternate
 from starcast.models.bias import MOVIE_AND_USER
 from starcast.models.factors import fit_factors
 from starcast.operators.profile import rating_totals
@@ -47,3 +48,8 @@ def test_pooled_cells_equal_grouping_and_two_joins(spark):
 
 def test_the_factor_fit_shuffles_no_normal_equations(spark):
     assert bytes_shuffled(spark, lambda: fit_factors(sparse_ratings(spark), tolerance=0.9)) < 50 * N_RATINGS
+
+
+def test_the_alternating_fit_shuffles_no_partial_sums(spark):
+    ratings = sparse_ratings(spark)
+    assert bytes_shuffled(spark, lambda: alternate(ratings, ratings.limit(0), iterations=2)) < 25 * N_RATINGS
