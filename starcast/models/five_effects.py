@@ -11,8 +11,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starcast.functions.columns import double
 from starcast.functions.time import time_bin
-from starcast.models.bias import DEFAULT_LAMBDA, BiasModel, BiasModels, as_totals, first_effect
+from starcast.models.bias import DEFAULT_LAMBDA, BiasModel, BiasModels, Residuals
 from starcast.operators.features import (
     USER_DAY,
     FeatureSpace,
@@ -25,29 +26,46 @@ from starcast.operators.features import (
     with_time_bin,
 )
 from starcast.operators.joins import HotKeys, RepeatedLookups, lookup
-from starcast.operators.profile import with_genres
+from starcast.operators.profile import rating_totals, with_genres
 from starcast.sources.editions import Edition
+from starcast.sources.observed import store_and_observe
 from starcast.sources.scratch import materialize, materialize_all
 
 _USER_DAY_KEYS = ("bin", "user_id", "day_count")
 
 
+def _less_movie_effect(rows: DataFrame, mu: float | None, lams: Sequence[float]) -> Residuals:
+    """What its movie's effect leaves of each rating, given that movie's ``movie_n`` and ``movie_total``."""
+    n, rating = F.col("movie_n"), F.col("rating")
+    deviation = F.col("movie_total") - n * double(mu)
+    sums = {f"sum_{place}": rating - deviation / (n + lam) for place, lam in enumerate(lams)}
+    return Residuals(rows.withColumns({"n": F.lit(1), **sums}), mu, tuple(lams), HotKeys(rows))
+
+
 def _fit(
     ratings: DataFrame, movies: DataFrame, lams: Sequence[float], describe_days: Callable[[DataFrame], DataFrame]
 ) -> tuple[BiasModels, DataFrame]:
-    """The models and the stored user-days, to which ``describe_days`` adds ``bin`` and ``day_count``."""
+    """The models and the stored user-days, to which ``describe_days`` adds ``bin`` and ``day_count``.
+
+    A rating travels with its movie's count and total, from which that movie's effect follows at every strength.
+    """
     dated = with_rating_day(ratings).select("movie_id", *USER_DAY, "rating")
-    n, residuals, movie = first_effect(as_totals(dated), "movie_id", lams)
+    totals, (n, mu) = store_and_observe(rating_totals(dated, "movie_id"), ["zeroifnull(sum(n))", "sum(total) / sum(n)"])
+    residuals = Residuals.of_totals(totals, mu, lams)
+    hot_keys = HotKeys(dated).asking(HotKeys(totals, weight="n"), "movie_id")
     # A movie that is listed more than once counts for each listing's genres, but only once for the other effects.
     relisted = F.row_number().over(Window.partitionBy("movie_id").orderBy("genres")) > 1
-    listed = movie.join(movies.select("movie_id", "genres"), "movie_id", "left").withColumn("relisted", relisted)
-    left = residuals.minus(materialize(listed.drop("n")), "movie_id")
-    with RepeatedLookups(left.cells.drop("movie_id", "rating"), hot_keys=residuals.hot_keys) as cells:
-        days = replace(left, cells=cells.by(USER_DAY).where("relisted IS NOT TRUE")).pool(*USER_DAY)
+    named = totals.toDF("movie_id", "movie_n", "movie_total")
+    listed = named.join(movies.select("movie_id", "genres"), "movie_id", "left")
+    listed = materialize(listed.withColumn("relisted", relisted))
+    described = lookup(dated, listed, "movie_id", hot_keys=hot_keys, by_hash=True)
+    with RepeatedLookups(described.drop("movie_id"), hot_keys=hot_keys) as cells:
+        days = _less_movie_effect(cells.by(USER_DAY).where("relisted IS NOT TRUE"), mu, lams).pool(*USER_DAY)
         days = days.transform(describe_days).transform(materialize, *_USER_DAY_KEYS)
         day_effects = days.fit_in_order(_USER_DAY_KEYS)
-        genres = left.left_in(cells.lookup(days.combine(day_effects), USER_DAY, sized_like=days.cells)).fit("genres")
-    return residuals.models({"movie_id": movie, **day_effects, "genres": genres}, n), days.cells
+        left = _less_movie_effect(cells.lookup(days.combine(day_effects), USER_DAY, sized_like=days.cells), mu, lams)
+        genres = left.left_in(left.cells).fit("genres")
+    return residuals.models({"movie_id": residuals.effect("movie_id"), **day_effects, "genres": genres}, n), days.cells
 
 
 def fit_five_effects(train: DataFrame, movies: DataFrame, space: FeatureSpace, lams: Sequence[float]) -> BiasModels:
