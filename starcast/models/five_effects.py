@@ -103,24 +103,27 @@ class Recommender:
         """Add ``pred``, null if any effect is unknown, and ``pred_filled``, in which unknown effects are zero.
 
         Daily frequencies are counted within ``ratings``. A day on which the model saw no rating has no bin effect,
-        or with ``unseen="compute"`` that of the bin it falls in. The effects are first put together per movie and per
-        user-day, so that the ratings are joined twice and not once for every key and effect.
+        or with ``unseen="compute"`` that of the bin it falls in. The effects are first added up per movie and per
+        user-day, so that the ratings are joined twice, and carry a single sum from the first join to the second.
         """
 
-        def with_effects(levels: DataFrame, *keys: str) -> DataFrame:
-            return replace(self.model, effects={key: self.model.effects[key] for key in keys}).with_effects(levels)
+        def summed(levels: DataFrame, grain: Sequence[str], keys: Sequence[str], name: str) -> DataFrame:
+            part = replace(self.model, mu=0.0, effects={key: self.model.effects[key] for key in keys})
+            total, known = part.prediction(fill_missing=True), part.prediction().isNotNull()
+            return part.with_effects(levels).select(*grain, total.alias(f"_{name}_sum"), known.alias(f"_{name}_known"))
 
         rated, days = materialize_all(ratings.groupBy("movie_id").count(), user_days(ratings))
         by_movie, by_day = materialize_all(
-            with_effects(with_genres(rated, movies), "movie_id", "genres").drop("count", "genres"),
-            with_effects(with_time_bin(days, self.bins, unseen), *_USER_DAY_KEYS).drop("bin", "day_count"),
+            summed(with_genres(rated, movies), ["movie_id"], ["movie_id", "genres"], "movie"),
+            summed(with_time_bin(days, self.bins, unseen), USER_DAY, _USER_DAY_KEYS, "day"),
         )
         scored = lookup(ratings, by_movie, "movie_id", hot_keys=HotKeys(rated, weight="count"), by_hash=True)
         hot_days = HotKeys(days, weight="day_count")
+        filled = double(self.model.mu) + F.zeroifnull("_movie_sum") + F.zeroifnull("_day_sum")
         return lookup(with_rating_day(scored), by_day, USER_DAY, hot_keys=hot_days, by_hash=True).select(
             *ratings.columns,
-            self.model.prediction().alias("pred"),
-            self.model.prediction(fill_missing=True).alias("pred_filled"),
+            F.when(F.col("_movie_known") & F.col("_day_known"), filled).alias("pred"),
+            filled.alias("pred_filled"),
         )
 
     def save(self, edition: Edition, buckets: int | None = None) -> None:

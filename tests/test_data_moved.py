@@ -24,3 +24,19 @@ def test_a_fit_shuffles_no_value_per_rating_and_strength(shuffling_spark):
         return bytes_shuffled(shuffling_spark, lambda: Recommender.fit_several(ratings, movies, lams))
 
     assert shuffled([1.0, 2.0, 3.0, 4.0, 5.0]) - shuffled([5.0]) < 8 * N_RATINGS
+
+
+def doubles_exchanged(table):
+    """The largest number of double columns that the rows of any shuffle in a table's plan hold."""
+
+    def below(node):
+        children = node.children()
+        own = node.schema().toDDL().count("DOUBLE") if node.nodeName() == "Exchange" else 0
+        return max([own, *(below(children.apply(place)) for place in range(children.size()))])
+
+    return below(table._jdf.queryExecution().executedPlan().initialPlan())
+
+
+def test_a_scored_rating_travels_with_one_sum_of_effects(shuffling_spark):
+    ratings, movies = ratings_of(shuffling_spark), movies_of(shuffling_spark)
+    assert doubles_exchanged(Recommender.fit(ratings, movies).score(ratings, movies)) == 2
