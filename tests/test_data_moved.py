@@ -1,5 +1,6 @@
 """What fits and searches move does not grow with their strengths, effects or iterations, or the length of texts."""
 
+from starcast.models import tuning
 from starcast.models.five_effects import Recommender
 from tests.helpers import bytes_shuffled
 
@@ -40,3 +41,12 @@ def doubles_exchanged(table):
 def test_a_scored_rating_travels_with_one_sum_of_effects(shuffling_spark):
     ratings, movies = ratings_of(shuffling_spark), movies_of(shuffling_spark)
     assert doubles_exchanged(Recommender.fit(ratings, movies).score(ratings, movies)) == 2
+
+
+def test_a_finer_grid_shuffles_no_more_per_user(spark):
+    ratings = ratings_of(spark, user="id % 5000")
+
+    def shuffled(lams):
+        return bytes_shuffled(spark, lambda: tuning.best_lambda(tuning.lambda_sweep(ratings, ratings, lams)).collect())
+
+    assert shuffled(tuning.LAMBDA_GRID) - shuffled([5.0]) < 20 * 5_000
