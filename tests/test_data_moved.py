@@ -1,8 +1,10 @@
 """What fits and searches move does not grow with their strengths, effects or iterations, or the length of texts."""
 
+import numpy as np
+
 from starcast.models import tuning
 from starcast.models.five_effects import Recommender
-from tests.helpers import bytes_shuffled
+from tests.helpers import assert_same_rows, bytes_shuffled
 
 N_RATINGS, N_USERS, N_MOVIES = 40_000, 1_000, 4_000
 
@@ -50,3 +52,26 @@ def test_a_finer_grid_shuffles_no_more_per_user(spark):
         return bytes_shuffled(spark, lambda: tuning.best_lambda(tuning.lambda_sweep(ratings, ratings, lams)).collect())
 
     assert shuffled(tuning.LAMBDA_GRID) - shuffled([5.0]) < 20 * 5_000
+
+
+def plain_error(train, test, lam_movie, lam_user):
+    """The number of scored test rows and their error, in pandas."""
+
+    def effect(key, left, lam):
+        groups = left.groupby(train[key])
+        return groups.sum() / (groups.size() + lam)
+
+    mu = train.rating.mean()
+    movie = effect("movie_id", train.rating - mu, lam_movie)
+    user = effect("user_id", train.rating - mu - train.movie_id.map(movie), lam_user)
+    errors = (test.rating - mu - test.movie_id.map(movie) - test.user_id.map(user)).dropna()
+    return len(errors), np.sqrt((errors**2).mean())
+
+
+def test_a_sweep_shuffles_only_the_sums_of_hot_users(shuffling_spark):
+    # User 0 is hot in both sets and user 2 in the test set; the hot users -1 and -2 are each missing from one set.
+    train = ratings_of(shuffling_spark, "CASE id % 4 WHEN 0 THEN 0 WHEN 1 THEN -1 ELSE id % 10000 END")
+    test = ratings_of(shuffling_spark, "int(array(-2, 0, 2, id % 12001)[id % 4])")
+    sweep, sets = tuning.lambda_sweep(train, test), (train.toPandas(), test.toPandas())
+    expected = [(lam, *plain_error(*sets, lam, lam)) for lam in tuning.LAMBDA_GRID]
+    assert bytes_shuffled(shuffling_spark, lambda: assert_same_rows(sweep, expected)) < 70 * N_RATINGS
