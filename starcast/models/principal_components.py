@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.numeric import partial_gram, times_matrix
-from starcast.operators.joins import RepeatedLookups
+from starcast.operators.joins import RepeatedLookups, fits_broadcast
 from starcast.sources.scratch import IterationState, materialize
 
 # Directions beyond the wanted ones widen the gap on which convergence depends.
@@ -23,6 +23,17 @@ def _weighted_sums(vector: str, width: int) -> Column:
     return F.expr(f"array({', '.join(f'sum(value * {vector}[{place}])' for place in range(width))})")
 
 
+def _row_scores(matrix: RepeatedLookups, vectors: DataFrame, width: int, store: IterationState) -> DataFrame:
+    """``row, score``: the matrix times the ``fresh`` vectors.
+
+    Vectors that can be broadcast go to the rows, whose scores are then made and used in the same task.
+    """
+    score = _weighted_sums("fresh", width).alias("score")
+    if fits_broadcast(vectors):
+        return matrix.by("row").join(F.broadcast(vectors), "column", "left").groupBy("row").agg(score)
+    return store.advance(matrix.lookup(vectors, "column").groupBy("row").agg(score))
+
+
 def _gram(state: DataFrame) -> np.ndarray:
     """The inner products of all basis vectors, their images and the column totals, in that order."""
     rows = state.select(F.concat("basis", "image", F.array("total")).alias("row"))
@@ -62,8 +73,7 @@ def principal_components(
 
     with RepeatedLookups(entries, "row", "column") as matrix:
         for _ in range(max_iterations):
-            by_row = matrix.lookup(state.select("column", "fresh"), "column").groupBy("row")
-            by_column = matrix.lookup(scores.advance(by_row.agg(_weighted_sums("fresh", width).alias("score"))), "row")
+            by_column = matrix.lookup(_row_scores(matrix, state.select("column", "fresh"), width, scores), "row")
             images = by_column.groupBy("column").agg(_weighted_sums("score", width).alias("fresh_image"))
             grown = {"basis": F.concat("basis", "fresh"), "image": F.concat("image", "fresh_image")}
             state = versions.advance(state.join(images, "column").withColumns(grown).select("column", "total", *grown))

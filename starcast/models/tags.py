@@ -7,13 +7,13 @@ and no matrix of tags by tags is formed.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starcast.functions.columns import double
+from starcast.functions.columns import double, row_hash
 from starcast.functions.text import distinct_tags
 from starcast.models.bias import DEFAULT_LAMBDA
 from starcast.models.principal_components import principal_components
 from starcast.models.ridge import solve_ridge
-from starcast.operators.joins import RepeatedLookups, gathered, lookup
-from starcast.operators.profile import pooled_averages, rated_movies, rating_averages
+from starcast.operators.joins import HotKeys, RepeatedLookups, fits_broadcast, in_shares, lookup
+from starcast.operators.profile import number_genres, pooled_averages, rated_movies, rating_averages, rating_totals
 from starcast.sources.scratch import materialize, materialize_all
 
 
@@ -44,6 +44,23 @@ def tag_weights(
         return solve_ridge(tags, multiply, lam, tolerance, max_iterations).toDF("tag", "n", "weight")
 
 
+def _tag_totals(ratings: DataFrame, movies: DataFrame, hot_keys: HotKeys) -> DataFrame:
+    """``user_id, tag, n, total``, in which only a hot user can have a tag more than once.
+
+    With each user's ratings together, a task holds the sums of its own users, and these need not be shuffled.
+    """
+    numbered, combinations = number_genres(movies)
+    by_number = fits_broadcast(combinations)
+    catalogue = numbered if by_number else movies
+    ratings, share = in_shares(ratings, "user_id", hot_keys.hashes("user_id"))
+    described = lookup(ratings, catalogue, "movie_id", sized_like=movies, hot_keys=hot_keys, by_hash=True)
+    together = described.hint("rebalance", *share)
+    if by_number:
+        together = lookup(together, combinations, "combination", null_safe=False)
+    tagged = together.withColumn("tag", F.explode(distinct_tags()))
+    return rating_totals(tagged, *share, "tag").select("user_id", "tag", "n", "total")
+
+
 def taste_factors(ratings: DataFrame, movies: DataFrame, n_factors: int = 3) -> DataFrame:
     """The principal components of users' tastes for tags: ``factor, tag, loading, variance_share``.
 
@@ -51,11 +68,14 @@ def taste_factors(ratings: DataFrame, movies: DataFrame, n_factors: int = 3) ->
     is signed so that its largest loading is positive. If tastes do not vary at all, any directions will do and the
     shares are null.
     """
-    # With each user's ratings together, a task holds the sums of its own users and not those of nearly all.
-    described = lookup(ratings, movies.select("movie_id", "genres"), "movie_id", by_hash=True)
-    tagged = gathered(described, "user_id").withColumn("tag", F.explode(distinct_tags()))
-    by_tag, users = materialize_all(rating_averages(tagged, "user_id", "tag"), rating_averages(ratings, "user_id"))
-    compared = lookup(by_tag, users.selectExpr("user_id", "avg_rating AS overall"), "user_id")
+    hot_keys = HotKeys(ratings, "movie_id", "user_id")
+    totals = _tag_totals(ratings.select("user_id", "movie_id", "rating"), movies.select("movie_id", "genres"), hot_keys)
+    totals, users = materialize_all(totals, rating_averages(ratings, "user_id"))
+    hot = row_hash("user_id").isin(hot_keys.hashes("user_id"))
+    by_tag = totals.where(~hot).selectExpr("user_id", "tag", "n", "total / n AS avg_rating")
+    by_tag = by_tag.union(pooled_averages(totals.where(hot), "user_id", "tag"))
+    overall = users.selectExpr("user_id", "avg_rating AS overall")
+    compared = lookup(by_tag, overall, "user_id", hot_keys=HotKeys(totals), by_hash=True)
     tastes = materialize(compared.selectExpr("user_id", "tag", "avg_rating - overall").toDF("row", "column", "value"))
     components, shares = principal_components(tastes, users.count(), n_factors)
 

@@ -13,6 +13,7 @@ from starcast.functions.time import CALENDAR_FIELDS, calendar_field
 from starcast.operators.bitmaps import set_sizes, to_bitmaps
 from starcast.operators.joins import HotKeys, lookup
 from starcast.operators.rows import stack
+from starcast.sources.scratch import materialize
 
 # A user with this many ratings counts as active.
 ACTIVE_USER_RATINGS = 100
@@ -28,6 +29,16 @@ def with_genres(ratings: DataFrame, movies: DataFrame, hot_keys: HotKeys | None
     return lookup(ratings, movies.select("movie_id", "genres"), "movie_id", hot_keys=hot_keys)
 
 
+def number_genres(movies: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The movies with a number, ``combination``, in place of their ``genres``, and the stored table of both.
+
+    A number is cheaper than a text to shuffle with every rating. Null stays null, and the numbers differ between runs.
+    """
+    combinations = movies.select("genres").dropna().distinct()
+    combinations = materialize(combinations.withColumn("combination", F.monotonically_increasing_id()))
+    return lookup(movies, combinations, "genres", null_safe=False).drop("genres"), combinations
+
+
 def with_calendar(ratings: DataFrame) -> DataFrame:
     """Add the instant of ``ts`` as ``time``, and its UTC ``year, month, mday, wday, hour``."""
     return ratings.select("*", F.timestamp_seconds("ts").alias("time"), *map(calendar_field, CALENDAR_FIELDS))

@@ -2,9 +2,9 @@
 
 import numpy as np
 
-from starcast.models import tuning
+from starcast.models import tags, tuning
 from starcast.models.five_effects import Recommender
-from tests.helpers import assert_same_rows, bytes_shuffled
+from tests.helpers import assert_same_rows, bytes_shuffled, scratch_tables
 
 N_RATINGS, N_USERS, N_MOVIES = 40_000, 1_000, 4_000
 
@@ -75,3 +75,21 @@ def test_a_sweep_shuffles_only_the_sums_of_hot_users(shuffling_spark):
     sweep, sets = tuning.lambda_sweep(train, test), (train.toPandas(), test.toPandas())
     expected = [(lam, *plain_error(*sets, lam, lam)) for lam in tuning.LAMBDA_GRID]
     assert bytes_shuffled(shuffling_spark, lambda: assert_same_rows(sweep, expected)) < 70 * N_RATINGS
+
+
+def test_taste_factors_store_no_scores_of_users(spark, monkeypatch):
+    n_users, written = 10_000, scratch_tables(monkeypatch)
+    ratings, movies = ratings_of(spark, f"id % {n_users}"), movies_of(spark, "string(id % 20)")
+    n_tastes = ratings.selectExpr("user_id", "movie_id % 20").distinct().count()
+    assert tags.taste_factors(ratings, movies).count() == 3 * 20
+    assert sum(n_rows for _, n_rows in written) < 2 * (n_tastes + n_users)
+
+
+def test_the_shares_of_a_hot_user_add_up_to_one_taste_per_tag(spark):
+    ratings = ratings_of(spark, "if(id % 50 > 0, 0, id % 1100)")
+    rows = ratings.selectExpr("user_id", "movie_id % 4 AS tag", "rating").toPandas()
+    means = rows.pivot_table("rating", "user_id", "tag")
+    variances = np.linalg.eigvalsh(means.sub(rows.groupby("user_id").rating.mean(), axis=0).fillna(0).cov())
+    factors = tags.taste_factors(ratings, movies_of(spark, "string(id % 4)"))
+    expected = [(factor, variances[-factor] / variances.sum()) for factor in (1, 2, 3)]
+    assert_same_rows(factors.select("factor", "variance_share").distinct(), expected)
