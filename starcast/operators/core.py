@@ -1,14 +1,14 @@
 """The well-supported core of the graph of users and movies."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcast.operators.joins import HotKeys, fits_broadcast, lookup
 from starcast.sources.observed import store_and_observe
 from starcast.sources.scratch import IterationState
 
-_MEMBER = ("kind", "id")
-_PARTNER = ("partner_kind", "partner_id")
+_MEMBER = ("is_user", "id")
+_PARTNER = ("partner_is_user", "partner_id")
 _BUCKETS = 4_096
 # Parquet can skip single pages, and small ones keep what is read for one bucket small.
 _SMALL_PAGES = {"parquet.page.row.count.limit": "1000"}
@@ -16,20 +16,20 @@ _TINY_PAGES = {"parquet.page.row.count.limit": "100"}
 
 
 def _bucket() -> Column:
-    return F.pmod(F.xxhash64(*_MEMBER), _BUCKETS).cast("int").alias("bucket")
+    return F.pmod(F.xxhash64(*_MEMBER), _BUCKETS).cast("int")
 
 
 def _in_buckets(rows: DataFrame) -> DataFrame:
-    return rows.select("*", _bucket()).repartition("bucket").sortWithinPartitions("bucket", *_MEMBER)
+    return rows.repartition(_bucket()).withColumn("bucket", _bucket()).sortWithinPartitions("bucket", *_MEMBER)
 
 
-def _within(rows: DataFrame, buckets: list[int]) -> DataFrame:
-    return rows.where(f"bucket IN ({', '.join(map(str, buckets))})")
+def _within(rows: DataFrame, values: list[int], column: str = "bucket") -> DataFrame:
+    return rows.where(f"{column} IN ({', '.join(map(str, values))})")
 
 
 def _from_both_ends(pairs: DataFrame) -> DataFrame:
-    ends = "array(('user', user_id, 'movie', movie_id), ('movie', movie_id AS user_id, 'user', user_id AS movie_id))"
-    return pairs.selectExpr(f"inline({ends}) AS (kind, id, partner_kind, partner_id)")
+    ends = "array((true, user_id, movie_id), (false, movie_id AS user_id, user_id AS movie_id))"
+    return pairs.selectExpr(f"inline({ends}) AS (is_user, id, partner_id)")
 
 
 class _Peeling:
@@ -39,29 +39,35 @@ class _Peeling:
     the buckets of the members that leave and the counts in those of their partners, and notes the losses in a table of
     just the members touched so far. Once rewriting that table has cost as much as storing the links did, it is cheaper
     to start afresh from what is left.
+
+    When many members leave at once they fill every bucket. Each link therefore also holds its member's first count,
+    which tells the few links of the thin members from the many of the others before any is shuffled.
     """
 
     def __init__(self, min_movies: int, min_users: int):
-        self._needed = F.when(F.col("kind") == "user", min_movies).otherwise(min_users)
+        self._needed = F.when(F.col("is_user"), min_movies).otherwise(min_users)
         self._members, self._links, self._touched, self._leaving, self._losses = (IterationState() for _ in range(5))
 
     def run(self, links: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         """The members that are left with their counts, and the links among them unless those members are the core."""
-        links = self._links.advance(_in_buckets(links), _SMALL_PAGES)
+        counted = _in_buckets(links).withColumn("n", F.count("*").over(Window.partitionBy("bucket", *_MEMBER)))
+        links = self._links.advance(counted, _SMALL_PAGES).withColumn("partner_is_user", ~F.col("is_user"))
         counts = links.groupBy(*_MEMBER).agg(F.count("*").alias("n"))
         members = self._members.advance(_in_buckets(counts), _TINY_PAGES)
         short, hot_keys = ~F.col("gone") & (F.col("n") - F.col("lost") < self._needed), HotKeys(members, weight="n")
         touched = members.drop("bucket").withColumns({"lost": F.lit(0), "gone": F.lit(False)}).where(short)
-        figures, allowance = [F.count("*"), F.collect_set(F.when(short, _bucket()))], links.count()
+        figures = [F.count("*"), F.collect_set(F.when(short, _bucket())), F.collect_set(F.when(short, F.col("n")))]
+        allowance = links.count()
         while True:
-            touched, (n_touched, buckets) = store_and_observe(touched, figures, self._touched.advance)
+            touched, (n_touched, buckets, sizes) = store_and_observe(touched, figures, self._touched.advance)
             if not buckets or allowance < 0:
                 break
             allowance -= n_touched
             # Stored on their own, the few that leave can be broadcast, and no link is shuffled to find theirs.
             leaving = touched.where(short).select(*_MEMBER)
             leaving = leaving if fits_broadcast(leaving) else self._leaving.advance(leaving)
-            cut = lookup(_within(links, buckets), leaving, _MEMBER, "left_semi", hot_keys=hot_keys, by_hash=True)
+            candidates = _within(_within(links, buckets), sizes, "n")
+            cut = lookup(candidates, leaving, _MEMBER, "left_semi", hot_keys=hot_keys, by_hash=True)
             losses = cut.groupBy(*_PARTNER).count().toDF(*_MEMBER, "lost")
             losses, (hit,) = store_and_observe(losses, [F.collect_set(_bucket())], self._losses.advance)
             losses = losses.join(_within(members, hit), list(_MEMBER)).selectExpr(*_MEMBER, "n", "lost", "false")
@@ -77,7 +83,7 @@ class _Peeling:
         hot_keys = HotKeys(links, _MEMBER, _PARTNER)
         for end in _MEMBER, _PARTNER:
             links = lookup(links, gone.toDF(*end), end, "left_anti", hot_keys=hot_keys, null_safe=False)
-        return links.drop("bucket")
+        return links.select(*_MEMBER, "partner_id")
 
 
 def supported_core(ratings: DataFrame, min_movies: int = 10, min_users: int = 10) -> DataFrame:
@@ -90,4 +96,4 @@ def supported_core(ratings: DataFrame, min_movies: int = 10, min_users: int = 10
     links = _from_both_ends(ratings.select("user_id", "movie_id").distinct())
     while links is not None:
         members, links = peeling.run(links)
-    return members
+    return members.selectExpr("if(is_user, 'user', 'movie') AS kind", "id", "n")

@@ -6,7 +6,7 @@ from itertools import product
 from starcast.operators.core import supported_core
 from starcast.plans import review
 from starcast.sources.tables import small_table
-from tests.helpers import assert_same_rows, rows_read, run_sql, scratch_tables, tuples
+from tests.helpers import assert_same_rows, rows_read, rows_shuffled, run_sql, scratch_tables, tuples
 from tests.runs import runs_of
 
 
@@ -52,3 +52,11 @@ def test_the_links_are_stored_once(shuffling_spark, monkeypatch):
     core = supported_core(small_table(shuffling_spark, pairs, "user_id bigint, movie_id bigint"), 2, 2)
     assert_same_rows(core, peel(pairs, 2))
     assert sum(n_rows for _, n_rows in written) < 3 * len(pairs)
+
+
+def test_many_thin_members_leave_without_the_other_links_being_shuffled(shuffling_spark):
+    pairs = [*product(range(400), range(400)), *((movie % 400, movie) for movie in range(400, 10_400))]
+    log = small_table(shuffling_spark, pairs, "user_id bigint, movie_id bigint")
+    n_shuffled = rows_shuffled(shuffling_spark, lambda: assert_same_rows(supported_core(log, 2, 2), peel(pairs, 2)))
+    # A pair moves once to lose its repeats, and once from each of its ends to be stored.
+    assert n_shuffled < 4.5 * len(pairs)
