@@ -26,7 +26,7 @@ from starcast.operators.features import (
     with_time_bin,
 )
 from starcast.operators.joins import HotKeys, RepeatedLookups, lookup
-from starcast.operators.profile import rating_totals, with_genres
+from starcast.operators.profile import number_genres, rating_totals, with_genres
 from starcast.sources.editions import Edition
 from starcast.sources.observed import store_and_observe
 from starcast.sources.scratch import materialize, materialize_all
@@ -47,7 +47,8 @@ def _fit(
 ) -> tuple[BiasModels, DataFrame]:
     """The models and the stored user-days, to which ``describe_days`` adds ``bin`` and ``day_count``.
 
-    A rating travels with its movie's count and total, from which that movie's effect follows at every strength.
+    A rating travels with its movie's count and total, from which that movie's effect follows at every strength, and
+    with a number in place of the text of its genres.
     """
     dated = with_rating_day(ratings).select("movie_id", *USER_DAY, "rating")
     totals, (n, mu) = store_and_observe(rating_totals(dated, "movie_id"), ["zeroifnull(sum(n))", "sum(total) / sum(n)"])
@@ -58,13 +59,16 @@ def _fit(
     named = totals.toDF("movie_id", "movie_n", "movie_total")
     listed = named.join(movies.select("movie_id", "genres"), "movie_id", "left")
     listed = materialize(listed.withColumn("relisted", relisted))
-    described = lookup(dated, listed, "movie_id", hot_keys=hot_keys, by_hash=True)
+    numbered, combinations = number_genres(listed)
+    described = lookup(dated, numbered, "movie_id", sized_like=listed, hot_keys=hot_keys, by_hash=True)
     with RepeatedLookups(described.drop("movie_id"), hot_keys=hot_keys) as cells:
         days = _less_movie_effect(cells.by(USER_DAY).where("relisted IS NOT TRUE"), mu, lams).pool(*USER_DAY)
         days = days.transform(describe_days).transform(materialize, *_USER_DAY_KEYS)
         day_effects = days.fit_in_order(_USER_DAY_KEYS)
         left = _less_movie_effect(cells.lookup(days.combine(day_effects), USER_DAY, sized_like=days.cells), mu, lams)
-        genres = left.left_in(left.cells).fit("genres")
+        by_number = left.left_in(left.cells).pool("combination")
+        by_text = by_number.transform(lambda levels: levels.join(combinations, "combination", "left"))
+        genres = materialize(by_text.effect("genres"))
     return residuals.models({"movie_id": residuals.effect("movie_id"), **day_effects, "genres": genres}, n), days.cells
 
 

@@ -93,3 +93,10 @@ def test_the_shares_of_a_hot_user_add_up_to_one_taste_per_tag(spark):
     factors = tags.taste_factors(ratings, movies_of(spark, "string(id % 4)"))
     expected = [(factor, variances[-factor] / variances.sum()) for factor in (1, 2, 3)]
     assert_same_rows(factors.select("factor", "variance_share").distinct(), expected)
+
+
+def test_a_fit_shuffles_the_text_of_genres_per_movie_and_not_per_rating(spark):
+    def shuffled(genres):
+        return bytes_shuffled(spark, lambda: Recommender.fit(ratings_of(spark), movies_of(spark, genres)))
+
+    assert shuffled("sha2(string(id % 500), 512)") - shuffled("string(id % 500)") < 20 * N_RATINGS
