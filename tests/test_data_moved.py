@@ -4,6 +4,7 @@ import numpy as np
 
 from starcast.models import tags, tuning
 from starcast.models.five_effects import Recommender
+from starcast.operators.features import with_model_keys
 from tests.helpers import assert_same_rows, bytes_shuffled, scratch_tables
 
 N_RATINGS, N_USERS, N_MOVIES = 40_000, 1_000, 4_000
@@ -100,3 +101,14 @@ def test_a_fit_shuffles_the_text_of_genres_per_movie_and_not_per_rating(spark):
         return bytes_shuffled(spark, lambda: Recommender.fit(ratings_of(spark), movies_of(spark, genres)))
 
     assert shuffled("sha2(string(id % 500), 512)") - shuffled("string(id % 500)") < 20 * N_RATINGS
+
+
+def test_summed_effects_still_tell_unknown_keys(shuffling_spark):
+    ratings, movies = ratings_of(shuffling_spark), movies_of(shuffling_spark)
+    fitted = Recommender.fit(ratings.where("movie_id % 50 > 0 AND user_id % 7 > 0"), movies)
+    model, scored = fitted.model, fitted.score(ratings, movies)
+    one_by_one = model.with_effects(with_model_keys(ratings, movies, fitted.bins, unseen="flag"))
+    predictions = model.prediction(), model.prediction(fill_missing=True)
+    assert_same_rows(scored, one_by_one.select(*ratings.columns, *predictions))
+    assert 0 < scored.where("pred IS NULL").count() < N_RATINGS
+    assert doubles_exchanged(scored) == 2
