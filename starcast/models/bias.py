@@ -64,12 +64,17 @@ class BiasModel:
     in_buckets: frozenset[str] = frozenset()
 
     def with_effects(self, rows: DataFrame, hot_keys: HotKeys | None = None) -> DataFrame:
-        """Add each row's effects, each null if its key value was not fitted."""
-        hot_keys = hot_keys or HotKeys(rows, *self.effects)
-        for key, table in self.effects.items():
+        """Add each row's effects, each null if its key value was not fitted.
+
+        The tables that can be broadcast come last, so that their values are not shuffled to meet the others.
+        """
+        hot_keys, joined = hot_keys or HotKeys(rows, *self.effects), rows
+        small = {key: key not in self.in_buckets and fits_broadcast(table) for key, table in self.effects.items()}
+        for key in sorted(self.effects, key=small.get):
             join = lookup_in_place if key in self.in_buckets else lookup
-            rows = join(rows, table.select(key, F.col("value").alias(effect_column(key))), key, hot_keys=hot_keys)
-        return rows
+            table = self.effects[key].select(key, F.col("value").alias(effect_column(key)))
+            joined = join(joined, table, key, hot_keys=hot_keys)
+        return joined.select(*rows.columns, *map(effect_column, self.effects))
 
     def prediction(self, fill_missing: bool = False) -> Column:
         """``mu`` plus the columns of ``with_effects``, unclipped.

@@ -3,6 +3,7 @@
 import numpy as np
 
 from starcast.models import tags, tuning
+from starcast.models.bias import fit_effects
 from starcast.models.five_effects import Recommender
 from starcast.operators.features import with_model_keys
 from tests.helpers import assert_same_rows, bytes_shuffled, scratch_tables
@@ -112,3 +113,12 @@ def test_summed_effects_still_tell_unknown_keys(shuffling_spark):
     assert_same_rows(scored, one_by_one.select(*ratings.columns, *predictions))
     assert 0 < scored.where("pred IS NULL").count() < N_RATINGS
     assert doubles_exchanged(scored) == 2
+
+
+def test_small_effects_are_not_carried_through_the_shuffle_for_a_large_one(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    ratings = ratings_of(session, user="id div 2").selectExpr("*", "ts % 7 AS bin")
+    scored = fit_effects(ratings, ["bin", "user_id"]).with_effects(ratings)
+    assert scored.columns == [*ratings.columns, "bin_effect", "user_effect"]
+    assert doubles_exchanged(scored) == 1
