@@ -122,3 +122,10 @@ def test_small_effects_are_not_carried_through_the_shuffle_for_a_large_one(spark
     scored = fit_effects(ratings, ["bin", "user_id"]).with_effects(ratings)
     assert scored.columns == [*ratings.columns, "bin_effect", "user_effect"]
     assert doubles_exchanged(scored) == 1
+
+
+def test_a_grid_of_separate_strengths_shuffles_no_sums_of_users(spark):
+    train, test = ratings_of(spark, "if(id % 3 = 0, 0, id % 10000)"), ratings_of(spark, "id % 12001")
+    grid, sets = tuning.lambda_grid(train, test, range(11), [0, 7]), (train.toPandas(), test.toPandas())
+    expected = [(movie, user, *plain_error(*sets, movie, user)) for movie in range(11) for user in (0, 7)]
+    assert bytes_shuffled(spark, lambda: assert_same_rows(grid, expected)) < 40 * N_RATINGS
