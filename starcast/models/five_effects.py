@@ -2,12 +2,16 @@
 
 ``bias.fit_effects`` could fit it from a feature table in five passes and ten joins. But the three middle effects
 are constant within a user-day, so here they are fitted on that much smaller table. The ratings meet their movie's
-effect and genres in one join, and then stay arranged by user-day, so they are shuffled at most twice.
+effect and genres in one join, and then stay in compressed lots by user-day. The user-days stay arranged by user.
 """
 
-from collections.abc import Callable, Sequence
+import sys
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,51 +29,84 @@ from starcast.operators.features import (
     with_rating_day,
     with_time_bin,
 )
-from starcast.operators.joins import HotKeys, RepeatedLookups, lookup
+from starcast.operators.joins import Dealing, HotKeys, RepeatedLookups, lookup, lookup_popular_first, shuffle_partitions
+from starcast.operators.lots import LOT_ROWS, Lots, count_lots
 from starcast.operators.profile import number_genres, rating_totals, with_genres
 from starcast.sources.editions import Edition
 from starcast.sources.observed import store_and_observe
 from starcast.sources.scratch import materialize, materialize_all
 
+# The functions for one lot travel with their tasks, so executors do not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _USER_DAY_KEYS = ("bin", "user_id", "day_count")
 
+# In tables of movies or of user-days: a movie has a row per listing, and the calendar bounds a user's days.
+_NEVER_HOT = {"movie_id": [], "user_id": []}
+
 
-def _less_movie_effect(rows: DataFrame, mu: float | None, lams: Sequence[float]) -> Residuals:
-    """What its movie's effect leaves of each rating, given that movie's ``movie_n`` and ``movie_total``."""
-    n, rating = F.col("movie_n"), F.col("rating")
-    deviation = F.col("movie_total") - n * double(mu)
-    sums = {f"sum_{place}": rating - deviation / (n + lam) for place, lam in enumerate(lams)}
-    return Residuals(rows.withColumns({"n": F.lit(1), **sums}), mu, tuple(lams), HotKeys(rows))
+def _pool_lot(rows: pa.Table, keys: Sequence[str], mu: float | None, lams: Sequence[float]) -> pa.Table:
+    """The sums of what is left of the ratings: ``keys, n`` and a ``sum_<i>`` for each ``lam``.
+
+    Taken off are the movie effect, which follows from ``movie_n`` and ``movie_total``, and any effect ``value_<i>``.
+    """
+    deviation = pc.subtract(rows["movie_total"], pc.multiply(rows["movie_n"], pa.scalar(mu, pa.float64())))
+    cells, names = rows.select(keys), [f"sum_{place}" for place in range(len(lams))]
+    for place, lam in enumerate(lams):
+        left = pc.subtract(rows["rating"], pc.divide(deviation, pc.add(rows["movie_n"], float(lam))))
+        if f"value_{place}" in rows.column_names:
+            left = pc.subtract(left, rows[f"value_{place}"])
+        cells = cells.append_column(names[place], left)
+    sums = cells.group_by(keys, use_threads=False).aggregate([([], "count_all"), *((name, "sum") for name in names)])
+    return sums.select([*keys, "count_all", *(f"{name}_sum" for name in names)]).rename_columns([*keys, "n", *names])
+
+
+def _pooled_schema(keys: DataFrame, lams: Sequence[float]) -> str:
+    return ", ".join([*map(" ".join, keys.dtypes), "n bigint", *(f"sum_{place} double" for place in range(len(lams)))])
 
 
 def _fit(
     ratings: DataFrame, movies: DataFrame, lams: Sequence[float], describe_days: Callable[[DataFrame], DataFrame]
 ) -> tuple[BiasModels, DataFrame]:
-    """The models and the stored user-days, to which ``describe_days`` adds ``bin`` and ``day_count``.
+    """The models and the stored table of each rated ``epoch_day``. ``describe_days`` adds ``bin`` and ``day_count``.
 
     A rating travels with its movie's count and total, from which that movie's effect follows at every strength, and
     with a number in place of the text of its genres.
     """
-    dated = with_rating_day(ratings).select("movie_id", *USER_DAY, "rating")
+    dated = with_rating_day(ratings).select("movie_id", *USER_DAY, F.col("rating").cast("double"))
     totals, (n, mu) = store_and_observe(rating_totals(dated, "movie_id"), ["zeroifnull(sum(n))", "sum(total) / sum(n)"])
-    residuals = Residuals.of_totals(totals, mu, lams)
-    hot_keys = HotKeys(dated).asking(HotKeys(totals, weight="n"), "movie_id")
+    residuals, n_lots = Residuals.of_totals(totals, mu, lams), count_lots(dated, n)
+    hot_movies = HotKeys(totals, unique="movie_id", weight="n", most=LOT_ROWS)
+    by_movie = Dealing(["movie_id"], hot_movies.hashes("movie_id"), n_lots)
+    by_day = Dealing(USER_DAY, HotKeys(dated, most=LOT_ROWS).hashes(USER_DAY), n_lots)
     # A movie that is listed more than once counts for each listing's genres, but only once for the other effects.
     relisted = F.row_number().over(Window.partitionBy("movie_id").orderBy("genres")) > 1
     named = totals.toDF("movie_id", "movie_n", "movie_total")
     listed = named.join(movies.select("movie_id", "genres"), "movie_id", "left")
     listed = materialize(listed.withColumn("relisted", relisted))
     numbered, combinations = number_genres(listed)
-    described = lookup(dated, numbered, "movie_id", sized_like=listed, hot_keys=hot_keys, by_hash=True)
-    with RepeatedLookups(described.drop("movie_id"), hot_keys=hot_keys) as cells:
-        days = _less_movie_effect(cells.by(USER_DAY).where("relisted IS NOT TRUE"), mu, lams).pool(*USER_DAY)
-        days = days.transform(describe_days).transform(materialize, *_USER_DAY_KEYS)
-        day_effects = days.fit_in_order(_USER_DAY_KEYS)
-        left = _less_movie_effect(cells.lookup(days.combine(day_effects), USER_DAY, sized_like=days.cells), mu, lams)
-        by_number = left.left_in(left.cells).pool("combination")
-        by_text = by_number.transform(lambda levels: levels.join(combinations, "combination", "left"))
-        genres = materialize(by_text.effect("genres"))
-    return residuals.models({"movie_id": residuals.effect("movie_id"), **day_effects, "genres": genres}, n), days.cells
+
+    def pool_days(lot: pa.Table) -> Iterable[pa.RecordBatch]:
+        return _pool_lot(lot.filter(pc.invert(lot["relisted"].fill_null(False))), USER_DAY, mu, lams).to_batches()
+
+    def pool_genres(lot: pa.Table) -> pa.Table:
+        return _pool_lot(lot, ["combination"], mu, lams)
+
+    with Lots.of_join(dated, numbered, by_movie, by_day, "movie_total").cached() as lots:
+        parts = lots.apply(pool_days, _pooled_schema(dated.select(*USER_DAY), lams))
+        parts = parts.repartition(shuffle_partitions(ratings.sparkSession), "user_id")
+        days = replace(residuals, cells=parts).pool(*USER_DAY).transform(describe_days)
+        with RepeatedLookups(days.cells, hot_keys=days.hot_keys.knowing(_NEVER_HOT)) as arranged:
+            days = days.transform(lambda _: arranged.by("user_id"), *_USER_DAY_KEYS)
+            days.hot_keys.knowing(_NEVER_HOT)
+            day_effects = days.fit_in_order(_USER_DAY_KEYS)
+            # The effects with few values come first: should they need a shuffle, their sums compress well.
+            combined = days.combine({key: day_effects[key] for key in ("bin", "day_count", "user_id")})
+            schema = _pooled_schema(numbered.select("combination"), lams)
+            left = replace(residuals, cells=lots.apply_joined(combined, pool_genres, schema))
+            by_text = left.pool("combination").transform(lambda cells: cells.join(combinations, "combination", "left"))
+            genres, calendar = materialize_all(by_text.effect("genres"), days.cells.select("epoch_day").distinct())
+    return residuals.models({"movie_id": residuals.effect("movie_id"), **day_effects, "genres": genres}, n), calendar
 
 
 def fit_five_effects(train: DataFrame, movies: DataFrame, space: FeatureSpace, lams: Sequence[float]) -> BiasModels:
@@ -109,22 +146,24 @@ class Recommender:
         Daily frequencies are counted within ``ratings``. A day on which the model saw no rating has no bin effect,
         or with ``unseen="compute"`` that of the bin it falls in. The effects are first added up per movie and per
         user-day, so that the ratings are joined twice, and carry a single sum from the first join to the second.
+        Those of popular movies need no shuffle for the second.
         """
 
-        def summed(levels: DataFrame, grain: Sequence[str], keys: Sequence[str], name: str) -> DataFrame:
+        def summed(levels: DataFrame, kept: Sequence[str], keys: Sequence[str], name: str) -> DataFrame:
             part = replace(self.model, mu=0.0, effects={key: self.model.effects[key] for key in keys})
             total, known = part.prediction(fill_missing=True), part.prediction().isNotNull()
-            return part.with_effects(levels).select(*grain, total.alias(f"_{name}_sum"), known.alias(f"_{name}_known"))
+            joined = part.with_effects(levels, HotKeys(levels, *keys).knowing(_NEVER_HOT))
+            return joined.select(*kept, total.alias(f"_{name}_sum"), known.alias(f"_{name}_known"))
 
-        rated, days = materialize_all(ratings.groupBy("movie_id").count(), user_days(ratings))
+        rated, days = materialize_all(ratings.groupBy("movie_id").agg(F.count("*").alias("_n")), user_days(ratings))
         by_movie, by_day = materialize_all(
-            summed(with_genres(rated, movies), ["movie_id"], ["movie_id", "genres"], "movie"),
+            summed(with_genres(rated, movies), ["movie_id", "_n"], ["movie_id", "genres"], "movie"),
             summed(with_time_bin(days, self.bins, unseen), USER_DAY, _USER_DAY_KEYS, "day"),
         )
-        scored = lookup(ratings, by_movie, "movie_id", hot_keys=HotKeys(rated, weight="count"), by_hash=True)
-        hot_days = HotKeys(days, weight="day_count")
+        hot_days = HotKeys(days, unique=USER_DAY, weight="day_count")
+        dated = lookup(with_rating_day(ratings), by_day, USER_DAY, hot_keys=hot_days, by_hash=True)
         filled = double(self.model.mu) + F.zeroifnull("_movie_sum") + F.zeroifnull("_day_sum")
-        return lookup(with_rating_day(scored), by_day, USER_DAY, hot_keys=hot_days, by_hash=True).select(
+        return lookup_popular_first(dated, by_movie, "movie_id", "_n").select(
             *ratings.columns,
             F.when(F.col("_movie_known") & F.col("_day_known"), filled).alias("pred"),
             filled.alias("pred_filled"),

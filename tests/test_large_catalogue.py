@@ -1,7 +1,10 @@
 """A log whose movies outgrow a broadcast still moves only a few bytes per rating."""
 
 from starcast.models import tuning
-from tests.helpers import assert_same_rows, bytes_shuffled
+from starcast.models.bias import FIVE_KEYS, fit_effects
+from starcast.models.five_effects import Recommender
+from starcast.operators.features import with_model_keys
+from tests.helpers import assert_same_rows, bytes_shuffled, rows_shuffled
 from tests.test_data_moved import plain_error
 
 N_RATINGS, N_MOVIES = 200_000, 5_000
@@ -24,3 +27,25 @@ def test_a_sweep_moves_ratings_compressed(shuffling_spark):
     expected = [(lam, *plain_error(*sets, lam, lam)) for lam in tuning.LAMBDA_GRID]
     moved = bytes_shuffled(shuffling_spark, lambda: assert_same_rows(tuning.lambda_sweep(train, test), expected))
     assert moved < 12 * N_RATINGS
+
+
+def catalogue_of(spark):
+    return spark.range(N_MOVIES - 100).selectExpr("id AS movie_id", "concat('Drama|', id % 30) AS genres")
+
+
+def test_a_five_effect_fit_moves_ratings_compressed(shuffling_spark):
+    log, movies, fits = log_of(shuffling_spark), catalogue_of(shuffling_spark), []
+    assert bytes_shuffled(shuffling_spark, lambda: fits.append(Recommender.fit(log, movies))) < 20 * N_RATINGS
+    one_by_one = fit_effects(with_model_keys(log, movies, fits[0].bins), FIVE_KEYS)
+    assert_same_rows(fits[0].model.levels(), one_by_one.levels())
+
+
+def test_scoring_shuffles_only_the_ratings_of_rare_movies_twice(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    log, movies = log_of(session), catalogue_of(session)
+    fitted = Recommender.fit(log.where("movie_id % 50 != 1 AND user_id % 7 != 1"), movies)
+    model, scored = fitted.model, fitted.score(log, movies)
+    one_by_one = model.with_effects(with_model_keys(log, movies, fitted.bins, unseen="flag"))
+    expected = one_by_one.select(*log.columns, model.prediction(), model.prediction(fill_missing=True)).toArrow()
+    assert N_RATINGS < rows_shuffled(session, lambda: assert_same_rows(scored, expected)) < 1.5 * N_RATINGS
