@@ -49,3 +49,14 @@ def test_scoring_shuffles_only_the_ratings_of_rare_movies_twice(spark):
     one_by_one = model.with_effects(with_model_keys(log, movies, fitted.bins, unseen="flag"))
     expected = one_by_one.select(*log.columns, model.prediction(), model.prediction(fill_missing=True)).toArrow()
     assert N_RATINGS < rows_shuffled(session, lambda: assert_same_rows(scored, expected)) < 1.5 * N_RATINGS
+
+
+def test_a_grid_of_separate_strengths_moves_no_more_once_movies_outgrow_a_broadcast(spark, shuffling_spark):
+    sets = log_of(spark).toPandas(), log_of(spark, N_RATINGS, 20_000).toPandas()
+    expected = [(movie, user, *plain_error(*sets, movie, user)) for movie in range(11) for user in range(11)]
+
+    def moved(session):
+        train, test, lams = log_of(session), log_of(session, N_RATINGS, 20_000), range(11)
+        return bytes_shuffled(session, lambda: assert_same_rows(tuning.lambda_grid(train, test, lams, lams), expected))
+
+    assert moved(shuffling_spark) < min(1.1 * moved(spark), 12 * N_RATINGS)
