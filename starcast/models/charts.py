recommendation_list_quality: build all three lists in shared passes

Symptom: Each ranking method sorted its own chart and scanned the log for itself, and its lists were stored twice and read four times.
Evidence: For 8.1 million ratings the job read 98,921,993 rows, with 8 scans of the log, in 127 stages; it shuffled 463 MB and took 1,105 CPU seconds a GB.
Fix: first_unrated ranks by several columns at once and settles short lists from each user's rated places in the chart's head; list_quality takes the lists as one table and reads it once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1441 -> 989 s, shuffle 3.90 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 3.39 -> 1.81 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 1015 -> 1015 MB; at 6 GB of input CPU 5710 -> 3549 s, shuffle 21.52 -> 12.49 GB, spill 0.00 -> 0.04 GB, read 19.79 -> 10.88 GB, longest task 21 -> 15 s, peak JVM execution memory of a task 812 -> 812 MB; with hot keys, at 1 GB of input CPU 1504 -> 958 s, shuffle 3.72 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 3.93 -> 1.78 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 644 -> 644 MB.

@@ -1,14 +1,16 @@
 """Recommendations from the bias model, which ranks movies the same way for everybody."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.columns import double
 from starcast.functions.text import distinct_tags
 from starcast.models.bias import DEFAULT_LAMBDA, BiasModel, count_and_mean
-from starcast.operators.joins import gathered, lookup, measured
+from starcast.operators.joins import HotKeys, gathered, lookup, measured
 from starcast.operators.profile import rated_movies
-from starcast.operators.rows import number_rows, repeat_rows, top_k
+from starcast.operators.rows import number_rows, repeat_rows, stack, top_k
 from starcast.sources.scratch import materialize
 
 CHART_HEAD = 1_000
@@ -25,36 +27,56 @@ def top_movies_by_tag(ratings: DataFrame, movies: DataFrame, k: int = 10, lam: f
     return best.select("tag", "rank", "movie_id", "title", "n", "score")
 
 
+def _charts(movies: DataFrame, values: Sequence[str], size: int) -> DataFrame:
+    """``chart, movie_id, value, place``: the ``size`` movies ranked by each of their ``values``, in one sort."""
+    scored = {chart: movies.select("movie_id", F.col(name).alias("value")) for chart, name in enumerate(values)}
+    numbered = number_rows(stack("chart", scored), ["chart", F.desc("value"), "movie_id"], "place")
+    return materialize(numbered.withColumn("place", F.col("place") - F.col("chart") * F.lit(size).cast("bigint")))
+
+
 def first_unrated(
-    movies: DataFrame, users: DataFrame, ratings: DataFrame, k: int = 10, head: int = CHART_HEAD
+    movies: DataFrame,
+    users: DataFrame,
+    ratings: DataFrame,
+    k: int = 10,
+    head: int = CHART_HEAD,
+    values: Sequence[str] = ("value",),
 ) -> DataFrame:
-    """``user_id, rank, movie_id, value``: each user's ``k`` unrated ``movies`` with the highest ``value``.
+    """The stored ``user_id, rank, movie_id, value, ranked_by``: each user's ``k`` best unrated ``movies``.
 
-    ``users`` has each one's number ``n`` of ``ratings``; its other columns are carried along.
+    A user gets one list for each of the movies' columns ``values``, which ``ranked_by`` names. All lists share the
+    passes over ``ratings``. ``users`` has each one's number ``n`` of those; its other columns are carried along.
 
-    There is one chart of movies, ties going to the lower id, and a user's list is its first ``k`` places that the
-    user has not rated. Those lie no deeper than ``k`` plus the number of rated places, so users are never paired with
-    the whole chart. For nearly everybody the first ``head`` places settle that depth; the others are followed as far
-    down as all their ratings could reach.
+    There is one chart of movies per column, ties going to the lower id, and a user's list is its first ``k`` places
+    that the user has not rated. Those lie no deeper than ``k`` plus the number of rated places, so users are never
+    paired with the whole chart. For nearly everybody the first ``head`` places settle the list; the others are
+    followed as far down as all their ratings could reach.
     """
-    chart = materialize(number_rows(movies.select("movie_id", "value"), [F.desc("value"), "movie_id"], "place"))
-    places = chart.select("movie_id", "place")
-    rated_in_head = ratings.join(F.broadcast(places.where(F.col("place") <= head)), "movie_id")
+    size, pairs = movies.count(), ratings.select("user_id", "movie_id")
+    charts = _charts(movies, values, size)
+    heads = F.broadcast(charts.where(F.col("place") <= head))
     # Few pairs repeat, so a task that looked for repeats while reading would hold most of its share of the log.
-    rated_in_head = materialize(gathered(rated_in_head.select("user_id", "place"), "user_id").distinct())
-
-    within_head = F.zeroifnull("count") + k
-    depth = F.when(within_head <= head, within_head).otherwise(F.col("n") + k)
-    counted = users.join(rated_in_head.groupBy("user_id").count(), "user_id", "left")
-    users = materialize(counted.withColumn("depth", F.least(depth, F.lit(chart.count()))).drop("n", "count"))
-    deep_users = measured(users.where(F.col("depth") > head).select("user_id"))
-    of_deep_users = lookup(ratings.select("user_id", "movie_id"), deep_users, "user_id", "left_semi", by_hash=True)
-    rated_deep = lookup(of_deep_users, places, "movie_id", by_hash=True)
-    rated = rated_in_head.unionByName(rated_deep.select("user_id", "place").distinct())
-
-    free = repeat_rows(users, "depth", "place").join(rated, ["user_id", "place"], "left_anti")
-    lists = materialize(top_k(free, k, ["user_id"], ["place"]).drop("depth"))
-    return lookup(lists, chart, "place", null_safe=False, by_hash=True).drop("place")
+    in_head = gathered(pairs.join(heads, "movie_id").select("user_id", "chart", "place"), "user_id")
+    # A set holds at most ``head`` places, however busy the account is.
+    in_head = in_head.groupBy("user_id", "chart").agg(F.collect_set("place").alias("rated"))
+
+    within_head, near = F.zeroifnull(F.array_size("rated")) + k, F.col("depth") <= head
+    depth = F.least(F.when(within_head <= head, within_head).otherwise(F.col("n") + k), F.lit(size))
+    unrated = F.array_except(F.sequence(F.lit(1), "depth"), F.coalesce("rated", F.array()))
+    searches = users.withColumn("chart", F.explode(F.lit(list(range(len(values))))))
+    searches = searches.join(in_head, ["user_id", "chart"], "left").withColumn("depth", depth)
+    searches = materialize(searches.withColumn("free", F.when(near, F.slice(unrated, 1, k))).drop("n", "rated"))
+    settled = searches.select("*", F.posexplode("free").alias("rank", "place")).withColumn("rank", F.col("rank") + 1)
+    settled = settled.drop("free").join(heads, ["chart", "place"])
+
+    deep, hot_users = measured(searches.where(~near).drop("free")), HotKeys(users, unique="user_id", weight="n")
+    rated_deep = lookup(pairs, deep.select("user_id"), "user_id", "left_semi", hot_keys=hot_users, by_hash=True)
+    # Spark takes the repeats to be as few as their users, and in an inner join would broadcast them.
+    reach = repeat_rows(deep, "depth", "place").join(charts, ["chart", "place"], "left")
+    free = reach.join(rated_deep.distinct(), ["user_id", "movie_id"], "left_anti")
+    lists = settled.unionByName(top_k(free, k, ["user_id", "chart"], ["place"]))
+    lists = materialize(lists.select(*users.drop("n").columns, "rank", "movie_id", "value", "chart"))
+    return lists.withColumn("ranked_by", F.lit(list(values))[F.col("chart")]).drop("chart")
 
 
 def best_unrated(model: BiasModel, ratings: DataFrame, k: int = 10, head: int = CHART_HEAD) -> DataFrame:

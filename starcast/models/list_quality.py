@@ -1,6 +1,6 @@
 """How well top lists find the movies that users go on to love."""
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 from itertools import accumulate
 from math import log2
 
@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from starcast.functions.columns import MAX_RATING
 from starcast.models.bias import MOVIE_AND_USER
-from starcast.operators.joins import lookup
-from starcast.operators.rows import stack, with_blank_rows
+from starcast.operators.joins import HotKeys, lookup
+from starcast.operators.rows import with_blank_rows
 from starcast.sources.scratch import materialize
 
 
@@ -22,15 +22,20 @@ def new_favourites(held_out: DataFrame, ratings: DataFrame, users: DataFrame) ->
     return materialize(lookup(unrated, users, "user_id", "left_semi"))
 
 
-def list_quality(lists: Mapping[str, DataFrame], favourites: DataFrame, k: int) -> DataFrame:
-    """``method, n_users, n_hits, n_movies, precision, recall, ndcg`` of each method's stored lists of length ``k``.
+def list_quality(lists: DataFrame, methods: Sequence[str], favourites: DataFrame, k: int) -> DataFrame:
+    """``method, n_users, n_hits, n_movies, precision, recall, ndcg`` of each ``method``'s lists of length ``k``.
 
     The three measures are means over the users who have a favourite. ``n_movies`` counts the movies on all lists.
     """
-    listed = stack("method", lists)
-    hits = listed.join(favourites, list(MOVIE_AND_USER)).groupBy("method", "user_id")
+    # A pair of user and movie is listed once per method at most, so none is hot.
+    loved, no_hot_keys = favourites.withColumn("hit", F.lit(True)), HotKeys(lists, unique=MOVIE_AND_USER)
+    marked = lookup(lists, loved, MOVIE_AND_USER, hot_keys=no_hot_keys, by_hash=True)
+    # Only hits keep their user and rank, so the misses come down to one row per method and movie.
+    of_hits = (F.when(F.col("hit"), F.col(name)).alias(name) for name in ("user_id", "rank"))
+    listed = materialize(marked.select("method", "movie_id", *of_hits).distinct())
+    hits = listed.where("rank IS NOT NULL").groupBy("method", "user_id")
     hits = hits.agg(F.count("*").alias("hits"), F.sum(1 / F.log2(F.col("rank") + 1)).alias("gain"))
-    judges = favourites.groupBy("user_id").count().withColumn("method", F.explode(F.lit(list(lists))))
+    judges = favourites.groupBy("user_id").count().withColumn("method", F.explode(F.lit(list(methods))))
     ideal_gains = F.lit(list(accumulate(1 / log2(rank + 1) for rank in range(1, k + 1))))
     measures = (
         judges.join(hits, ["method", "user_id"], "left")
@@ -44,7 +49,7 @@ def list_quality(lists: Mapping[str, DataFrame], favourites: DataFrame, k: int)
             F.avg(F.col("gain") / ideal_gains[F.least("count", F.lit(k)) - 1]).alias("ndcg"),
         )
     )
-    variety = with_blank_rows(listed, "method", list(lists)).groupBy("method")
+    variety = with_blank_rows(listed, "method", methods).groupBy("method")
     report = variety.agg(F.count_distinct("movie_id").alias("n_movies")).join(measures, "method", "left")
     counts = ["n_users", "n_hits", "n_movies"]
     return report.fillna(0, counts).select("method", *counts, "precision", "recall", "ndcg")

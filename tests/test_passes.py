@@ -2,7 +2,7 @@
 
 import pytest
 
-from starcast.plans import modelling, preparation, study
+from starcast.plans import modelling, preparation, recommendations, study
 from starcast.sources import tables
 from tests.helpers import rows_read
 
@@ -14,6 +14,7 @@ from tests.helpers import rows_read
         (preparation.prepare_train_test, 7),
         (modelling.effect_ladder, 7),
         (study.model_report, 18),
+        (recommendations.recommendation_list_quality, 7),
     ],
 )
 def test_passes_over_the_log(shuffling_spark, medium_data, job, most):
