@@ -6,18 +6,20 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pytest import approx
 
+from starcast.functions.columns import row_hash
 from starcast.operators import splits
 from starcast.operators.features import FEATURE_COLUMNS, FeatureSpace, Scaler
-from starcast.operators.rows import complete
+from starcast.operators.rows import REPEATS_PER_TASK, complete
 from starcast.operators.splits import stratified_draw
 from starcast.plans import preparation
 from starcast.plans.preparation_sql import MODEL_FEATURES, TIME_BINS, VALIDATION_FEATURES
 from starcast.sources import tables
 from starcast.sources.editions import is_published
-from tests.helpers import assert_matches_sql, assert_same_rows, records, tuples, write_data
+from tests.helpers import assert_matches_sql, assert_same_rows, plan_of, records, scratch_tables, tuples, write_data
 from tests.made_up import MOVIES, flat_site
 from tests.runs import runs_of
 
@@ -79,6 +81,24 @@ def test_a_holdout_draws_the_rows_of_the_plain_draw(log):
     assert_same_rows(splits.draw_holdout(rows, 0.1, seed=1).rows.drop("known"), stratified_draw(rows, 0.1, seed=1))
 
 
+@pytest.mark.parametrize("copies", [3, REPEATS_PER_TASK + 1])
+def test_copies_are_counted_once_and_drawn_one_by_one_also_with_null_ids(spark, monkeypatch, copies):
+    ids = "nullif(number % 5, 0) AS user_id", "nullif(number % 7, 0) AS movie_id"
+    numbers = spark.range(39 + copies).selectExpr("if(id < 40, id, 0) AS number")
+    rows, stored = numbers.selectExpr(*ids, "3D AS rating", "number AS ts"), scratch_tables(monkeypatch)
+    draw = stratified_draw(rows, 0.2, seed=1)
+    assert stored == [([*rows.columns, "_copies"], 40)]
+    assert ("Exchange" in plan_of(draw)) == (copies > REPEATS_PER_TASK)
+
+    numbered = rows.withColumn("copy", F.row_number().over(Window.partitionBy("ts").orderBy("ts")).cast("bigint"))
+    place = F.row_number().over(Window.orderBy(row_hash(F.lit(1), *numbered.columns)))
+    assert_same_rows(draw, numbered.select(*rows.columns, place <= math.ceil(Fraction(39 + copies, 5))))
+
+
+def test_a_draw_from_no_rows_is_empty(log):
+    assert stratified_draw(log.where("ts < 0"), 0.2, seed=1).isEmpty()
+
+
 def test_a_null_target_is_refused(spark):
     with pytest.raises(ValueError, match="nulls"):
         stratified_draw(spark.range(5).selectExpr("nullif(id, 3) AS rating"), 0.5, seed=1)
